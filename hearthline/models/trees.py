@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from hearthline.functions.names import quoted
 
 SEED = 1234
-COLUMNS = {
-    "featuresCol": "_vector",
-    "probabilityCol": "_probabilities",
-    "rawPredictionCol": "_raw",
-    "predictionCol": "_class",
-}
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
@@ -41,6 +35,13 @@ class TreeScorer:
         return self.model.transform(_with_vector(rows)).select(*map(quoted, rows.columns), positive.alias(output))
 
 
+def _fit(classifier: GBTClassifier | RandomForestClassifier, training: DataFrame) -> TreeScorer:
+    """Fit with working columns whose names cannot clash with those of the rows to be scored."""
+    classifier.setFeaturesCol("_vector").setProbabilityCol("_probabilities")
+    classifier.setRawPredictionCol("_raw").setPredictionCol("_class")
+    return TreeScorer(classifier.fit(_with_vector(training)))
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Gradient-boosted trees for log loss."""
@@ -58,9 +59,8 @@ class Boosting:
             maxIter=self.n_trees,
             minInstancesPerNode=self.min_leaf_rows,
             seed=SEED,
-            **COLUMNS,
         )
-        return TreeScorer(classifier.fit(_with_vector(training)))
+        return _fit(classifier, training)
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,9 @@ class Forest:
     def fit(self, training: DataFrame) -> TreeScorer:
         """Fit all trees together, level by level."""
         classifier = RandomForestClassifier(
-            maxDepth=self.max_depth,
-            numTrees=self.n_trees,
-            featureSubsetStrategy="sqrt",
-            seed=SEED,
-            **COLUMNS,
+            maxDepth=self.max_depth, numTrees=self.n_trees, featureSubsetStrategy="sqrt", seed=SEED
         )
-        return TreeScorer(classifier.fit(_with_vector(training)))
+        return _fit(classifier, training)
 
 
 def first_trees(boosted: TreeScorer, count: int) -> TreeScorer:

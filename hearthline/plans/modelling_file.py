@@ -63,7 +63,7 @@ def tenancy_descriptions(tables: Tables, excluded_tenancies: Collection[int] = E
     admitted = is_admitted("tenancy_ref", excluded_tenancies)
     tenants = main_tenants(tables, excluded_tenancies).select("tenancy_ref", *TENANT_COLUMNS).distinct()
     benefit = with_benefit_flag(rent_accounts(tables).where(admitted), tables).select("tenancy_ref", "had_hb").distinct()
-    ends = tables["tenancies"].selectExpr("tenancy_ref", "actual_end_date AS tcy_actual_end_date")
+    terms = tables["tenancies"].selectExpr("tenancy_ref", "tenure", "actual_end_date AS tcy_actual_end_date")
 
     attributes = [replace(attribute, dates=None) for attribute in attributes_named(*HOME_COLUMNS)]
     elements = tables["property_elements"].where(counts_for(attributes, LIVE_AFTER))
@@ -73,7 +73,8 @@ def tenancy_descriptions(tables: Tables, excluded_tenancies: Collection[int] = E
     homes = homes.drop("property_ref").distinct()
 
     # Per tenancy these are at most two benefit flags times the kinds of home, however many accounts and homes it has.
-    lettings = benefit.join(ends, "tenancy_ref", "left").join(homes, "tenancy_ref", "left")
+    lettings = benefit.join(terms, "tenancy_ref", "left").join(homes, "tenancy_ref", "left")
+    lettings = lettings.fillna(0, ["has_garden"])
     many_tenants = hot_keys(tables["tenancy_instances"].where(admitted), "tenancy_ref", fanout=PRODUCT_FANOUT)
     return spread_join(tenants, lettings, "tenancy_ref", hot_left=many_tenants)
 
@@ -81,7 +82,7 @@ def tenancy_descriptions(tables: Tables, excluded_tenancies: Collection[int] = E
 def modelling_rows(descriptions: DataFrame, features: DataFrame) -> DataFrame:
     """Pair the wide view, or ``tenancy_descriptions``, with the arrears features: one row per distinct combination."""
     current = flag(F.isnull("tcy_actual_end_date")).alias("current_tenancy")
-    described = descriptions.select("tenancy_ref", current, "had_hb", *TENANT_COLUMNS, *HOME_COLUMNS)
+    described = descriptions.select("tenancy_ref", current, "tenure", "had_hb", *TENANT_COLUMNS, *HOME_COLUMNS)
     paired = spread_join(described.distinct(), features, "tenancy_ref", hot_left=hot_keys(described, "tenancy_ref"))
     return paired.select(*MODEL_COLUMNS)
 
