@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import HotKeys, hot_keys, spread_join
+from hearthline.operators.skew import MOST_HOT_KEYS, HotKeys, hot_keys, spread_join
 
 KEY = "property_ref"
 CODED = "attribute_code"
@@ -103,6 +103,8 @@ def attach_attributes(
     crowded = list(hot_keys(elements, KEY, fanout=LIST_WEIGHT))
     if not crowded:
         return _with_flags(_attach_from_lists(rows, elements, attributes, hot), attributes)
+    if len(crowded) == MOST_HOT_KEYS:
+        return _with_flags(_attach_by_joins(rows, elements, attributes, hot), attributes)
     is_crowded = F.isnotnull(KEY) & F.col(KEY).isin(crowded)
     listed = _attach_from_lists(rows.where(~is_crowded), elements.where(~is_crowded), attributes, hot)
     joined = _attach_by_joins(rows.where(is_crowded), elements.where(is_crowded), attributes, hot)

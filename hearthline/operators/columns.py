@@ -28,6 +28,11 @@ def sanitise_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*safe_names(rows.columns))
 
 
+def normalise_codes(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Put codes in capitals without trailing spaces, to compare them as a case-insensitive database would."""
+    return rows.withColumns({name: F.upper(F.rtrim(name)) for name in columns if name in rows.columns})
+
+
 def fill_missing(rows: DataFrame, columns: Iterable[str], *, numbers: bool = True) -> DataFrame:
     """Fill the gaps in ``columns``: text with ND and, unless ``numbers`` is false, numbers with 0."""
     names = list(columns)

@@ -8,15 +8,29 @@ number of spans that share a key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.names import quoted
-from hearthline.operators.skew import hot_keys, spread_join
+from hearthline.operators.skew import HotKeys, hot_keys, spread_join
 
 # A guess at the number of wanted days that a span of a large key covers. It only sizes the slices of that key.
 DAYS_PER_SPAN = 200
+FIRST_DAY = f"DATE '{date.min}'"
+LAST_DAY = f"DATE '{date.max}'"
+
+
+def busy_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Find the keys with so many spans that pairing them with days is too much for one task."""
+    return hot_keys(rows, key, fanout=DAYS_PER_SPAN)
+
+
+def as_spans(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Turn two date columns, in which null means "always" and "for ever", into a span."""
+    ends = [f"coalesce({start}, {FIRST_DAY}) AS first_day", f"coalesce({end}, {LAST_DAY}) AS last_day"]
+    return rows.selectExpr(f"* EXCEPT ({start}, {end})", *ends).where("first_day <= last_day")
 
 
 def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,15 +46,22 @@ def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return longest.withColumn("first_day", first_uncovered_day).where("first_day <= last_day")
 
 
-def days_within(spans: DataFrame, days: DataFrame, key: str, day: str) -> DataFrame:
-    """Pair each span with the different days of the same key that it covers. A null end is open.
+def days_within(spans: DataFrame, days: DataFrame, key: str, day: str, busy: HotKeys) -> DataFrame:
+    """Pair each span with the different days of the same key that it covers, spreading the ``busy_keys``."""
+    wanted = days.select(key, day).dropna().distinct()
+    return spread_join(spans, wanted, key, hot_left=busy).where(f"{day} BETWEEN first_day AND last_day")
+
 
-    The spans of a large key are spread over many tasks. To find such keys the key column of ``spans`` is
-    read one extra time, so pass a table or a materialised frame.
+def piecewise(spans: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], busy: HotKeys) -> DataFrame:
+    """Cut the time of each key wherever one of its spans begins or ends, and aggregate the spans over each piece.
+
+    The result has spans that do not overlap, and none where the key had none. ``busy`` is for the first key.
     """
-    wanted = days.select(key, day).dropna().distinct()
-    pairs = spread_join(spans, wanted, key, hot_left=hot_keys(spans, key, fanout=DAYS_PER_SPAN))
-    return pairs.where(F.col(day).between(F.coalesce("first_day", day), F.coalesce("last_day", day)))
+    cuts = spans.selectExpr(*keys, "explode(array(first_day, date_add(last_day, 1))) AS _from").distinct()
+    pieces = cuts.withColumn("_to", F.date_sub(F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")), 1))
+    covering = spread_join(spans, pieces, keys, hot_left=busy).where("_from BETWEEN first_day AND last_day")
+    summed_up = covering.groupBy(*keys, "_from", "_to").agg(*aggregates)
+    return summed_up.withColumnsRenamed({"_from": "first_day", "_to": "last_day"})
 
 
 def step_changes(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -44,10 +44,11 @@ def _opening_debts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_aucs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the exact AUC of each numeric column alone, over the labelled rows where it is known."""
-    values = cells(rows, columns, "double", keep=["label"]).withColumnRenamed("column_name", "feature")
-    areas = roc_auc(threshold_counts(values, "value", ["feature"]), ["feature"])
-    every_feature = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("feature"))
-    return every_feature.join(areas, "feature", "left").fillna(0, ["n_positive", "n_negative"])
+    # A gap keeps its row but loses its label, so that a column without any value is still listed.
+    values = cells(rows, columns, "double", keep=["label"]).selectExpr(
+        "column_name AS feature", "coalesce(value, 0) AS score", "if(value IS NULL, NULL, label) AS label"
+    )
+    return roc_auc(threshold_counts(values, "score", ["feature"]), ["feature"])
 
 
 def compare_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:

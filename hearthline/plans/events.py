@@ -13,7 +13,7 @@ from hearthline.functions.dates import age_years, parse_iso_day
 from hearthline.functions.names import quoted
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.encoding import OneHot
-from hearthline.operators.intervals import days_within, step_changes, totals_on
+from hearthline.operators.intervals import FIRST_DAY, busy_keys, days_within, piecewise, step_changes, totals_on
 from hearthline.operators.keys import exists_flag
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.households import HOUSEHOLD_TABLES, PERSON_CODES, clean_stays
@@ -94,7 +94,7 @@ def _main_tenant_ages(events: DataFrame, spans: DataFrame) -> DataFrame:
     main_tenants = spans.where("tin_main_tenant_ind = 'Y'").selectExpr(
         "tcy_refno AS tenancy_ref", "person_ref", "date_of_birth", "first_day", "last_day"
     )
-    present = days_within(main_tenants, events, "tenancy_ref", "event_date")
+    present = days_within(main_tenants, events, *EVENT_DAY, busy_keys(main_tenants, "tenancy_ref"))
     age = F.max_by(age_years("date_of_birth", "event_date"), "person_ref")
     return present.groupBy(*EVENT_DAY).agg(age.alias("main_ten_age"))
 
@@ -115,17 +115,18 @@ def with_household(
 
 
 def residents_on(events: DataFrame, stays: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """List each resident once per tenancy and event day, with the earliest of the stays that cover the day."""
-    spans = (
-        stay_spans(stays, as_of)
-        .withColumnRenamed("tcy_refno", "tenancy_ref")
-        .groupBy("tenancy_ref", "person_ref", "date_of_birth", "move_in_date", "move_out_date", "first_day", "last_day")
-        .agg(F.max(flag(F.col("tin_main_tenant_ind") == "Y")).alias("is_main_tenant"))
-    )
-    covering = days_within(materialise(spans), events, "tenancy_ref", "event_date")
-    residents = covering.groupBy("person_ref", "date_of_birth", *EVENT_DAY).agg(
-        F.min(F.struct("move_in_date", "move_out_date")).alias("stay"), F.max("is_main_tenant").alias("is_main_tenant")
-    )
+    """List each resident once per tenancy and event day, with the earliest of the stays that cover the day.
+
+    Overlapping stays are settled before they meet the events, so the many resulting rows are never shuffled.
+    """
+    spans = materialise(stay_spans(stays.drop(*PERSON_CODES), as_of).withColumnRenamed("tcy_refno", "tenancy_ref"))
+    figures = [
+        F.min(F.struct("move_in_date", "move_out_date")).alias("stay"),
+        F.min("date_of_birth").alias("date_of_birth"),
+        F.max(flag(F.col("tin_main_tenant_ind") == "Y")).alias("is_main_tenant"),
+    ]
+    settled = piecewise(spans, ["person_ref", "tenancy_ref"], figures, busy_keys(spans, "person_ref"))
+    residents = days_within(settled, events, *EVENT_DAY, busy_keys(spans, "tenancy_ref"))
     age = age_years("date_of_birth", "event_date").alias("age")
     return residents.select(*EVENT_DAY, "person_ref", "stay.*", age, "is_main_tenant")
 
@@ -136,7 +137,7 @@ def unoccupied_events(tables: Tables, as_of: date = EXTRACT_DATE) -> DataFrame:
     stays = materialise(clean_stays(tables).select("tcy_refno", "move_in_date", "move_out_date"))
     # Being on record at all is a step that lies before every event.
     on_record = [
-        rows.selectExpr("tcy_refno", f"DATE '{date.min}' AS day", f"1 AS {name}")
+        rows.selectExpr("tcy_refno", f"{FIRST_DAY} AS day", f"1 AS {name}")
         for name, rows in {"entries": tables["household_persons"], "stays": stays}.items()
     ]
     moves = step_changes(stay_spans(stays, as_of).withColumn("present", F.lit(1)), ["tcy_refno"], ["present"])
@@ -225,6 +226,20 @@ def load_event_files(
     return events.select(*EVENT_COLUMNS)
 
 
+def export_event_households(
+    events: DataFrame, stays: DataFrame, outputs: Outputs, as_of: date = EXTRACT_DATE, limits: AgeLimits = AgeLimits()
+) -> DataFrame:
+    """Write ``typed_events`` with their households as the CSV ``event_households``, and return it.
+
+    Events without residents stay in it with null figures. They are also written to
+    ``events_without_residents`` and counted in the report.
+    """
+    table = outputs.csv("event_households", with_household(events.select(*EVENT_COLUMNS), stays, as_of, limits))
+    unoccupied = outputs.csv("events_without_residents", table.where(F.isnull("num_adults")).select(*EVENT_COLUMNS))
+    outputs.report(events_without_residents=unoccupied.count())
+    return table
+
+
 def arrears_event_household_table(
     spark: SparkSession,
     source_dir: str,
@@ -234,19 +249,11 @@ def arrears_event_household_table(
     adult_age: float = AgeLimits.adult,
     pension_age: float = AgeLimits.pensioner,
 ) -> DataFrame:
-    """Describe the household on the day each arrears streak began.
-
-    Writes ``event_households`` as CSV. Events without residents stay in it with null figures; they are also
-    written to ``events_without_residents`` and counted in the report.
-    """
+    """Describe the household on the day each arrears streak began: its make-up, ages and personal categories."""
     tables = read_tables(spark, source_dir, "arrears_events", *HOUSEHOLD_TABLES)
-    events = typed_events(tables["arrears_events"]).select(*EVENT_COLUMNS)
     outputs = Outputs(spark, output_dir, "arrears_event_household_table")
-    described = with_household(events, clean_stays(tables), as_of, AgeLimits(adult_age, pension_age))
-    table = outputs.csv("event_households", described)
-    unoccupied = outputs.csv("events_without_residents", table.where(F.isnull("num_adults")).select(*EVENT_COLUMNS))
-    outputs.report(events_without_residents=unoccupied.count())
-    return table
+    limits = AgeLimits(adult_age, pension_age)
+    return export_event_households(typed_events(tables["arrears_events"]), clean_stays(tables), outputs, as_of, limits)
 
 
 def residents_at_event(spark: SparkSession, source_dir: str, *, as_of: date = EXTRACT_DATE) -> DataFrame:

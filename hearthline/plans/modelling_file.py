@@ -29,8 +29,8 @@ from hearthline.session import materialise
 from hearthline.sources.csv_files import INDEX_COLUMN, CsvLoad, load_csv
 from hearthline.sources.files import glob
 from hearthline.sources.outputs import Outputs
-from hearthline.sources.schemas import SCHEMAS, check_schema, without
-from hearthline.sources.tables import Tables, read_tables
+from hearthline.sources.schemas import SCHEMAS, without
+from hearthline.sources.tables import Tables, read_parquet, read_tables
 from hearthline.sources.versions import current_path
 
 log = logging.getLogger(__name__)
@@ -99,10 +99,7 @@ def read_modelling_file(spark: SparkSession, path: str, outputs: Outputs, *, nee
     path = current_path(spark, path)
     optional = [INDEX_COLUMN] if needs_status else [INDEX_COLUMN, STATUS]
     if path.rstrip("/").endswith(".parquet") or glob(spark, f"{path}/*.parquet"):
-        found = spark.read.parquet(path).schema
-        declared = without(MODELLING_SCHEMA, *[name for name in optional if name not in found.names])
-        check_schema(found, declared, path)
-        return spark.read.schema(declared).parquet(path)
+        return read_parquet(spark, path, MODELLING_SCHEMA, optional)
     file = _load_csv(spark, path, optional)
     if unfit := outputs.table("unfit_lines", file.unfit).count():
         log.warning("%s: %d lines do not fit the schema, see %s", path, unfit, outputs.current("unfit_lines"))

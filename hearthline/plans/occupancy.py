@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from hearthline.functions.dates import DAYS_PER_YEAR
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.components import connected_components
-from hearthline.operators.intervals import constant_runs, days_within, step_changes, totals_on, without_overlaps
+from hearthline.operators.intervals import (
+    busy_keys,
+    constant_runs,
+    days_within,
+    step_changes,
+    totals_on,
+    without_overlaps,
+)
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.households import read_stays
 from hearthline.session import materialise
@@ -107,7 +114,7 @@ def double_residence(stays: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     later = spans.selectExpr(
         "person_ref", "first_day AS shared_from", "tcy_refno AS later_tenancy", "last_day AS later_last_day"
     )
-    covering = days_within(spans, later, "person_ref", "shared_from")
+    covering = days_within(spans, later, "person_ref", "shared_from", busy_keys(spans, "person_ref"))
     pairs = covering.join(later, ["person_ref", "shared_from"]).where(
         "first_day < shared_from OR tcy_refno < later_tenancy"
     )

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.attributes import CODED, NUMERIC, Attribute, counts_for, latest_values
-from hearthline.operators.intervals import days_within
-from hearthline.operators.skew import hot_keys, spread_join
+from hearthline.operators.attributes import NUMERIC, Attribute, counts_for, latest_values
+from hearthline.operators.columns import union_by_name
+from hearthline.operators.intervals import as_spans, busy_keys, days_within, piecewise, without_overlaps
+from hearthline.operators.skew import spread_join
 from hearthline.plans.events import EVENT_DAY, typed_events
-from hearthline.session import materialise
+from hearthline.session import map_concurrently
 from hearthline.sources.tables import Tables, read_table, read_tables
 
 # Versions of an attribute that ended on or before this day are history.
@@ -62,20 +63,35 @@ def latest_attributes(
 
 
 def homes_at_events(tables: Tables, attributes: Sequence[Attribute]) -> DataFrame:
-    """Return each property that a tenancy held on an event day, with the attribute values in force that day."""
-    holdings = tables["tenancy_holdings"].where(F.isnotnull("property_ref"))
-    lettings = holdings.selectExpr("tenancy_ref", "property_ref", "start_date AS first_day", "end_date AS last_day")
-    held = days_within(lettings, typed_events(tables["arrears_events"]), "tenancy_ref", "event_date")
-    homes = materialise(held.select(*EVENT_DAY, "property_ref").distinct())
-
-    wanted = tables["property_elements"].where(F.col("element_code").isin([attribute.code for attribute in attributes]))
-    versions = wanted.selectExpr(
-        "property_ref", "element_code", CODED, NUMERIC, "start_date AS first_day", "element_end_date AS last_day"
+    """Return each property that a tenancy held on an event day, with the attribute values in force that day.
+
+    Holdings are cut into stretches of unchanged attributes first. They meet the events last, so the many rows
+    that a block of homes then yields are never shuffled.
+    """
+    holdings = tables["tenancy_holdings"].where(F.isnotnull("property_ref")).drop("account_number")
+    codes = [attribute.code for attribute in attributes]
+    elements = tables["property_elements"].where(F.col("element_code").isin(codes))
+    often_changed, often_let, blocks = map_concurrently(
+        holdings.sparkSession,
+        lambda measured: busy_keys(*measured),
+        [(elements, "property_ref"), (holdings, "property_ref"), (holdings, "tenancy_ref")],
     )
-    property_day = ["property_ref", "event_date"]
-    in_force = days_within(versions, homes, *property_day)
-    values = in_force.groupBy(*property_day).agg(*latest_values(attributes, ["first_day"]))
-    return spread_join(homes, values, property_day, "left", hot_left=hot_keys(homes, "property_ref"))
+    # An element without code or dates makes the history of each home cover all time.
+    versions = union_by_name([elements, holdings.select("property_ref").distinct()])
+    history = piecewise(
+        as_spans(versions, "start_date", "element_end_date"),
+        ["property_ref"],
+        latest_values(attributes, ["first_day"]),
+        often_changed,
+    ).withColumnsRenamed({"first_day": "valid_from", "last_day": "valid_to"})
+
+    lettings = without_overlaps(as_spans(holdings, "start_date", "end_date"), ["tenancy_ref", "property_ref"])
+    stretches = spread_join(lettings, history, "property_ref", hot_left=often_let).withColumns(
+        {"first_day": F.greatest("first_day", "valid_from"), "last_day": F.least("last_day", "valid_to")}
+    )
+    events = typed_events(tables["arrears_events"])
+    homes = days_within(stretches.where("first_day <= last_day"), events, *EVENT_DAY, blocks)
+    return homes.select(*EVENT_DAY, "property_ref", *[attribute.column for attribute in attributes])
 
 
 def property_latest_attributes(spark: SparkSession, source_dir: str, *, live_after: date = LIVE_AFTER) -> DataFrame:

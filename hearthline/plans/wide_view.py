@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.categories import flag
 from hearthline.operators.attributes import Attribute, attach_attributes, counts_for
+from hearthline.operators.columns import normalise_codes
 from hearthline.operators.keys import exists_flag, is_admitted
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.ledger import RENT_ACCOUNT
@@ -32,6 +33,7 @@ WIDE_VIEW_TABLES = (
 EXCLUDED_TENANCIES = (13410, 33535, 4918, 3550)
 # Each tenant, account or home of a large tenancy meets many of the others, so its slices are kept small.
 PRODUCT_FANOUT = 100
+COMPARED_CODES = ("main_tenant_ind", "account_type", "element_code", "attribute_code")
 
 
 def main_tenants(tables: Tables, excluded_tenancies: Collection[int]) -> DataFrame:
@@ -143,13 +145,17 @@ def tenancy_wide_view(
     *,
     excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES,
     live_after: date = LIVE_AFTER,
+    exact_codes: bool = True,
     view_name: str = "tenancy_wide_view",
 ) -> DataFrame:
     """Join tenants, accounts, homes and 17 property attributes into the 75-column skeleton of the analysis.
 
-    Publishes the result as a view for SQL users.
+    Publishes the result as a view for SQL users. With ``exact_codes`` off, 'ren' and 'REN ' count as 'REN'.
     """
-    view = wide_view(read_tables(spark, source_dir, *WIDE_VIEW_TABLES), excluded_tenancies, live_after=live_after)
+    tables = read_tables(spark, source_dir, *WIDE_VIEW_TABLES)
+    if not exact_codes:
+        tables = {name: normalise_codes(rows, COMPARED_CODES) for name, rows in tables.items()}
+    view = wide_view(tables, excluded_tenancies, live_after=live_after)
     view.createOrReplaceTempView(view_name)
     return view
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hearthline.session import map_concurrently
-from hearthline.sources.schemas import SCHEMAS, check_schema
+from hearthline.sources.schemas import SCHEMAS, check_schema, without
 
 Tables = Mapping[str, DataFrame]
 
@@ -17,14 +18,20 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema.
+def read_parquet(spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Read Parquet with a declared schema, less the ``optional`` columns that it lacks.
 
     The stored schema is checked first, because Spark would read a missing column as nulls.
     """
-    path = table_path(source_dir, name)
-    check_schema(spark.read.parquet(path).schema, SCHEMAS[name], path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    found = spark.read.parquet(path).schema
+    declared = without(schema, *[name for name in optional if name not in found.names])
+    check_schema(found, declared, path)
+    return spark.read.schema(declared).parquet(path)
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Check and read one table of a source folder."""
+    return read_parquet(spark, table_path(source_dir, name), SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> Tables:
