@@ -50,15 +50,12 @@ def _slice_count(key: str, hot: HotKeys) -> Column:
     return F.when(F.isnull(key), hot.get(None, 1)).otherwise(F.coalesce(listed, F.lit(1)))
 
 
-def _one_slice(rows: DataFrame, key: str, hot: HotKeys) -> Column:
-    if not hot:
-        return F.lit(0)
+def _deal(sliced: DataFrame, copied: DataFrame, key: str, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``name``: one slice for each row of ``sliced``, and every slice for each row of ``copied``."""
+    count = _slice_count(key, hot)
     # Unlike a random salt, this is the same when a lost task is run again. The partition id parts equal rows.
-    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _slice_count(key, hot))
-
-
-def _every_slice(key: str, hot: HotKeys) -> Column:
-    return F.explode(F.sequence(F.lit(0), _slice_count(key, hot) - 1)) if hot else F.lit(0)
+    salt = F.pmod(F.hash("*", F.spark_partition_id()), count)
+    return sliced.withColumn(name, salt), copied.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
 
 
 def spread_join(
@@ -86,14 +83,14 @@ def spread_join(
     if hot_right and not (how == "inner" or (how == "left" and len(keys) == 1)):
         raise ValueError(f"cannot slice the right side of this {how} join")
 
-    slices = ["_left_slice", "_right_slice"] if hot_left or hot_right else []
+    slices = []
+    if hot_left:
+        left, right = _deal(left, right, key, hot_left, "_left_slice")
+        slices.append("_left_slice")
+    if hot_right:
+        right, left = _deal(right, left, key, hot_right, "_right_slice")
+        slices.append("_right_slice")
     if slices:
-        left = left.select(
-            "*", _one_slice(left, key, hot_left).alias("_left_slice")
-        ).withColumn("_right_slice", _every_slice(key, hot_right))
-        right = right.select(
-            "*", _one_slice(right, key, hot_right).alias("_right_slice")
-        ).withColumn("_left_slice", _every_slice(key, hot_left))
         # A fixed partition count stops adaptive execution from merging small slices that multiply in the join.
         left = left.repartition(shuffle_partitions(left.sparkSession), *keys, *slices)
 

@@ -38,8 +38,9 @@ def _predicted(spark: SparkSession, source_dir: str, rule: str) -> DataFrame:
 
 
 def _opening_debts(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = read_table(spark, source_dir, "arrears_events").dropna(subset=["consec_months", "opening_balance"])
-    return events.select("opening_balance", is_long_term().alias("label"))
+    events = read_table(spark, source_dir, "arrears_events")
+    measured = events.where("consec_months IS NOT NULL AND opening_balance IS NOT NULL")
+    return measured.select("opening_balance", is_long_term().alias("label"))
 
 
 def column_aucs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def _standing(column: str) -> Column:
 
 def usable_entries(ledger: DataFrame) -> DataFrame:
     """Return the entries that have a tenancy and a balance, with their month and whether they are weekly."""
-    return ledger.dropna(subset=["tenancy_ref", "balance"]).select(
+    return ledger.where("tenancy_ref IS NOT NULL AND balance IS NOT NULL").select(
         "tenancy_ref",
         "account_number",
         month_start("period").alias("month"),

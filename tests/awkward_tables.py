@@ -13,7 +13,7 @@ from hearthline.plans.properties import PROPERTY_ATTRIBUTES
 TENANCIES = [3550, 4918, 2**63 - 1, -(2**63), 0, *range(1, 26)]
 PERSONS = [277418, 2**62 + 1, 2**62 + 2, -5, 0, *range(1, 70)]
 PROPERTIES = [2**40, 0, *range(1, 25)]
-ACCOUNTS = [2**53 + 1, 2**53 + 2, -1, *range(0, 60)]
+ACCOUNTS = [2**53 + 1, 2**53 + 2, -1, *range(0, 80)]
 TURNING_POINTS = [date(2011, 1, 1), date(2012, 2, 29), date(2013, 6, 1), date(2014, 12, 31), date(2018, 4, 20)]
 DAYS = [day + timedelta(shift) for day in TURNING_POINTS for shift in (-2, -1, 0, 1, 2)] + [date(2005, 5, 5)]
 # Born 6,575 and 23,742 days before a turning point, one comes of age or becomes a pensioner on it.
@@ -102,9 +102,9 @@ def awkward_tables(seed):
             for ref in TENANCIES[:-3]
         ],
         "tenancy_instances": dice.rows(
-            50,
+            60,
             lambda: {
-                "tenancy_ref": dice.skewed(TENANCIES),
+                "tenancy_ref": dice.maybe([*TENANCIES, 7, 7, 7]),
                 "household_ref": dice.maybe(range(200)),
                 "start_date": dice.maybe(DAYS),
                 "successor_ind": dice.code("YN"),

@@ -48,6 +48,11 @@ def medium_source():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_source():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_source(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
