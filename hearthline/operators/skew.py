@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.session import shuffle_partitions
+from hearthline.session import estimated_bytes, shuffle_partitions
 
 HotKeys = Mapping[Any, int]
 
@@ -34,11 +34,15 @@ def hot_keys(rows: DataFrame, key: str, *, fanout: int = 1) -> HotKeys:
     """Find the keys, null included, that are too large for one task, and the number of slices each needs.
 
     ``fanout`` is the number of rows that one row is expected to become. Sizes are estimated from a sample
-    of the key column. They steer only how the work is divided, never what a join returns.
+    of the key column, unless that whole column is too small to matter. They steer only how the work is divided,
+    never what a join returns.
     """
     capacity = max(1.0, rows_per_slice(rows) / fanout)
+    keys = rows.select(key)
+    if estimated_bytes(keys) <= capacity:
+        return {}
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / capacity)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    sizes = keys.sample(fraction, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
     most_slices = 4 * shuffle_partitions(rows.sparkSession)
     return {value: min(most_slices, math.ceil(size / fraction / capacity)) for value, size in largest.collect()}

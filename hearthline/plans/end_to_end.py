@@ -13,7 +13,7 @@ from hearthline.models.features import FEATURES
 from hearthline.models.risk_model import RiskModel, labelled_split
 from hearthline.models.trees import WIDE_BOOSTING, Boosting
 from hearthline.plans.ledger import arrears_features, ledger_history
-from hearthline.plans.modelling_file import modelling_rows
+from hearthline.plans.modelling_file import modelling_rows_of_view
 from hearthline.plans.wide_view import WIDE_VIEW_TABLES, wide_view
 from hearthline.sources.files import fingerprint
 from hearthline.sources.outputs import Outputs
@@ -62,6 +62,6 @@ def arrears_risk_end_to_end(
 
     view = stored("wide_view", lambda: wide_view(tables))
     history = stored("arrears_features", lambda: arrears_features(ledger_history(tables["rent_ledger"])))
-    rows = stored("modelling_file", lambda: modelling_rows(view, history))
+    rows = stored("modelling_file", lambda: modelling_rows_of_view(view, history))
     model_folder = stage("model", lambda folder: RiskModel.fit(rows, learner, features).save(spark, folder))
     return outputs.csv("scores", tenancy_risk(RiskModel.load(spark, model_folder).score(rows)))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.categories import flag
 from hearthline.functions.dates import age_years, parse_iso_day
-from hearthline.functions.names import quoted
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.encoding import OneHot
 from hearthline.operators.intervals import FIRST_DAY, busy_keys, days_within, piecewise, step_changes, totals_on
@@ -66,7 +65,7 @@ def typed_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _attach(events: DataFrame, per_day: DataFrame) -> DataFrame:
+def attach_per_day(events: DataFrame, per_day: DataFrame) -> DataFrame:
     """Give every event what was worked out once for its tenancy and day; null if it lacks either."""
     return spread_join(events, per_day, EVENT_DAY, "left", hot_left=hot_keys(events, "tenancy_ref"))
 
@@ -83,10 +82,10 @@ def household_changes(spans: DataFrame, limits: AgeLimits, encodings: Sequence[O
     return step_changes(pieces, ["tenancy_ref"], [*AGE_MEASURES, *indicators])
 
 
-def with_household_counts(events: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add to ``typed_events`` the totals of ``household_changes`` on their day, all null if nobody lived there."""
+def household_counts(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return the totals of ``household_changes`` for each tenancy and event day on which somebody lived there."""
     totals = totals_on(events, changes, ["tenancy_ref"], "event_date").where("num_children + num_adults > 0")
-    return _attach(events, totals.withColumn("avg_adult_age", mean_adult_age("event_date")).drop("adult_birth_days"))
+    return totals.withColumn("avg_adult_age", mean_adult_age("event_date")).drop("adult_birth_days")
 
 
 def _main_tenant_ages(events: DataFrame, spans: DataFrame) -> DataFrame:
@@ -108,10 +107,10 @@ def with_household(
 ) -> DataFrame:
     """Add to ``typed_events`` the household on their day: counts by age, ages, and counts per personal category."""
     spans = materialise(stay_spans(stays, as_of))
-    counted = with_household_counts(events, household_changes(spans, limits, encodings))
-    leading = [*events.columns, "num_children", "num_adults", "num_oaps", "avg_adult_age", "main_ten_age"]
-    indicators = [quoted(name) for name in counted.columns if name not in leading]
-    return _attach(counted, _main_tenant_ages(events, spans)).select(*leading, *indicators)
+    counts = household_counts(events, household_changes(spans, limits, encodings))
+    leading = [*EVENT_DAY, "num_children", "num_adults", "num_oaps", "avg_adult_age", "main_ten_age"]
+    households = counts.join(_main_tenant_ages(events, spans), EVENT_DAY, "left")
+    return attach_per_day(events, households.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})"))
 
 
 def residents_on(events: DataFrame, stays: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -149,15 +148,16 @@ def unoccupied_events(tables: Tables, as_of: date = EXTRACT_DATE) -> DataFrame:
         .when(F.col("stays") == 0, "tenancy_cleaned_away")
         .when(F.col("present") == 0, "date_outside_stays")
     )
-    judged = _attach(events, totals_on(events, changes, ["tenancy_ref"], "event_date"))
+    judged = attach_per_day(events, totals_on(events, changes, ["tenancy_ref"], "event_date"))
     return judged.select(*events.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def long_term_rates(events: DataFrame, stays: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Compare the lengths of ``typed_events`` by kind of tenancy and numbers of adults and children, up to 3+."""
     measured = events.where(F.isnotnull("consec_months")).select(*EVENT_COLUMNS)
-    counted = with_household_counts(measured, household_changes(stay_spans(stays, as_of), AgeLimits()))
-    kinds = counted.where(F.isnotnull("num_adults")).groupBy(
+    counts = household_counts(measured, household_changes(stay_spans(stays, as_of), AgeLimits()))
+    occupied = attach_per_day(measured, counts).where(F.isnotnull("num_adults"))
+    kinds = occupied.groupBy(
         "tenancy_type", F.expr("int(least(num_adults, 3)) AS adults"), F.expr("int(least(num_children, 3)) AS children")
     )
     return kinds.agg(

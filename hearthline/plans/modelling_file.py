@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.categories import flag
@@ -19,7 +19,6 @@ from hearthline.plans.ledger import arrears_features, ledger_history
 from hearthline.plans.properties import LIVE_AFTER, attributes_named
 from hearthline.plans.wide_view import (
     EXCLUDED_TENANCIES,
-    PRODUCT_FANOUT,
     WIDE_VIEW_TABLES,
     main_tenants,
     rent_accounts,
@@ -55,35 +54,51 @@ HOME_COLUMNS = ("has_garden", "n_beds", "housing_category", "letting_type")
 HEADER_ALIASES = {"At Risk Indicator": "at_risk_ind", "Successor Indicator": "successor_ind"}
 
 
-def tenancy_descriptions(tables: Tables, excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES) -> DataFrame:
-    """Return the different combinations that the wide view holds of the columns which the models use.
+def _is_current(end_date: str) -> Column:
+    return flag(F.isnull(end_date)).alias("current_tenancy")
 
-    Tenants, accounts and homes are each made distinct before they meet, so the view is never multiplied out.
-    """
-    admitted = is_admitted("tenancy_ref", excluded_tenancies)
-    tenants = main_tenants(tables, excluded_tenancies).select("tenancy_ref", *TENANT_COLUMNS).distinct()
-    benefit = with_benefit_flag(rent_accounts(tables).where(admitted), tables).select("tenancy_ref", "had_hb").distinct()
-    terms = tables["tenancies"].selectExpr("tenancy_ref", "tenure", "actual_end_date AS tcy_actual_end_date")
 
+def _kinds_of_home(tables: Tables, admitted: Column) -> DataFrame:
+    """The different combinations of the ``HOME_COLUMNS`` among each tenancy's homes."""
     attributes = [replace(attribute, dates=None) for attribute in attributes_named(*HOME_COLUMNS)]
     elements = tables["property_elements"].where(counts_for(attributes, LIVE_AFTER))
-    values = materialise(elements.select("property_ref", "element_code", CODED, NUMERIC).distinct())
+    values = elements.select("property_ref", "element_code", CODED, NUMERIC).distinct()
     holdings = tables["tenancy_holdings"].where(admitted).select("tenancy_ref", "property_ref")
     homes = attach_attributes(holdings, values, attributes, hot=hot_keys(holdings, "property_ref"))
-    homes = homes.drop("property_ref").distinct()
+    return homes.drop("property_ref").distinct()
 
-    # Per tenancy these are at most two benefit flags times the kinds of home, however many accounts and homes it has.
-    lettings = benefit.join(terms, "tenancy_ref", "left").join(homes, "tenancy_ref", "left")
-    lettings = lettings.fillna(0, ["has_garden"])
-    many_tenants = hot_keys(tables["tenancy_instances"].where(admitted), "tenancy_ref", fanout=PRODUCT_FANOUT)
-    return spread_join(tenants, lettings, "tenancy_ref", hot_left=many_tenants)
+
+def modelling_rows(
+    tables: Tables, features: DataFrame, excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES
+) -> DataFrame:
+    """Return the wide view's distinct combinations of the model columns, with each tenancy's arrears features.
+
+    The features are null for a tenancy that has none. Tenants, accounts and homes are each made distinct before
+    they meet, so the view itself is never multiplied out.
+    """
+    admitted = is_admitted("tenancy_ref", excluded_tenancies)
+    accounts = with_benefit_flag(rent_accounts(tables).where(admitted), tables)
+    terms = tables["tenancies"].select("tenancy_ref", "tenure", "actual_end_date")
+    # Per tenancy these are at most two benefit flags times its kinds of home, however large it is.
+    lettings = (
+        accounts.select("tenancy_ref", "had_hb")
+        .distinct()
+        .join(terms, "tenancy_ref", "left")
+        .join(features, "tenancy_ref", "left")
+        .join(_kinds_of_home(tables, admitted), "tenancy_ref", "left")
+        .select("*", _is_current("actual_end_date"))
+        .fillna(0, ["has_garden"])
+    )
+    tenants = main_tenants(tables, excluded_tenancies).select("tenancy_ref", *TENANT_COLUMNS).distinct()
+    many_tenants = hot_keys(tables["tenancy_instances"].where(admitted), "tenancy_ref")
+    return spread_join(tenants, lettings, "tenancy_ref", hot_left=many_tenants).select(*MODEL_COLUMNS)
 
 
-def modelling_rows(descriptions: DataFrame, features: DataFrame) -> DataFrame:
-    """Pair the wide view, or ``tenancy_descriptions``, with the arrears features: one row per distinct combination."""
-    current = flag(F.isnull("tcy_actual_end_date")).alias("current_tenancy")
-    described = descriptions.select("tenancy_ref", current, "tenure", "had_hb", *TENANT_COLUMNS, *HOME_COLUMNS)
-    paired = spread_join(described.distinct(), features, "tenancy_ref", hot_left=hot_keys(described, "tenancy_ref"))
+def modelling_rows_of_view(view: DataFrame, features: DataFrame) -> DataFrame:
+    """Return the ``modelling_rows`` of the tenancies with arrears features, from a wide view that is stored anyway."""
+    current = _is_current("tcy_actual_end_date")
+    described = view.select("tenancy_ref", current, "tenure", "had_hb", *TENANT_COLUMNS, *HOME_COLUMNS).distinct()
+    paired = spread_join(described, features, "tenancy_ref", hot_left=hot_keys(view, "tenancy_ref"))
     return paired.select(*MODEL_COLUMNS)
 
 
@@ -131,11 +146,10 @@ def modelling_table_build(
     """
     needed = [name for name in WIDE_VIEW_TABLES if name != "property_addresses"]
     tables = read_tables(spark, source_dir, "rent_ledger", *needed)
-    descriptions = materialise(tenancy_descriptions(tables, excluded_tenancies))
-    features = materialise(arrears_features(ledger_history(tables["rent_ledger"])))
+    features = arrears_features(ledger_history(tables["rent_ledger"]))
+    candidates = materialise(modelling_rows(tables, features, excluded_tenancies))
+    rows, left_out = candidates.where(F.isnotnull(STATUS)), candidates.where(F.isnull(STATUS))
     outputs = Outputs(spark, output_dir, "modelling_table_build")
-    rows = materialise(modelling_rows(descriptions, features))
     outputs.csv("modelling_file", rows)
-    left_out = descriptions.select("tenancy_ref").distinct().join(features, "tenancy_ref", "left_anti")
-    outputs.report(tenancies_without_ledger=left_out.count())
+    outputs.report(tenancies_without_ledger=left_out.select("tenancy_ref").distinct().count())
     return rows

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of Parquet holds about 100,000 ledger rows, which is work enough for a task.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
@@ -37,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimizer's estimate of the size of ``rows``, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.plans.events import EVENT_DAY, household_changes, typed_events, with_household_counts
+from hearthline.plans.events import EVENT_DAY, attach_per_day, household_changes, household_counts, typed_events
 from hearthline.plans.occupancy import AGE_MEASURES, EXTRACT_DATE, AgeLimits, stay_spans
 from hearthline.session import materialise
 from hearthline.sources.outputs import Outputs
@@ -41,7 +41,7 @@ def describe_event_households(
         if not described.has_batch(batch):
             relevant = changes.join(rows.select("tenancy_ref").distinct(), "tenancy_ref", "left_semi")
             people = F.expr("coalesce(num_children + num_adults, 0) AS num_people")
-            counted = with_household_counts(rows, relevant)
+            counted = attach_per_day(rows, household_counts(rows, relevant))
             described.write(counted.select(*events.columns, people, "num_children", "num_adults", "num_oaps"), batch)
 
     for_each_batch(events, outputs, apply, interval)
