@@ -31,12 +31,15 @@ class Learner(Protocol):
         """Fit to rows that come from ``training_set``."""
 
 
-def training_set(rows: DataFrame, *keep: str) -> DataFrame:
-    """Store ``features``, ``label`` and ``keep`` in even partitions, for learners that read them many times."""
+def training_set(rows: DataFrame, *keep: str, concurrent_fits: int = 1) -> DataFrame:
+    """Store ``features``, ``label`` and ``keep`` in even partitions, for learners that read them many times.
+
+    A small set is cut only as finely as it takes for ``concurrent_fits`` fits to keep all cores busy.
+    """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
     partitions = max(min(cores, math.ceil(count / FEWEST_ROWS_PER_TASK)), math.ceil(count / DEFAULT_ROWS_PER_SLICE))
     return materialise(rows.select("features", "label", *keep).repartition(partitions))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.categories import DECLARED, any_yes_flag, bin_keep
 from hearthline.functions.names import distinct_names, quoted
 from hearthline.operators.columns import as_rows, fill_missing, numeric_columns, text_columns
-from hearthline.operators.encoding import Vocabulary, fit_vocabulary, one_hots
+from hearthline.operators.encoding import OneHot, Vocabulary, fit_vocabulary, one_hots
 
 ROW_KEYS = ("row_no", "tenancy_ref")
 STATUS = "last_arrears_status"
@@ -105,18 +105,22 @@ class Encoder:
         """For each encoded column, the feature that it comes from."""
         return [*self.numeric, *(name for name, values in self.vocabulary.items() for _ in values[1:])]
 
-    def _columns(self) -> list[Column]:
-        encodings = one_hots(self.vocabulary, drop_first=True, missing=False)
-        indicators = [column for encoding in encodings for column in encoding.indicators().values()]
-        return [*(F.col(quoted(name)) for name in self.numeric), *indicators]
+    def _one_hots(self) -> list[OneHot]:
+        return one_hots(self.vocabulary, drop_first=True, missing=False)
 
     def with_array(self, prepared: DataFrame) -> DataFrame:
         """Add ``features``, the array of all encoded values, which the learners read."""
-        return prepared.withColumn("features", F.array(*self._columns()).cast("array<double>"))
+        numbers = F.array(*map(quoted, self.numeric)).cast("array<double>")
+        matches = F.array(*[match for encoding in self._one_hots() for match in encoding.conditions().values()])
+        # With a cast per category instead, Spark would generate one method too long for the JVM to compile.
+        indicators = F.transform(matches, lambda match: match.cast("double"))
+        return prepared.withColumn("features", F.concat(numbers, indicators))
 
     def wide(self, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return ``keep`` and one column per encoded value. Names that differ only in case are numbered."""
-        return prepared.select(*keep, *self._columns()).toDF(*distinct_names([*keep, *self.names]))
+        indicators = [column for encoding in self._one_hots() for column in encoding.indicators().values()]
+        matrix = prepared.select(*keep, *map(quoted, self.numeric), *indicators)
+        return matrix.toDF(*distinct_names([*keep, *self.names]))
 
     def long(self, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return (``keep``, feature, value) for the encoded values that are not 0."""

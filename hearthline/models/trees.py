@@ -73,7 +73,7 @@ class Forest:
     def fit(self, training: DataFrame) -> TreeScorer:
         """Fit all trees together, level by level."""
         classifier = RandomForestClassifier(
-            maxDepth=self.max_depth, numTrees=self.n_trees, featureSubsetStrategy="sqrt", seed=SEED
+            maxDepth=self.max_depth, numTrees=self.n_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
         )
         return _fit(classifier, training)
 

@@ -31,8 +31,8 @@ class OneHot:
     missing: bool = True
     answered_with: str | None = None
 
-    def indicators(self) -> dict[str, Column]:
-        """Return the indicator columns by name."""
+    def conditions(self) -> dict[str, Column]:
+        """Return, by name, the condition under which each indicator is set. None of them is ever null."""
         code = F.col(quoted(self.column))
         conditions = {category: code.eqNullSafe(category) for category in self.categories}
         answered = F.isnotnull(quoted(self.answered_with or self.column))
@@ -40,7 +40,11 @@ class OneHot:
             conditions[self.other] = answered & ~code.isin(*self.categories).eqNullSafe(True)
         if self.missing:
             conditions["nan"] = code.isNull() & ~answered
-        return {f"{self.prefix}_{name}": condition.cast("int") for name, condition in conditions.items()}
+        return {f"{self.prefix}_{name}": condition for name, condition in conditions.items()}
+
+    def indicators(self) -> dict[str, Column]:
+        """Return the indicator columns by name."""
+        return {name: condition.cast("int") for name, condition in self.conditions().items()}
 
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str], most: int = MOST_CATEGORIES) -> Vocabulary:

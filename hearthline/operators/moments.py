@@ -9,14 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.names import quoted
 from hearthline.operators.ordering import top_ranked
 
 ORIGIN_ROWS = 101
 # Scatter this far below the sum of squares that it was taken from is floating-point residue of a constant.
 CONSTANT_TOLERANCE = 1e-12
 NEGLIGIBLE_CORRELATION = 1e-9
-GAP_RULES = {"pairwise": "CAST({} AS double)", "zero_filled": "coalesce(CAST({} AS double), 0)"}
+GAP_RULES = {"pairwise": "values", "zero_filled": "transform(values, value -> coalesce(value, 0D))"}
 
 
 def _origin(vectors: DataFrame) -> np.ndarray:
@@ -77,17 +76,17 @@ def pair_moments(rows: DataFrame, values: Column, group: Column) -> DataFrame:
 
 
 def correlation_pairs(
-    rows: DataFrame, names: Sequence[str] | None = None, variants: Sequence[str] = ("pairwise",)
+    rows: DataFrame, values: Column, names: Sequence[str], variants: Sequence[str] = ("pairwise",)
 ) -> DataFrame:
-    """Return (variant, feature_x, feature_y, n_rows, r): the Pearson correlation of each pair of columns, once.
+    """Return (variant, feature_x, feature_y, n_rows, r): the Pearson correlation of each pair of variables, once.
 
-    The variant ``pairwise`` uses the rows where both columns are known; ``zero_filled`` reads nulls as 0.
-    ``r`` is null if a column is constant on the rows used. ``names`` replaces the column names in the result.
+    ``values`` is a double array of the variables called ``names``. The variant ``pairwise`` uses the rows where
+    both are known; ``zero_filled`` reads nulls as 0. ``r`` is null if a variable is constant on the rows used.
     """
-    arrays = [f"array({', '.join(GAP_RULES[rule].format(quoted(name)) for name in rows.columns)})" for rule in variants]
-    vectors = rows.selectExpr(f"posexplode(array({', '.join(arrays)})) AS (variant, values)")
+    arrays = ", ".join(GAP_RULES[variant] for variant in variants)
+    vectors = rows.select(values.alias("values")).selectExpr(f"posexplode(array({arrays})) AS (variant, values)")
     moments = pair_moments(vectors, F.col("values"), F.col("variant")).where("i < j")
-    labels = F.lit(list(names or rows.columns))
+    labels = F.lit(list(names))
     first, second = F.get(labels, "i"), F.get(labels, "j")
     r = F.try_divide("scatter_ij", F.sqrt("scatter_ii") * F.sqrt("scatter_jj"))
     return moments.select(

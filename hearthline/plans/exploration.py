@@ -63,7 +63,8 @@ def feature_correlations(modelling_rows: DataFrame, features: Sequence[str], var
     """Return the ``correlation_pairs`` of the encoded features and the label."""
     prepared = prepare_features(modelling_rows, features, numeric_gaps="null")
     encoder = Encoder.fit(prepared, features)
-    return correlation_pairs(encoder.wide(prepared, ["label"]), ["label", *encoder.names], variants)
+    variables = F.concat("features", F.array(F.col("label").cast("double")))
+    return correlation_pairs(encoder.with_array(prepared), variables, [*encoder.names, "label"], variants)
 
 
 def model_feature_table(spark: SparkSession, source_dir: str, *, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -63,7 +63,7 @@ def test_correlations_with_gaps_offsets_and_constants(spark, dice):
         }
     )
     expected = (table - table.median()).corr()
-    pairs = correlation_pairs(spark.createDataFrame(table).repartition(5)).collect()
+    pairs = correlation_pairs(spark.createDataFrame(table).repartition(5), F.array(*table), list(table)).collect()
     assert len(pairs) == 10
     for pair in pairs:
         names = [pair.feature_x, pair.feature_y]
