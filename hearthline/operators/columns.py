@@ -45,6 +45,11 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. A summary that ignores nulls then has all its lines even if there are no other rows."""
+    return union_by_name([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def as_rows(lines: Iterable[Mapping[str, Column]]) -> Column:
     """A generator for ``select`` that turns each input row into one output row per mapping."""
     return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in line.items()]) for line in lines]))

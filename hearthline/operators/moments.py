@@ -85,7 +85,11 @@ def correlation_pairs(
     """
     arrays = ", ".join(GAP_RULES[variant] for variant in variants)
     vectors = rows.select(values.alias("values")).selectExpr(f"posexplode(array({arrays})) AS (variant, values)")
-    moments = pair_moments(vectors, F.col("values"), F.col("variant")).where("i < j")
+    # A row in which nothing is known counts for no pair, but has all pairs listed even if there are no other rows.
+    unknown = rows.sparkSession.range(len(variants), numPartitions=1).selectExpr(
+        "id AS variant", f"array_repeat(double(NULL), {len(names)}) AS values"
+    )
+    moments = pair_moments(vectors.unionByName(unknown), F.col("values"), F.col("variant")).where("i < j")
     labels = F.lit(list(names))
     first, second = F.get(labels, "i"), F.get(labels, "j")
     r = F.try_divide("scatter_ij", F.sqrt("scatter_ii") * F.sqrt("scatter_jj"))

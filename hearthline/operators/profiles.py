@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from hearthline.functions.categories import or_not_declared
 from hearthline.functions.names import quoted
-from hearthline.operators.columns import union_by_name
+from hearthline.operators.columns import union_by_name, with_blank_row
 from hearthline.operators.ordering import running_sums
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -27,9 +27,8 @@ def cells(rows: DataFrame, columns: Sequence[str], value_type: str, keep: Sequen
         plain = f"{quoted(name)} + 0" if rows.schema[name].dataType == DoubleType() else quoted(name)
         return f"CAST({plain} AS {value_type}) AS {quoted(name)}"
 
-    values = rows.selectExpr(*keep, *map(value, columns), "1L AS weight")
-    padded = union_by_name([values, rows.sparkSession.sql("SELECT 0L AS weight")])
-    return padded.unpivot([*keep, "weight"], None, "column_name", "value")
+    values = with_blank_row(rows.selectExpr(*keep, *map(value, columns), "1L AS weight")).fillna(0, ["weight"])
+    return values.unpivot([*keep, "weight"], None, "column_name", "value")
 
 
 def column_census(tables: Mapping[str, DataFrame]) -> DataFrame:

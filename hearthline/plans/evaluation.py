@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.categories import flag, or_not_declared
 from hearthline.models.features import ROW_KEYS, STATUS
-from hearthline.operators.columns import as_rows, numeric_columns
+from hearthline.operators.columns import as_rows, numeric_columns, with_blank_row
 from hearthline.operators.curves import precision_recall, roc_auc, roc_points, sketched_roc, threshold_counts
 from hearthline.operators.metrics import classification_report, comparison_table, confusion_matrix, error_rates
 from hearthline.operators.profiles import cells
@@ -58,7 +58,7 @@ def compare_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
         {"rule_name": F.lit(name), "score": F.expr(f"coalesce(double({name}), 0)"), "prediction": flag(F.expr(rule))}
         for name, rule in rules.items()
     ]
-    scored = rows.select("label", as_rows(verdicts))
+    scored = with_blank_row(rows).select("label", as_rows(verdicts))
     table = comparison_table(scored, threshold_counts(scored, "score", ["rule_name"]), "rule_name")
     return table.drop("n_rows").withColumnRenamed("rank", "rule_rank")
 

@@ -23,12 +23,24 @@ RENT_ACCOUNT = "REN"
 # A tenancy is in arrears when it owes more than this many pounds.
 ARREARS_LIMIT = Decimal(0)
 TENANCY_TYPES = ("monthly", "weekly")
-ACCOUNT_MONTH = ("account_number", "tenancy_ref", "month")
+# Entry ids below this leave five bits of a 64-bit number free, enough for a day of the month.
+PACKABLE_IDS = 2**58
 
 
-def _standing(column: str) -> Column:
-    """The value in the entry that stands: that of the latest period, and within it the one posted last."""
-    return F.max_by(column, F.struct("period", "entry_id")).alias(column)
+def recency(entries: DataFrame, start: str) -> str:
+    """SQL that orders the entries of the month or week from ``start``: by period, and then as they were posted.
+
+    Ordering by one number lets Spark aggregate by hashing instead of sorting, so both are packed into one
+    if the ids allow it. Parquet answers that question from its statistics.
+    """
+    if entries.where(f"entry_id < 0 OR entry_id >= {PACKABLE_IDS}").count():
+        return "struct(period, entry_id)"
+    return f"datediff(period, {start}) * {PACKABLE_IDS} + entry_id"
+
+
+def _standing_entry(entries: DataFrame, start: str) -> list[Column]:
+    order = recency(entries, start)
+    return [F.expr(f"max_by({name}, {order}) AS {name}") for name in ("period", "entry_id", "balance")]
 
 
 def usable_entries(ledger: DataFrame) -> DataFrame:
@@ -49,12 +61,8 @@ def closing_balances(entries: DataFrame) -> DataFrame:
 
     The result has the same columns, so earlier closing balances and new entries can be reduced together.
     """
-    closing = entries.groupBy(*ACCOUNT_MONTH).agg(
-        F.max("period").alias("period"),
-        _standing("entry_id"),
-        _standing("balance"),
-        F.bool_or("is_weekly").alias("is_weekly"),
-    )
+    account_months = entries.groupBy("account_number", "tenancy_ref", "month")
+    closing = account_months.agg(*_standing_entry(entries, "month"), F.bool_or("is_weekly").alias("is_weekly"))
     return closing.select(*entries.columns)
 
 
@@ -119,9 +127,7 @@ def weekly_entries(ledger: DataFrame) -> DataFrame:
 
 def weekly_balances(entries: DataFrame) -> DataFrame:
     """Reduce ``weekly_entries`` to the one that stands for each account and week, keeping their columns."""
-    return entries.groupBy("account_number", "week_start").agg(
-        F.max("period").alias("period"), _standing("entry_id"), _standing("balance")
-    )
+    return entries.groupBy("account_number", "week_start").agg(*_standing_entry(entries, "week_start"))
 
 
 def weekly_streaks(ledger: DataFrame) -> DataFrame:

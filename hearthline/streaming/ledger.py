@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.categories import flag
+from hearthline.operators.columns import union_by_name
 from hearthline.operators.keys import latest_per_key
-from hearthline.plans.ledger import LONG_TERM_MONTHS, weekly_balances, weekly_entries
+from hearthline.plans.ledger import LONG_TERM_MONTHS, recency, weekly_entries
 from hearthline.plans.ledger_updates import ClosingBalances, tenancies_in
 from hearthline.session import map_concurrently
 from hearthline.sources.outputs import Outputs
@@ -67,29 +68,44 @@ def track_latest_balances(stream: DataFrame, *, output_dir: str | None = None, i
     return balances.read()
 
 
-def weekly_totals(balances: DataFrame) -> DataFrame:
-    """Sum ``weekly_balances`` per week."""
-    return balances.groupBy("week_start").agg(
-        F.count("*").alias("n_accounts"),
-        F.count_if(F.col("balance") > 0).alias("n_in_arrears"),
-        F.sum(F.greatest("balance", F.lit(0))).cast("decimal(22,2)").alias("total_arrears"),
+def corrected_totals(totals: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Correct weekly totals by the difference that newly arrived ``weekly_entries`` make to the earlier ones."""
+    entries = union_by_name([earlier.withColumn("is_earlier", F.lit(True)), arrived])
+    standing = f"max_by(balance, {recency(entries, 'week_start')})"
+    differences = (
+        entries.groupBy("account_number", "week_start")
+        .agg(F.expr(f"{standing} FILTER (WHERE is_earlier) AS before"), F.expr(f"{standing} AS after"))
+        .selectExpr(
+            "week_start",
+            "if(before IS NULL, 1, 0) AS n_accounts",
+            "if(after > 0, 1, 0) - if(before > 0, 1, 0) AS n_in_arrears",
+            "greatest(after, 0) - greatest(before, 0) AS total_arrears",
+        )
+    )
+    weeks = totals.unionByName(differences).groupBy("week_start")
+    return weeks.agg(
+        F.sum("n_accounts").alias("n_accounts"),
+        F.sum("n_in_arrears").alias("n_in_arrears"),
+        F.sum("total_arrears").cast("decimal(22,2)").alias("total_arrears"),
     )
 
 
 def track_weekly_totals(stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep the arrears of weekly accounts in ``weekly_totals``, correcting past weeks for late or restated entries."""
+    """Keep the arrears of weekly accounts in ``weekly_totals``, correcting past weeks for late or restated entries.
+
+    The entries are also appended to ``weekly_entries``, from which a later batch learns what to take back.
+    """
     outputs = Outputs(stream.sparkSession, output_dir, "stream_weekly_arrears_totals")
     entries = weekly_entries(stream)
-    balances = StoredTable(outputs.spark, outputs.path("weekly_balances"), entries.schema, by_month="week_start")
+    counted = AppendTable(outputs.spark, outputs.path("weekly_entries"), entries.schema, by_month="week_start")
     totals = StoredTable(outputs.spark, outputs.path("weekly_totals"), TOTALS_SCHEMA)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        months = balances.months_of(rows)
-        if not balances.has_batch(batch):
-            balances.write(weekly_balances(balances.read(months).unionByName(rows)), batch)
+        # The totals go first, as they need the entries without this batch.
         if not totals.has_batch(batch):
-            untouched = totals.read().where(~balances.month.isin(months))
-            totals.write(untouched.unionByName(weekly_totals(balances.read(months))), batch)
+            totals.write(corrected_totals(totals.read(), counted.read(counted.months_of(rows)), rows), batch)
+        if not counted.has_batch(batch):
+            counted.write(rows, batch)
 
     for_each_batch(entries, outputs, apply, interval)
     return totals.read()

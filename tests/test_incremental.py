@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from hearthline.plans import ledger_updates
 from hearthline.plans.events_sql import EVENT_HOUSEHOLDS
 from hearthline.plans.households import read_stays
-from hearthline.plans.ledger import ledger_history, weekly_balances, weekly_entries
-from hearthline.plans.ledger_sql import ARREARS_FEATURES, CLOSING_BALANCES
+from hearthline.plans.ledger import ledger_history
+from hearthline.plans.ledger_sql import ARREARS_FEATURES, CLOSING_BALANCES, WEEKLY_BALANCES
 from hearthline.plans.ledger_updates_sql import REFRESHED_FEATURES
 from hearthline.sources import versions
 from hearthline.sources.outputs import Outputs
@@ -81,9 +81,13 @@ def test_latest_balances(interrupted, ledger):
     assert_same_rows(interrupted(streams.track_latest_balances, "rent_ledger", "latest_balances").collect(), expected)
 
 
-def test_weekly_totals(interrupted, ledger):
-    at_once = streams.weekly_totals(weekly_balances(weekly_entries(ledger)))
-    assert_same_rows(interrupted(streams.track_weekly_totals, "rent_ledger", "weekly_totals").collect(), at_once.collect())
+@pytest.mark.parametrize("stopped_table", ["weekly_totals", "weekly_entries"])
+def test_weekly_totals(interrupted, awkward_source, stopped_table):
+    expected = f"""
+        SELECT week_start, count(*) AS n_accounts, count(*) FILTER (balance > 0) AS n_in_arrears,
+               sum(greatest(balance, 0)) AS total_arrears
+        FROM ({WEEKLY_BALANCES}) GROUP BY week_start"""
+    assert_matches_sql(interrupted(streams.track_weekly_totals, "rent_ledger", stopped_table), awkward_source, expected)
 
 
 def test_long_term_alerts(interrupted, ledger):

@@ -69,8 +69,14 @@ STATEMENTS = {
     "tenancy_wide_view": wide_view_sql.WIDE_VIEW,
     "wide_view_row_forecast": wide_view_sql.ROW_FORECAST,
 }
-# These list their columns even if there are no rows to unpivot, which their statements do not.
-ROWS_WITHOUT_DATA = {"numeric_profile": 10, "categorical_profile": 15, "roc_auc_by_feature": 9}
+# These keep their lines even without any rows, which their statements do not.
+ROWS_WITHOUT_DATA = {
+    "numeric_profile": 10,
+    "categorical_profile": 15,
+    "roc_auc_by_feature": 9,
+    "rule_comparison_table": 4,
+    "feature_correlation_matrix": 55,
+}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
