@@ -131,11 +131,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = command("run", _run, "job", "source", "output", job=list(JOBS))
-    run.add_argument("-o", "--option", action="append", default=[], metavar="NAME=VALUE", help="set an option of the job")
+    run.add_argument("-o", "--option", action="append", default=[], metavar="NAME=VALUE", help="set a job option")
     run.add_argument("--csv", action="store_true", help="store the result as CSV instead of Parquet")
     model = command("model", _model, "input", "output", "model_path", "mode", mode=["train", "prediction"])
     model.add_argument("--model", choices=BOOSTED_MODELS, default="wide_boosting")
-    model.add_argument("--without", nargs="+", choices=FEATURES, default=[], metavar="FEATURE", help="leave features out")
+    model.add_argument("--without", nargs="+", choices=FEATURES, default=[], metavar="FEATURE", help="drop features")
     extract = command("extract", _extract, "connection_file", "table", "output")
     extract.add_argument("--connections", type=int, default=8)
     load_events = command("load-events", _load_events, "monthly", "weekly", "output")

@@ -58,7 +58,8 @@ def label() -> Column:
 
 def _numbers_with_gaps_as_text(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     gaps = rows.select([F.count_if(F.isnull(name)).alias(name) for name in numeric_columns(rows.select(*features))])
-    return rows.withColumns({name: F.col(name).cast("string") for name, count in gaps.first().asDict().items() if count})
+    with_gaps = [name for name, count in gaps.first().asDict().items() if count]
+    return rows.withColumns({name: F.col(name).cast("string") for name in with_gaps})
 
 
 def prepare_features(

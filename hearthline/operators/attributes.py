@@ -61,7 +61,9 @@ def _with_flags(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     return rows.withColumns({name: F.isnotnull(name).cast("int") for name in flags})
 
 
-def _attach_from_lists(rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys) -> DataFrame:
+def _attach_from_lists(
+    rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys
+) -> DataFrame:
     """Join once to a list of each property's elements, and multiply the rows only after the last shuffle."""
     fields = sorted({"element_code", *(source for attribute in attributes for source in attribute.sources.values())})
     lists = elements.groupBy(KEY).agg(F.collect_list(F.struct(*fields)).alias("_elements"))

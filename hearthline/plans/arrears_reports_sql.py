@@ -5,7 +5,8 @@ from hearthline.plans.ledger_sql import ARREARS_FEATURES, ARREARS_STREAKS, MONTH
 MONTHLY_TREND = f"""
 WITH months AS (
     SELECT *,
-           max(balance) OVER (tenancy RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING) AS earlier,
+           max(balance) OVER (tenancy RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)
+               AS earlier,
            count(*) FILTER (balance > 0) OVER (tenancy RANGE INTERVAL 5 MONTH PRECEDING) AS owing_of_six
     FROM ({MONTHLY_BALANCES}) WINDOW tenancy AS (PARTITION BY tenancy_ref ORDER BY month))
 SELECT month, count(*) AS n_tenancies, count(*) FILTER (balance > 0) AS n_in_arrears,

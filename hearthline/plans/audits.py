@@ -99,7 +99,9 @@ def account_mismatches(tables: Tables) -> DataFrame:
     )
 
 
-def source_column_census(spark: SparkSession, source_dir: str, *, tables: Sequence[str] = WIDE_VIEW_TABLES) -> DataFrame:
+def source_column_census(
+    spark: SparkSession, source_dir: str, *, tables: Sequence[str] = WIDE_VIEW_TABLES
+) -> DataFrame:
     """Report the size of every housing source table, and how filled and varied each of its columns is."""
     return column_census(read_tables(spark, source_dir, *tables))
 

@@ -48,7 +48,8 @@ def arrears_risk_end_to_end(
     """
     tables = read_tables(spark, source_dir, *SOURCE_TABLES)
     outputs = Outputs(spark, output_dir, "arrears_risk_end_to_end")
-    run = fingerprint(spark, [table_path(source_dir, name) for name in SOURCE_TABLES], list(features), learner, __version__)
+    sources = [table_path(source_dir, name) for name in SOURCE_TABLES]
+    run = fingerprint(spark, sources, list(features), learner, __version__)
 
     def stage(name: str, write: Callable[[str], None]) -> str:
         versions = outputs.versions(name)

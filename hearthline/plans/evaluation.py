@@ -106,7 +106,9 @@ def roc_auc_by_feature(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_aucs(rows, numeric_columns(rows.drop(*ROW_KEYS, "label")))
 
 
-def rule_comparison_table(spark: SparkSession, source_dir: str, *, rules: Mapping[str, str] = BASELINE_RULES) -> DataFrame:
+def rule_comparison_table(
+    spark: SparkSession, source_dir: str, *, rules: Mapping[str, str] = BASELINE_RULES
+) -> DataFrame:
     """Rank simple rules in the form of the model comparison."""
     return compare_rules(_labelled(spark, source_dir), rules)
 

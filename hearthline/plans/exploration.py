@@ -110,13 +110,20 @@ def categorical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return describe_categories(rows, text_columns(rows))
 
 
-def feature_correlation_matrix(spark: SparkSession, source_dir: str, *, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_correlation_matrix(
+    spark: SparkSession, source_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Correlate every pair among the encoded features and the label, over the rows where both are known."""
-    return feature_correlations(read_table(spark, source_dir, "modelling_table"), features, ["pairwise"]).drop("variant")
+    rows = read_table(spark, source_dir, "modelling_table")
+    return feature_correlations(rows, features, ["pairwise"]).drop("variant")
 
 
 def top_feature_correlations(
-    spark: SparkSession, source_dir: str, *, features: Sequence[str] = FEATURES, lengths: Mapping[str, int] = LIST_LENGTHS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    features: Sequence[str] = FEATURES,
+    lengths: Mapping[str, int] = LIST_LENGTHS,
 ) -> DataFrame:
     """List the most strongly correlated pairs of variables, with gaps left out and with gaps filled by zero."""
     pairs = materialise(feature_correlations(read_table(spark, source_dir, "modelling_table"), features, list(lengths)))

@@ -111,7 +111,8 @@ CORRELATION_MATRIX = f"SELECT * EXCLUDE variant FROM ({VARIANT_CORRELATIONS}) WH
 
 STRONGEST_CORRELATIONS = f"""
 SELECT variant,
-       (row_number() OVER (PARTITION BY variant ORDER BY round(abs(r), 9) DESC, feature_x, feature_y))::INT AS pair_rank,
+       (row_number() OVER (PARTITION BY variant ORDER BY round(abs(r), 9) DESC, feature_x, feature_y))::INT
+           AS pair_rank,
        feature_x, feature_y, abs(r) AS abs_r
 FROM ({VARIANT_CORRELATIONS}) WHERE r IS NOT NULL QUALIFY pair_rank <= if(variant = 'pairwise', 100, 10)
 """

@@ -107,11 +107,11 @@ def rejected_entries(tables: Tables, excluded_persons: Collection[int] = EXCLUDE
 def cleaning_funnel(tables: Tables, excluded_persons: Collection[int] = EXCLUDED_PERSONS) -> DataFrame:
     """Count the rows, tenancies and persons that are left after each stage of the rules."""
     stages = range(LAST_STAGE + 1)
-    reached = " ".join(f"WHEN {_passes(stage)} THEN {stage}" for stage in reversed(stages))
+    reached = "CASE " + " ".join(f"WHEN {_passes(stage)} THEN {stage}" for stage in reversed(stages)) + " END"
     # A tenancy or person lasts as long as the best of its rows, so one shuffle serves all distinct counts.
     per_id = (
         _with_evidence(tables, excluded_persons)
-        .selectExpr(f"CASE {reached} END AS reached", "stack(2, true, tcy_refno, false, person_ref) AS (is_tenancy, id)")
+        .selectExpr(f"{reached} AS reached", "stack(2, true, tcy_refno, false, person_ref) AS (is_tenancy, id)")
         .groupBy("is_tenancy", "id")
         .agg(*[F.expr(f"count_if(reached >= {stage}) AS left_{stage}") for stage in stages])
     )

@@ -59,10 +59,11 @@ def upsert_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     both = stored.select("tenancy_ref", values.alias("before")).join(
         fresh.select("tenancy_ref", values.alias("after")), "tenancy_ref", "full"
     )
+    change = F.when(before.isNull(), "inserted").when(before != after, "updated").otherwise("unchanged")
     return both.withColumn("current", F.coalesce(after, before)).select(
         "tenancy_ref",
         "current.*",
-        F.when(before.isNull(), "inserted").when(before != after, "updated").otherwise("unchanged").alias("change_kind"),
+        change.alias("change_kind"),
         before["last_arrears_status"].alias("previous_status"),
     )
 

@@ -51,8 +51,10 @@ def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval:
     return entries.read()
 
 
-def track_latest_balances(stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep every account's current balance in ``latest_balances``. A late entry for an earlier period changes nothing."""
+def track_latest_balances(
+    stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep every account's current balance in ``latest_balances``, undisturbed by entries for earlier periods."""
     outputs = Outputs(stream.sparkSession, output_dir, "stream_account_latest_balance")
     entries = stream.where(F.isnotnull("balance")).select(
         "account_number", "tenancy_ref", "period", "entry_id", "balance", flag(F.col("balance") > 0).alias("in_arrears")
@@ -118,7 +120,9 @@ def long_term_alerts(history: DataFrame, months: int = LONG_TERM_MONTHS) -> Data
     )
 
 
-def track_long_term_alerts(stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def track_long_term_alerts(
+    stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep in ``alerts`` one row per streak that has reached six months, withdrawing it if corrections undo that.
 
     After each batch the alerts of the tenancies that it touches are worked out again and replace their earlier ones.

@@ -20,7 +20,8 @@ DAYS = [day + timedelta(shift) for day in TURNING_POINTS for shift in (-2, -1, 0
 BIRTHS = [day - timedelta(age) for day in DAYS for age in (0, 3000, 6575, 12000, 23742)] + [date(1900, 1, 1)]
 ODD_TEXT = ["", " ", "ND", "y", "Y ", "中文", "😀", "ｚ", 'a "b", c', "two\nlines", "back\\slash", "it's", "007", "a.b`c"]
 DATE_TEXTS = ["", "unknown", "2013-02-30", "0000-00-00", "2013-6-1", " 2013-06-01", "2013-06-01T10:00", "9999-12-31"]
-POSTCODES = ["QA1 2XY", "qa12xy", " QA 12 3XY ", "QB1A 9ZZ", "Q1 1AA", "TBC", "", "QA1", "QA123 4XY", "ßA1 2XY", "Q2 1AA\n"]
+POSTCODES = ["QA1 2XY", "qa12xy", " QA 12 3XY ", "QB1A 9ZZ", "Q1 1AA"]
+NO_POSTCODES = ["TBC", "", "QA1", "QA123 4XY", "ßA1 2XY", "Q2 1AA\n"]
 PERSON_CODES = {
     "language": ["ENGLISH", "FRENCH"],
     "gender": ["F", "M", "X", "m"],
@@ -132,7 +133,11 @@ def awkward_tables(seed):
             for ref in PERSONS[:-3]
         ],
         "revenue_accounts": [
-            {"account_number": ref, "tenancy_ref": dice.skewed(TENANCIES), "account_type": dice.code(["REN"] * 5 + ["ren"])}
+            {
+                "account_number": ref,
+                "tenancy_ref": dice.skewed(TENANCIES),
+                "account_type": dice.code(["REN"] * 5 + ["ren"]),
+            }
             for ref in ACCOUNTS[:-3]
         ],
         "hb_history": dice.rows(
@@ -159,7 +164,7 @@ def awkward_tables(seed):
             lambda: {
                 "property_ref": dice.choice(PROPERTIES),
                 "address_refno": dice.maybe(range(9)),
-                "postcode": dice.maybe(POSTCODES),
+                "postcode": dice.maybe(POSTCODES + NO_POSTCODES),
             },
         ),
         "property_elements": dice.rows(200, element),

@@ -9,10 +9,12 @@ from hearthline.operators.components import connected_components
 
 DICE = random.Random(11)
 SHUFFLED = DICE.sample(range(-200, 200), 400)
+HUB = [(2**63 - 1, node) for node in range(150)]
+SPARSE = [(DICE.randrange(400), DICE.randrange(400)) for _ in range(190)]
 GRAPHS = {
     "long chain in random order": list(zip(SHUFFLED, SHUFFLED[1:])),
-    "hub and chain in order": [(2**63 - 1, node) for node in range(150)] + [(node, node + 1) for node in range(149, 300)],
-    "many small groups, loops and repeats": [(DICE.randrange(400), DICE.randrange(400)) for _ in range(190)] * 2 + [(-1, -1)],
+    "hub and chain in order": HUB + [(node, node + 1) for node in range(149, 300)],
+    "many small groups, loops and repeats": SPARSE * 2 + [(-1, -1)],
 }
 
 

@@ -23,11 +23,13 @@ def check(spark):
 
 
 def test_later_date_is_unknown_without_the_second(check):
-    check(dates.later_or_second, "date", [(LATE, EARLY, LATE), (EARLY, LATE, LATE), (LATE, None, None), (None, LATE, LATE)])
+    cases = [(LATE, EARLY, LATE), (EARLY, LATE, LATE), (LATE, None, None), (None, LATE, LATE)]
+    check(dates.later_or_second, "date", cases)
 
 
 def test_earlier_end_ignores_an_open_one(check):
-    check(dates.earlier_known, "date", [(LATE, EARLY, EARLY), (LATE, None, LATE), (None, LATE, LATE), (None, None, None)])
+    cases = [(LATE, EARLY, EARLY), (LATE, None, LATE), (None, LATE, LATE), (None, None, None)]
+    check(dates.earlier_known, "date", cases)
 
 
 def test_stay_starts_at_birth_at_the_earliest(check):
@@ -65,16 +67,18 @@ def test_binning_compares_exactly_and_keeps_gaps(check):
 
 
 def test_postcode_district(check):
-    cases = [("qa12 3xy", "QA12"), (" Q 11AA ", "Q1"), ("QA12", None), ("QA1 2XY\n", None), ("ßA1 2XY", None), (None, None)]
+    cases = [("qa12 3xy", "QA12"), (" Q 11AA ", "Q1")]
+    cases += [(text, None) for text in ("QA12", "QA1 2XY\n", "ßA1 2XY", None)]
     check(categories.postcode_district, "string", cases)
 
 
 def test_exact_halves_of_a_percentage_go_to_the_even_digit(check):
-    check(numbers.percent, "double", [(1 / 2000, 0.0), (3 / 2000, 0.2), (1145 / 2000, 57.2), (2 / 3, 66.7), (None, None)])
+    cases = [(1 / 2000, 0.0), (3 / 2000, 0.2), (1145 / 2000, 57.2), (2 / 3, 66.7), (None, None)]
+    check(numbers.percent, "double", cases)
 
 
 def test_names_that_collide_after_cleaning_are_refused():
-    assert names.safe_names(["Tenancy Ref", "Language (written)", "n_beds"]) == ["TenancyRef", "Languagewritten", "n_beds"]
+    assert names.safe_names(["Tenancy Ref", "Area (sqm)", "n_beds"]) == ["TenancyRef", "Areasqm", "n_beds"]
     with pytest.raises(ValueError, match="collide"):
         names.safe_names(["a b", "AB"])
 

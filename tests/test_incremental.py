@@ -69,8 +69,10 @@ def test_ingest_stores_each_entry_once(spark, interrupted, ledger, tmp_path):
     entries = set(ledger.drop("note").collect())
     usable = {row for row in entries if row.tenancy_ref is not None and row.balance is not None}
     assert_same_rows(stored.collect(), [(*row, (row.posted_at.date() - row.period).days) for row in usable])
-    quarantine = AppendTable(spark, f"{tmp_path}/out/quarantine", "entry_id bigint, reason string", by_month="posted_at")
-    reasons = [(row.entry_id, "no_tenancy_ref" if row.tenancy_ref is None else "no_balance") for row in entries - usable]
+    quarantine = AppendTable(spark, f"{tmp_path}/out/quarantine", "entry_id bigint, reason string", "posted_at")
+    reasons = [
+        (row.entry_id, "no_tenancy_ref" if row.tenancy_ref is None else "no_balance") for row in entries - usable
+    ]
     assert_same_rows(quarantine.read().collect(), reasons)
 
 
@@ -145,7 +147,8 @@ def test_a_stopped_refresh_leaves_the_earlier_features_and_can_be_repeated(
         ledger_updates.arrears_features_refresh(spark, awkward_source, output_dir=outputs.folder)
     earlier = spark.read.parquet(outputs.current("arrears_features")).select("tenancy_ref", "last_arrears_status")
     _, expected = run_sql(
-        awkward_source, f"SELECT tenancy_ref, previous_status FROM ({REFRESHED_FEATURES}) WHERE change_kind <> 'inserted'"
+        awkward_source,
+        f"SELECT tenancy_ref, previous_status FROM ({REFRESHED_FEATURES}) WHERE change_kind <> 'inserted'",
     )
     assert_same_rows(earlier.collect(), expected)
 

@@ -32,14 +32,11 @@ def outputs(spark, tmp_path):
 
 def family(folder, ages_in_days, event_days):
     """One tenancy with open stays of people who have the given ages on the event day."""
-    start = date(2012, 1, 1)
+    stay = {"tcy_refno": 1, "hop_start_date": date(2012, 1, 1), "tcy_act_start_date": date(2012, 1, 1)}
     return write_tables(
         folder,
         parties=[{"person_ref": age, "date_of_birth": EVENT_DAY - timedelta(age)} for age in ages_in_days],
-        household_persons=[
-            {"household_ref": age, "person_ref": age, "tcy_refno": 1, "hop_start_date": start, "tcy_act_start_date": start}
-            for age in ages_in_days
-        ],
+        household_persons=[{"household_ref": age, "person_ref": age, **stay} for age in ages_in_days],
         arrears_events=[
             {"row_no": number, "source_file": "monthly", "tenancy_ref": 1, "dates_arrears": str(day)}
             for number, day in enumerate(event_days)
@@ -54,7 +51,9 @@ def block(folder, accounts, homes, elements, account_type="REN"):
         tenancy_instances=[{"tenancy_ref": 1, "household_ref": 1, "main_tenant_ind": "Y"}],
         household_persons=[{"household_ref": 1, "person_ref": 1}],
         parties=[{"person_ref": 1}],
-        revenue_accounts=[{"account_number": n, "tenancy_ref": 1, "account_type": account_type} for n in range(accounts)],
+        revenue_accounts=[
+            {"account_number": number, "tenancy_ref": 1, "account_type": account_type} for number in range(accounts)
+        ],
         tenancy_holdings=[{"tenancy_ref": 1, "property_ref": home} for home in range(homes)],
         property_elements=[{"property_ref": home, "element_code": code} for home in range(homes) for code in elements],
     )
@@ -104,7 +103,8 @@ def test_event_files_are_aligned_by_name(spark, tmp_path, outputs):
         ",Tenancy Ref,DatesArrears,ConsecMonths,Opening Balance\n0,5,2013-02-01,6,10.50\n1,5,2013-02-30,,\n"
     )
     Path(tmp_path, "w.csv").write_text(
-        ",consec_weeks,tenancy_ref,dates_arrears,consec_months,opening_balance\n0,9,6,2013-02-04 00:00:00,2,1\n1,x,,,,\n"
+        ",consec_weeks,tenancy_ref,dates_arrears,consec_months,opening_balance\n"
+        "0,9,6,2013-02-04 00:00:00,2,1\n1,x,,,,\n"
     )
     loaded = events.load_event_files(spark, f"{tmp_path}/m.csv", f"{tmp_path}/w.csv", output_dir=outputs.folder)
     expected = [
@@ -181,7 +181,8 @@ def test_modelling_csv_from_pandas_keeps_its_own_names_made_safe(spark, small_so
     with open(f"{tmp_path}/m.csv", "a") as file:
         file.write("a line,made up,that does not fit\n")
     loaded = modelling_file.load_modelling_csv(spark, f"{tmp_path}/m.csv", output_dir=outputs.folder)
-    assert loaded.columns[:6] == ["row_no", "TenancyRef", "tenancy_type", "current_tenancy", "disabled", "ATRISKINDICATOR"]
+    expected_names = ["row_no", "TenancyRef", "tenancy_type", "current_tenancy", "disabled", "ATRISKINDICATOR"]
+    assert loaded.columns[:6] == expected_names
     assert_same_rows(loaded.collect(), read_table(spark, small_source, "modelling_table").replace("", None).collect())
     assert outputs.read_report() == {"unfit_lines": 1}
     table.drop(columns="tenure").to_csv(f"{tmp_path}/short.csv", index=False)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.models.base import score_all, training_set
+from hearthline.models.features import ROW_KEYS
 from hearthline.models.linear import Discriminant, Logistic, NaiveBayes
 from hearthline.models.risk_model import encoded_split
 from hearthline.models.stacking import Stack
@@ -121,7 +122,9 @@ def test_cross_validation_equals_a_loop_over_folds(spark, small_source):
 
 
 @pytest.mark.parametrize("label", [0, 1])
-@pytest.mark.parametrize("learner", [NaiveBayes(), Discriminant(), Logistic(), Forest(n_trees=2), Boosting(2, n_trees=2)])
+@pytest.mark.parametrize(
+    "learner", [NaiveBayes(), Discriminant(), Logistic(), Forest(n_trees=2), Boosting(2, n_trees=2)]
+)
 def test_a_single_label_is_always_predicted(spark, learner, label):
     rows = spark.range(6).selectExpr("array(double(id), 1D) AS features", f"{label} AS label")
     probabilities = learner.fit(training_set(rows)).score(rows).toPandas().probability
@@ -141,7 +144,7 @@ def test_first_trees_equal_a_shorter_fit(modelling_rows):
 def test_a_stack_sees_only_its_bases_probabilities(modelling_rows, final, formula):
     stack = Stack({"p_boosted": Boosting(2, n_trees=3), "p_forest": Forest(3, n_trees=5)}, final)
     scores = studies.split_scores(modelling_rows, stack).toPandas()
-    assert list(scores) == ["row_no", "tenancy_ref", "split", "label", "p_boosted", "p_forest", "probability", "prediction"]
+    assert list(scores) == [*ROW_KEYS, "split", "label", "p_boosted", "p_forest", "probability", "prediction"]
     opinions, training = scores[["p_boosted", "p_forest"]].to_numpy(), (scores.split == "train").to_numpy()
     expected = formula(opinions[training], scores.label.to_numpy()[training], opinions)
     np.testing.assert_allclose(scores.probability, expected, atol=1e-4)
@@ -152,7 +155,8 @@ def test_held_out_labels_never_reach_a_model(modelling_rows):
     held_out = (train_or_test("tenancy_ref") == "test") & status.isin(0, 1)
     flipped = modelling_rows.withColumn("last_arrears_status", F.when(held_out, 1 - status).otherwise(status))
     stack = Stack({"p_boosted": Boosting(2, n_trees=3), "p_forest": Forest(3, n_trees=5)}, Discriminant())
-    first, second = (studies.split_scores(rows, stack).orderBy("row_no").toPandas() for rows in (modelling_rows, flipped))
+    first = studies.split_scores(modelling_rows, stack).orderBy("row_no").toPandas()
+    second = studies.split_scores(flipped, stack).orderBy("row_no").toPandas()
     assert (first.label != second.label).any()
     np.testing.assert_allclose(first.probability, second.probability)
 

@@ -32,7 +32,8 @@ def sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_join(sides, how, nulls_match):
     hot_right = {2: 50, 1: 2, None: 3} if how in ("inner", "left") else None
-    joined = spread_join(*sides, "key", how, hot_left={1: 7, 4: 3, None: 5}, hot_right=hot_right, nulls_match=nulls_match)
+    hot_left = {1: 7, 4: 3, None: 5}
+    joined = spread_join(*sides, "key", how, hot_left=hot_left, hot_right=hot_right, nulls_match=nulls_match)
     assert_same_rows(joined.collect(), joined_by_hand(how, nulls_match))
 
 
@@ -61,5 +62,6 @@ def test_exclusion_drops_null_keys_even_if_the_list_is_empty(spark):
 
 
 def test_latest_row_is_kept_whole(spark):
-    rows = spark.createDataFrame([("x", 1, 1), (None, 1, 2), ("z", 2, 1), ("z", 2, 1)], "value string, key int, time int")
+    values = [("x", 1, 1), (None, 1, 2), ("z", 2, 1), ("z", 2, 1)]
+    rows = spark.createDataFrame(values, "value string, key int, time int")
     assert_same_rows(latest_per_key(rows, ["key"], ["time"]).collect(), [(None, 1, 2), ("z", 2, 1)])
