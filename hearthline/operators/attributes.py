@@ -66,7 +66,8 @@ def _attach_from_lists(
 ) -> DataFrame:
     """Join once to a list of each property's elements, and multiply the rows only after the last shuffle."""
     fields = sorted({"element_code", *(source for attribute in attributes for source in attribute.sources.values())})
-    lists = elements.groupBy(KEY).agg(F.collect_list(F.struct(*fields)).alias("_elements"))
+    wanted = elements.where(F.col("element_code").isin([attribute.code for attribute in attributes]))
+    lists = wanted.groupBy(KEY).agg(F.collect_list(F.struct(*fields)).alias("_elements"))
     by_code = [
         f"filter(_elements, e -> e.element_code = '{attribute.code}') AS _all_{attribute.column}"
         for attribute in attributes
@@ -82,48 +83,52 @@ def _attach_from_lists(
     return joined.selectExpr(*rows.columns, *shown)
 
 
-def _attach_by_joins(
-    rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys
-) -> DataFrame:
-    """Join attribute by attribute, spreading the versions of each property over many tasks."""
-    for attribute in attributes:
-        versions = elements.where(F.col("element_code") == attribute.code).selectExpr(
-            KEY, *[f"{source} AS {name}" for name, source in attribute.sources.items()]
-        )
-        rows = spread_join(rows, versions, KEY, "left", hot_left=hot, hot_right=hot_keys(versions, KEY))
-    return rows
+def _crowded(elements: DataFrame, attributes: Sequence[Attribute]) -> dict[Attribute, HotKeys]:
+    """Return the attributes of which some properties may have too many versions for a list, with those properties."""
+    owners = elements.select(F.struct("element_code", KEY).alias("owner"))
+    hot = hot_keys(owners, "owner", fanout=LIST_WEIGHT)
+    by_attribute = {
+        attribute: {owner[KEY]: slices for owner, slices in hot.items() if owner.element_code == attribute.code}
+        for attribute in attributes
+    }
+    return {attribute: found for attribute, found in by_attribute.items() if found or len(hot) == MOST_HOT_KEYS}
 
 
-def attach_attributes(
-    rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], *, hot: HotKeys | None = None
-) -> DataFrame:
+def attach_attributes(rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys) -> DataFrame:
     """Add the columns of the attributes to rows that name a property, as a left join per attribute would.
 
     A property with several versions of an attribute multiplies its rows by their number. ``hot`` names the
-    properties that are hot in ``rows``. Properties with too many elements for a list take the slower joins.
+    properties that are hot in ``rows``. Only an attribute that is too crowded for the lists gets a join of its own.
     """
-    crowded = list(hot_keys(elements, KEY, fanout=LIST_WEIGHT))
-    if not crowded:
-        return _with_flags(_attach_from_lists(rows, elements, attributes, hot), attributes)
-    if len(crowded) == MOST_HOT_KEYS:
-        return _with_flags(_attach_by_joins(rows, elements, attributes, hot), attributes)
-    is_crowded = F.isnotnull(KEY) & F.col(KEY).isin(crowded)
-    listed = _attach_from_lists(rows.where(~is_crowded), elements.where(~is_crowded), attributes, hot)
-    joined = _attach_by_joins(rows.where(is_crowded), elements.where(is_crowded), attributes, hot)
-    return _with_flags(listed.unionByName(joined), attributes)
+    columns = [*rows.columns, *(name for attribute in attributes for name in attribute.sources)]
+    crowded = _crowded(elements, attributes)
+    if listed := [attribute for attribute in attributes if attribute not in crowded]:
+        rows = _attach_from_lists(rows, elements, listed, hot)
+    for attribute, properties in crowded.items():
+        versions = elements.where(F.col("element_code") == attribute.code).selectExpr(
+            KEY, *[f"{source} AS {name}" for name, source in attribute.sources.items()]
+        )
+        rows = spread_join(rows, versions, KEY, "left", hot_left=hot, hot_right=properties)
+        hot = {**hot, **properties}
+    return _with_flags(rows.selectExpr(*columns), attributes)
 
 
-def latest_values(attributes: Sequence[Attribute], recency: Sequence[str]) -> list[Column]:
-    """Aggregates over elements that give the value of each attribute's most recent version.
+def as_candidates(
+    elements: DataFrame, attributes: Sequence[Attribute], recency: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Return ``keep`` and one column per attribute, of which the maximum is the attribute's most recent version.
 
     ``recency`` lists the SQL expressions that order the versions, nulls first. The greater value breaks a tie.
     """
-    aggregates = []
-    for attribute in attributes:
-        has_code = f"element_code = '{attribute.code}'"
-        if attribute.value is None:
-            latest = f"max(if({has_code}, 1, 0))"
-        else:
-            latest = f"(max(struct({', '.join(recency)}, {attribute.value} AS value)) FILTER (WHERE {has_code})).value"
-        aggregates.append(F.expr(f"{latest} AS {attribute.column}"))
-    return aggregates
+    candidates = [
+        f"""if(element_code = '{attribute.code}', struct({', '.join(recency)}, {attribute.value or 1} AS value), NULL)
+            AS {attribute.column}"""
+        for attribute in attributes
+    ]
+    return elements.selectExpr(*keep, *candidates)
+
+
+def candidate_values(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Replace the columns of ``as_candidates`` by the values of the attributes."""
+    values = rows.withColumns({attribute.column: F.col(attribute.column)["value"] for attribute in attributes})
+    return _with_flags(values, attributes)

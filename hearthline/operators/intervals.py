@@ -7,19 +7,24 @@ number of spans that share a key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.names import quoted
+from hearthline.operators.columns import union_by_name
 from hearthline.operators.skew import HotKeys, hot_keys, spread_join
 
+Extremes = Mapping[str, Callable[[str], Column]]
+
 # A guess at the number of wanted days that a span of a large key covers. It only sizes the slices of that key.
 DAYS_PER_SPAN = 200
 FIRST_DAY = f"DATE '{date.min}'"
 LAST_DAY = f"DATE '{date.max}'"
+# Blocks of 2 ** 22 days are longer than the whole calendar.
+BLOCK_LEVELS = 22
 
 
 def busy_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -52,16 +57,52 @@ def days_within(spans: DataFrame, days: DataFrame, key: str, day: str, busy: Hot
     return spread_join(spans, wanted, key, hot_left=busy).where(f"{day} BETWEEN first_day AND last_day")
 
 
-def piecewise(spans: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], busy: HotKeys) -> DataFrame:
-    """Cut the time of each key wherever one of its spans begins or ends, and aggregate the spans over each piece.
+def _day_number(day: str) -> str:
+    return f"(datediff({day}, {FIRST_DAY}) + 1)"
+
+
+def _as_blocks(spans: DataFrame) -> DataFrame:
+    """Cut each span into the fewest aligned blocks of 2 ** ``_level`` days: at most two of each length."""
+    levels = spans.selectExpr("*", f"explode(sequence(0, {BLOCK_LEVELS})) AS _level").selectExpr(
+        "*",
+        f"shiftright({_day_number('first_day')} - 1, _level) + 1 AS _first_inside",
+        f"shiftright({_day_number('last_day')} + 1, _level) - 1 AS _last_inside",
+    )
+    # An outermost block is needed unless it forms a block of the next level with its inner neighbour.
+    outermost = "stack(2, _first_inside, _first_inside % 2 = 1, _last_inside, _last_inside % 2 = 0)"
+    blocks = levels.where("_first_inside <= _last_inside").selectExpr("*", f"{outermost} AS (_block, _needed)")
+    return blocks.where("_needed")
 
-    The result has spans that do not overlap, and none where the key had none. ``busy`` is for the first key.
+
+def extremes_on(
+    days: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, extremes: Extremes, busy: HotKeys
+) -> DataFrame:
+    """Add to each row of ``days`` the ``F.min`` or ``F.max`` of columns over its key's spans that cover the day.
+
+    ``days`` has no repeats, and a day that no span covers is left out. The ``busy`` values of the first key are
+    not paired with their days: their spans are merged block by block, and each day looks up the blocks it lies in.
+    """
+    aggregates = [extreme(name).alias(name) for name, extreme in extremes.items()]
+    is_busy = F.col(keys[0]).isin([value for value in busy if value is not None])
+    covering = days.join(spans.where(~is_busy), list(keys)).where(f"{day} BETWEEN first_day AND last_day")
+    if busy:
+        block = ["_block", "_level", *keys]
+        merged = _as_blocks(spans.where(is_busy)).groupBy(*block).agg(*aggregates)
+        levels = days.where(is_busy).selectExpr("*", f"explode(sequence(0, {BLOCK_LEVELS})) AS _level")
+        lookups = levels.selectExpr("*", f"shiftright({_day_number(day)}, _level) AS _block")
+        covering = union_by_name([covering, lookups.join(merged, block)])
+    return covering.groupBy(*days.columns).agg(*aggregates)
+
+
+def piecewise(spans: DataFrame, keys: Sequence[str], extremes: Extremes, busy: HotKeys) -> DataFrame:
+    """Cut the time of each key wherever one of its spans begins or ends, and give each piece its ``extremes_on``.
+
+    The result has spans that do not overlap, and none where the key had none.
     """
     cuts = spans.selectExpr(*keys, "explode(array(first_day, date_add(last_day, 1))) AS _from").distinct()
     pieces = cuts.withColumn("_to", F.date_sub(F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")), 1))
-    covering = spread_join(spans, pieces, keys, hot_left=busy).where("_from BETWEEN first_day AND last_day")
-    summed_up = covering.groupBy(*keys, "_from", "_to").agg(*aggregates)
-    return summed_up.withColumnsRenamed({"_from": "first_day", "_to": "last_day"})
+    described = extremes_on(pieces, spans, keys, "_from", extremes, busy)
+    return described.withColumnsRenamed({"_from": "first_day", "_to": "last_day"})
 
 
 def step_changes(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

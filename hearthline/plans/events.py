@@ -12,7 +12,15 @@ from hearthline.functions.categories import flag
 from hearthline.functions.dates import age_years, parse_iso_day
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.encoding import OneHot
-from hearthline.operators.intervals import FIRST_DAY, busy_keys, days_within, piecewise, step_changes, totals_on
+from hearthline.operators.intervals import (
+    FIRST_DAY,
+    busy_keys,
+    days_within,
+    extremes_on,
+    piecewise,
+    step_changes,
+    totals_on,
+)
 from hearthline.operators.keys import exists_flag
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.households import HOUSEHOLD_TABLES, PERSON_CODES, clean_stays
@@ -91,11 +99,11 @@ def household_counts(events: DataFrame, changes: DataFrame) -> DataFrame:
 def _main_tenant_ages(events: DataFrame, spans: DataFrame) -> DataFrame:
     """The age of the main tenant per tenancy and event day; of several, the one with the greatest person_ref."""
     main_tenants = spans.where("tin_main_tenant_ind = 'Y'").selectExpr(
-        "tcy_refno AS tenancy_ref", "person_ref", "date_of_birth", "first_day", "last_day"
+        "tcy_refno AS tenancy_ref", "first_day", "last_day", "struct(person_ref, date_of_birth) AS tenant"
     )
-    present = days_within(main_tenants, events, *EVENT_DAY, busy_keys(main_tenants, "tenancy_ref"))
-    age = F.max_by(age_years("date_of_birth", "event_date"), "person_ref")
-    return present.groupBy(*EVENT_DAY).agg(age.alias("main_ten_age"))
+    days, busy = events.select(*EVENT_DAY).distinct(), busy_keys(main_tenants, "tenancy_ref")
+    chosen = extremes_on(days, main_tenants, ["tenancy_ref"], "event_date", {"tenant": F.max}, busy)
+    return chosen.select(*EVENT_DAY, age_years("tenant.date_of_birth", "event_date").alias("main_ten_age"))
 
 
 def with_household(
@@ -118,13 +126,19 @@ def residents_on(events: DataFrame, stays: DataFrame, as_of: date = EXTRACT_DATE
 
     Overlapping stays are settled before they meet the events, so the many resulting rows are never shuffled.
     """
-    spans = materialise(stay_spans(stays.drop(*PERSON_CODES), as_of).withColumnRenamed("tcy_refno", "tenancy_ref"))
-    figures = [
-        F.min(F.struct("move_in_date", "move_out_date")).alias("stay"),
-        F.min("date_of_birth").alias("date_of_birth"),
-        F.max(flag(F.col("tin_main_tenant_ind") == "Y")).alias("is_main_tenant"),
-    ]
-    settled = piecewise(spans, ["person_ref", "tenancy_ref"], figures, busy_keys(spans, "person_ref"))
+    spans = materialise(
+        stay_spans(stays, as_of).select(
+            F.col("tcy_refno").alias("tenancy_ref"),
+            "person_ref",
+            "first_day",
+            "last_day",
+            F.struct("move_in_date", "move_out_date").alias("stay"),
+            "date_of_birth",
+            flag(F.col("tin_main_tenant_ind") == "Y").alias("is_main_tenant"),
+        )
+    )
+    extremes = {"stay": F.min, "date_of_birth": F.min, "is_main_tenant": F.max}
+    settled = piecewise(spans, ["person_ref", "tenancy_ref"], extremes, busy_keys(spans, "person_ref"))
     residents = days_within(settled, events, *EVENT_DAY, busy_keys(spans, "tenancy_ref"))
     age = age_years("date_of_birth", "event_date").alias("age")
     return residents.select(*EVENT_DAY, "person_ref", "stay.*", age, "is_main_tenant")

@@ -64,7 +64,7 @@ def _kinds_of_home(tables: Tables, admitted: Column) -> DataFrame:
     elements = tables["property_elements"].where(counts_for(attributes, LIVE_AFTER))
     values = elements.select("property_ref", "element_code", CODED, NUMERIC).distinct()
     holdings = tables["tenancy_holdings"].where(admitted).select("tenancy_ref", "property_ref")
-    homes = attach_attributes(holdings, values, attributes, hot=hot_keys(holdings, "property_ref"))
+    homes = attach_attributes(holdings, values, attributes, hot_keys(holdings, "property_ref"))
     return homes.drop("property_ref").distinct()
 
 

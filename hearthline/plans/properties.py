@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.attributes import NUMERIC, Attribute, counts_for, latest_values
+from hearthline.operators.attributes import NUMERIC, Attribute, as_candidates, candidate_values, counts_for
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.intervals import as_spans, busy_keys, days_within, piecewise, without_overlaps
 from hearthline.operators.skew import spread_join
@@ -59,7 +59,9 @@ def latest_attributes(
     # Elements that do not count lose their code but not their row, so that their property is still listed.
     coded = elements.withColumn("element_code", F.when(counts_for(attributes, live_after), F.col("element_code")))
     recency = ["start_date", "element_end_date IS NULL", "element_end_date"]
-    return coded.groupBy("property_ref").agg(*latest_values(attributes, recency))
+    candidates = as_candidates(coded, attributes, recency, ["property_ref"])
+    latest = [F.max(attribute.column).alias(attribute.column) for attribute in attributes]
+    return candidate_values(candidates.groupBy("property_ref").agg(*latest), attributes)
 
 
 def homes_at_events(tables: Tables, attributes: Sequence[Attribute]) -> DataFrame:
@@ -77,13 +79,12 @@ def homes_at_events(tables: Tables, attributes: Sequence[Attribute]) -> DataFram
         [(elements, "property_ref"), (holdings, "property_ref"), (holdings, "tenancy_ref")],
     )
     # An element without code or dates makes the history of each home cover all time.
-    versions = union_by_name([elements, holdings.select("property_ref").distinct()])
-    history = piecewise(
-        as_spans(versions, "start_date", "element_end_date"),
-        ["property_ref"],
-        latest_values(attributes, ["first_day"]),
-        often_changed,
-    ).withColumnsRenamed({"first_day": "valid_from", "last_day": "valid_to"})
+    padded = union_by_name([elements, holdings.select("property_ref").distinct()])
+    versions = as_spans(padded, "start_date", "element_end_date")
+    candidates = as_candidates(versions, attributes, ["first_day"], ["property_ref", "first_day", "last_day"])
+    latest = {attribute.column: F.max for attribute in attributes}
+    pieces = candidate_values(piecewise(candidates, ["property_ref"], latest, often_changed), attributes)
+    history = pieces.withColumnsRenamed({"first_day": "valid_from", "last_day": "valid_to"})
 
     lettings = without_overlaps(as_spans(holdings, "start_date", "end_date"), ["tenancy_ref", "property_ref"])
     stretches = spread_join(lettings, history, "property_ref", hot_left=often_let).withColumns(
@@ -91,7 +92,7 @@ def homes_at_events(tables: Tables, attributes: Sequence[Attribute]) -> DataFram
     )
     events = typed_events(tables["arrears_events"])
     homes = days_within(stretches.where("first_day <= last_day"), events, *EVENT_DAY, blocks)
-    return homes.select(*EVENT_DAY, "property_ref", *[attribute.column for attribute in attributes])
+    return homes.select(*EVENT_DAY, "property_ref", *latest)
 
 
 def property_latest_attributes(spark: SparkSession, source_dir: str, *, live_after: date = LIVE_AFTER) -> DataFrame:

@@ -105,9 +105,12 @@ def wide_view(
     large = {**many_tenants, **many_accounts}
     rows = spread_join(rows, tenancies, "tenancy_ref", "left", hot_left=large)
     rows = spread_join(rows, holdings, "tenancy_ref", "left", hot_left=large, hot_right=many_holdings)
+    if large:
+        # Every home of a large tenancy now has many rows, however seldom it was let.
+        often_let = hot_keys(rows, "property_ref", fanout=PRODUCT_FANOUT)
     rows = spread_join(rows, addresses, "property_ref", "left", hot_left=often_let, hot_right=many_addresses)
     elements = tables["property_elements"].where(counts_for(attributes, live_after))
-    return attach_attributes(rows, elements, attributes, hot={**often_let, **many_addresses})
+    return attach_attributes(rows, elements, attributes, {**often_let, **many_addresses})
 
 
 def row_forecast(tables: Tables, excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES) -> DataFrame:

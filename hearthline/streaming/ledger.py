@@ -22,10 +22,8 @@ ALERTS_SCHEMA = "tenancy_ref bigint, streak_start date, alert_month date, alert_
 def _append_unseen(table: AppendTable, entries: DataFrame, batch: str) -> None:
     """Append each entry once. Its copies have its posting time, so only the batch's months are searched for them."""
     if not table.has_batch(batch):
-        seen = table.read(table.months_of(entries)).select("entry_id", F.lit(True).alias("seen"))
-        # An anti join would be moved below the removal of copies, and so bring all copies of an entry together.
-        unseen = entries.distinct().join(seen, "entry_id", "left").where(F.isnull("seen"))
-        table.write(unseen.drop("seen"), batch)
+        seen = table.read(table.months_of(entries))
+        table.write(entries.dropDuplicates(["entry_id"]).join(seen, "entry_id", "left_anti"), batch)
 
 
 def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None) -> DataFrame:

@@ -59,9 +59,23 @@ def test_days_within_spans(spans, wanted, busy):
 
 @pytest.mark.parametrize("busy", [{}, {1: 4}])
 def test_pieces_hold_the_aggregate_of_their_days(spans, busy):
-    pieces = intervals.piecewise(spans, ["key"], [F.max("weight").alias("most")], busy)
+    pieces = intervals.piecewise(spans, ["key"], {"weight": F.max}, busy)
     expected = [(key, day, max(span[3] for span in covering(key, day))) for key, day in COVERED]
-    assert_same_rows(day_by_day(pieces, "most"), expected)
+    assert_same_rows(day_by_day(pieces, "weight"), expected)
+
+
+@pytest.mark.parametrize("busy", [{}, {1: 4, None: 2}])
+def test_extremes_are_those_of_the_covering_spans(spans, wanted, busy):
+    found = intervals.extremes_on(wanted.distinct(), spans, ["key"], "asked", {"weight": F.min}, busy)
+    expected = [(*asked, min(span[3] for span in covering(*asked))) for asked in WANTED_ONCE if covering(*asked)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_blocks_reach_both_ends_of_the_calendar(spark):
+    always = intervals.as_spans(spark.sql("SELECT 1 key, 7 weight, date(NULL) AS a, date(NULL) AS b"), "a", "b")
+    ends = spark.sql(f"SELECT 1 key, explode(array({intervals.FIRST_DAY}, {intervals.LAST_DAY})) AS asked")
+    found = intervals.extremes_on(ends, always, ["key"], "asked", {"weight": F.max}, {1: 2})
+    assert [row.weight for row in found.collect()] == [7, 7]
 
 
 def test_totals_equal_the_sum_over_covering_spans(spans, wanted):
