@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.jobs import JOBS
 from hearthline.models.features import FEATURES
+from hearthline.plans.evaluation import SCORES_SCHEMA, evaluate_scores
 from hearthline.plans.events import export_event_households, load_event_files
 from hearthline.plans.households import STAYS_SCHEMA, extract_household_stays
 from hearthline.plans.modelling_file import load_modelling_csv
@@ -78,6 +79,12 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_model(spark, args.input, args.output, args.model_path, args.mode, model=args.model, features=features)
 
 
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the report and curves of the test rows among stored scores, such as the result of a model job."""
+    scores = read_parquet(spark, current_path(spark, args.scores), SCORES_SCHEMA)
+    return evaluate_scores(scores, Outputs(spark, args.output, "evaluate"))
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the household stays out of a database. The connection file holds Spark's JDBC options as JSON."""
     connection = read_json(spark, args.connection_file)
@@ -136,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     model = command("model", _model, "input", "output", "model_path", "mode", mode=["train", "prediction"])
     model.add_argument("--model", choices=BOOSTED_MODELS, default="wide_boosting")
     model.add_argument("--without", nargs="+", choices=FEATURES, default=[], metavar="FEATURE", help="drop features")
+    command("evaluate", _evaluate, "scores", "output")
     extract = command("extract", _extract, "connection_file", "table", "output")
     extract.add_argument("--connections", type=int, default=8)
     load_events = command("load-events", _load_events, "monthly", "weekly", "output")

@@ -15,6 +15,9 @@ from hearthline.operators.metrics import classification_report, comparison_table
 from hearthline.operators.profiles import cells
 from hearthline.operators.splits import FOLDS, SPLIT_SEED, TEST_SHARE, train_or_test, with_stratified_folds
 from hearthline.plans.events import is_long_term
+from hearthline.session import materialise
+from hearthline.sources.outputs import Outputs
+from hearthline.sources.schemas import DOUBLE, INT, TEXT, declare
 from hearthline.sources.tables import read_table
 
 # Each rule scores by one column of the modelling file, and predicts arrears when its condition holds.
@@ -26,6 +29,7 @@ BASELINE_RULES = {
 }
 MORE_THAN_HALF = BASELINE_RULES["percentage_in_arrears"]
 SENSITIVE_COLUMNS = ("gender", "ethnic_origin", "nationality", "disabled", "sexual_orientation")
+SCORES_SCHEMA = declare(split=TEXT, label=INT, probability=DOUBLE, prediction=INT)
 
 
 def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,6 +67,22 @@ def compare_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return table.drop("n_rows").withColumnRenamed("rank", "rule_rank")
 
 
+def evaluate_scores(scores: DataFrame, outputs: Outputs) -> DataFrame:
+    """Measure any model by its scores of the test rows, and return their classification report.
+
+    Writes that report, the ``confusion_matrix``, ``roc_points`` and ``precision_recall_points``, and reports the AUC.
+    """
+    held_out = scores.where(F.col("split") == "test")
+    counts = materialise(threshold_counts(held_out, "probability"))
+    outputs.csvs(
+        confusion_matrix=confusion_matrix(held_out),
+        roc_points=roc_points(counts),
+        precision_recall_points=precision_recall(counts),
+    )
+    outputs.report(**roc_auc(counts).first().asDict())
+    return outputs.csv("classification_report", classification_report(held_out))
+
+
 def train_test_assignment(
     spark: SparkSession, source_dir: str, *, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:

@@ -55,6 +55,7 @@ EVENT_FILES = {
     "monthly": without(SCHEMAS["arrears_events"], "source_file", "consec_weeks"),
     "weekly": without(SCHEMAS["arrears_events"], "source_file"),
 }
+OPTIONAL_EVENT_COLUMNS = ("row_no", "consec_weeks", "opening_balance")
 
 
 def is_long_term(months: int = LONG_TERM_MONTHS) -> Column:
@@ -211,19 +212,20 @@ def load_event_files(
 ) -> DataFrame:
     """Read the monthly and the weekly CSV of events into one typed table.
 
-    Stores the lines as ``arrears_events`` and those that do not fit their schema as ``unfit_lines``.
+    The files may come from ``arrears_streak_events`` or from another system. Stores the lines as
+    ``arrears_events`` and those that do not fit their schema as ``unfit_lines``.
     Reports the size of each file and its number of unreadable dates, which become null.
     """
     paths = {"monthly": monthly_path, "weekly": weekly_path}
 
     def load(kind: str) -> CsvLoad:
-        return load_csv(spark, current_path(spark, paths[kind]), EVENT_FILES[kind])
+        return load_csv(spark, current_path(spark, paths[kind]), EVENT_FILES[kind], optional=OPTIONAL_EVENT_COLUMNS)
 
     files = dict(zip(paths, map_concurrently(spark, load, paths)))
     outputs = Outputs(spark, output_dir, "arrears_events_load")
     lines = union_by_name(file.rows.withColumn("source_file", F.lit(kind)) for kind, file in files.items())
     unfit = union_by_name(file.unfit.withColumn("source_file", F.lit(kind)) for kind, file in files.items())
-    events = typed_events(outputs.table("arrears_events", lines.select(*SCHEMAS["arrears_events"].names)))
+    events = typed_events(outputs.table("arrears_events", lines.to(SCHEMAS["arrears_events"])))
     counts = (
         union_by_name([events, outputs.table("unfit_lines", unfit)])
         .groupBy("source_file")

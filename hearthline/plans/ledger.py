@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.categories import flag
 from hearthline.functions.dates import month_start, week_start
 from hearthline.operators.streaks import with_streaks
-from hearthline.session import map_concurrently, materialise
+from hearthline.session import materialise
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.tables import read_table
 
@@ -22,7 +22,6 @@ LONG_TERM_MONTHS = 6
 RENT_ACCOUNT = "REN"
 # A tenancy is in arrears when it owes more than this many pounds.
 ARREARS_LIMIT = Decimal(0)
-TENANCY_TYPES = ("monthly", "weekly")
 # Entry ids below this leave five bits of a 64-bit number free, enough for a day of the month.
 PACKABLE_IDS = 2**58
 
@@ -149,12 +148,9 @@ def arrears_streak_events(
     Writes ``monthly_events`` and ``weekly_events`` as CSV, replacing those of an earlier run.
     """
     events = materialise(streak_events(ledger_history(read_table(spark, source_dir, "rent_ledger"), arrears_limit)))
-    outputs = Outputs(spark, output_dir, "arrears_streak_events")
-
-    def export(kind: str) -> None:
-        outputs.csv(f"{kind}_events", events.where(F.col("tenancy_type") == kind))
-
-    map_concurrently(spark, export, TENANCY_TYPES)
+    Outputs(spark, output_dir, "arrears_streak_events").csvs(
+        monthly_events=events.where("tenancy_type = 'monthly'"), weekly_events=events.where("tenancy_type = 'weekly'")
+    )
     return events
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.categories import tri_state_flag
+from hearthline.functions.names import distinct_names
 from hearthline.operators.encoding import OneHot
 from hearthline.sources.tables import read_table
 
@@ -28,11 +29,9 @@ def encode_persons(
     persons: DataFrame, keep: Sequence[str], encodings: Sequence[OneHot] = PERSON_INDICATORS
 ) -> DataFrame:
     """Return the ``keep`` columns of rows that describe persons, followed by their indicators in lower case."""
-    indicators = [
-        column.alias(name.lower()) for encoding in encodings for name, column in encoding.indicators().items()
-    ]
+    indicators = {name: column for encoding in encodings for name, column in encoding.indicators().items()}
     merged = persons.withColumn("disability", tri_state_flag(F.col("disabled"), F.col("at_risk_ind")))
-    return merged.select(*keep, *indicators)
+    return merged.select(*keep, *indicators.values()).toDF(*distinct_names([*keep, *map(str.lower, indicators)]))
 
 
 def person_category_indicators(

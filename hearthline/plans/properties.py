@@ -80,8 +80,8 @@ def homes_at_events(tables: Tables, attributes: Sequence[Attribute]) -> DataFram
     )
     # An element without code or dates makes the history of each home cover all time.
     padded = union_by_name([elements, holdings.select("property_ref").distinct()])
-    versions = as_spans(padded, "start_date", "element_end_date")
-    candidates = as_candidates(versions, attributes, ["first_day"], ["property_ref", "first_day", "last_day"])
+    dates = ["start_date", "element_end_date"]
+    candidates = as_spans(as_candidates(padded, attributes, ["start_date"], ["property_ref", *dates]), *dates)
     latest = {attribute.column: F.max for attribute in attributes}
     pieces = candidate_values(piecewise(candidates, ["property_ref"], latest, often_changed), attributes)
     history = pieces.withColumnsRenamed({"first_day": "valid_from", "last_day": "valid_to"})

@@ -49,9 +49,8 @@ def train(
 
     scored = materialise(labelled_split(model.score(rows)))
     held_out = scored.where(F.col("split") == "test").drop("split")
-    counts = threshold_counts(held_out, "probability")
-    outputs.csv("test_scores", held_out)
-    outputs.csv("roc_points", roc_points(counts))
+    counts = materialise(threshold_counts(held_out, "probability"))
+    outputs.csvs(test_scores=held_out, roc_points=roc_points(counts))
     unlabelled = outputs.table("unlabelled_rows", rows.where(label().isNull()))
     outputs.report(model=folder, unlabelled_rows=unlabelled.count(), test_auc=roc_auc(counts).first().auc)
     return scored.select(*_keys(rows), "split", "label", "probability", "prediction")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from hearthline.functions.names import safe_names
 from hearthline.session import materialise
@@ -56,6 +56,13 @@ def _spellings(names: Collection[str]) -> list[str]:
     return [name.lower() for name in safe_names(name.replace("_", "") for name in names)]
 
 
+def _typed(field: StructField) -> Column:
+    """The text of a column as its declared type, or null. pandas writes whole numbers as 3.0 in a column with gaps."""
+    is_whole = isinstance(field.dataType, IntegralType)
+    text = F.regexp_replace(field.name, r"\.0+$", "") if is_whole else F.col(field.name)
+    return text.try_cast(field.dataType)
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -83,20 +90,20 @@ def load_csv(
     if missing:
         raise SchemaError(f"{path}: missing columns {', '.join(missing)}")
 
-    fields = [
-        StructField(raw, schema[name].dataType if name else StringType()) for raw, name in zip(raw_header, matched)
-    ]
-    lines = (
+    texts = (
         spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, columnNameOfCorruptRecord=UNFIT_LINE)
-        .schema(StructType([*fields, StructField(UNFIT_LINE, StringType())]))
+        .schema(StructType([StructField(name, StringType()) for name in (*raw_header, UNFIT_LINE)]))
         .csv(path)
         .toDF(*[name or f"unused_{position}" for position, name in enumerate(matched)], UNFIT_LINE)
     )
-    # Spark judges a line only by the columns that a query reads, so the verdict is fixed here, on all of them.
-    lines = materialise(lines)
-    present = [name for name in schema.names if name in matched]
+    values = {field.name: _typed(field) for field in schema if field.name in matched}
+    mistyped = F.lit(True).isin([F.isnotnull(name) & value.isNull() for name, value in values.items()])
+    line = F.to_csv(F.struct(*texts.columns[:-1]), {"escape": DIALECT["escape"]})
+    unfit_line = F.coalesce(UNFIT_LINE, F.when(mistyped, line)).alias(UNFIT_LINE)
+    # Spark checks a line only in the columns that a query reads, so the outcome is fixed here, on all of them.
+    lines = materialise(texts.select(*[value.alias(name) for name, value in values.items()], unfit_line))
     return CsvLoad(
-        rows=lines.where(F.isnull(UNFIT_LINE)).select(*present),
+        rows=lines.where(F.isnull(UNFIT_LINE)).drop(UNFIT_LINE),
         unfit=lines.where(F.isnotnull(UNFIT_LINE)).select(UNFIT_LINE),
-        header={name: header[matched.index(name)] for name in present},
+        header={name: header[matched.index(name)] for name in values},
     )

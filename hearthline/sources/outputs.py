@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.session import new_run_folder
+from hearthline.session import map_concurrently, new_run_folder
 from hearthline.sources.csv_files import read_csv, write_csv
 from hearthline.sources.files import read_json, write_json
 from hearthline.sources.versions import Versions
@@ -54,6 +54,10 @@ class Outputs:
             write_csv(rows, folder)
         return read_csv(self.spark, folder, rows.schema)
 
+    def csvs(self, **exports: DataFrame) -> None:
+        """Publish several frames as CSV side by side, each under its keyword."""
+        map_concurrently(self.spark, lambda export: self.csv(*export), exports.items())
+
     def report(self, **figures: Any) -> None:
         """Log the figures of the run and publish them as ``report``."""
         log.info("%s: %s", self.job, figures)
