@@ -15,12 +15,13 @@ from hearthline.operators.attributes import CODED, NUMERIC, attach_attributes, c
 from hearthline.operators.columns import sanitise_names
 from hearthline.operators.keys import is_admitted
 from hearthline.operators.skew import hot_keys, spread_join
+from hearthline.plans.households import PERSON_CODES
 from hearthline.plans.ledger import arrears_features, ledger_history
 from hearthline.plans.properties import LIVE_AFTER, attributes_named
 from hearthline.plans.wide_view import (
     EXCLUDED_TENANCIES,
     WIDE_VIEW_TABLES,
-    main_tenants,
+    main_tenant_instances,
     rent_accounts,
     with_benefit_flag,
 )
@@ -36,19 +37,7 @@ log = logging.getLogger(__name__)
 
 MODELLING_SCHEMA = SCHEMAS["modelling_table"]
 MODEL_COLUMNS = without(MODELLING_SCHEMA, INDEX_COLUMN).names
-TENANT_COLUMNS = (
-    "disabled",
-    "at_risk_ind",
-    "gender",
-    "ethnic_origin",
-    "language",
-    "marital_status",
-    "nationality",
-    "relationship",
-    "oap",
-    "successor_ind",
-    "sexual_orientation",
-)
+PERSON_COLUMNS = ("relationship", *PERSON_CODES)
 HOME_COLUMNS = ("has_garden", "n_beds", "housing_category", "letting_type")
 # Headings in exports of the housing system that are more than another spelling of the declared name.
 HEADER_ALIASES = {"At Risk Indicator": "at_risk_ind", "Successor Indicator": "successor_ind"}
@@ -58,6 +47,14 @@ def _is_current(end_date: str) -> Column:
     return flag(F.isnull(end_date)).alias("current_tenancy")
 
 
+def _kinds_of_tenant(tables: Tables, excluded_tenancies: Collection[int]) -> DataFrame:
+    """The different combinations of succession and the ``PERSON_COLUMNS`` among each tenancy's main tenants."""
+    instances = main_tenant_instances(tables, excluded_tenancies)
+    persons = tables["household_persons"].join(tables["parties"], "person_ref").select("household_ref", *PERSON_COLUMNS)
+    named = instances.select("tenancy_ref", "household_ref", "successor_ind").distinct()
+    return named.join(persons.distinct(), "household_ref").drop("household_ref").distinct()
+
+
 def _kinds_of_home(tables: Tables, admitted: Column) -> DataFrame:
     """The different combinations of the ``HOME_COLUMNS`` among each tenancy's homes."""
     attributes = [replace(attribute, dates=None) for attribute in attributes_named(*HOME_COLUMNS)]
@@ -89,15 +86,15 @@ def modelling_rows(
         .select("*", _is_current("actual_end_date"))
         .fillna(0, ["has_garden"])
     )
-    tenants = main_tenants(tables, excluded_tenancies).select("tenancy_ref", *TENANT_COLUMNS).distinct()
+    tenants = _kinds_of_tenant(tables, excluded_tenancies)
     many_tenants = hot_keys(tables["tenancy_instances"].where(admitted), "tenancy_ref")
     return spread_join(tenants, lettings, "tenancy_ref", hot_left=many_tenants).select(*MODEL_COLUMNS)
 
 
 def modelling_rows_of_view(view: DataFrame, features: DataFrame) -> DataFrame:
     """Return the ``modelling_rows`` of the tenancies with arrears features, from a wide view that is stored anyway."""
-    current = _is_current("tcy_actual_end_date")
-    described = view.select("tenancy_ref", current, "tenure", "had_hb", *TENANT_COLUMNS, *HOME_COLUMNS).distinct()
+    copied = ["tenancy_ref", "tenure", "had_hb", "successor_ind", *PERSON_COLUMNS, *HOME_COLUMNS]
+    described = view.select(*copied, _is_current("tcy_actual_end_date")).distinct()
     paired = spread_join(described, features, "tenancy_ref", hot_left=hot_keys(view, "tenancy_ref"))
     return paired.select(*MODEL_COLUMNS)
 

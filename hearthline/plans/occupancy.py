@@ -114,8 +114,9 @@ def double_residence(stays: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     later = spans.selectExpr(
         "person_ref", "first_day AS shared_from", "tcy_refno AS later_tenancy", "last_day AS later_last_day"
     )
-    covering = days_within(spans, later, "person_ref", "shared_from", busy_keys(spans, "person_ref"))
-    pairs = covering.join(later, ["person_ref", "shared_from"]).where(
+    busy = busy_keys(spans, "person_ref")
+    covering = days_within(spans, later, "person_ref", "shared_from", busy)
+    pairs = spread_join(covering, later, ["person_ref", "shared_from"], hot_left=busy).where(
         "first_day < shared_from OR tcy_refno < later_tenancy"
     )
     shared_until = F.least("last_day", "later_last_day")

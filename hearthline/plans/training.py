@@ -18,7 +18,7 @@ from hearthline.plans.modelling_file import read_modelling_file
 from hearthline.session import materialise, shared_folder
 from hearthline.sources.files import fingerprint
 from hearthline.sources.outputs import Outputs
-from hearthline.sources.tables import table_path
+from hearthline.sources.tables import read_table, table_path
 from hearthline.sources.versions import Versions, current_path
 
 BOOSTED_MODELS = {"gradient_boosting": GRADIENT_BOOSTING, "wide_boosting": WIDE_BOOSTING}
@@ -127,8 +127,15 @@ def wide_boosting_predict(spark: SparkSession, source_dir: str, *, output_dir: s
     return _predict_on_source(spark, source_dir, output_dir, "wide_boosting")
 
 
-def boosting_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank the features by how much the saved final model relies on them."""
-    shares = RiskModel.load(spark, trained_model_folder(spark, source_dir, "wide_boosting")).importances()
+def boosting_feature_importance(spark: SparkSession, source_dir: str, *, model_path: str = "") -> DataFrame:
+    """Rank the features by how much the final model relies on them.
+
+    The model is fitted to the modelling table, unless ``model_path`` names a saved one.
+    """
+    if model_path:
+        model = RiskModel.load(spark, current_path(spark, model_path))
+    else:
+        model = RiskModel.fit(read_table(spark, source_dir, "modelling_table"), BOOSTED_MODELS["wide_boosting"])
+    shares = model.importances()
     table = spark.createDataFrame(list(shares.items()), "feature string, importance double")
     return top_ranked(table, [F.desc("importance"), "feature"], len(shares), "importance_rank")

@@ -36,13 +36,16 @@ PRODUCT_FANOUT = 100
 COMPARED_CODES = ("main_tenant_ind", "account_type", "element_code", "attribute_code")
 
 
-def main_tenants(tables: Tables, excluded_tenancies: Collection[int]) -> DataFrame:
-    """Return the agreements' main tenants with their household entry and personal details."""
-    instances = (
+def main_tenant_instances(tables: Tables, excluded_tenancies: Collection[int]) -> DataFrame:
+    """Return the rows that name a main tenant on the agreement of an admitted tenancy."""
+    return (
         tables["tenancy_instances"]
         .where((F.col("main_tenant_ind") == "Y") & is_admitted("tenancy_ref", excluded_tenancies))
         .withColumnsRenamed({"start_date": "tci_start_date", "end_date": "tci_end_date"})
     )
+
+
+def _with_persons(instances: DataFrame, tables: Tables) -> DataFrame:
     entries = tables["household_persons"].select("household_ref", "person_ref", "hou_refno", "relationship")
     tenants = instances.join(entries, "household_ref").join(tables["parties"], "person_ref")
     return tenants.select(*dict.fromkeys([*instances.columns, *entries.columns, *tables["parties"].columns]))
@@ -70,6 +73,7 @@ def wide_view(
     A tenancy needs a main tenant and a rent account; all else is null where it is missing. Repeats are kept.
     """
     admitted = is_admitted("tenancy_ref", excluded_tenancies)
+    instances = main_tenant_instances(tables, excluded_tenancies)
     accounts = rent_accounts(tables).where(admitted)
     tenancies = tables["tenancies"].selectExpr(
         "tenancy_ref",
@@ -91,7 +95,7 @@ def wide_view(
         holdings.sparkSession,
         lambda measured: hot_keys(*measured, fanout=PRODUCT_FANOUT),
         [
-            (tables["tenancy_instances"].where(admitted), "tenancy_ref"),
+            (instances, "tenancy_ref"),
             (accounts, "tenancy_ref"),
             (holdings, "tenancy_ref"),
             (holdings, "property_ref"),
@@ -99,7 +103,7 @@ def wide_view(
         ],
     )
 
-    rows = main_tenants(tables, excluded_tenancies)
+    rows = _with_persons(instances, tables)
     flagged = with_benefit_flag(accounts, tables)
     rows = spread_join(rows, flagged, "tenancy_ref", hot_left=many_tenants, hot_right=many_accounts)
     large = {**many_tenants, **many_accounts}
@@ -113,8 +117,17 @@ def wide_view(
     return attach_attributes(rows, elements, attributes, {**often_let, **many_addresses})
 
 
-def row_forecast(tables: Tables, excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES) -> DataFrame:
-    """Count the rows that each tenancy would have in ``wide_view``, by multiplying counts instead of rows."""
+def _tenant_rows(tables: Tables) -> DataFrame:
+    """Per tenancy, the pairs of a main tenant on the agreement and a household entry of a known person."""
+    known = tables["household_persons"].join(tables["parties"], "person_ref", "left_semi")
+    entries = known.groupBy("household_ref").agg(F.count("*").alias("entries"))
+    instances = main_tenant_instances(tables, ()).select("tenancy_ref", "household_ref")
+    paired = spread_join(instances, entries, "household_ref", hot_left=hot_keys(instances, "household_ref"))
+    return paired.groupBy("tenancy_ref").agg(F.sum("entries").alias("tenants"))
+
+
+def _home_rows(tables: Tables) -> DataFrame:
+    """Per tenancy, the combinations of holding, address and attribute versions."""
     factors = " * ".join(
         f"max(if(element_code = '{attribute.code}', versions, 1))" for attribute in PROPERTY_ATTRIBUTES
     )
@@ -124,16 +137,20 @@ def row_forecast(tables: Tables, excluded_tenancies: Collection[int] = EXCLUDED_
     addresses = tables["property_addresses"].groupBy("property_ref").agg(F.count("*").alias("addresses"))
     holdings = tables["tenancy_holdings"].select("tenancy_ref", "property_ref")
     per_property = combinations.join(addresses, "property_ref", "full")
-    homes = (
+    return (
         spread_join(holdings, per_property, "property_ref", "left", hot_left=hot_keys(holdings, "property_ref"))
         .groupBy("tenancy_ref")
         .agg(F.expr("sum(coalesce(combinations, 1) * coalesce(addresses, 1)) AS homes"))
     )
-    tenants = main_tenants(tables, ()).groupBy("tenancy_ref").agg(F.count("*").alias("tenants"))
+
+
+def row_forecast(tables: Tables, excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES) -> DataFrame:
+    """Count the rows that each tenancy would have in ``wide_view``, by multiplying counts instead of rows."""
     accounts = rent_accounts(tables).groupBy("tenancy_ref").agg(F.count("*").alias("accounts"))
     return (
-        tenants.join(accounts, "tenancy_ref")
-        .join(homes, "tenancy_ref", "left")
+        _tenant_rows(tables)
+        .join(accounts, "tenancy_ref")
+        .join(_home_rows(tables), "tenancy_ref", "left")
         .select(
             "tenancy_ref",
             F.expr("tenants * accounts * coalesce(homes, 1) AS n_rows"),

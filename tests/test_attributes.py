@@ -7,7 +7,11 @@ import pytest
 from hearthline.operators.attributes import NUMERIC, Attribute, attach_attributes
 from tests.support import assert_same_rows, settings
 
-ATTRIBUTES = [Attribute("GDN", "has_garden", value=None), Attribute("MAN", "manager"), Attribute("BED", "beds", NUMERIC)]
+ATTRIBUTES = [
+    Attribute("GDN", "has_garden", value=None),
+    Attribute("MAN", "manager"),
+    Attribute("BED", "beds", NUMERIC),
+]
 MANAGERS = [f"M{number % 30}" for number in range(40)]
 ELEMENTS = [
     *[(1, "MAN", manager, None) for manager in MANAGERS],

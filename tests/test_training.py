@@ -99,7 +99,9 @@ def test_a_model_is_trained_once_per_input_and_ranks_its_features(spark, tmp_pat
     assert training.wide_boosting_predict(spark, source).where("probability BETWEEN 0 AND 1").count() == len(rows)
     ranking = training.boosting_feature_importance(spark, source).toPandas().set_index("feature")
     model_path = training.default_model_path(spark, source, "wide_boosting")
-    assert len(Versions(spark, model_path).folders()) == 1
+    assert Versions(spark, model_path).folders() == [training.trained_model_folder(spark, source, "wide_boosting")]
+    of_saved = training.boosting_feature_importance(spark, source, model_path=model_path)
+    assert_same_rows(of_saved.collect(), ranking.itertuples())
     assert sorted(ranking.index) == sorted(FEATURES) and ranking.importance.sum() == pytest.approx(1)
     assert ranking.importance_rank["percentage_in_arrears"] == 1 and ranking.importance["relationship"] == 0
     write_tables(tmp_path, modelling_table=rows[:100])
