@@ -64,13 +64,13 @@ def _stays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a batch job on a folder of source tables, and store what it returns as "result"."""
+    """Run a batch job on a folder of source tables, and store what it returns under the name of the job."""
     job = JOBS[args.job]
     options = parse_options(job, args.option)
     if "output_dir" in (job.__kwdefaults__ or {}):
         options["output_dir"] = args.output
     outputs = Outputs(spark, args.output, args.job)
-    return (outputs.csv if args.csv else outputs.table)("result", job(spark, args.source, **options))
+    return (outputs.csv if args.csv else outputs.table)(args.job, job(spark, args.source, **options))
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,8 +101,9 @@ def _load_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_modelling(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Check a modelling CSV against its schema, and store the lines that fit as "result"."""
-    return Outputs(spark, args.output).table("result", load_modelling_csv(spark, args.input, output_dir=args.output))
+    """Check a modelling CSV against its schema, and store the lines that fit as Parquet."""
+    rows = load_modelling_csv(spark, args.input, output_dir=args.output)
+    return Outputs(spark, args.output).table("modelling_rows", rows)
 
 
 def _stream_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("jobs", help="List the batch jobs and their options.").set_defaults(action=None)
 
-    def command(name: str, action: Callable[..., DataFrame], *arguments: str, **choices: Sequence[str]):
+    def command(
+        name: str, action: Callable[..., DataFrame], *arguments: str, **choices: Sequence[str]
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=_summary(action), description=_summary(action))
         subparser.set_defaults(action=action)
         for argument in arguments:

@@ -13,7 +13,7 @@ from hearthline.models.base import prediction, training_set
 from hearthline.models.features import FEATURES, Encoder, prepare_features
 from hearthline.models.trees import Boosting, TreeScorer
 from hearthline.operators.splits import train_or_test
-from hearthline.sources.files import read_json, write_json
+from hearthline.sources.files import glob, read_json, write_json
 
 
 def labelled_split(rows: DataFrame) -> DataFrame:
@@ -50,6 +50,8 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
         """Load what ``save`` wrote."""
+        if not glob(spark, f"{folder}/inputs.json"):
+            raise FileNotFoundError(f"no model is saved in {folder}")
         inputs = read_json(spark, f"{folder}/inputs.json")
         trees = GBTClassificationModel.load(f"{folder}/trees")
         return cls(inputs["features"], Encoder(**inputs["encoder"]), TreeScorer(trees))

@@ -139,7 +139,8 @@ def modelling_table_build(
     """Assemble the 26-column modelling file from what the wide view says of a tenancy and its payment history.
 
     Writes ``modelling_file`` as CSV, which the training jobs accept, and reports how many tenancies were
-    left out for lack of ledger rows.
+    left out for lack of ledger rows. Train on it without ``current_arrears_length``: the last status is 1
+    exactly when that length is above 0.
     """
     needed = [name for name in WIDE_VIEW_TABLES if name != "property_addresses"]
     tables = read_tables(spark, source_dir, "rent_ledger", *needed)
