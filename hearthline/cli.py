@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.jobs import JOBS
 from hearthline.models.features import FEATURES
 from hearthline.plans.evaluation import SCORES_SCHEMA, evaluate_scores
-from hearthline.plans.events import export_event_households, load_event_files
+from hearthline.plans.event_files import load_event_files
+from hearthline.plans.events import export_event_households
 from hearthline.plans.households import STAYS_SCHEMA, extract_household_stays
 from hearthline.plans.modelling_file import load_modelling_csv
 from hearthline.plans.training import BOOSTED_MODELS, run_model

@@ -36,23 +36,24 @@ def running_sums(
     unique in its group. The order is cut into ranges that are summed in parallel; each range then starts
     from the total of the ranges before it.
     """
-    ranged = _with_ranges(materialise(rows), order)
+    # As one column, group and range match even where they hold nulls, so the window and the join share a shuffle.
+    ranged = _with_ranges(materialise(rows), order).withColumn("_part", F.struct(*by, "_range"))
     direction = F.desc if descending else F.asc
-    group = Window.partitionBy(*by)
-    ranges_before = group.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    place = [*by, "_range"]
+    # These windows run over one row per range.
+    group = Window.partitionBy(*[f"_part.{name}" for name in by])
+    ranges_before = group.orderBy(direction("_part._range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*place)
+        ranged.groupBy("_part")
         .agg(*[F.sum(name).alias(name) for name in measures])
         .select(
-            *[F.col(name).alias(f"_offset_{name}") for name in place],
+            "_part",
             *[F.coalesce(F.sum(name).over(ranges_before), F.lit(0)).alias(f"_before_{name}") for name in measures],
             *[F.sum(name).over(group).alias(f"total_{name}") for name in measures],
         )
     )
-    so_far = Window.partitionBy(*place).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_part").orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in measures})
-    return summed.join(offsets, [F.col(name).eqNullSafe(F.col(f"_offset_{name}")) for name in place]).select(
+    return summed.join(offsets, "_part").select(
         *rows.columns,
         *[F.expr(f"_before_{name} + _within_{name} AS running_{name}") for name in measures],
         *[f"total_{name}" for name in measures],

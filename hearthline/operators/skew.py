@@ -94,8 +94,9 @@ def spread_join(
     if hot_right:
         right, left = _deal(right, left, key, hot_right, "_right_slice")
         slices.append("_right_slice")
-    if slices:
-        # A fixed partition count stops adaptive execution from merging small slices that multiply in the join.
+    # A fixed partition count stops adaptive execution from merging small slices that multiply in the join.
+    # A join in which nulls match hashes its keys differently, and would only shuffle again.
+    if slices and not nulls_match:
         left = left.repartition(shuffle_partitions(left.sparkSession), *keys, *slices)
 
     partners = {name: f"_partner_{name}" for name in (*keys, *slices)}

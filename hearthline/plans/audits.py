@@ -93,8 +93,8 @@ def account_mismatches(tables: Tables) -> DataFrame:
         .when(~F.col("account_tenancy_ref").eqNullSafe(F.col("tenancy_ref")), "other_tenancy")
         .when(~F.col("account_type").eqNullSafe(RENT_ACCOUNT), "not_rent")
     )
-    judged = tables["tenancy_holdings"].join(accounts, "account_number", "left").withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).select(
+    checked = tables["tenancy_holdings"].join(accounts, "account_number", "left").withColumn("reason", reason)
+    return checked.where(F.isnotnull("reason")).select(
         "tenancy_ref", "property_ref", "account_number", "account_tenancy_ref", "account_type", "reason"
     )
 

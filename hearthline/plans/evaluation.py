@@ -58,11 +58,11 @@ def column_aucs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def compare_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Rank rules, given as score column and SQL condition, as if they were models. A missing score is 0."""
-    verdicts = [
+    per_rule = [
         {"rule_name": F.lit(name), "score": F.expr(f"coalesce(double({name}), 0)"), "prediction": flag(F.expr(rule))}
         for name, rule in rules.items()
     ]
-    scored = with_blank_row(rows).select("label", as_rows(verdicts))
+    scored = with_blank_row(rows).select("label", as_rows(per_rule))
     table = comparison_table(scored, threshold_counts(scored, "score", ["rule_name"]), "rule_name")
     return table.drop("n_rows").withColumnRenamed("rank", "rule_rank")
 

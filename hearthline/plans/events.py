@@ -21,7 +21,6 @@ from hearthline.operators.intervals import (
     step_changes,
     totals_on,
 )
-from hearthline.operators.keys import exists_flag
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.households import HOUSEHOLD_TABLES, PERSON_CODES, clean_stays
 from hearthline.plans.ledger import LONG_TERM_MONTHS, RENT_ACCOUNT
@@ -35,12 +34,9 @@ from hearthline.plans.occupancy import (
     stay_spans,
 )
 from hearthline.plans.persons import PERSON_INDICATORS, encode_persons
-from hearthline.session import map_concurrently, materialise
-from hearthline.sources.csv_files import CsvLoad, load_csv
+from hearthline.session import materialise
 from hearthline.sources.outputs import Outputs
-from hearthline.sources.schemas import SCHEMAS, without
 from hearthline.sources.tables import Tables, read_tables
-from hearthline.sources.versions import current_path
 
 EVENT_DAY = ["tenancy_ref", "event_date"]
 EVENT_COLUMNS = (
@@ -51,11 +47,6 @@ EVENT_COLUMNS = (
     "tenancy_type",
     "long_term_indicator",
 )
-EVENT_FILES = {
-    "monthly": without(SCHEMAS["arrears_events"], "source_file", "consec_weeks"),
-    "weekly": without(SCHEMAS["arrears_events"], "source_file"),
-}
-OPTIONAL_EVENT_COLUMNS = ("row_no", "consec_weeks", "opening_balance")
 
 
 def is_long_term(months: int = LONG_TERM_MONTHS) -> Column:
@@ -163,8 +154,8 @@ def unoccupied_events(tables: Tables, as_of: date = EXTRACT_DATE) -> DataFrame:
         .when(F.col("stays") == 0, "tenancy_cleaned_away")
         .when(F.col("present") == 0, "date_outside_stays")
     )
-    judged = attach_per_day(events, totals_on(events, changes, ["tenancy_ref"], "event_date"))
-    return judged.select(*events.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+    checked = attach_per_day(events, totals_on(events, changes, ["tenancy_ref"], "event_date"))
+    return checked.select(*events.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def long_term_rates(events: DataFrame, stays: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -188,60 +179,22 @@ def benefit_cover(tables: Tables) -> DataFrame:
     """Return, per tenancy and event day, whether it ever had housing benefit and the awards running that day."""
     accounts = tables["revenue_accounts"].where(F.col("account_type") == RENT_ACCOUNT)
     history = tables["hb_history"]
-    awards = spread_join(
-        history.distinct(),
-        accounts.select("account_number", "tenancy_ref"),
-        "account_number",
-        hot_left=hot_keys(history, "account_number"),
-    ).selectExpr(
+    awards = spread_join(history.distinct(), accounts, "account_number", hot_left=hot_keys(history, "account_number"))
+    # An award is on record for all time, and running between its own dates.
+    spans = awards.selectExpr(
         "tenancy_ref",
-        "award_start_date AS first_day",
-        "award_end_date AS last_day",
-        "1 AS n_awards",
-        "weekly_amount AS weekly_benefit",
+        f"""stack(2, {FIRST_DAY}, NULL, 1, 0, NULL, award_start_date, award_end_date, 0, 1, weekly_amount)
+            AS (first_day, last_day, on_record, n_awards, weekly_benefit)""",
     )
-    changes = step_changes(awards, ["tenancy_ref"], ["n_awards", "weekly_benefit"])
-    running = totals_on(typed_events(tables["arrears_events"]), changes, ["tenancy_ref"], "event_date")
-    return exists_flag(running, awards, "tenancy_ref", "had_hb").select(
-        *EVENT_DAY, "had_hb", "n_awards", F.col("weekly_benefit").cast("decimal(22,2)")
+    changes = step_changes(spans, ["tenancy_ref"], ["on_record", "n_awards", "weekly_benefit"])
+    return totals_on(typed_events(tables["arrears_events"]), changes, ["tenancy_ref"], "event_date").select(
+        *EVENT_DAY,
+        flag(F.col("on_record") > 0).alias("had_hb"),
+        "n_awards",
+        F.col("weekly_benefit").cast("decimal(22,2)"),
     )
 
 
-def load_event_files(
-    spark: SparkSession, monthly_path: str, weekly_path: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Read the monthly and the weekly CSV of events into one typed table.
-
-    The files may come from ``arrears_streak_events`` or from another system. Stores the lines as
-    ``arrears_events`` and those that do not fit their schema as ``unfit_lines``.
-    Reports the size of each file and its number of unreadable dates, which become null.
-    """
-    paths = {"monthly": monthly_path, "weekly": weekly_path}
-
-    def load(kind: str) -> CsvLoad:
-        return load_csv(spark, current_path(spark, paths[kind]), EVENT_FILES[kind], optional=OPTIONAL_EVENT_COLUMNS)
-
-    files = dict(zip(paths, map_concurrently(spark, load, paths)))
-    outputs = Outputs(spark, output_dir, "arrears_events_load")
-    lines = union_by_name(file.rows.withColumn("source_file", F.lit(kind)) for kind, file in files.items())
-    unfit = union_by_name(file.unfit.withColumn("source_file", F.lit(kind)) for kind, file in files.items())
-    events = typed_events(outputs.table("arrears_events", lines.to(SCHEMAS["arrears_events"])))
-    counts = (
-        union_by_name([events, outputs.table("unfit_lines", unfit)])
-        .groupBy("source_file")
-        .agg(
-            F.expr("count_if(unfit_line IS NULL) AS rows"),
-            F.expr("count_if(unfit_line IS NULL AND event_date IS NULL) AS unreadable_dates"),
-            F.expr("count(unfit_line) AS unfit_lines"),
-        )
-    )
-    figures = {kind: {"rows": 0, "columns": len(file.header)} for kind, file in files.items()}
-    for kind, *values in counts.collect():
-        figures[kind].update(zip(counts.columns[1:], values))
-    outputs.report(**figures)
-    return events.select(*EVENT_COLUMNS)
-
-
 def export_event_households(
     events: DataFrame, stays: DataFrame, outputs: Outputs, as_of: date = EXTRACT_DATE, limits: AgeLimits = AgeLimits()
 ) -> DataFrame:

@@ -98,8 +98,8 @@ def clean_stays(tables: Tables, excluded_persons: Collection[int] = EXCLUDED_PER
 
 def rejected_entries(tables: Tables, excluded_persons: Collection[int] = EXCLUDED_PERSONS) -> DataFrame:
     """Return the household entries that give no stay, each with the first rule it fails."""
-    judged = _with_evidence(tables, excluded_persons).withColumn("reason", _first_reason())
-    return judged.where(F.isnotnull("reason")).select(
+    checked = _with_evidence(tables, excluded_persons).withColumn("reason", _first_reason())
+    return checked.where(F.isnotnull("reason")).select(
         "household_ref", "tcy_refno", "person_ref", "hop_start_date", "hop_end_date", "reason"
     )
 

@@ -14,7 +14,7 @@ FROM members
 WHERE tcy_act_start_date IS NOT NULL AND (date_of_birth > arrival AND date_of_birth > move_out_date) IS NOT TRUE
 """
 
-JUDGED_ENTRIES = """
+CHECKED_ENTRIES = """
 WITH entries AS (
     SELECT h.*, date_of_birth,
            CASE WHEN hop_start_date IS NULL THEN 'no_start'
@@ -34,7 +34,7 @@ FROM entries
 
 REJECTED_ENTRIES = f"""
 SELECT household_ref, tcy_refno, person_ref, hop_start_date, hop_end_date, reason
-FROM ({JUDGED_ENTRIES}) WHERE reason IS NOT NULL
+FROM ({CHECKED_ENTRIES}) WHERE reason IS NOT NULL
 """
 
 CLEANING_FUNNEL = f"""
@@ -44,7 +44,7 @@ WITH entries AS (
                    WHEN reason = 'unknown_person' THEN 2
                    WHEN reason = 'tenancy_lacks_birth_date' THEN 3
                    WHEN reason IS NOT NULL THEN 4 ELSE 5 END AS reached
-    FROM ({JUDGED_ENTRIES}))
+    FROM ({CHECKED_ENTRIES}))
 SELECT stage::INT AS stage, count(reached) AS n_rows, count(DISTINCT tcy_refno) AS n_tenancies,
        count(DISTINCT person_ref) AS n_persons
 FROM range(6) stages(stage) LEFT JOIN entries ON reached >= stage GROUP BY ALL

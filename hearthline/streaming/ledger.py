@@ -32,20 +32,20 @@ def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval:
     Entries without a tenancy or a balance go to ``quarantine`` with the reason.
     """
     outputs = Outputs(stream.sparkSession, output_dir, "stream_ledger_ingest")
-    judged = stream.drop("note").withColumns(
+    checked = stream.drop("note").withColumns(
         {
             "posting_lag_days": F.datediff(F.col("posted_at").cast("date"), "period"),
             "reason": F.when(F.isnull("tenancy_ref"), "no_tenancy_ref").when(F.isnull("balance"), "no_balance"),
         }
     )
-    entries = AppendTable(outputs.spark, outputs.path("entries"), judged.drop("reason").schema, by_month="posted_at")
-    quarantine = AppendTable(outputs.spark, outputs.path("quarantine"), judged.schema, by_month="posted_at")
+    entries = AppendTable(outputs.spark, outputs.path("entries"), checked.drop("reason").schema, by_month="posted_at")
+    quarantine = AppendTable(outputs.spark, outputs.path("quarantine"), checked.schema, by_month="posted_at")
 
     def apply(rows: DataFrame, batch: str) -> None:
         parts = {entries: rows.where(F.isnull("reason")).drop("reason"), quarantine: rows.where(F.isnotnull("reason"))}
         map_concurrently(outputs.spark, lambda table: _append_unseen(table, parts[table], batch), parts)
 
-    for_each_batch(judged, outputs, apply, interval)
+    for_each_batch(checked, outputs, apply, interval)
     return entries.read()
 
 

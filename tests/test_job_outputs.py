@@ -12,6 +12,7 @@ import pytest
 from hearthline.models.features import FEATURES, prepare_features
 from hearthline.operators.encoding import OneHot
 from hearthline.plans import arrears_reports, evaluation, events, exploration, households, ledger, modelling_file
+from hearthline.plans.event_files import load_event_files
 from hearthline.plans.ledger_sql import ARREARS_FEATURES
 from hearthline.plans.persons import person_category_indicators
 from hearthline.plans.wide_view import tenancy_wide_view, wide_view_row_forecast
@@ -106,7 +107,7 @@ def test_event_files_are_aligned_by_name(spark, tmp_path, outputs):
         ",consec_weeks,tenancy_ref,dates_arrears,consec_months,opening_balance\n"
         "0,9,6,2013-02-04 00:00:00,2,1\n1,x,,,,\n"
     )
-    loaded = events.load_event_files(spark, f"{tmp_path}/m.csv", f"{tmp_path}/w.csv", output_dir=outputs.folder)
+    loaded = load_event_files(spark, f"{tmp_path}/m.csv", f"{tmp_path}/w.csv", output_dir=outputs.folder)
     expected = [
         (5, date(2013, 2, 1), 6, None, Decimal("10.50"), "monthly", 1),
         (5, None, None, None, None, "monthly", 0),
