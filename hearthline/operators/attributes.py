@@ -14,7 +14,8 @@ from hearthline.operators.skew import MOST_HOT_KEYS, HotKeys, hot_keys, spread_j
 KEY = "property_ref"
 CODED = "attribute_code"
 NUMERIC = "element_numeric_value"
-# The list of a property's elements travels with each of its rows, so it must stay far below a task's capacity.
+# A list of versions travels with each row of its property, so a listed version counts as this many rows.
+# With the default rows per slice, that bounds a list at about 1,000 versions.
 LIST_WEIGHT = 200
 
 
@@ -61,26 +62,25 @@ def _with_flags(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     return rows.withColumns({name: F.isnotnull(name).cast("int") for name in flags})
 
 
+def _shown(attribute: Attribute) -> list[str]:
+    return [f"{source} AS {name}" for name, source in attribute.sources.items()]
+
+
 def _attach_from_lists(
     rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys
 ) -> DataFrame:
-    """Join once to a list of each property's elements, and multiply the rows only after the last shuffle."""
-    fields = sorted({"element_code", *(source for attribute in attributes for source in attribute.sources.values())})
-    wanted = elements.where(F.col("element_code").isin([attribute.code for attribute in attributes]))
-    lists = wanted.groupBy(KEY).agg(F.collect_list(F.struct(*fields)).alias("_elements"))
-    by_code = [
-        f"filter(_elements, e -> e.element_code = '{attribute.code}') AS _all_{attribute.column}"
+    """Join once to the lists of each property's versions, and multiply the rows only after that shuffle."""
+    versions = [
+        F.expr(
+            f"""collect_list(struct({', '.join(_shown(attribute))})) FILTER (WHERE element_code = '{attribute.code}')
+                AS _all_{attribute.column}"""
+        )
         for attribute in attributes
     ]
-    joined = spread_join(rows, lists.selectExpr(KEY, *by_code), KEY, "left", hot_left=hot)
+    joined = spread_join(rows, elements.groupBy(KEY).agg(*versions), KEY, "left", hot_left=hot)
     for attribute in attributes:
-        joined = joined.selectExpr("*", f"explode_outer(_all_{attribute.column}) AS _one_{attribute.column}")
-    shown = [
-        f"_one_{attribute.column}.{source} AS {name}"
-        for attribute in attributes
-        for name, source in attribute.sources.items()
-    ]
-    return joined.selectExpr(*rows.columns, *shown)
+        joined = joined.selectExpr("*", f"inline_outer(_all_{attribute.column})")
+    return joined
 
 
 def _crowded(elements: DataFrame, attributes: Sequence[Attribute]) -> dict[Attribute, HotKeys]:
@@ -105,9 +105,7 @@ def attach_attributes(rows: DataFrame, elements: DataFrame, attributes: Sequence
     if listed := [attribute for attribute in attributes if attribute not in crowded]:
         rows = _attach_from_lists(rows, elements, listed, hot)
     for attribute, properties in crowded.items():
-        versions = elements.where(F.col("element_code") == attribute.code).selectExpr(
-            KEY, *[f"{source} AS {name}" for name, source in attribute.sources.items()]
-        )
+        versions = elements.where(F.col("element_code") == attribute.code).selectExpr(KEY, *_shown(attribute))
         rows = spread_join(rows, versions, KEY, "left", hot_left=hot, hot_right=properties)
         hot = {**hot, **properties}
     return _with_flags(rows.selectExpr(*columns), attributes)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthline.sources.files import glob
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.schemas import SCHEMAS
 
@@ -32,6 +33,9 @@ def for_each_batch(
     stream: DataFrame, outputs: Outputs, apply: Callable[[DataFrame, str], None], interval: str | None
 ) -> None:
     """Call ``apply`` with the rows and the name of each batch of the stream."""
+    # A new checkpoint would number its batches from 0 again, and the tables would skip them as already held.
+    if glob(outputs.spark, outputs.path("*/v*_batch-*")) and not glob(outputs.spark, outputs.path("checkpoint")):
+        raise FileNotFoundError(f"{outputs.folder} holds the tables of a stream but not its checkpoint")
 
     def handle(rows: DataFrame, number: int) -> None:
         apply(rows, f"batch-{number}")

@@ -127,6 +127,12 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path):
     assert alerts_after(3, {4: 0}) == []
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
+    AppendTable(spark, f"{tmp_path}/out/entries", "id bigint").write(spark.range(1), "batch-0")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.ingest_ledger(read_stream(spark, str(tmp_path), "rent_ledger"), output_dir=f"{tmp_path}/out")
+
+
 def test_closing_balances_resume_and_ignore_a_repeated_merge(spark, awkward_source, ledger, tmp_path, monkeypatch):
     with stopping_at(monkeypatch, "closing_balances", 2):
         ledger_updates.closing_balance_upsert(spark, awkward_source, output_dir=str(tmp_path))
