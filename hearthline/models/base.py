@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.categories import flag
 from hearthline.operators.skew import DEFAULT_ROWS_PER_SLICE
-from hearthline.session import map_concurrently, materialise
+from hearthline.session import estimated_bytes, map_concurrently, materialise
 
 # Below this size a task costs more to schedule than to run, and a tree learner runs hundreds of stages.
 FEWEST_ROWS_PER_TASK = 8_000
+# By default Spark gives a task at least this much of a file to read.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class Scorer(Protocol):
@@ -44,6 +46,12 @@ def training_set(rows: DataFrame, *keep: str, concurrent_fits: int = 1) -> DataF
     return materialise(rows.select("features", "label", *keep).repartition(partitions))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is too small for Spark to split, because scoring a row costs far more than reading it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
 def prediction(probability: str = "probability") -> Column:
     """The predicted label: 1 if the probability is above one half."""
     return flag(F.col(probability) > 0.5).alias("prediction")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import __version__
+from hearthline.models.base import on_all_cores
 from hearthline.models.features import FEATURES, ROW_KEYS, label
 from hearthline.models.risk_model import RiskModel, labelled_split
 from hearthline.models.trees import GRADIENT_BOOSTING, WIDE_BOOSTING, Boosting
@@ -47,7 +48,7 @@ def train(
     with Versions(spark, model_path).publish() as folder:
         model.save(spark, folder)
 
-    scored = materialise(labelled_split(model.score(rows)))
+    scored = materialise(labelled_split(model.score(on_all_cores(rows))))
     held_out = scored.where(F.col("split") == "test").drop("split")
     counts = materialise(threshold_counts(held_out, "probability"))
     outputs.csvs(test_scores=held_out, roc_points=roc_points(counts))
@@ -60,7 +61,8 @@ def predict(spark: SparkSession, input_path: str, result_path: str | None, model
     """Score every row of a modelling file, labelled or not, with a saved model. Writes ``scores`` as CSV."""
     outputs = Outputs(spark, result_path, "prediction")
     rows = read_modelling_file(spark, input_path, outputs, needs_status=False)
-    scored = outputs.csv("scores", RiskModel.load(spark, current_path(spark, model_path)).score(rows).drop("label"))
+    model = RiskModel.load(spark, current_path(spark, model_path))
+    scored = outputs.csv("scores", model.score(on_all_cores(rows)).drop("label"))
     return scored.select(*_keys(rows), "probability", "prediction")
 
 

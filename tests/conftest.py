@@ -58,6 +58,11 @@ def awkward_source(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(params=["medium_source", "awkward_source"])
+def any_source(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -21,7 +21,7 @@ from hearthline.sources.files import read_json
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.schemas import SchemaError
 from hearthline.sources.tables import read_table
-from tests.support import assert_same_rows, read_export, run_sql, write_tables
+from tests.support import assert_same_rows, pairwise_auc, read_export, run_sql, write_tables
 
 EVENT_DAY = date(2013, 6, 1)
 
@@ -223,13 +223,13 @@ def test_split_follows_the_tenancy_the_seed_and_the_share(spark, medium_source):
     assert (other.split[rows.split == "test"] == "test").mean() == pytest.approx(0.5, abs=0.06)
 
 
-def test_quantiles_are_within_their_rank_error(spark, medium_source):
+def test_quantiles_are_within_their_rank_error(spark, any_source):
     _, groups = run_sql(
-        medium_source,
+        any_source,
         """SELECT date_trunc('month', period)::DATE, coalesce(account_kind, 'ND'), list(balance ORDER BY balance)
            FROM rent_ledger WHERE balance > 0 GROUP BY ALL""",
     )
-    estimates = {row[:2]: row for row in arrears_reports.approx_arrears_quantiles(spark, medium_source).collect()}
+    estimates = {row[:2]: row for row in arrears_reports.approx_arrears_quantiles(spark, any_source).collect()}
     assert len(estimates) == len(groups)
     for month, kind, balances in groups:
         row, n = estimates[month, kind], len(balances)
@@ -240,13 +240,23 @@ def test_quantiles_are_within_their_rank_error(spark, medium_source):
             assert bisect_right(balances, estimate) >= (share - 0.001) * n - 1
 
 
-def test_debtor_counts_are_close(spark, medium_source):
+def test_debtor_counts_are_close(spark, any_source):
     _, exact = run_sql(
-        medium_source,
+        any_source,
         """SELECT span, count(*), count(DISTINCT tenancy_ref)
            FROM (SELECT *, unnest([strftime(period, '%Y-%m'), strftime(period, '%Y'), 'all']) AS span FROM rent_ledger)
            WHERE balance > 0 AND tenancy_ref IS NOT NULL GROUP BY span ORDER BY span""",
     )
-    estimates = sorted(arrears_reports.approx_tenancies_in_arrears(spark, medium_source).collect())
+    estimates = sorted(arrears_reports.approx_tenancies_in_arrears(spark, any_source).collect())
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert [row[2] for row in estimates] == pytest.approx([row[2] for row in exact], rel=0.03)
+
+
+def test_sketched_area_of_the_opening_debt_is_close(spark, any_source):
+    _, debts = run_sql(
+        any_source,
+        """SELECT (consec_months >= 6)::INT, opening_balance FROM arrears_events
+           WHERE consec_months IS NOT NULL AND opening_balance IS NOT NULL""",
+    )
+    curve = evaluation.approx_roc_curve(spark, any_source).collect()
+    assert [point.auc for point in curve] == pytest.approx([pairwise_auc(*zip(*debts))] * 100, abs=0.002)

@@ -1,5 +1,7 @@
 """The classifiers against textbook formulas in numpy, and the machinery around them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +12,14 @@ from hearthline.models.linear import Discriminant, Logistic, NaiveBayes
 from hearthline.models.risk_model import encoded_split
 from hearthline.models.stacking import Stack
 from hearthline.models.trees import Boosting, Forest, first_trees
+from hearthline.models.validation import grid_search
 from hearthline.operators.splits import train_or_test
 from hearthline.plans import evaluation, studies
-from hearthline.plans.events_sql import EVENT_RESIDENTS, TYPED_EVENTS
+from hearthline.plans.events_sql import EVENT_HOUSEHOLDS, EVENT_RESIDENTS, TYPED_EVENTS
 from hearthline.plans.exploration_sql import DESIGN_MATRIX
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.tables import read_table
-from tests.support import pairwise_auc, read_export, run_sql
+from tests.support import assert_matches_sql, pairwise_auc, read_export, run_sql
 
 
 def design_matrix(source, row_numbers):
@@ -72,13 +75,11 @@ def modelling_rows(spark, small_source):
     return read_table(spark, small_source, "modelling_table")
 
 
-@pytest.mark.parametrize("source_name", ["medium_source", "awkward_source"])
 @pytest.mark.parametrize("model", TEXTBOOK)
-def test_probabilities_are_those_of_the_textbook(spark, request, model, source_name):
-    source = request.getfixturevalue(source_name)
+def test_probabilities_are_those_of_the_textbook(spark, any_source, model):
     job, formula, tolerance = TEXTBOOK[model]
-    scores = job(spark, source).toPandas()
-    _, x = design_matrix(source, scores.row_no)
+    scores = job(spark, any_source).toPandas()
+    _, x = design_matrix(any_source, scores.row_no)
     training = (scores.split == "train").to_numpy()
     expected = formula(x[training], scores.label.to_numpy()[training], x)
     np.testing.assert_allclose(scores.probability, expected, atol=tolerance, rtol=0)
@@ -140,16 +141,36 @@ def test_first_trees_equal_a_shorter_fit(modelling_rows):
     assert not np.allclose(scores.cut, scores.longer)
 
 
-@pytest.mark.parametrize(("final", "formula"), [(Logistic(), logistic), (NaiveBayes(), naive_bayes)])
-def test_a_stack_sees_only_its_bases_probabilities(modelling_rows, final, formula):
-    stack = Stack({"p_boosted": Boosting(2, n_trees=3), "p_forest": Forest(3, n_trees=5)}, final)
-    scores = studies.split_scores(modelling_rows, stack).toPandas()
-    assert list(scores) == [*ROW_KEYS, "split", "label", "p_boosted", "p_forest", "probability", "prediction"]
-    opinions, training = scores[["p_boosted", "p_forest"]].to_numpy(), (scores.split == "train").to_numpy()
+@pytest.fixture
+def short_stacks(monkeypatch):
+    """Give the two stacks of the study only a few trees per ensemble."""
+    for name in ("LOGISTIC_STACK", "BAYES_STACK"):
+        stack = getattr(studies, name)
+        shortened = {key: replace(base, n_trees=4) for key, base in stack.bases.items() if hasattr(base, "n_trees")}
+        monkeypatch.setattr(studies, name, Stack({**stack.bases, **shortened}, stack.final))
+
+
+@pytest.mark.parametrize(
+    ("job", "bases", "formula"),
+    [
+        (studies.stacked_logistic_scores, ["wide", "gradient", "forest"], logistic),
+        (studies.stacked_bayes_scores, ["wide", "logistic", "gradient", "forest", "discriminant"], naive_bayes),
+    ],
+)
+def test_a_stack_sees_only_its_bases_probabilities(spark, awkward_source, short_stacks, job, bases, formula):
+    scores, columns = job(spark, awkward_source).toPandas(), [f"p_{base}" for base in bases]
+    assert list(scores) == [*ROW_KEYS, "split", "label", *columns, "probability", "prediction"]
+    opinions, training = scores[columns].to_numpy(), (scores.split == "train").to_numpy()
     expected = formula(opinions[training], scores.label.to_numpy()[training], opinions)
     np.testing.assert_allclose(scores.probability, expected, atol=1e-4)
 
 
+def test_tree_cross_validation_has_a_line_per_model_and_fold(spark, awkward_source, short_stacks):
+    table = studies.tree_learner_cross_validation(spark, awkward_source, folds=2)
+    models = ["gradient_boosting", "random_forest", "stack", "wide_boosting"]
+    assert sorted(row[:2] for row in table.collect()) == [(model, fold) for model in models for fold in (0, 1)]
+
+
 def test_held_out_labels_never_reach_a_model(modelling_rows):
     status = F.col("last_arrears_status")
     held_out = (train_or_test("tenancy_ref") == "test") & status.isin(0, 1)
@@ -169,6 +190,23 @@ def test_cross_validation_of_a_stack_measures_its_bases_too(spark, medium_source
     assert (table.mean_auc > 0.72).all()
 
 
+def test_grid_scores_equal_those_of_separate_fits(spark, awkward_source):
+    rows = encoded_split(read_table(spark, awkward_source, "modelling_table"))[1]
+    folded = training_set(rows.withColumn("fold", F.pmod("row_no", F.lit(2)).cast("int")), "fold")
+    grid = [Boosting(2, 0.3, n_trees) for n_trees in (1, 3)]
+    table = grid_search(folded, grid).toPandas().set_index(["metric", "n_trees"])
+    for setting in grid:
+        measured = {"precision_macro": [], "recall_macro": []}
+        for fold in (0, 1):
+            held = setting.fit(folded.where(f"fold != {fold}")).score(folded.where(f"fold = {fold}")).toPandas()
+            right = (held.probability > 0.5) == held.label
+            measured["precision_macro"].append(right.groupby(held.probability > 0.5).mean().sum() / 2)
+            measured["recall_macro"].append(right.groupby(held.label).mean().sum() / 2)
+        for metric, scores in measured.items():
+            line = table.loc[metric, setting.n_trees]
+            assert (line.mean_score, line.spread) == pytest.approx((np.mean(scores), 2 * np.std(scores)))
+
+
 def test_grid_search_marks_one_winner_per_metric_and_reports_on_it(spark, medium_source, tmp_path):
     grid = {"max_depth": [1, 3], "learning_rate": [0.3], "n_trees": [2, 4]}
     table = studies.boosting_grid_search(spark, medium_source, output_dir=str(tmp_path), grid=grid, folds=3).toPandas()
@@ -200,6 +238,14 @@ def test_study_agrees_with_its_written_scores_and_beats_the_best_single_column(s
     assert len(outputs.read_report()["strongest_correlations"]) == 10
 
 
+def test_long_term_classifier_scores_every_event_with_residents_and_a_length(spark, awkward_source):
+    scores = studies.long_term_event_classifier(spark, awkward_source).where("probability BETWEEN 0 AND 1")
+    expected = f"""
+        SELECT tenancy_ref, long_term_indicator AS label FROM ({EVENT_HOUSEHOLDS})
+        WHERE consec_months IS NOT NULL AND num_adults IS NOT NULL"""
+    assert_matches_sql(scores.select("tenancy_ref", "label"), awkward_source, expected)
+
+
 def test_household_predicts_long_term_arrears_at_least_as_well_as_its_children_alone(spark, large_source):
     scores = studies.long_term_event_classifier(spark, large_source).toPandas().set_index(["source_file", "row_no"])
     _, events = run_sql(
