@@ -58,8 +58,9 @@ def _spellings(names: Collection[str]) -> list[str]:
 
 def _typed(field: StructField) -> Column:
     """The text of a column as its declared type, or null. pandas writes whole numbers as 3.0 in a column with gaps."""
-    is_whole = isinstance(field.dataType, IntegralType)
-    text = F.regexp_replace(field.name, r"\.0+$", "") if is_whole else F.col(field.name)
+    text = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     return text.try_cast(field.dataType)
 
 

@@ -23,7 +23,7 @@ def _append_unseen(table: AppendTable, entries: DataFrame, batch: str) -> None:
     """Append each entry once. Its copies have its posting time, so only the batch's months are searched for them."""
     if not table.has_batch(batch):
         seen = table.read(table.months_of(entries))
-        table.write(entries.dropDuplicates(["entry_id"]).join(seen, "entry_id", "left_anti"), batch)
+        table.write(entries.distinct().join(seen, "entry_id", "left_anti"), batch)
 
 
 def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
