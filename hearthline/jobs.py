@@ -28,6 +28,7 @@ JOBS = {
         households.household_rejected_rows,
         households.household_cleaning_funnel,
         persons.person_category_indicators,
+        persons.household_member_indicators,
         occupancy.household_size_timeline,
         occupancy.monthly_resident_census,
         occupancy.overlapping_stays,
@@ -59,6 +60,7 @@ JOBS = {
         exploration.model_design_matrix,
         exploration.scoring_vocabulary_drift,
         exploration.arrears_rate_by_category,
+        exploration.feature_moments_by_label,
         exploration.numeric_profile,
         exploration.categorical_profile,
         exploration.feature_correlation_matrix,
@@ -85,6 +87,7 @@ JOBS = {
         studies.stacked_logistic_scores,
         studies.stacked_bayes_scores,
         studies.logistic_regression_coefficients,
+        studies.linear_discriminant_coefficients,
         studies.model_comparison_study,
         studies.simple_learner_cross_validation,
         studies.tree_learner_cross_validation,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthline.models.features import FEATURES, ROW_KEYS, Encoder, prepare_features
 from hearthline.operators.columns import numeric_columns, text_columns, union_by_name
-from hearthline.operators.moments import correlation_pairs, strongest_pairs
+from hearthline.operators.moments import correlation_pairs, pair_moments, strongest_pairs
 from hearthline.operators.profiles import describe_categories, describe_numbers
 from hearthline.session import materialise
 from hearthline.sources.files import write_json
@@ -98,6 +98,17 @@ def arrears_rate_by_category(spark: SparkSession, source_dir: str, *, features:
     return category_rates(model_feature_table(spark, source_dir, features=features))
 
 
+def feature_moments_by_label(spark: SparkSession, source_dir: str, *, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Give each encoded feature's mean and variance with and without arrears: all that naive Bayes learns."""
+    prepared = model_feature_table(spark, source_dir, features=features)
+    encoder = Encoder.fit(prepared, features)
+    labelled = encoder.with_array(prepared.where(F.isnotnull("label")))
+    moments = pair_moments(labelled, F.col("features"), F.col("label")).where("i = j")
+    return moments.withColumn("feature", F.get(F.lit(encoder.names), "i")).selectExpr(
+        "feature", "group AS label", "n AS n_rows", "mean_i AS mean", "scatter_ii / n AS variance"
+    )
+
+
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe each numeric column of the modelling file: gaps, mean, spread, extremes and exact quartiles."""
     rows = read_table(spark, source_dir, "modelling_table").drop(*ROW_KEYS)

@@ -85,18 +85,26 @@ SELECT column_name, sum(n)::BIGINT AS n_rows, sum(n - known)::BIGINT AS n_null,
 FROM counts GROUP BY column_name
 """
 
-VARIANT_CORRELATIONS = f"""
+ENCODED_CELLS = f"""
 WITH categories AS ({FEATURE_CATEGORIES}),
 vocabulary AS (
     FROM (SELECT DISTINCT column_name, category AS kept FROM categories)
-    QUALIFY kept > min(kept) OVER (PARTITION BY column_name)),
-cells AS (
-    SELECT row_no, feature, value::DOUBLE AS value
-    FROM (SELECT m.*, disability, label FROM modelling_table m JOIN ({PREPARED_FEATURES}) USING (row_no))
-    UNPIVOT INCLUDE NULLS (value FOR feature IN ({NUMERIC_INPUTS}, disability, label))
-    UNION ALL
-    SELECT row_no, column_name || '_' || kept, (category = kept)::DOUBLE
-    FROM categories JOIN vocabulary USING (column_name)),
+    QUALIFY kept > min(kept) OVER (PARTITION BY column_name))
+SELECT row_no, feature, value::DOUBLE AS value
+FROM (SELECT m.*, disability, label FROM modelling_table m JOIN ({PREPARED_FEATURES}) USING (row_no))
+UNPIVOT INCLUDE NULLS (value FOR feature IN ({NUMERIC_INPUTS}, disability, label))
+UNION ALL
+SELECT row_no, column_name || '_' || kept, (category = kept)::DOUBLE FROM categories JOIN vocabulary USING (column_name)
+"""
+
+MOMENTS_BY_LABEL = f"""
+SELECT feature, label, count(*) AS n_rows, avg(coalesce(value, 0)) AS mean, var_pop(coalesce(value, 0)) AS variance
+FROM ({ENCODED_CELLS}) JOIN ({PREPARED_FEATURES}) USING (row_no)
+WHERE label IS NOT NULL AND feature <> 'label' GROUP BY ALL
+"""
+
+VARIANT_CORRELATIONS = f"""
+WITH cells AS ({ENCODED_CELLS}),
 variants AS (
     SELECT 'pairwise' AS variant, * FROM cells WHERE value IS NOT NULL
     UNION ALL

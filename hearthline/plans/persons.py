@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.categories import tri_state_flag
 from hearthline.functions.names import distinct_names
 from hearthline.operators.encoding import OneHot
+from hearthline.plans.households import PERSON_CODES, read_stays
 from hearthline.sources.tables import read_table
 
 # The codes that get a column of their own. "disability" merges the disabled and at-risk answers.
@@ -39,3 +40,9 @@ def person_category_indicators(
 ) -> DataFrame:
     """Bin each person's attributes into a few categories and encode them as 0/1 columns."""
     return encode_persons(read_table(spark, source_dir, "parties"), ["person_ref"], encodings)
+
+
+def household_member_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every cleaned stay with the person's codes replaced by their 0/1 category columns."""
+    stays = read_stays(spark, source_dir)
+    return encode_persons(stays, stays.drop(*PERSON_CODES).columns)

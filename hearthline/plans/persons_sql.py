@@ -1,5 +1,7 @@
 """The results of ``persons`` in DuckDB SQL."""
 
+from hearthline.plans.households_sql import HOUSEHOLD_STAYS
+
 PERSON_INDICATOR_VALUES = """
 WITH conditions AS (
     SELECT person_ref,
@@ -32,3 +34,9 @@ WITH conditions AS (
     FROM parties)
 SELECT person_ref, (COLUMNS(* EXCLUDE person_ref) IS TRUE)::INT FROM conditions
 """
+
+ENCODED_STAYS = f"""
+SELECT tcy_refno, hou_refno, tin_main_tenant_ind, move_in_date, move_out_date, person_ref, date_of_birth,
+       indicators.* EXCLUDE person_ref
+FROM ({HOUSEHOLD_STAYS}) JOIN ({PERSON_INDICATOR_VALUES}) indicators USING (person_ref)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.categories import flag
 from hearthline.operators.attributes import Attribute, attach_attributes, counts_for
 from hearthline.operators.columns import normalise_codes
-from hearthline.operators.keys import exists_flag, is_admitted
+from hearthline.operators.keys import exists_flag, is_admitted, latest_per_key
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.ledger import RENT_ACCOUNT
 from hearthline.plans.properties import LIVE_AFTER, PROPERTY_ATTRIBUTES, version_counts
@@ -166,15 +166,21 @@ def tenancy_wide_view(
     excluded_tenancies: Collection[int] = EXCLUDED_TENANCIES,
     live_after: date = LIVE_AFTER,
     exact_codes: bool = True,
+    latest_only: bool = False,
     view_name: str = "tenancy_wide_view",
 ) -> DataFrame:
     """Join tenants, accounts, homes and 17 property attributes into the 75-column skeleton of the analysis.
 
     Publishes the result as a view for SQL users. With ``exact_codes`` off, 'ren' and 'REN ' count as 'REN'.
+    With ``latest_only``, only the version of each attribute that started last is used, so none multiplies the rows.
     """
     tables = read_tables(spark, source_dir, *WIDE_VIEW_TABLES)
     if not exact_codes:
         tables = {name: normalise_codes(rows, COMPARED_CODES) for name, rows in tables.items()}
+    if latest_only:
+        counted = tables["property_elements"].where(counts_for(PROPERTY_ATTRIBUTES, live_after))
+        latest = latest_per_key(counted, ["property_ref", "element_code"], ["start_date"])
+        tables = {**tables, "property_elements": latest}
     view = wide_view(tables, excluded_tenancies, live_after=live_after)
     view.createOrReplaceTempView(view_name)
     return view

@@ -126,6 +126,11 @@ def test_versions_of_attributes_multiply_the_wide_view(spark, tmp_path):
     assert spark.table("tenancy_wide_view").select("has_garden", "central_heating").collect() == [(0, None)] * 6
 
 
+def test_wide_view_of_latest_versions_is_not_multiplied(spark, tmp_path):
+    view = tenancy_wide_view(spark, block(tmp_path, 1, 2, ["GDN"] * 2 + ["PAR"] * 3), latest_only=True)
+    assert sorted(view.select("property_ref", "has_garden").collect()) == [(0, 1), (1, 1)]
+
+
 def test_codes_can_be_compared_without_case_and_trailing_spaces(spark, tmp_path):
     source = block(tmp_path, 1, 1, ["gdn "], account_type="ren ")
     assert [row.has_garden for row in tenancy_wide_view(spark, source, exact_codes=False).collect()] == [1]

@@ -45,6 +45,7 @@ STATEMENTS = {
     "model_feature_table": exploration_sql.PREPARED_FEATURES,
     "model_design_matrix": exploration_sql.DESIGN_MATRIX,
     "scoring_vocabulary_drift": exploration_sql.VOCABULARY_DRIFT,
+    "feature_moments_by_label": exploration_sql.MOMENTS_BY_LABEL,
     "numeric_profile": exploration_sql.NUMERIC_PROFILE,
     "categorical_profile": exploration_sql.CATEGORICAL_PROFILE,
     "arrears_rate_by_category": exploration_sql.CATEGORY_RATES,
@@ -64,6 +65,7 @@ STATEMENTS = {
     "overlapping_stays": occupancy_sql.DOUBLE_RESIDENCE,
     "linked_tenancy_groups": occupancy_sql.TENANCY_GROUPS,
     "person_category_indicators": persons_sql.PERSON_INDICATOR_VALUES,
+    "household_member_indicators": persons_sql.ENCODED_STAYS,
     "property_latest_attributes": properties_sql.LATEST_ATTRIBUTES,
     "property_attributes_at_event": properties_sql.HOMES_AT_EVENTS,
     "tenancy_wide_view": wide_view_sql.WIDE_VIEW,

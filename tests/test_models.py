@@ -99,6 +99,14 @@ def test_coefficients_minimise_the_objective(spark, medium_source):
     np.testing.assert_allclose(table.odds_ratio, np.exp(table.coefficient))
 
 
+def test_discriminant_coefficients_give_the_textbook_probabilities(spark, any_source):
+    weights = studies.linear_discriminant_coefficients(spark, any_source).toPandas().set_index("feature").coefficient
+    rows = evaluation.train_test_assignment(spark, any_source).toPandas()
+    names, x = design_matrix(any_source, rows.row_no)
+    expected = discriminant(x, rows.label.to_numpy(), x)
+    np.testing.assert_allclose(sigmoid(weights["intercept"] + x @ weights[names]), expected, atol=1e-7)
+
+
 def test_coefficients_need_both_labels(modelling_rows):
     with pytest.raises(ValueError, match="both labels"):
         studies.logistic_coefficients(modelling_rows.where("last_arrears_status = 0"))
