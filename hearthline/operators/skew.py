@@ -21,6 +21,8 @@ HotKeys = Mapping[Any, int]
 ROWS_PER_SLICE_SETTING = "spark.hearthline.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 200_000
 SAMPLED_ROWS_PER_SLICE = 50
+# Slices reach the tasks by hash, so it takes several per task to load them evenly. More would only add copies.
+SLICES_PER_TASK = 16
 # A key outside the 1,000 largest holds under a thousandth of the rows. It is joined in full, unsalted.
 MOST_HOT_KEYS = 1_000
 
@@ -44,7 +46,7 @@ def hot_keys(rows: DataFrame, key: str, *, fanout: int = 1) -> HotKeys:
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / capacity)
     sizes = keys.sample(fraction, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-    most_slices = 4 * shuffle_partitions(rows.sparkSession)
+    most_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     return {value: min(most_slices, math.ceil(size / fraction / capacity)) for value, size in largest.collect()}
 
 

@@ -24,7 +24,7 @@ OPTIONAL_COLUMNS = ("row_no", "consec_weeks", "opening_balance")
 def _figures(file: CsvLoad) -> dict[str, int]:
     rows, dates = file.rows.agg(F.count("*"), F.count(parse_iso_day("dates_arrears"))).first()
     unfit = file.unfit.count()
-    return {"rows": rows, "columns": len(file.header), "unreadable_dates": rows - dates, "unfit_lines": unfit}
+    return {"rows": rows, "columns": file.width, "unreadable_dates": rows - dates, "unfit_lines": unfit}
 
 
 def load_event_files(

@@ -28,12 +28,13 @@ class CsvLoad:
     """A loaded CSV input.
 
     ``rows`` has the declared columns that the file holds, ``unfit`` the text of the lines that do not
-    fit their types, and ``header`` the file's own name for each column of ``rows``.
+    fit their types, ``header`` the file's own name for each column of ``rows``, and ``width`` its number of columns.
     """
 
     rows: DataFrame
     unfit: DataFrame
     header: Mapping[str, str]
+    width: int
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -41,9 +42,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV whose header names exactly the columns of ``schema``; a line that does not fit is an error."""
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(path)
 
 
@@ -52,6 +53,11 @@ def _read_header(spark: SparkSession, path: str) -> list[str]:
     return [name or "" for name in first_line or ()]
 
 
+def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """A value that runs over the end of a line leaves an odd number of quotes on that line."""
+    return spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").count() > 0
+
+
 def _spellings(names: Collection[str]) -> list[str]:
     return [name.lower() for name in safe_names(name.replace("_", "") for name in names)]
 
@@ -71,7 +77,6 @@ def load_csv(
     *,
     optional: Collection[str] = (),
     aliases: Mapping[str, str] | None = None,
-    multi_line: bool = True,
 ) -> CsvLoad:
     """Read CSV from another system with a declared schema, setting aside the lines that do not fit it.
 
@@ -79,8 +84,7 @@ def load_csv(
     the file to declared name). An unnamed first column is the row index and is called ``row_no``. Raises
     if a declared column is neither there nor ``optional``, or if two names cannot be told apart.
 
-    A file whose values may hold line breaks cannot be split between tasks: deliver large inputs as many
-    files, or pass ``multi_line=False``.
+    Large files are split between tasks unless some value holds a line break; deliver such input as many files.
     """
     raw_header = _read_header(spark, path)
     header = [INDEX_COLUMN if position == 0 and not name else name for position, name in enumerate(raw_header)]
@@ -91,6 +95,7 @@ def load_csv(
     if missing:
         raise SchemaError(f"{path}: missing columns {', '.join(missing)}")
 
+    multi_line = _has_line_breaks_in_values(spark, path)
     texts = (
         spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, columnNameOfCorruptRecord=UNFIT_LINE)
         .schema(StructType([StructField(name, StringType()) for name in (*raw_header, UNFIT_LINE)]))
@@ -107,4 +112,5 @@ def load_csv(
         rows=lines.where(F.isnull(UNFIT_LINE)).drop(UNFIT_LINE),
         unfit=lines.where(F.isnotnull(UNFIT_LINE)).select(UNFIT_LINE),
         header={name: header[matched.index(name)] for name in values},
+        width=len(header),
     )
