@@ -58,6 +58,7 @@ def counts_for(attributes: Sequence[Attribute], live_after: date) -> Column:
 
 
 def _with_flags(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Turn the columns of the attributes without a value into 1 where the element was found, else 0."""
     flags = [attribute.column for attribute in attributes if attribute.value is None]
     return rows.withColumns({name: F.isnotnull(name).cast("int") for name in flags})
 

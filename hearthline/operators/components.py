@@ -31,6 +31,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         nodes, positions = np.unique(ends, return_inverse=True)
         by_priority = np.argsort(nodes.view(np.uint64) * multiplier)
         first, second = np.argsort(by_priority)[positions].reshape(2, -1)
+        # Nodes are now numbered by priority. Hang each root under the least root next to it, then flatten the trees.
         root = np.arange(len(nodes))
         while (root[first] != root[second]).any():
             np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))

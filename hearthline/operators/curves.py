@@ -83,6 +83,7 @@ def sketched_roc(rows: DataFrame, score: str) -> DataFrame:
         .groupBy("threshold")
         .agg(F.expr("count_if(label = 0) AS width"), F.expr("count_if(label = 1) AS rise"))
     )
+    # Each threshold is one straight segment of the curve, ending at (x, y). Both axes count sketch points.
     so_far, whole = Window.orderBy(F.desc("threshold")), Window.partitionBy()
     segments = steps.withColumns({"x": F.sum("width").over(so_far), "y": F.sum("rise").over(so_far)}).withColumns(
         {

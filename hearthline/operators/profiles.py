@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -44,6 +44,17 @@ def column_census(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _quantile(value: Column, share: float) -> Column:
+    """An aggregate over the ``running_sums`` of ``weight`` that interpolates between the two values around a share."""
+    position = F.when(value.isNotNull(), share * (F.col("total_weight") - 1))
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(place.between(F.expr("running_weight - weight"), F.expr("running_weight - 1")), value))
+
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give gaps, mean, sample standard deviation, extremes and exact interpolated quartiles per column.
 
@@ -60,19 +71,13 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, weight = F.when(~F.col("is_gap"), F.col("value")), F.col("weight")
     mean = F.when(value.isNotNull(), F.try_divide("total_amount", "total_weight"))
     n_values = F.sum(F.when(value.isNotNull(), weight).otherwise(0))
-    held_from, held_to = F.col("running_weight") - weight, F.col("running_weight") - 1
-    quartiles = []
-    for name, share in QUARTILES.items():
-        position = share * (F.col("total_weight") - 1)
-        below, above = (F.max(F.when(near(position).between(held_from, held_to), value)) for near in (F.floor, F.ceil))
-        quartiles.append((below + (above - below) * F.max(F.when(value.isNotNull(), position % 1))).alias(name))
     return placed.groupBy("column_name").agg(
         n_values.alias("n_values"),
         (F.sum(weight) - n_values).alias("n_null"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(F.sum(weight * (value - mean) ** 2), n_values - 1)).alias("std"),
         F.min(value).alias("min_value"),
-        *quartiles,
+        *[_quantile(value, share).alias(name) for name, share in QUARTILES.items()],
         F.max(value).alias("max_value"),
     )
 

@@ -49,6 +49,7 @@ def link_audit(tables: Tables, links: Sequence[Link] = SOURCE_LINKS) -> DataFram
         sides = [
             child.selectExpr(f"{link.column} AS key", "1 AS children", "0 AS parents"),
             parent.selectExpr(f"{link.column} AS key", "0 AS children", "1 AS parents"),
+            # This row has a link listed even if both of its tables are empty.
             child.sparkSession.sql("SELECT 0 AS children, 0 AS parents"),
         ]
         return union_by_name(sides).withColumns({"child_table": F.lit(link.child), "parent_table": F.lit(link.parent)})
