@@ -21,6 +21,13 @@ DATE = DateType()
 INT = IntegerType()
 DOUBLE = DoubleType()
 MONEY = DecimalType(12, 2)
+# Per declared type, the other stored types that Spark reads as it without loss.
+READABLE_AS = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "double": ("float", "int"),
+    "timestamp_ntz": ("timestamp",),
+}
 
 
 class SchemaError(ValueError):
@@ -38,13 +45,13 @@ def without(schema: StructType, *names: str) -> StructType:
 
 
 def check_schema(found: StructType, declared: StructType, what: str) -> None:
-    """Raise ``SchemaError`` unless every declared column is found with its type. Extra columns are fine."""
+    """Raise ``SchemaError`` unless every declared column is found and can be read as its type. Extras are fine."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
-    problems = [
-        f"{field.name} is {types.get(field.name.lower(), 'missing')}, expected {field.dataType.simpleString()}"
-        for field in declared
-        if types.get(field.name.lower()) != field.dataType.simpleString()
-    ]
+    problems = []
+    for field in declared:
+        stored, expected = types.get(field.name.lower(), "missing"), field.dataType.simpleString()
+        if stored != expected and stored not in READABLE_AS.get(expected, ()):
+            problems.append(f"{field.name} is {stored}, expected {expected}")
     if problems:
         raise SchemaError(f"{what}: {'; '.join(problems)}")
 
