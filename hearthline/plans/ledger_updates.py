@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.ledger import arrears_features, closing_balances, monthly_history, usable_entries
 from hearthline.sources.files import fingerprint
 from hearthline.sources.outputs import Outputs
@@ -41,10 +40,8 @@ class ClosingBalances:
             self.table.write(closing_balances(stored.unionByName(entries)), batch)
 
     def history_of(self, tenancies: DataFrame) -> DataFrame:
-        """Return the ``monthly_history`` of the given tenancies."""
-        closing = self.table.read().select("tenancy_ref", "month", "balance", "is_weekly")
-        hot = hot_keys(closing, "tenancy_ref")
-        return monthly_history(spread_join(closing, tenancies, "tenancy_ref", "left_semi", hot_left=hot))
+        """Return the ``monthly_history`` of the given tenancies, picked out only once their accounts are summed."""
+        return monthly_history(self.table.read()).join(tenancies, "tenancy_ref", "left_semi")
 
 
 def tenancies_in(ledger: DataFrame) -> DataFrame:
