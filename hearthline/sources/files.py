@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path, with its scheme."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a pattern, sorted."""
     file_system, path = _locate(spark, pattern)
