@@ -22,7 +22,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from hearthline.llm.batches import binary_array, flat_bytes, flat_items, list_array, offsets_of, run_starts, slices
 from hearthline.llm.frames import whole_text
-from hearthline.llm.tokenizing import encode_by_word
+from hearthline.llm.tokenizing import encode_by_word, stays_whole
 
 # The pattern at which byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -99,6 +99,12 @@ def apply_merges(symbols: np.ndarray, offsets: np.ndarray, merges: np.ndarray) -
     return symbols[kept], np.searchsorted(kept, offsets)
 
 
+def _encode_runs(runs: pa.Array, byte_ids: np.ndarray, merges: np.ndarray) -> pa.ListArray:
+    """Encode strings that the split pattern would leave whole."""
+    data, offsets = flat_bytes(runs)
+    return list_array(*apply_merges(byte_ids[data], offsets, merges))
+
+
 def _encode_words(words: pa.Array, byte_ids: np.ndarray, merges: np.ndarray, added: dict[str, int]) -> pa.ListArray:
     # This regular-expression engine has the Unicode tables with which the vocabulary is meant to be used.
     split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
@@ -138,10 +144,7 @@ def _check_supported(definition: dict) -> None:
     plain_split = (
         splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     )
-    plain_added = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
-        for token in definition["added_tokens"]
-    )
+    plain_added = all(map(stays_whole, definition["added_tokens"]))
     if definition["normalizer"] or not (plain_model and plain_split and plain_added):
         raise ValueError("only plain byte-level BPE is supported: no normalizer, affixes, dropout or prefix space")
 
@@ -182,7 +185,13 @@ class BytePairCodec:
         tables = self._encoding
 
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return encode_by_word(batches, lambda words: _encode_words(words, *tables.value))
+            byte_ids, merges, added = tables.value
+            return encode_by_word(
+                batches,
+                lambda runs: _encode_runs(runs, byte_ids, merges),
+                lambda words: _encode_words(words, byte_ids, merges, added),
+                memory={},
+            )
 
         return F.arrow_udf(bpe_encode, "array<int>")(whole_text(text))
 

@@ -1,15 +1,16 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is trained on good texts and one on bad ones. The margin of a text is the number of bytes that the
-good dictionary saves over the bad one, per byte of the text. A logistic curve, fitted on labelled texts that neither
-dictionary has seen, turns the margin into a probability (Platt, "Probabilistic Outputs for Support Vector
-Machines", 1999). Scoring is a map without a shuffle.
+good dictionary saves over the bad one, per byte of the text. Isotonic regression on labelled texts that neither
+dictionary has seen turns the margin into a probability (Zadrozny and Elkan, "Transforming Classifier Scores into
+Accurate Multiclass Probability Estimates", 2002). Scoring is a map without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import text_slices
-from hearthline.llm.frames import bounded_sample, draw, stored, whole_text, within_budget
+from hearthline.llm.frames import bind, bounded_sample, draw, stored, whole_text, within_budget
 
 CALIBRATION_SHARE = 0.3
-NEWTON_STEPS = 50
+# Each text is measured as if this many bytes of typical text came with it, so chance does not decide on short ones.
+PRIOR_BYTES = 100
+# A long text soon becomes its own best dictionary, so texts are compressed in blocks of this size.
+BLOCK_BYTES = 2 << 10
+
+Curve = tuple[tuple[float, float], ...]
 
 
 def _compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
@@ -31,59 +37,79 @@ def _compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, the compression level, and the logistic curve over the margin."""
+    """The two dictionaries, the compression level, the mean margin, and the points (margin, probability)."""
 
     good: bytes
     bad: bytes
     level: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    typical_margin: float = 0.0
+    curve: Curve = ((0.0, 0.5),)
 
-    def margin(self, text: Column | str) -> Column:
-        """Return the bytes that the good dictionary saves per byte of the whole text; 0 for a null or empty one."""
+    def saving(self, text: Column | str) -> Column:
+        """Return how many bytes smaller the whole text gets with the good dictionary than with the bad one."""
         dictionaries, level = (self.good, self.bad), self.level
 
-        def compression_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def bytes_saved(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             good, bad = (_compressor(dictionary, level).compress for dictionary in dictionaries)
+
+            def saved(data: bytes) -> int:
+                blocks = (data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES))
+                return sum(len(bad(block)) - len(good(block)) for block in blocks)
+
             for texts in text_slices(batches):
-                encoded = texts.cast(pa.large_binary()).to_pylist()
-                yield pa.array([(len(bad(data)) - len(good(data))) / max(1, len(data)) for data in encoded])
+                yield pa.array(map(saved, texts.cast(pa.large_binary()).to_pylist()), pa.int64())
 
-        return F.arrow_udf(compression_margin, "double")(whole_text(text))
+        return F.arrow_udf(bytes_saved, "bigint")(whole_text(text))
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that the text is good. Every text has one, and equal texts have the same."""
-        return 1 / (1 + F.exp(-(self.slope * self.margin(text) + self.intercept)))
+        """Return the probability that the text is good: 0 for a null or empty text, and equal for equal texts."""
+
+        def along_curve(margin: Column) -> Column:
+            value = F.when(margin <= self.curve[0][0], self.curve[0][1])
+            for (left, low), (right, high) in pairwise(self.curve):
+                value = value.when(margin < right, low + (margin - left) * ((high - low) / (right - left)))
+            return value.otherwise(self.curve[-1][1])
+
+        size = F.octet_length(text)
+        margin = (self.saving(text) + self.typical_margin * PRIOR_BYTES) / (size + PRIOR_BYTES)
+        return F.when(size > 0, bind(margin, along_curve)).otherwise(0.0)
 
 
 def _train_dictionary(texts: list[bytes], size: int, level: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, texts, k=256, d=8, level=level).as_bytes()
+        return zstandard.train_dictionary(size, texts, k=1024, d=8, level=level).as_bytes()
     except zstandard.ZstdError:
         # There is too little text to choose from, so the text itself is the dictionary.
         return b"\n".join(texts)[-size:]
 
 
-def _logistic_curve(margins: np.ndarray, labels: np.ndarray, good_share: float) -> tuple[float, float]:
-    """Fit slope and intercept by Newton's method, weighting the classes back to their shares among all labels."""
+def isotonic_curve(margins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> Curve:
+    """Pool neighbouring margins until their mean targets rise strictly, and return the centre of each pool."""
+    distinct, pool_of = np.unique(margins, return_inverse=True)
+    weight = np.bincount(pool_of, weights)
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([weight, weight * distinct, np.bincount(pool_of, weights * targets)]):
+        while pools and pools[-1][2] / pools[-1][0] >= pool[2] / pool[0] - 1e-12:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    return tuple((float(margin / weight), float(target / weight)) for weight, margin, target in pools)
+
+
+def _calibrated(classifier: CompressionClassifier, unseen: DataFrame, good_share: float) -> CompressionClassifier:
+    measured = unseen.select(classifier.saving("text"), F.octet_length("text"), "label").collect()
+    savings, sizes, labels = np.array(sorted(measured), np.int64).reshape(-1, 3).T
     counts = np.bincount(labels, minlength=2)
-    if not counts.all() or not margins.std():
-        return 0.0, float(np.log(good_share / (1 - good_share)))
+    if not counts.all():
+        return replace(classifier, curve=((0.0, good_share),))
+    # The weights give the classes back the shares that they have among all labels.
     weights = (np.array([1 - good_share, good_share]) / counts)[labels]
-    # Targets just short of 0 and 1 keep the slope finite when the classes do not overlap.
+    # A finite sample never justifies a probability of 0 or 1.
     targets = np.array([1 / (counts[0] + 2), (counts[1] + 1) / (counts[1] + 2)])[labels]
-    inputs = np.column_stack([margins / margins.std(), np.ones(len(margins))])
-
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
-
-    curve = np.zeros(2)
-    for _ in range(NEWTON_STEPS):
-        fitted = np.exp(-np.logaddexp(0, -inputs @ curve))
-        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + 1e-12 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (fitted - targets)))
-        curve = min((curve - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0] / margins.std()), float(curve[1])
+    typical = float(weights @ (savings / np.maximum(sizes, 1)))
+    curve = isotonic_curve((savings + typical * PRIOR_BYTES) / (sizes + PRIOR_BYTES), targets, weights)
+    # Slopes beyond the outer pools keep clear cases in the order of their margins.
+    curve = ((curve[0][0] - 1, 0.0), *curve, (curve[-1][0] + 1, 1.0))
+    return replace(classifier, typical_margin=typical, curve=curve)
 
 
 def fit_compression_classifier(
@@ -93,17 +119,17 @@ def fit_compression_classifier(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    rows_per_class: int = 3_000,
+    rows_per_class: int = 4_000,
     text_bytes_per_class: int = 8 << 20,
-    dictionary_bytes: int = 112 << 10,
+    dictionary_bytes: int = 512 << 10,
     level: int = 3,
 ) -> CompressionClassifier:
     """Fit on the documents that ``labels`` marks as good (1) or bad (0).
 
     At most ``rows_per_class`` labels of each class are used, chosen by a hash of the key, and each dictionary is
     trained on whole texts of at most ``text_bytes_per_class`` in all. Null keys, other labels and labels without a
-    document are ignored, and repeated texts count once. Without examples of both classes every text scores the
-    smoothed share of good labels, which is 0.5 if there are no labels.
+    document are ignored, and repeated texts count once. Without examples of both classes every text that is not
+    empty scores the smoothed share of good labels, which is 0.5 if there are no labels.
     """
     marked = labels.where(F.isnotnull(key) & F.col(label).isin(0, 1))
     marked = marked.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
@@ -113,17 +139,10 @@ def fit_compression_classifier(
     chosen = texts.join(F.broadcast(bad.union(good)), "key").select("label", whole_text("text").alias("text"))
     sample = stored(chosen.distinct(), "quality-sample")
 
-    calibrates = draw("text") < CALIBRATION_SHARE
-    size = F.octet_length("text")
+    calibrates, size = draw("text") < CALIBRATION_SHARE, F.octet_length("text")
     training = within_budget(sample.where(~calibrates), size, text_bytes_per_class, draw("text"), ["label"])
     examples = sorted(training.select(draw("text"), "label", "text").collect())
-    bad_dictionary, good_dictionary = (
-        _train_dictionary([row.text.encode() for row in examples if row.label == n], dictionary_bytes, level)
-        for n in (0, 1)
-    )
-    classifier = CompressionClassifier(good_dictionary, bad_dictionary, level)
-    unseen = sample.where(calibrates).select(classifier.margin("text").alias("margin"), "label").toArrow()
-    unseen = unseen.sort_by([("margin", "ascending"), ("label", "ascending")])
+    bad_texts, good_texts = ([row.text.encode() for row in examples if row.label == n] for n in (0, 1))
+    dictionaries = (_train_dictionary(own, dictionary_bytes, level) for own in (good_texts, bad_texts))
     good_share = (counts[1] + 1) / (counts[0] + counts[1] + 2)
-    slope, intercept = _logistic_curve(unseen["margin"].to_numpy(), unseen["label"].to_numpy(), good_share)
-    return replace(classifier, slope=slope, intercept=intercept)
+    return _calibrated(CompressionClassifier(*dictionaries, level), sample.where(calibrates), good_share)

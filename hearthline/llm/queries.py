@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm.bpe import BytePairCodec
+from hearthline.llm.jaccard import similarity_classes
+from hearthline.llm.language import fit_language_identifier
 from hearthline.llm.line_dedup import remove_repeated_lines
+from hearthline.llm.neighbours import build_index
 from hearthline.llm.packing import cut_into_pieces, pack
+from hearthline.llm.pii import fit_personal_data_tagger
+from hearthline.llm.pii_patterns import KINDS
 from hearthline.llm.quality import fit_compression_classifier
 from hearthline.llm.records import read_records, write_records
 from hearthline.llm.tokenizing import TOKEN_TYPE, token_bytes
@@ -23,6 +28,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
 SEQUENCE_TOKENS = 2_048
+NEIGHBOURS = 20
 
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
@@ -68,6 +74,14 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", removed.alias("n_lines_removed"), spans.alias("removed_spans"))
 
 
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the 20 greatest inner products of every vector whose id divides by 20, and give the measured recall."""
+    embeddings = corpus_table(spark, source_dir, "embeddings")
+    index, queries = build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0)
+    reach, recall = index.calibrate(queries, NEIGHBOURS)
+    return index.search(queries, NEIGHBOURS, reach).withColumn("trial_recall", F.lit(recall))
+
+
 def piece_placements(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, each ended by id 0, and give the place of every piece with a checksum of its ids."""
     tokens = token_bytes(documents.sparkSession, "text", tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
@@ -80,6 +94,31 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     return piece_placements(corpus_table(spark, source_dir), tokenizer_dir)
 
 
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and digest what the patterns establish in every document, and list it with what the field adds."""
+    documents = corpus_table(spark, source_dir)
+    found = documents.select("doc_id", fit_personal_data_tagger(documents).spans("text").alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, KINDS), digest, listed(F.col("found")).alias("spans"))
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identify the language of every document with a model that has not seen the held-out third."""
+    documents, held_out = corpus_table(spark, source_dir), _in_fold(3, 1)
+    verdict = fit_language_identifier(documents.where(~held_out)).identify("text")
+    identified = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
+    return identified.selectExpr("doc_id", "held_out", "verdict.language AS lang_pred", "verdict.probability AS score")
+
+
 def token_records(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -89,3 +128,8 @@ def token_records(
     write_records(corpus_table(spark, source_dir).select("doc_id", tokens.alias("tokens")), folder)
     n_tokens = (F.octet_length("tokens") / TOKEN_TYPE.itemsize).cast("bigint").alias("n_tokens")
     return read_records(spark, folder).select("doc_id", "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles are 75% alike, and give each its class and its number of links."""
+    return similarity_classes(corpus_table(spark, source_dir))

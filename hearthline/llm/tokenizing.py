@@ -1,4 +1,4 @@
-"""Token ids by the ``tokenizers`` library, with each distinct word of a block of texts encoded only once."""
+"""Token ids by the ``tokenizers`` library, which is asked only about the words that a worker has not met before."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,8 +19,14 @@ from hearthline.llm.frames import whole_text
 
 # Between operators, the ids of a text are one binary value of little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
-BLOCK_BYTES = 32 << 20
-ENCODED_AT_ONCE_BYTES = 256 << 10
+ID_LISTS = pa.list_(pa.int32())
+BLOCK_BYTES = 16 << 20
+REMEMBERED_BYTES = 32 << 20
+ENCODED_AT_ONCE_BYTES = 64 << 10
+# A space and Latin, Greek or Cyrillic letters, which every version of Unicode takes for one run of letters.
+PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# The punctuation at which a word is cut after a letter.
+MARKS = '!"#$%&()*,.:;?'
 # The split pattern of vocabularies that mark word ends and drop white space, and the normalizers that go with it.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END_NORMALIZERS = (
@@ -32,25 +39,50 @@ Encoder = Callable[[pa.Array], pa.Array]
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a visible character. Returns the words and each text's first."""
+    """Return the words of all texts and the number of each text's first word. No token reaches across a cut.
+
+    A word starts at a space or line feed after a visible character, and at a mark after an ASCII letter.
+    """
     data, offsets = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # White space beyond ASCII starts with the byte C2, E1, E2 or E3. Leaving out a cut is always safe.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    signs = np.flatnonzero((data[1:] >= ord(min(MARKS))) & (data[1:] <= ord(max(MARKS)))) + 1
+    lower_before = data[signs - 1] | 0x20
+    cut[signs] = np.isin(data[signs], list(MARKS.encode())) & (lower_before >= ord("a")) & (lower_before <= ord("z"))
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     return binary_array(data, bounds), np.searchsorted(bounds, offsets)
 
 
-def encode_by_word(batches: Iterable[pa.Array], encode: Encoder) -> Iterator[pa.ListArray]:
-    """Give the ids of every text, calling ``encode`` once for the distinct words of each block of a partition."""
+def stays_whole(added_token: dict) -> bool:
+    """Tell whether an added token of a tokenizer file is found in the words of a text just as in the text."""
+    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return not looks_around and not any(sign.isspace() or sign in MARKS for sign in added_token["content"])
+
+
+def encode_by_word(
+    batches: Iterable[pa.Array], encode_plain: Encoder, encode_any: Encoder, memory: dict[str, pa.Array]
+) -> Iterator[pa.ListArray]:
+    """Give the ids of every text, encoding the distinct new words of each block of texts together.
+
+    Most words are a space and letters, and go to ``encode_plain``. ``memory`` keeps the words met first, which are
+    the common ones, up to a fixed size.
+    """
     for block in text_blocks(batches, BLOCK_BYTES):
         cut = [_cut_into_words(texts) for texts in block]
-        coded = pa.chunked_array([words for words, _ in cut]).dictionary_encode().combine_chunks()
-        ids_of_word = encode(coded.dictionary.cast(pa.string()))
-        done = 0
+        known, known_ids = memory.get("words", pa.array([], pa.binary())), memory.get("ids", pa.array([], ID_LISTS))
+        coded = pa.chunked_array([known, *(words for words, _ in cut)]).dictionary_encode().combine_chunks()
+        new = coded.dictionary[len(known) :].cast(pa.string())
+        plain = np.asarray(pc.match_substring_regex(new, PLAIN_WORD), bool)
+        by_kind = pa.concat_arrays([encode_any(new.filter(~plain)), encode_plain(new.filter(plain))])
+        places = np.where(plain, np.cumsum(plain) + (~plain).sum(), np.cumsum(~plain)) - 1
+        ids_of_word = pa.concat_arrays([known_ids, by_kind.take(places)])
+        if known.nbytes + known_ids.nbytes < REMEMBERED_BYTES:
+            memory.update(words=coded.dictionary, ids=ids_of_word)
+        done = len(known)
         for words, first_words in cut:
             ids, offsets = flat_items(ids_of_word.take(coded.indices[done : done + len(words)]))
             done += len(words)
@@ -59,37 +91,52 @@ def encode_by_word(batches: Iterable[pa.Array], encode: Encoder) -> Iterator[pa.
 
 def _keeps_words_apart(definition: dict) -> bool:
     """Tell whether a tokenizer is of a kind that is known to encode a text as it encodes its words one by one."""
-    for token in definition["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])):
-            return False
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     *splits, last = splitter.get("pretokenizers") or [splitter]
     if last.get("type") != "ByteLevel" or last["add_prefix_space"] or definition["model"].get("dropout"):
         return False
+    if not all(map(stays_whole, definition["added_tokens"])):
+        return False
     if not splits:
         return last.get("use_regex", True) and not normalizers
     word_split = {"type": "Split", "pattern": {"Regex": WORD_END_PATTERN}, "behavior": "Removed", "invert": True}
     return splits == [word_split] and all(step in WORD_END_NORMALIZERS for step in normalizers)
 
 
-def _library_encoder(definition: str) -> Encoder:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        id_lists = pa.list_(pa.int32())
-        encoded = (
-            tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            for part in text_slices([texts], ENCODED_AT_ONCE_BYTES)
-        )
-        parts = [pa.array([encoding.ids for encoding in encodings], id_lists) for encodings in encoded]
-        return pa.chunked_array(parts, id_lists).combine_chunks()
-
-    return encode
+class LibraryEncoder:
+    """The library's tokenizer over Arrow arrays, with no special tokens added, no truncation and no padding."""
+
+    def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        # A vocabulary marks either the last token of a word or, by a leading space written Ġ, the first.
+        self._borders = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._borders[number] = token.endswith(self._suffix) if self._suffix else token.startswith("Ġ")
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def each(self, texts: pa.Array) -> pa.Array:
+        """Encode any texts, one by one."""
+        parts = [pa.array(self._ids(part.to_pylist()), ID_LISTS) for part in text_slices([texts], ENCODED_AT_ONCE_BYTES)]
+        return pa.chunked_array(parts, ID_LISTS).combine_chunks()
+
+    def together(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as running text, which is twice as fast, and part the ids at the borders of words."""
+        parts = []
+        for part in text_slices([words], ENCODED_AT_ONCE_BYTES):
+            ids = np.array(self._ids(["".join(part.to_pylist())])[0], np.int32)
+            borders = np.flatnonzero(self._borders[ids])
+            offsets = np.append(0, borders + 1) if self._suffix else np.append(borders, len(ids))
+            parts.append(list_array(ids, offsets) if len(borders) == len(part) else self.each(part))
+        return pa.chunked_array(parts, ID_LISTS).combine_chunks()
 
 
 def token_bytes(spark: SparkSession, text: Column | str, tokenizer_file: str, end_id: int) -> Column:
@@ -100,11 +147,17 @@ def token_bytes(spark: SparkSession, text: Column | str, tokenizer_file: str, en
     """
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     by_word = _keeps_words_apart(json.loads(content))
-    definition = spark.sparkContext.broadcast(content)
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it remembers.
+    shared = spark.sparkContext.broadcast((content, {}))
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _library_encoder(definition.value)
-        for id_lists in encode_by_word(batches, encode) if by_word else map(encode, text_slices(batches)):
+        definition, memory = shared.value
+        encoder = LibraryEncoder(definition)
+        if by_word:
+            encoded = encode_by_word(batches, encoder.together, encoder.each, memory)
+        else:
+            encoded = map(encoder.each, text_slices(batches))
+        for id_lists in encoded:
             ids, offsets = flat_items(id_lists)
             ended = np.insert(ids.astype(TOKEN_TYPE), offsets[1:], end_id)
             yield binary_array(ended, offsets + np.arange(len(offsets)))
