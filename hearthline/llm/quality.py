@@ -22,6 +22,7 @@ from hearthline.llm.batches import text_slices
 from hearthline.llm.frames import bind, bounded_sample, draw, stored, whole_text, within_budget
 
 CALIBRATION_SHARE = 0.3
+TILT = 0.001
 # Each text is measured as if this many bytes of typical text came with it, so chance does not decide on short ones.
 PRIOR_BYTES = 100
 # A long text soon becomes its own best dictionary, so texts are compressed in blocks of this size.
@@ -84,15 +85,19 @@ def _train_dictionary(texts: list[bytes], size: int, level: int) -> bytes:
 
 
 def isotonic_curve(margins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> Curve:
-    """Pool neighbouring margins until their mean targets rise strictly, and return the centre of each pool."""
+    """Pool neighbouring margins until their mean targets rise strictly, and return both ends of each pool."""
     distinct, pool_of = np.unique(margins, return_inverse=True)
-    weight = np.bincount(pool_of, weights)
+    sums = [np.ones(len(distinct)), np.bincount(pool_of, weights), np.bincount(pool_of, weights * targets)]
     pools: list[np.ndarray] = []
-    for pool in np.column_stack([weight, weight * distinct, np.bincount(pool_of, weights * targets)]):
-        while pools and pools[-1][2] / pools[-1][0] >= pool[2] / pool[0] - 1e-12:
+    for pool in np.column_stack(sums):
+        while pools and pools[-1][2] / pools[-1][1] >= pool[2] / pool[1] - 1e-12:
             pool = pool + pools.pop()
         pools.append(pool)
-    return tuple((float(margin / weight), float(target / weight)) for weight, margin, target in pools)
+    points, first = {}, 0
+    for size, weight, target in pools:
+        points |= dict.fromkeys(distinct[[first, first + int(size) - 1]].tolist(), float(target / weight))
+        first += int(size)
+    return tuple(points.items())
 
 
 def _calibrated(classifier: CompressionClassifier, unseen: DataFrame, good_share: float) -> CompressionClassifier:
@@ -107,8 +112,8 @@ def _calibrated(classifier: CompressionClassifier, unseen: DataFrame, good_share
     targets = np.array([1 / (counts[0] + 2), (counts[1] + 1) / (counts[1] + 2)])[labels]
     typical = float(weights @ (savings / np.maximum(sizes, 1)))
     curve = isotonic_curve((savings + typical * PRIOR_BYTES) / (sizes + PRIOR_BYTES), targets, weights)
-    # Slopes beyond the outer pools keep clear cases in the order of their margins.
-    curve = ((curve[0][0] - 1, 0.0), *curve, (curve[-1][0] + 1, 1.0))
+    # A slight tilt keeps the texts of one pool in the order of their margins.
+    curve = tuple((margin, (1 - TILT) * p + TILT * (n + 0.5) / len(curve)) for n, (margin, p) in enumerate(curve))
     return replace(classifier, typical_margin=typical, curve=curve)
 
 
