@@ -29,10 +29,13 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
 SEQUENCE_TOKENS = 2_048
 NEIGHBOURS = 20
+# A batch is held several times over, in the JVM and in Python, for each Python step of each running task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
-    """Read one table of the corpus."""
+    """Read one table of the corpus. Unless the session sets a size for Arrow batches, it gets one that suits texts."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
     return spark.read.parquet(table_path(source_dir, name))
 
 
