@@ -20,6 +20,7 @@ from hearthline.plans.event_files import load_event_files
 from hearthline.plans.events import export_event_households
 from hearthline.plans.households import STAYS_SCHEMA, extract_household_stays
 from hearthline.plans.modelling_file import load_modelling_csv
+from hearthline.plans.occupancy import EXTRACT_DATE
 from hearthline.plans.training import BOOSTED_MODELS, run_model
 from hearthline.session import build_session
 from hearthline.sources.files import read_json
@@ -71,7 +72,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if "output_dir" in (job.__kwdefaults__ or {}):
         options["output_dir"] = args.output
     outputs = Outputs(spark, args.output, args.job)
-    return (outputs.csv if args.csv else outputs.table)(args.job, job(spark, args.source, **options))
+    result = (outputs.export if args.csv else outputs.table)(args.job, job(spark, args.source, **options))
+    if args.view:
+        outputs.view(f"{args.job}_table" if args.csv else args.job, args.view)
+    print(outputs.current(args.job))
+    return result
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -143,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "job", "source", "output", job=list(JOBS))
     run.add_argument("-o", "--option", action="append", default=[], metavar="NAME=VALUE", help="set a job option")
-    run.add_argument("--csv", action="store_true", help="store the result as CSV instead of Parquet")
+    run.add_argument("--csv", action="store_true", help="export the result as CSV too")
+    run.add_argument("--view", metavar="NAME", help="point a lasting view of this name at the result")
     model = command("model", _model, "input", "output", "model_path", "mode", mode=["train", "prediction"])
     model.add_argument("--model", choices=BOOSTED_MODELS, default="wide_boosting")
     model.add_argument("--without", nargs="+", choices=FEATURES, default=[], metavar="FEATURE", help="drop features")
@@ -160,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--files-per-batch", type=int)
         subparser.add_argument("--interval", help='keep running, looking for files this often, such as "10 minutes"')
     for subparser in (load_events, stream_events):
-        subparser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="end of open stays")
+        subparser.add_argument("--as-of", type=date.fromisoformat, default=EXTRACT_DATE, help="end of open stays")
     return parser
 
 

@@ -53,7 +53,7 @@ def arrears_risk_end_to_end(
 
     def stage(name: str, write: Callable[[str], None]) -> str:
         versions = outputs.versions(name)
-        if versions.batches()[-1:] != [run]:
+        if versions.entry().get("batch") != run:
             with versions.publish(run) as folder:
                 write(folder)
         return versions.latest()
@@ -65,4 +65,4 @@ def arrears_risk_end_to_end(
     history = stored("arrears_features", lambda: arrears_features(ledger_history(tables["rent_ledger"])))
     rows = stored("modelling_file", lambda: modelling_rows_of_view(view, history))
     model_folder = stage("model", lambda folder: RiskModel.fit(rows, learner, features).save(spark, folder))
-    return outputs.csv("scores", tenancy_risk(RiskModel.load(spark, model_folder).score(rows)))
+    return outputs.export("scores", tenancy_risk(RiskModel.load(spark, model_folder).score(rows)))

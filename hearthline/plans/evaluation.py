@@ -80,7 +80,7 @@ def evaluate_scores(scores: DataFrame, outputs: Outputs) -> DataFrame:
         precision_recall_points=precision_recall(counts),
     )
     outputs.report(**roc_auc(counts).first().asDict())
-    return outputs.csv("classification_report", classification_report(held_out))
+    return outputs.export("classification_report", classification_report(held_out))
 
 
 def train_test_assignment(

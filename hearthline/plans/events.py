@@ -203,8 +203,9 @@ def export_event_households(
     Events without residents stay in it with null figures. They are also written to
     ``events_without_residents`` and counted in the report.
     """
-    table = outputs.csv("event_households", with_household(events.select(*EVENT_COLUMNS), stays, as_of, limits))
-    unoccupied = outputs.csv("events_without_residents", table.where(F.isnull("num_adults")).select(*EVENT_COLUMNS))
+    table = outputs.export("event_households", with_household(events.select(*EVENT_COLUMNS), stays, as_of, limits))
+    unoccupied = table.where(F.isnull("num_adults")).select(*EVENT_COLUMNS)
+    outputs.csv("events_without_residents", unoccupied)
     outputs.report(events_without_residents=unoccupied.count())
     return table
 

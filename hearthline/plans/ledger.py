@@ -78,7 +78,8 @@ def ledger_history(ledger: DataFrame, arrears_limit: Decimal = ARREARS_LIMIT) ->
     return monthly_history(closing_balances(usable_entries(ledger)), arrears_limit)
 
 
-def _tenancy_type(is_weekly: Column) -> Column:
+def tenancy_type(is_weekly: Column) -> Column:
+    """A tenancy counts as weekly if any of its entries is."""
     return F.when(is_weekly, "weekly").otherwise("monthly").alias("tenancy_type")
 
 
@@ -96,7 +97,7 @@ def streak_events(history: DataFrame) -> DataFrame:
             F.min_by("balance", "month").alias("opening_balance"),
             F.max("balance").alias("peak_balance"),
             F.max(flag(F.col("month") == F.col("last_month"))).alias("ongoing"),
-            _tenancy_type(F.bool_or("ever_weekly")),
+            tenancy_type(F.bool_or("ever_weekly")),
         )
     )
 
@@ -108,7 +109,7 @@ def arrears_features(history: DataFrame, long_term_months: int = LONG_TERM_MONTH
     length = F.col("streak_length")
     current_length = F.max_by(length, "month")
     return history.groupBy("tenancy_ref").agg(
-        _tenancy_type(F.bool_or("is_weekly")),
+        tenancy_type(F.bool_or("is_weekly")),
         F.count("*").cast("int").alias("total_months"),
         (100 * F.count_if(length > 0) / F.count("*")).alias("percentage_in_arrears"),
         F.max(length).alias("max_consec_months"),
@@ -168,7 +169,7 @@ def tenancy_arrears_features(
     """
     history = ledger_history(read_table(spark, source_dir, "rent_ledger"), arrears_limit)
     outputs = Outputs(spark, output_dir, "tenancy_arrears_features")
-    return outputs.csv("arrears_features", arrears_features(history, long_term_months))
+    return outputs.export("arrears_features", arrears_features(history, long_term_months))
 
 
 def weekly_account_streaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans.ledger import arrears_features, closing_balances, monthly_history, usable_entries
+from hearthline.session import materialise
 from hearthline.sources.files import fingerprint
 from hearthline.sources.outputs import Outputs
-from hearthline.sources.stored_tables import StoredTable
+from hearthline.sources.stored_tables import AppendTable, StoredTable
 from hearthline.sources.tables import read_table, table_path
 
 CLOSING_SCHEMA = """
@@ -23,30 +25,39 @@ CLOSING_SCHEMA = """
 FEATURES_SCHEMA = """
     tenancy_ref bigint, tenancy_type string, total_months int, percentage_in_arrears double,
     max_consec_months int, longterm_arrears_num int, current_arrears_length int, last_arrears_status int,
-    change_kind string, previous_status int"""
+    change_kind string, previous_status int, batch string"""
 
 
 class ClosingBalances:
-    """The stored table ``closing_balances``: the entry that closes each month of each account."""
+    """The stored table ``closing_balances``: the entry that closes each month of each account.
+
+    A batch appends only its own closing entries, in buckets by tenancy, and readers pick the one that stands.
+    """
 
     def __init__(self, outputs: Outputs) -> None:
-        self.table = StoredTable(outputs.spark, outputs.path("closing_balances"), CLOSING_SCHEMA, by_month="month")
+        self.table = AppendTable(outputs.spark, outputs.path("closing_balances"), CLOSING_SCHEMA, by_key="tenancy_ref")
 
-    def merge(self, ledger: DataFrame, batch: str) -> None:
-        """Merge ledger rows unless their batch is in already, rewriting only the months that they touch."""
+    def merge(self, entries: DataFrame, batch: str) -> None:
+        """Merge ``usable_entries`` unless their batch is in already."""
         if not self.table.has_batch(batch):
-            entries = usable_entries(ledger)
-            stored = self.table.read(self.table.months_of(entries))
-            self.table.write(closing_balances(stored.unionByName(entries)), batch)
+            self.table.write(entries, batch, closing_balances)
+
+    def read(self) -> DataFrame:
+        """Return all closing balances."""
+        return closing_balances(self.table.read())
 
-    def history_of(self, tenancies: DataFrame) -> DataFrame:
-        """Return the ``monthly_history`` of the given tenancies, picked out only once their accounts are summed."""
-        return monthly_history(self.table.read()).join(tenancies, "tenancy_ref", "left_semi")
+    def unmerged(self, entries: DataFrame) -> DataFrame:
+        """Return the closing balances of ``usable_entries`` that the table does not hold."""
+        return closing_balances(entries).join(self.read(), entries.columns, "left_anti")
 
+    def history_with(self, entries: DataFrame) -> DataFrame:
+        """Return the ``monthly_history`` of the tenancies that ``usable_entries`` touch, as if those were merged.
 
-def tenancies_in(ledger: DataFrame) -> DataFrame:
-    """Return the different tenancies whose history the ledger rows may change."""
-    return usable_entries(ledger).select("tenancy_ref").distinct()
+        Only their buckets are read, and other tenancies are left out before anything is summed.
+        """
+        touched, stored = entries.select("tenancy_ref").distinct(), self.table.read(self.table.parts_of(entries))
+        theirs = spread_join(stored, touched, "tenancy_ref", "left_semi", hot_left=hot_keys(stored, "tenancy_ref"))
+        return monthly_history(closing_balances(theirs.unionByName(entries)))
 
 
 def upsert_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -65,18 +76,24 @@ def upsert_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def refresh_features(outputs: Outputs, ledger: DataFrame, batch: str) -> DataFrame:
-    """Bring the stored ``arrears_features`` up to date with new ledger rows, and return them.
+def refresh_features(outputs: Outputs, entries: DataFrame, batch: str) -> DataFrame:
+    """Bring the stored ``arrears_features`` up to date with ``usable_entries``, and return them with what changed.
 
-    Only the tenancies that the rows touch are worked out again, from closing balances and not from the ledger.
+    Only the tenancies that the entries touch are worked out again, and only their buckets are rewritten.
     """
-    features = StoredTable(outputs.spark, outputs.path("arrears_features"), FEATURES_SCHEMA)
+    features = StoredTable(outputs.spark, outputs.path("arrears_features"), FEATURES_SCHEMA, by_key="tenancy_ref")
+    closing = ClosingBalances(outputs)
+    # The features go first, so whatever the closing balances hold is in the features too, wherever a run stops.
     if not features.has_batch(batch):
-        closing = ClosingBalances(outputs)
-        closing.merge(ledger, batch)
-        fresh = arrears_features(closing.history_of(tenancies_in(ledger)))
-        features.write(upsert_features(features.read(), fresh), batch)
-    return features.read()
+        stored, fresh = features.read(features.parts_of(entries)), arrears_features(closing.history_with(entries))
+        features.write(upsert_features(stored, fresh).withColumn("batch", F.lit(batch)), batch)
+    closing.merge(entries, batch)
+    rewritten = F.col("batch") == batch
+    changes = {
+        "change_kind": F.when(rewritten, F.col("change_kind")).otherwise("unchanged"),
+        "previous_status": F.when(rewritten, F.col("previous_status")).otherwise(F.col("last_arrears_status")),
+    }
+    return features.read().withColumns(changes).drop("batch")
 
 
 def _moment(value: datetime) -> Column:
@@ -105,20 +122,21 @@ def closing_balance_upsert(
     closing = ClosingBalances(Outputs(spark, output_dir, "closing_balance_upsert"))
     extract = fingerprint(spark, [table_path(source_dir, "rent_ledger")])
     for number, rows in enumerate(posting_batches(read_table(spark, source_dir, "rent_ledger"), batches), 1):
-        closing.merge(rows, f"{extract}-{number}-of-{batches}")
-    return closing.table.read().drop("is_weekly")
+        closing.merge(usable_entries(rows), f"{extract}-{number}-of-{batches}")
+    return closing.read().drop("is_weekly")
 
 
 def arrears_features_refresh(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, posted_from: datetime = datetime(2018, 1, 1)
 ) -> DataFrame:
-    """Update the stored arrears features with the entries posted since a given time, and report what changed.
+    """Update the stored arrears features with all entries that they lack, and report what changed.
 
-    If nothing is stored yet, the features of the earlier entries are stored first.
+    If nothing is stored yet, the features of the entries posted before ``posted_from`` are stored first. After that,
+    what is new is decided by comparing with what has been merged, so an entry counts however late it turns up.
     """
     ledger = read_table(spark, source_dir, "rent_ledger")
     outputs = Outputs(spark, output_dir, "arrears_features_refresh")
-    is_new = F.col("posted_at") >= _moment(posted_from)
-    refresh_features(outputs, ledger.where(~is_new), "opening")
-    batch = fingerprint(spark, [table_path(source_dir, "rent_ledger")], posted_from)
-    return refresh_features(outputs, ledger.where(is_new), batch)
+    if outputs.versions("arrears_features").latest() is None:
+        refresh_features(outputs, usable_entries(ledger.where(F.col("posted_at") < _moment(posted_from))), "opening")
+    lacking = materialise(ClosingBalances(outputs).unmerged(usable_entries(ledger)))
+    return refresh_features(outputs, lacking, fingerprint(spark, [table_path(source_dir, "rent_ledger")], posted_from))

@@ -1,13 +1,17 @@
-"""CSV with a header line, in the dialect of spreadsheets and pandas (RFC 4180, UTF-8)."""
+"""CSV with a header line, in the dialect of spreadsheets and pandas (RFC 4180, UTF-8).
+
+Files are read line by line, so they are split between tasks, and a line that fits the schema is a row whatever
+surrounds it. Only the remaining lines are brought together, to see whether they form records with line breaks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from hearthline.functions.names import safe_names
 from hearthline.session import materialise
@@ -21,6 +25,11 @@ DIALECT = {
 }
 INDEX_COLUMN = "row_no"
 UNFIT_LINE = "unfit_line"
+QUOTED_START = '"(?:[^"]++|"")*+'
+FIELD = f'(?:{QUOTED_START}"|(?!")[^,\\n]*+)'
+# A line that ends inside a quoted value, and a record that has line breaks inside quoted values only.
+OPEN_LINE = rf"\A(?:{FIELD},)*+{QUOTED_START}\z"
+WHOLE_RECORD = rf"\A(?:{FIELD},)*+{FIELD}\r?\z"
 
 
 @dataclass(frozen=True)
@@ -42,32 +51,86 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV whose header names exactly the columns of ``schema``; a line that does not fit is an error."""
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
-
-
 def _read_header(spark: SparkSession, path: str) -> list[str]:
     first_line = spark.read.options(**{**DIALECT, "header": False}).csv(path).first()
     return [name or "" for name in first_line or ()]
 
 
-def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
-    """A value that runs over the end of a line leaves an odd number of quotes on that line."""
-    return spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").count() > 0
-
-
 def _spellings(names: Collection[str]) -> list[str]:
     return [name.lower() for name in safe_names(name.replace("_", "") for name in names)]
 
 
-def _typed(field: StructField) -> Column:
-    """The text of a column as its declared type, or null. pandas writes whole numbers as 3.0 in a column with gaps."""
-    text = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
+def _typed(text: Column, kind: DataType) -> Column:
+    """A text as the declared type, or null. pandas writes whole numbers as 3.0 in a column with gaps."""
+    if isinstance(kind, IntegralType):
         text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    return text.try_cast(field.dataType)
+    return text.try_cast(kind)
+
+
+def _parsed(records: DataFrame, header: Sequence[str], matched: Sequence[str | None], schema: StructType) -> DataFrame:
+    """Add ``is_header``, and ``row``: the declared values in ``text``, or null if it does not fit the schema."""
+    layout = ", ".join(f"{name} string" for name in (*(f"c{position}" for position in range(len(header))), "corrupt"))
+    options = {"escape": DIALECT["escape"], "columnNameOfCorruptRecord": "corrupt"}
+    split = records.withColumn("cells", F.from_csv(F.rtrim("text", F.lit("\r")), layout, options))
+    cells = [F.col(f"cells.c{position}") for position in range(len(header))]
+    texts = {field: cells[matched.index(field.name)] for field in schema if field.name in matched}
+    values = [_typed(text, field.dataType).alias(field.name) for field, text in texts.items()]
+    mistyped = F.lit(True).isin([text.isNotNull() & value.isNull() for text, value in zip(texts.values(), values)])
+    names = F.array_join(F.array(*cells), ",", "")
+    is_header = F.lower(cells[-1]).eqNullSafe(header[-1].lower() or None) & (F.lower(names) == ",".join(header).lower())
+    fits = F.isnull("cells.corrupt") & ~mistyped & ~is_header & F.col("text").rlike(r"\S")
+    return split.select(*records.columns, is_header.alias("is_header"), F.when(fits, F.struct(*values)).alias("row"))
+
+
+def _has_odd_quotes() -> Column:
+    return F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
+
+
+def _loose_lines(lines: DataFrame, path: str) -> DataFrame | None:
+    """Check each file's header, and return the lines that still have a ``text`` with their ``number`` in the file."""
+    splits = materialise(
+        lines.groupBy("file", "split").agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("lines"),
+            F.count("text").alias("loose"),
+            F.expr(r"min(place) FILTER (WHERE split = 0 AND (text IS NULL OR text RLIKE '\\S')) AS top"),
+            F.expr("min(place) FILTER (WHERE split = 0 AND is_header) AS header"),
+        )
+    )
+    loose, strange = splits.selectExpr("sum(loose) - count(header)", "count_if(NOT top <=> header)").first()
+    if strange:
+        raise SchemaError(f"{path}: in {strange} files the header does not conform to that of the first")
+    if not loose:
+        return None
+    before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
+    placed = lines.where(F.isnotnull("text")).join(splits.withColumn("before", before), ["file", "split"])
+    return placed.where("NOT place <=> header").selectExpr("file", "before + place - first AS number", "text", "row")
+
+
+def _stretches(loose: DataFrame) -> DataFrame:
+    """Return (file, stretch, numbers, text) for each run of loose lines from one with odd quotes to the next."""
+    odd = _has_odd_quotes()
+    counted = loose.withColumn("seen", F.count_if(odd).over(Window.partitionBy("file").orderBy("number")))
+    # A line with odd quotes may close the stretch before it or open its own.
+    stretches = F.sequence(F.col("seen") - odd.cast("int"), F.col("seen"))
+    whole = Window.partitionBy("file", "stretch")
+    unbroken = F.max("number").over(whole) - F.min("number").over(whole) + 1 == F.count("*").over(whole)
+    members = counted.withColumn("stretch", F.explode(stretches))
+    closed = members.withColumn("closed", unbroken & (F.count_if(odd).over(whole) == 2)).where("closed")
+    gathered = closed.groupBy("file", "stretch").agg(F.expr("sort_array(collect_list(struct(number, text))) AS lines"))
+    joined = gathered.selectExpr("file", "stretch", "lines.number AS numbers", r"array_join(lines.text, '\n') AS text")
+    return joined.where(F.col("text").rlike(WHOLE_RECORD))
+
+
+def _resolved(loose: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Return (row, text) of the ``fitting`` stretches, and of each loose line outside them."""
+    # Successive stretches share a line, so every other one of a chain is taken, from the first.
+    place = F.row_number().over(Window.partitionBy("file").orderBy("stretch"))
+    turn = F.row_number().over(Window.partitionBy("file", "chain").orderBy("stretch"))
+    records = fitting.withColumn("chain", F.col("stretch") - place).withColumn("turn", turn).where("turn % 2 = 1")
+    others = loose.join(records.select("file", F.explode("numbers").alias("number")), ["file", "number"], "left_anti")
+    alone = others.where(F.col("text").rlike(r"\S")).select(F.when(~F.col("text").rlike(OPEN_LINE), F.col("row")), "text")
+    return records.select("row", "text").union(alone)
 
 
 def load_csv(
@@ -84,7 +147,8 @@ def load_csv(
     the file to declared name). An unnamed first column is the row index and is called ``row_no``. Raises
     if a declared column is neither there nor ``optional``, or if two names cannot be told apart.
 
-    Large files are split between tasks unless some value holds a line break; deliver such input as many files.
+    Lines end in a line feed, with or without a carriage return. A quoted value may hold line breaks, unless one of
+    its lines is a fitting row by itself. So a stray quote costs only the line that it stands on.
     """
     raw_header = _read_header(spark, path)
     header = [INDEX_COLUMN if position == 0 and not name else name for position, name in enumerate(raw_header)]
@@ -95,22 +159,22 @@ def load_csv(
     if missing:
         raise SchemaError(f"{path}: missing columns {', '.join(missing)}")
 
-    multi_line = _has_line_breaks_in_values(spark, path)
-    texts = (
-        spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, columnNameOfCorruptRecord=UNFIT_LINE)
-        .schema(StructType([StructField(name, StringType()) for name in (*raw_header, UNFIT_LINE)]))
-        .csv(path)
-        .toDF(*[name or f"unused_{position}" for position, name in enumerate(matched)], UNFIT_LINE)
+    numbered = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
     )
-    values = {field.name: _typed(field) for field in schema if field.name in matched}
-    mistyped = F.lit(True).isin([F.isnotnull(name) & value.isNull() for name, value in values.items()])
-    line = F.to_csv(F.struct(*texts.columns[:-1]), {"escape": DIALECT["escape"]})
-    unfit_line = F.coalesce(UNFIT_LINE, F.when(mistyped, line)).alias(UNFIT_LINE)
-    # Spark checks a line only in the columns that a query reads, so the outcome is fixed here, on all of them.
-    lines = materialise(texts.select(*[value.alias(name) for name, value in values.items()], unfit_line))
+    # Only a line that is not plainly a row keeps its text.
+    doubtful = F.when(F.isnull("row") | _has_odd_quotes(), F.col("text"))
+    lines = materialise(_parsed(numbered, raw_header, matched, schema).withColumn("text", doubtful))
+    rest = lines.select("row", "text").limit(0)
+    if loose := _loose_lines(lines, path):
+        fitting = _parsed(_stretches(loose), raw_header, matched, schema).where(F.isnotnull("row"))
+        rest = materialise(_resolved(loose, fitting).hint("rebalance"))
     return CsvLoad(
-        rows=lines.where(F.isnull(UNFIT_LINE)).drop(UNFIT_LINE),
-        unfit=lines.where(F.isnotnull(UNFIT_LINE)).select(UNFIT_LINE),
-        header={name: header[matched.index(name)] for name in values},
+        rows=lines.where(F.isnull("text")).select("row.*").union(rest.where(F.isnotnull("row")).select("row.*")),
+        unfit=rest.where(F.isnull("row")).select(F.col("text").alias(UNFIT_LINE)),
+        header={name: header[matched.index(name)] for name in schema.names if name in matched},
         width=len(header),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterable
 from typing import Any
 
@@ -27,14 +28,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder is there, without listing anything."""
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document to a new file."""
+    """Write a small JSON document to a new file, which gets its name only once it is whole."""
     file_system, target = _locate(spark, path)
-    stream = file_system.create(target, False)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=2, default=str).encode())
     finally:
         stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -7,9 +7,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.functions.names import quoted
 from hearthline.session import map_concurrently, new_run_folder
-from hearthline.sources.csv_files import read_csv, write_csv
-from hearthline.sources.files import read_json, write_json
+from hearthline.sources.csv_files import write_csv
+from hearthline.sources.files import qualified, read_json, write_json
 from hearthline.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 class Outputs:
     """Writes the named outputs of a job under ``output_dir``, or under a new run folder if that is None.
 
-    Writing a name again replaces that output. Each writer returns the rows as read back from storage,
+    Writing a name again replaces that output. Tables are returned as read back from storage,
     so that using them does not compute them a second time.
     """
 
@@ -48,11 +49,25 @@ class Outputs:
             rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish rows as CSV with a header. CSV reads empty text back as null."""
+    def csv(self, name: str, rows: DataFrame) -> None:
+        """Publish rows as CSV with a header."""
         with self.versions(name).publish() as folder:
             write_csv(rows, folder)
-        return read_csv(self.spark, folder, rows.schema)
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish rows as the table ``<name>_table``, and from that as the CSV ``name``. Returns the table."""
+        table = self.table(f"{name}_table", rows)
+        self.csv(name, table)
+        return table
+
+    def view(self, name: str, view_name: str) -> None:
+        """Point a view in the session's catalog at the current version of a table.
+
+        The view lasts as long as the catalog, and every session of that catalog can read it by name.
+        """
+        view = ".".join(map(quoted, view_name.split(".")))
+        folder = qualified(self.spark, self.current(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(folder)}")
 
     def csvs(self, **exports: DataFrame) -> None:
         """Publish several frames as CSV side by side, each under its keyword."""

@@ -1,12 +1,13 @@
-"""Parquet tables that are kept up to date batch by batch.
+"""Parquet tables that are kept up to date batch by batch, at a cost that follows what a batch touches.
 
 Each batch publishes one version, named after the batch. A job that is restarted sees from the names
 which batches a table already holds, and so applies each exactly once. A table has one writer at a time.
+It is divided into parts, and each version's log entry says in which folders the current rows of every part lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,73 +16,105 @@ from pyspark.sql.types import StructType
 from hearthline.sources.files import glob
 from hearthline.sources.versions import Versions
 
-MONTH_FOLDER = "stored_month"
+PART = "stored_part"
+BUCKETS_SETTING = "spark.hearthline.stateBuckets"
+DEFAULT_BUCKETS = 32
+# This many folders of one part and generation are rewritten as one folder of the next generation.
+FOLDERS_PER_GENERATION = 8
+
+# For each part, its (version, generation) pairs, oldest first.
+Layout = dict[str, list[tuple[str, int]]]
 
 
 class StoredTable:
-    """A table in which a batch replaces the earlier rows.
+    """A table in which a batch replaces the parts that it has rows for, and readers can skip parts.
 
-    With ``by_month``, the name of a date column without nulls, the table is kept in one folder per month.
-    A batch then replaces only the months it has rows for, and readers can skip the months they do not need.
+    The parts are the months of the date column ``by_month``, which has no nulls, or hash buckets of the column
+    ``by_key``. Their number comes from ``spark.hearthline.stateBuckets`` when the table is first written, and stays.
+    With neither, the table is a single part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_month: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        by_month: str | None = None,
+        by_key: str | None = None,
+    ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path)
         self.schema = schema
-        self.month = F.date_format(by_month, "yyyy-MM").alias(MONTH_FOLDER) if by_month else None
+        self.buckets = self.versions.entry().get("buckets") or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.is_divided = bool(by_month or by_key)
+        bucket = F.pmod(F.xxhash64(by_key), F.lit(self.buckets)) if by_key else F.lit(0)
+        self.part = (F.date_format(by_month, "yyyy-MM") if by_month else bucket.cast("string")).alias(PART)
 
     def has_batch(self, batch: str) -> bool:
         """Tell whether the named batch has been written in full."""
-        return batch in self.versions.batches()
-
-    def months_of(self, rows: DataFrame) -> set[str]:
-        """Return the months that ``rows`` fall in. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self.month).distinct().collect()}
-
-    def write(self, rows: DataFrame, batch: str) -> None:
-        """Publish the rows of one batch."""
-        with self.versions.publish(batch) as folder:
-            if self.month is None:
-                rows.write.parquet(folder)
-            else:
-                # Rebalancing avoids a sliver of each month per task, and still splits a large month.
-                by_month = rows.select("*", self.month).hint("rebalance", MONTH_FOLDER)
-                by_month.write.partitionBy(MONTH_FOLDER).parquet(folder)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """Return the current rows, of all months or of the given ones."""
-        folders = [
-            folder
-            for month, written in self._written().items()
-            if months is None or month in months
-            for folder in self._current(written)
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.versions.has_batch(batch)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """Return the parts that ``rows`` fall in. The calendar or the number of buckets bounds them."""
+        return {row[0] for row in rows.select(self.part).distinct().collect()}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """Return the current rows, of all parts or of the given ones."""
+        return self._read({part: held for part, held in self._layout().items() if parts is None or part in parts})
+
+    def write(self, rows: DataFrame, batch: str, replacing: Collection[str] = ()) -> None:
+        """Publish the rows of one batch. The parts ``replacing`` are emptied even if it has no rows for them."""
+        kept = {part: held for part, held in self._layout().items() if self.is_divided and part not in replacing}
+        self._publish(rows, batch, kept, lambda part, version: [(version, 0)])
 
     def superseded(self) -> list[str]:
         """Return the data folders that ``read`` no longer uses, which a retention policy may expire."""
-        return [
-            folder for written in self._written().values() for folder in written if folder not in self._current(written)
-        ]
+        layouts = (self._layout(number) for number in range(1, self.versions.count()))
+        once_used = {folder for layout in layouts for folder in self._folders(layout)}
+        return sorted(once_used - set(self._folders(self._layout())))
+
+    def _layout(self, number: int | None = None) -> Layout:
+        return self.versions.entry(number).get("parts", {})
+
+    def _folders(self, layout: Layout) -> Iterable[str]:
+        return (f"{self.versions.path}/{name}/{PART}={part}" for part, held in layout.items() for name, _ in held)
 
-    def _written(self) -> dict[str, list[str]]:
-        complete = self.versions.folders()
-        if self.month is None:
-            return {"all": complete}
-        written: dict[str, list[str]] = {}
-        for folder in glob(self.spark, f"{self.versions.path}/*/{MONTH_FOLDER}=*"):
-            version, month_folder = folder.split("/")[-2:]
-            if f"{self.versions.path}/{version}" in complete:
-                written.setdefault(month_folder.partition("=")[2], []).append(folder)
-        return written
+    def _read(self, layout: Layout) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._folders(layout))
 
-    def _current(self, written: list[str]) -> list[str]:
-        return written[-1:]
+    def _publish(
+        self, rows: DataFrame, batch: str, layout: Layout, place: Callable[[str, str], list[tuple[str, int]]]
+    ) -> None:
+        """Write a version. Each part that it has rows for is then held by ``place(part, version)``."""
+        with self.versions.publish(batch, {"buckets": self.buckets, "parts": layout}) as folder:
+            # Rebalancing avoids a sliver of each part per task, and still splits a large part.
+            rows.select("*", self.part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+            for written in glob(self.spark, f"{folder}/{PART}=*"):
+                part = written.rpartition("=")[2]
+                layout[part] = place(part, folder.rpartition("/")[2])
 
 
 class AppendTable(StoredTable):
-    """A table in which a batch adds to the earlier rows."""
+    """A table in which a batch adds to the earlier rows.
+
+    Folders are compacted generation by generation, so their number and the times that a row is rewritten both grow
+    only with the logarithm of the number of batches.
+    """
+
+    def write(self, rows: DataFrame, batch: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add the rows of one batch. ``merge`` reduces them, together with the rows that are due for compaction.
+
+        It suits tables whose readers apply the same ``merge`` to what they read.
+        """
+        layout, peers = self._layout(), FOLDERS_PER_GENERATION - 1
+        due: Layout = {}
+        for part in self.parts_of(rows) if any(len(held) >= peers for held in layout.values()) else ():
+            held, due[part] = layout.get(part, []), []
+            while [generation for _, generation in held[-peers:]] == [len(due[part]) // peers] * peers:
+                due[part] += held[-peers:]
+                del held[-peers:]
+
+        def place(part: str, version: str) -> list[tuple[str, int]]:
+            return [*layout.get(part, []), (version, len(due.get(part, [])) // peers)]
 
-    def _current(self, written: list[str]) -> list[str]:
-        return written
+        self._publish(merge(self._read(due).unionByName(rows) if any(due.values()) else rows), batch, layout, place)

@@ -1,22 +1,22 @@
 """Publishing by version: how an output is replaced without deleting or overwriting anything.
 
-Every write goes to a new numbered folder and counts only once that folder holds a completion marker.
+Every write goes to a new numbered folder and counts only once the output's log has an entry of that number.
 Readers therefore see the earlier version until the new one is whole, and a run that stops halfway
-leaves only a folder that nobody reads.
+leaves only a folder that nobody reads. Entries are found by name, so no listing grows with the history.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from hearthline.sources.files import glob, write_json
+from hearthline.sources.files import exists, glob, read_json, write_json
 
-MARKER = "_COMPLETE"
 BATCH_NAME = re.compile(r"[A-Za-z0-9-]+")
 
 
@@ -27,30 +27,54 @@ class Versions:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _names(self) -> list[str]:
-        return [marker.split("/")[-2] for marker in glob(self.spark, f"{self.path}/v*_*_*/{MARKER}")]
+    def _entry_path(self, number: int) -> str:
+        return f"{self.path}/_log/{number:08d}.json"
+
+    def count(self) -> int:
+        """Return the number of complete versions, by doubling and then halving a step through the log."""
+        known, step = 0, 1
+        while exists(self.spark, self._entry_path(known + step)):
+            known, step = known + step, step * 2
+        while step := step // 2:
+            known += step * exists(self.spark, self._entry_path(known + step))
+        return known
+
+    def entry(self, number: int | None = None) -> dict[str, Any]:
+        """Return what the log says of a version, by default the current one; nothing if there is no such version."""
+        path = self._entry_path(self.count() if number is None else number)
+        return read_json(self.spark, path) if exists(self.spark, path) else {}
 
     def folders(self) -> list[str]:
         """Return the folders of the complete versions, oldest first."""
-        return [f"{self.path}/{name}" for name in self._names()]
+        return [f"{self.path}/{self.entry(number + 1)['folder']}" for number in range(self.count())]
 
     def latest(self) -> str | None:
         """Return the folder of the current version, or None if nothing has been published."""
-        return max(self.folders(), default=None)
+        return f"{self.path}/{entry['folder']}" if (entry := self.entry()) else None
 
     def batches(self) -> list[str]:
         """Return the names of the batches that the complete versions were written for."""
-        return [name.split("_")[1] for name in self._names()]
+        return [self.entry(number + 1)["batch"] for number in range(self.count())]
+
+    def has_batch(self, batch: str) -> bool:
+        """Tell whether one of the versions that the named batch tried to become is that batch's."""
+        attempts = glob(self.spark, f"{self.path}/_batches/{batch}/*.json")
+        return any(self.entry(read_json(self.spark, path)["version"]).get("batch") == batch for path in attempts)
 
     @contextmanager
-    def publish(self, batch: str = "full") -> Iterator[str]:
-        """Give a new folder to write to, and make it the current version if the block succeeds."""
+    def publish(self, batch: str = "full", notes: Mapping[str, Any] | None = None) -> Iterator[str]:
+        """Give a new folder to write to, and make it the current version if the block succeeds.
+
+        ``notes`` go into the log as they stand at the end of the block.
+        """
         if not BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name may hold only letters, digits and hyphens: {batch!r}")
-        number = 1 + max((int(name.split("_")[0][1:]) for name in self._names()), default=0)
-        folder = f"{self.path}/v{number:08d}_{batch}_{uuid.uuid4().hex[:8]}"
-        yield folder
-        write_json(self.spark, f"{folder}/{MARKER}", {"version": number, "batch": batch})
+        number = self.count() + 1
+        name = f"v{number:08d}_{batch}_{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{name}"
+        entry = {"version": number, "batch": batch, "folder": name}
+        write_json(self.spark, f"{self.path}/_batches/{batch}/{name}.json", entry)
+        write_json(self.spark, self._entry_path(number), {**entry, **(notes or {})})
 
 
 def current_path(spark: SparkSession, path: str) -> str:

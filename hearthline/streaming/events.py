@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from hearthline.plans.events import EVENT_DAY, attach_per_day, household_changes, household_counts, typed_events
 from hearthline.plans.occupancy import AGE_MEASURES, EXTRACT_DATE, AgeLimits, stay_spans
-from hearthline.session import materialise
 from hearthline.sources.outputs import Outputs
-from hearthline.sources.stored_tables import AppendTable
+from hearthline.sources.stored_tables import AppendTable, StoredTable
 from hearthline.streaming.runner import for_each_batch
 
 DESCRIBED_SCHEMA = """
@@ -29,17 +28,21 @@ def describe_event_households(
 ) -> DataFrame:
     """Append each arriving event to ``event_households`` with its residents by age, and return that table.
 
-    ``stays`` is read once, when the stream starts, and reduced to one change per tenancy and day.
+    ``stays`` is read once, when the stream starts, and reduced to one change per tenancy and day. These are stored
+    in buckets as ``household_changes``, so a batch reads only those of its own tenancies.
     """
     outputs = Outputs(stream.sparkSession, output_dir, "stream_event_households")
     steps = household_changes(stay_spans(stays, as_of), AgeLimits()).groupBy("tenancy_ref", "day")
-    changes = materialise(steps.agg(*[F.sum(name).alias(name) for name in AGE_MEASURES]))
+    steps = steps.agg(*[F.sum(name).alias(name) for name in AGE_MEASURES])
+    changes = StoredTable(outputs.spark, outputs.path("household_changes"), steps.schema, by_key="tenancy_ref")
+    changes.write(steps, "full", replacing=set(map(str, range(changes.buckets))))
     events = typed_events(stream).select("source_file", "row_no", *EVENT_DAY, "long_term_indicator")
     described = AppendTable(outputs.spark, outputs.path("event_households"), DESCRIBED_SCHEMA)
 
     def apply(rows: DataFrame, batch: str) -> None:
         if not described.has_batch(batch):
-            relevant = changes.join(rows.select("tenancy_ref").distinct(), "tenancy_ref", "left_semi")
+            nearby = changes.read(changes.parts_of(rows))
+            relevant = nearby.join(rows.select("tenancy_ref").distinct(), "tenancy_ref", "left_semi")
             people = F.expr("coalesce(num_children + num_adults, 0) AS num_people")
             counted = attach_per_day(rows, household_counts(rows, relevant))
             described.write(counted.select(*events.columns, people, "num_children", "num_adults", "num_oaps"), batch)

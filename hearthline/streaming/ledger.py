@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hearthline.functions.categories import flag
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.keys import latest_per_key
-from hearthline.plans.ledger import LONG_TERM_MONTHS, recency, weekly_entries
-from hearthline.plans.ledger_updates import ClosingBalances, tenancies_in
+from hearthline.plans.ledger import LONG_TERM_MONTHS, recency, usable_entries, weekly_entries
+from hearthline.plans.ledger_updates import ClosingBalances
 from hearthline.session import map_concurrently
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.stored_tables import AppendTable, StoredTable
@@ -22,7 +22,7 @@ ALERTS_SCHEMA = "tenancy_ref bigint, streak_start date, alert_month date, alert_
 def _append_unseen(table: AppendTable, entries: DataFrame, batch: str) -> None:
     """Append each entry once. Its copies have its posting time, so only the batch's months are searched for them."""
     if not table.has_batch(batch):
-        seen = table.read(table.months_of(entries))
+        seen = table.read(table.parts_of(entries))
         table.write(entries.distinct().join(seen, "entry_id", "left_anti"), batch)
 
 
@@ -49,23 +49,30 @@ def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval:
     return entries.read()
 
 
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """Keep each account's entry for its latest period, and of several the one posted last."""
+    return latest_per_key(entries, ["account_number"], ["period", "entry_id"])
+
+
 def track_latest_balances(
     stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep every account's current balance in ``latest_balances``, undisturbed by entries for earlier periods."""
+    """Keep every account's current balance in ``latest_balances``, undisturbed by entries for earlier periods.
+
+    A batch appends one row for each of its accounts and reads nothing; ``latest_entries`` picks those that stand.
+    """
     outputs = Outputs(stream.sparkSession, output_dir, "stream_account_latest_balance")
     entries = stream.where(F.isnotnull("balance")).select(
         "account_number", "tenancy_ref", "period", "entry_id", "balance", flag(F.col("balance") > 0).alias("in_arrears")
     )
-    balances = StoredTable(outputs.spark, outputs.path("latest_balances"), entries.schema)
+    balances = AppendTable(outputs.spark, outputs.path("latest_balances"), entries.schema, by_key="account_number")
 
     def apply(rows: DataFrame, batch: str) -> None:
         if not balances.has_batch(batch):
-            candidates = balances.read().unionByName(rows)
-            balances.write(latest_per_key(candidates, ["account_number"], ["period", "entry_id"]), batch)
+            balances.write(rows, batch, latest_entries)
 
     for_each_batch(entries, outputs, apply, interval)
-    return balances.read()
+    return latest_entries(balances.read())
 
 
 def corrected_totals(totals: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def track_weekly_totals(stream: DataFrame, *, output_dir: str | None = None, int
     def apply(rows: DataFrame, batch: str) -> None:
         # The totals go first, as they need the entries without this batch.
         if not totals.has_batch(batch):
-            totals.write(corrected_totals(totals.read(), counted.read(counted.months_of(rows)), rows), batch)
+            totals.write(corrected_totals(totals.read(), counted.read(counted.parts_of(rows)), rows), batch)
         if not counted.has_batch(batch):
             counted.write(rows, batch)
 
@@ -127,14 +134,14 @@ def track_long_term_alerts(
     """
     outputs = Outputs(stream.sparkSession, output_dir, "stream_long_term_alerts")
     closing = ClosingBalances(outputs)
-    alerts = StoredTable(outputs.spark, outputs.path("alerts"), ALERTS_SCHEMA)
+    alerts = StoredTable(outputs.spark, outputs.path("alerts"), ALERTS_SCHEMA, by_key="tenancy_ref")
 
-    def apply(rows: DataFrame, batch: str) -> None:
-        closing.merge(rows, batch)
+    def apply(entries: DataFrame, batch: str) -> None:
         if not alerts.has_batch(batch):
-            touched = tenancies_in(rows)
-            untouched = alerts.read().join(touched, "tenancy_ref", "left_anti")
-            alerts.write(untouched.unionByName(long_term_alerts(closing.history_of(touched))), batch)
+            buckets = alerts.parts_of(entries)
+            untouched = alerts.read(buckets).join(entries.select("tenancy_ref").distinct(), "tenancy_ref", "left_anti")
+            alerts.write(untouched.unionByName(long_term_alerts(closing.history_with(entries))), batch, buckets)
+        closing.merge(entries, batch)
 
-    for_each_batch(stream.drop("note", "posted_at"), outputs, apply, interval)
+    for_each_batch(usable_entries(stream), outputs, apply, interval)
     return alerts.read()

@@ -34,7 +34,7 @@ def for_each_batch(
 ) -> None:
     """Call ``apply`` with the rows and the name of each batch of the stream."""
     # A new checkpoint would number its batches from 0 again, and the tables would skip them as already held.
-    if glob(outputs.spark, outputs.path("*/v*_batch-*")) and not glob(outputs.spark, outputs.path("checkpoint")):
+    if glob(outputs.spark, outputs.path("*/_batches/batch-0")) and not glob(outputs.spark, outputs.path("checkpoint")):
         raise FileNotFoundError(f"{outputs.folder} holds the tables of a stream but not its checkpoint")
 
     def handle(rows: DataFrame, number: int) -> None:

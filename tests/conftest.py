@@ -9,6 +9,12 @@ from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 
 
+def sample_source(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -40,17 +46,17 @@ def as_if_huge(spark):
 
 @pytest.fixture(scope="session")
 def small_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_source("sf0.1")
 
 
 @pytest.fixture(scope="session")

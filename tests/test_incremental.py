@@ -11,17 +11,17 @@ from pyspark.errors import StreamingQueryException
 from hearthline.plans import ledger_updates
 from hearthline.plans.events_sql import EVENT_HOUSEHOLDS
 from hearthline.plans.households import read_stays
-from hearthline.plans.ledger import ledger_history
+from hearthline.plans.ledger import ledger_history, usable_entries
 from hearthline.plans.ledger_sql import ARREARS_FEATURES, CLOSING_BALANCES, WEEKLY_BALANCES
 from hearthline.plans.ledger_updates_sql import REFRESHED_FEATURES
-from hearthline.sources import versions
+from hearthline.sources import stored_tables, versions
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.stored_tables import AppendTable
 from hearthline.sources.tables import read_table
 from hearthline.streaming import ledger as streams
 from hearthline.streaming.events import describe_event_households
 from hearthline.streaming.runner import read_stream
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, settings, write_tables
 
 
 @contextmanager
@@ -30,7 +30,7 @@ def stopping_at(monkeypatch, table, version):
     write_marker = versions.write_json
 
     def write_or_stop(spark, path, content):
-        if f"/{table}/" in path and content["version"] == version:
+        if f"/{table}/_log/" in path and content["version"] == version:
             raise InterruptedError("stopped by the test")
         write_marker(spark, path, content)
 
@@ -141,8 +141,8 @@ def test_closing_balances_resume_and_ignore_a_repeated_merge(spark, awkward_sour
 
     closing = ledger_updates.ClosingBalances(Outputs(spark, str(tmp_path)))
     assert len(closing.table.versions.batches()) == 3
-    closing.merge(ledger_updates.posting_batches(ledger, 2)[0], "once-more")
-    assert_matches_sql(closing.table.read().drop("is_weekly"), awkward_source, CLOSING_BALANCES)
+    closing.merge(usable_entries(ledger_updates.posting_batches(ledger, 2)[0]), "once-more")
+    assert_matches_sql(closing.read().drop("is_weekly"), awkward_source, CLOSING_BALANCES)
 
 
 def test_a_stopped_refresh_leaves_the_earlier_features_and_can_be_repeated(
@@ -160,6 +160,59 @@ def test_a_stopped_refresh_leaves_the_earlier_features_and_can_be_repeated(
 
     refreshed = ledger_updates.arrears_features_refresh(spark, awkward_source, output_dir=outputs.folder)
     assert_matches_sql(refreshed, awkward_source, REFRESHED_FEATURES)
-    again = ledger_updates.refresh_features(outputs, ledger, "once-more")
+    again = ledger_updates.refresh_features(outputs, usable_entries(ledger), "once-more")
     assert {row.change_kind for row in again.collect()} == {"unchanged"}
     assert_matches_sql(again.drop("change_kind", "previous_status"), awkward_source, ARREARS_FEATURES)
+
+
+def test_a_refresh_stopped_between_its_two_tables_loses_nothing(spark, awkward_source, tmp_path, monkeypatch):
+    with stopping_at(monkeypatch, "closing_balances", 1):
+        ledger_updates.arrears_features_refresh(spark, awkward_source, output_dir=str(tmp_path))
+    refreshed = ledger_updates.arrears_features_refresh(spark, awkward_source, output_dir=str(tmp_path))
+    assert_matches_sql(refreshed, awkward_source, REFRESHED_FEATURES)
+
+
+@pytest.mark.parametrize("posted_from", [datetime(2018, 1, 1), datetime(2018, 3, 1)])
+def test_a_second_refresh_takes_in_entries_that_turn_up_late(spark, small_source, tmp_path, posted_from):
+    entries = pq.read_table(f"{small_source}/rent_ledger.parquet").to_pylist()
+    late = [row for row in entries if (row["tenancy_ref"] or 0) % 2 and row["posted_at"].month in (12, 2)]
+    withheld = {row["entry_id"] for row in late}
+    on_time = [row for row in entries if row["entry_id"] not in withheld and row["tenancy_ref"] != late[0]["tenancy_ref"]]
+    earlier_source = write_tables(tmp_path / "in", rent_ledger=on_time)
+    ledger_updates.arrears_features_refresh(spark, earlier_source, output_dir=f"{tmp_path}/out")
+    second = ledger_updates.arrears_features_refresh(
+        spark, small_source, output_dir=f"{tmp_path}/out", posted_from=posted_from
+    )
+    before = {row[0]: row for row in run_sql(earlier_source, ARREARS_FEATURES)[1]}
+    expected = [
+        (*row, "unchanged" if row == old else "updated", old[-1]) if (old := before.get(row[0])) else (*row, "inserted", None)
+        for row in run_sql(small_source, ARREARS_FEATURES)[1]
+    ]
+    assert {row[-2] for row in expected} == {"inserted", "updated", "unchanged"}
+    assert_same_rows(second.collect(), expected)
+
+
+def test_a_batch_of_one_tenancy_reads_and_writes_a_small_part_of_the_state(spark, medium_source, tmp_path):
+    outputs, entries = Outputs(spark, str(tmp_path)), usable_entries(read_table(spark, medium_source, "rent_ledger"))
+    tenancies = ledger_updates.refresh_features(outputs, entries, "all").count()
+    one, closing = entries.orderBy("tenancy_ref", "entry_id").limit(1), ledger_updates.ClosingBalances(outputs)
+    read = set(closing.history_with(one).inputFiles()) & set(closing.read().inputFiles())
+    assert 0 < len(read) < len(closing.read().inputFiles()) / 10
+    with settings(spark, {stored_tables.BUCKETS_SETTING: "5"}):
+        assert ledger_updates.refresh_features(outputs, one, "one").count() == tenancies
+    assert spark.read.parquet(outputs.current("closing_balances")).count() == 1
+    assert spark.read.parquet(outputs.current("arrears_features")).count() < tenancies / 10
+
+
+def test_appended_folders_are_compacted_and_listings_stay_short(spark, tmp_path, monkeypatch):
+    listed, glob = [], versions.glob
+    for module in (versions, stored_tables):
+        monkeypatch.setattr(module, "glob", lambda *arguments: listed.append(glob(*arguments)) or listed[-1])
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_GENERATION", 3)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for number in range(13):
+        assert not table.has_batch(f"batch-{number}")
+        table.write(spark.range(number, number + 1), f"batch-{number}")
+    assert sorted(row.id for row in table.read().collect()) == list(range(13))
+    assert (len(table.read().inputFiles()), len(table.superseded())) == (3, 10)
+    assert table.has_batch("batch-0") and max(map(len, listed)) == 1
