@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import MOST_HOT_KEYS, HotKeys, hot_keys, spread_join
+from hearthline.operators.skew import HotKeys, any_hot, hot_keys, spread_join
 
 KEY = "property_ref"
 CODED = "attribute_code"
@@ -68,7 +68,7 @@ def _shown(attribute: Attribute) -> list[str]:
 
 
 def _attach_from_lists(
-    rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys
+    rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys | None
 ) -> DataFrame:
     """Join once to the lists of each property's versions, and multiply the rows only after that shuffle."""
     versions = [
@@ -88,14 +88,20 @@ def _crowded(elements: DataFrame, attributes: Sequence[Attribute]) -> dict[Attri
     """Return the attributes of which some properties may have too many versions for a list, with those properties."""
     owners = elements.select(F.struct("element_code", KEY).alias("owner"))
     hot = hot_keys(owners, "owner", fanout=LIST_WEIGHT)
-    by_attribute = {
-        attribute: {owner[KEY]: slices for owner, slices in hot.items() if owner.element_code == attribute.code}
-        for attribute in attributes
-    }
-    return {attribute: found for attribute, found in by_attribute.items() if found or len(hot) == MOST_HOT_KEYS}
+    if hot is None:
+        return {}
+    counts = dict(hot.table.groupBy("key.element_code").count().collect())
+
+    def of_code(code: str) -> HotKeys:
+        own = hot.table.where(F.col("key.element_code") == code)
+        return HotKeys(own.selectExpr(f"key.{KEY} AS key", "slices"), counts[code])
 
+    return {attribute: of_code(attribute.code) for attribute in attributes if attribute.code in counts}
 
-def attach_attributes(rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys) -> DataFrame:
+
+def attach_attributes(
+    rows: DataFrame, elements: DataFrame, attributes: Sequence[Attribute], hot: HotKeys | None
+) -> DataFrame:
     """Add the columns of the attributes to rows that name a property, as a left join per attribute would.
 
     A property with several versions of an attribute multiplies its rows by their number. ``hot`` names the
@@ -108,7 +114,7 @@ def attach_attributes(rows: DataFrame, elements: DataFrame, attributes: Sequence
     for attribute, properties in crowded.items():
         versions = elements.where(F.col("element_code") == attribute.code).selectExpr(KEY, *_shown(attribute))
         rows = spread_join(rows, versions, KEY, "left", hot_left=hot, hot_right=properties)
-        hot = {**hot, **properties}
+        hot = any_hot(hot, properties)
     return _with_flags(rows.selectExpr(*columns), attributes)
 
 

@@ -27,7 +27,7 @@ LAST_DAY = f"DATE '{date.max}'"
 BLOCK_LEVELS = 22
 
 
-def busy_keys(rows: DataFrame, key: str) -> HotKeys:
+def busy_keys(rows: DataFrame, key: str) -> HotKeys | None:
     """Find the keys with so many spans that pairing them with days is too much for one task."""
     return hot_keys(rows, key, fanout=DAYS_PER_SPAN)
 
@@ -51,7 +51,7 @@ def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return longest.withColumn("first_day", first_uncovered_day).where("first_day <= last_day")
 
 
-def days_within(spans: DataFrame, days: DataFrame, key: str, day: str, busy: HotKeys) -> DataFrame:
+def days_within(spans: DataFrame, days: DataFrame, key: str, day: str, busy: HotKeys | None) -> DataFrame:
     """Pair each span with the different days of the same key that it covers, spreading the ``busy_keys``."""
     wanted = days.select(key, day).dropna().distinct()
     return spread_join(spans, wanted, key, hot_left=busy).where(f"{day} BETWEEN first_day AND last_day")
@@ -75,7 +75,7 @@ def _as_blocks(spans: DataFrame) -> DataFrame:
 
 
 def extremes_on(
-    days: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, extremes: Extremes, busy: HotKeys
+    days: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, extremes: Extremes, busy: HotKeys | None
 ) -> DataFrame:
     """Add to each row of ``days`` the ``F.min`` or ``F.max`` of columns over its key's spans that cover the day.
 
@@ -83,18 +83,19 @@ def extremes_on(
     not paired with their days: their spans are merged block by block, and each day looks up the blocks it lies in.
     """
     aggregates = [extreme(name).alias(name) for name, extreme in extremes.items()]
-    is_busy = F.col(keys[0]).isin([value for value in busy if value is not None])
-    covering = days.join(spans.where(~is_busy), list(keys)).where(f"{day} BETWEEN first_day AND last_day")
+    quiet = busy.attach(spans, keys[0], "_busy").where("_busy IS NULL") if busy else spans
+    covering = days.join(quiet, list(keys)).where(f"{day} BETWEEN first_day AND last_day")
     if busy:
         block = ["_block", "_level", *keys]
-        merged = _as_blocks(spans.where(is_busy)).groupBy(*block).agg(*aggregates)
-        levels = days.where(is_busy).selectExpr("*", f"explode(sequence(0, {BLOCK_LEVELS})) AS _level")
+        busy_spans, busy_days = (busy.attach(rows, keys[0], "_busy").where("_busy > 0") for rows in (spans, days))
+        merged = _as_blocks(busy_spans).groupBy(*block).agg(*aggregates)
+        levels = busy_days.selectExpr("*", f"explode(sequence(0, {BLOCK_LEVELS})) AS _level")
         lookups = levels.selectExpr("*", f"shiftright({_day_number(day)}, _level) AS _block")
         covering = union_by_name([covering, lookups.join(merged, block)])
     return covering.groupBy(*days.columns).agg(*aggregates)
 
 
-def piecewise(spans: DataFrame, keys: Sequence[str], extremes: Extremes, busy: HotKeys) -> DataFrame:
+def piecewise(spans: DataFrame, keys: Sequence[str], extremes: Extremes, busy: HotKeys | None) -> DataFrame:
     """Cut the time of each key wherever one of its spans begins or ends, and give each piece its ``extremes_on``.
 
     The result has spans that do not overlap, and none where the key had none.

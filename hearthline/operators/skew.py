@@ -7,24 +7,36 @@ or when few input rows multiply into many. Those joins use ``spread_join``, whic
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.session import estimated_bytes, shuffle_partitions
-
-HotKeys = Mapping[Any, int]
+from hearthline.session import estimated_bytes, materialise, shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.hearthline.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 200_000
 SAMPLED_ROWS_PER_SLICE = 50
 # Slices reach the tasks by hash, so it takes several per task to load them evenly. More would only add copies.
 SLICES_PER_TASK = 16
-# A key outside the 1,000 largest holds under a thousandth of the rows. It is joined in full, unsalted.
-MOST_HOT_KEYS = 1_000
+# A longer list of hot keys is looked up by a shuffle instead, which adaptive execution splits.
+MOST_BROADCAST_KEYS = 1_000_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A table (key, slices) of the keys that are too large for one task, and a bound on its number of rows."""
+
+    table: DataFrame
+    count: int
+
+    def attach(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the column ``name``: the number of slices of the row's key, or null if it is not hot."""
+        listed = self.table.toDF("_hot_key", name)
+        listed = F.broadcast(listed) if self.count <= MOST_BROADCAST_KEYS else listed
+        return rows.join(listed, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
 
 
 def rows_per_slice(rows: DataFrame) -> int:
@@ -32,36 +44,46 @@ def rows_per_slice(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def hot_keys(rows: DataFrame, key: str, *, fanout: int = 1) -> HotKeys:
-    """Find the keys, null included, that are too large for one task, and the number of slices each needs.
+def hot_keys(rows: DataFrame, key: str, *, fanout: int = 1, weight: str | None = None) -> HotKeys | None:
+    """Find all keys, null included, that are too large for one task, or None if there are none.
 
-    ``fanout`` is the number of rows that one row is expected to become. Sizes are estimated from a sample
-    of the key column, unless that whole column is too small to matter. They steer only how the work is divided,
-    never what a join returns.
+    ``fanout`` is the number of rows that one row is expected to become, and the column ``weight`` the number that it
+    stands for. Without weights, sizes are estimated from a sample of the key column, unless that whole column is too
+    small to matter. They steer only how the work is divided, never what a join returns.
     """
     capacity = max(1.0, rows_per_slice(rows) / fanout)
-    keys = rows.select(key)
-    if estimated_bytes(keys) <= capacity:
-        return {}
-    fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / capacity)
-    sizes = keys.sample(fraction, seed=0).groupBy(key).count()
-    largest = sizes.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-    most_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    return {value: min(most_slices, math.ceil(size / fraction / capacity)) for value, size in largest.collect()}
-
-
-def _slice_count(key: str, hot: HotKeys) -> Column:
-    pairs = [F.lit(item) for pair in hot.items() if pair[0] is not None for item in pair]
-    listed = F.try_element_at(F.create_map(*pairs), F.col(key)) if pairs else F.lit(None)
-    return F.when(F.isnull(key), hot.get(None, 1)).otherwise(F.coalesce(listed, F.lit(1)))
+    if weight:
+        sizes = rows.groupBy(key).agg(F.sum(weight).alias("size"))
+    elif estimated_bytes(rows.select(key)) <= capacity:
+        return None
+    else:
+        fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / capacity)
+        sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("size"))
+    slices = F.least(F.ceil(F.col("size") / capacity), F.lit(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    table = sizes.where(F.col("size") > capacity).select(F.col(key).alias("key"), slices.cast("int").alias("slices"))
+    count = table.count()
+    return HotKeys(materialise(table), count) if count else None
+
+
+def any_hot(*found: HotKeys | None) -> HotKeys | None:
+    """Return the keys that are hot in any of several findings, each with its greatest number of slices."""
+    found = [hot for hot in found if hot]
+    if len(found) < 2:
+        return next(iter(found), None)
+    listed = reduce(DataFrame.union, [hot.table for hot in found])
+    return HotKeys(listed.groupBy("key").agg(F.max("slices").alias("slices")), sum(hot.count for hot in found))
 
 
 def _deal(sliced: DataFrame, copied: DataFrame, key: str, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
-    """Add the column ``name``: one slice for each row of ``sliced``, and every slice for each row of ``copied``."""
-    count = _slice_count(key, hot)
+    """Add the column ``name``: one slice for each row of ``sliced``, and every slice for each row of ``copied``.
+
+    The slices of a hot key count from 1, and any other key has the single slice 0.
+    """
+    count = F.col(name)
     # Unlike a random salt, this is the same when a lost task is run again. The partition id parts equal rows.
-    salt = F.pmod(F.hash("*", F.spark_partition_id()), count)
-    return sliced.withColumn(name, salt), copied.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
+    one = F.coalesce(F.pmod(F.hash("*", F.spark_partition_id()), count) + 1, F.lit(0))
+    every = F.explode(F.coalesce(F.sequence(F.lit(1), count), F.array(F.lit(0))))
+    return hot.attach(sliced, key, name).withColumn(name, one), hot.attach(copied, key, name).withColumn(name, every)
 
 
 def spread_join(
@@ -82,8 +104,8 @@ def spread_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key = keys[0]
-    hot_left = hot_left or {}
-    hot_right = {value: count for value, count in (hot_right or {}).items() if nulls_match or value is not None}
+    if hot_right and not nulls_match:
+        hot_right = HotKeys(hot_right.table.where(F.isnotnull("key")), hot_right.count)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot spread a {how} join")
     if hot_right and not (how == "inner" or (how == "left" and len(keys) == 1)):
@@ -109,5 +131,5 @@ def spread_join(
     joined = left.join(right.withColumnsRenamed(partners), matches, how)
     if hot_right and how == "left":
         # A key that is hot on the right has partners, so a copy that met an empty slice is no unmatched row.
-        joined = joined.where(F.isnotnull(partners["_right_slice"]) | (_slice_count(key, hot_right) == 1))
+        joined = joined.where(F.isnotnull(partners["_right_slice"]) | (F.col("_right_slice") == 0))
     return joined.drop(*slices, *partners.values())

@@ -22,6 +22,7 @@ from hearthline.plans.wide_view import (
     EXCLUDED_TENANCIES,
     WIDE_VIEW_TABLES,
     main_tenant_instances,
+    multiplying_keys,
     rent_accounts,
     with_benefit_flag,
 )
@@ -52,7 +53,11 @@ def _kinds_of_tenant(tables: Tables, excluded_tenancies: Collection[int]) -> Dat
     instances = main_tenant_instances(tables, excluded_tenancies)
     persons = tables["household_persons"].join(tables["parties"], "person_ref").select("household_ref", *PERSON_COLUMNS)
     named = instances.select("tenancy_ref", "household_ref", "successor_ind").distinct()
-    return named.join(persons.distinct(), "household_ref").drop("household_ref").distinct()
+    often_named, many_entries = multiplying_keys(
+        (instances, "household_ref"), (tables["household_persons"], "household_ref")
+    )
+    paired = spread_join(named, persons.distinct(), "household_ref", hot_left=often_named, hot_right=many_entries)
+    return paired.drop("household_ref").distinct()
 
 
 def _kinds_of_home(tables: Tables, admitted: Column) -> DataFrame:

@@ -12,10 +12,10 @@ from hearthline.functions.categories import flag
 from hearthline.operators.attributes import Attribute, attach_attributes, counts_for
 from hearthline.operators.columns import normalise_codes
 from hearthline.operators.keys import exists_flag, is_admitted, latest_per_key
-from hearthline.operators.skew import hot_keys, spread_join
+from hearthline.operators.skew import HotKeys, any_hot, hot_keys, spread_join
 from hearthline.plans.ledger import RENT_ACCOUNT
 from hearthline.plans.properties import LIVE_AFTER, PROPERTY_ATTRIBUTES, version_counts
-from hearthline.session import map_concurrently
+from hearthline.session import map_concurrently, materialise
 from hearthline.sources.tables import Tables, read_tables
 
 WIDE_VIEW_TABLES = (
@@ -45,10 +45,18 @@ def main_tenant_instances(tables: Tables, excluded_tenancies: Collection[int]) -
     )
 
 
-def _with_persons(instances: DataFrame, tables: Tables) -> DataFrame:
-    entries = tables["household_persons"].select("household_ref", "person_ref", "hou_refno", "relationship")
-    tenants = instances.join(entries, "household_ref").join(tables["parties"], "person_ref")
-    return tenants.select(*dict.fromkeys([*instances.columns, *entries.columns, *tables["parties"].columns]))
+def multiplying_keys(*measured: tuple[DataFrame, str]) -> list[HotKeys | None]:
+    """Find the hot keys of several (rows, key) side by side, for joins in which many rows meet many."""
+    spark = measured[0][0].sparkSession
+    return map_concurrently(spark, lambda pair: hot_keys(*pair, fanout=PRODUCT_FANOUT), measured)
+
+
+def _crowded_homes(instances: DataFrame, accounts: DataFrame, holdings: DataFrame) -> HotKeys | None:
+    """Find the properties that get many rows from the tenants and accounts of their tenancies, by counts alone."""
+    tenants = instances.groupBy("tenancy_ref").agg(F.count("*").cast("double").alias("tenants"))
+    pairs = tenants.join(accounts.groupBy("tenancy_ref").count(), "tenancy_ref")
+    weights = materialise(pairs.selectExpr("tenancy_ref", "tenants * count AS weight"))
+    return hot_keys(holdings.join(weights, "tenancy_ref"), "property_ref", fanout=PRODUCT_FANOUT, weight="weight")
 
 
 def rent_accounts(tables: Tables) -> DataFrame:
@@ -90,31 +98,31 @@ def wide_view(
         "end_date AS holding_end_date",
         "account_number AS tcy_account_number_check",
     )
-    addresses = tables["property_addresses"]
-    many_tenants, many_accounts, many_holdings, often_let, many_addresses = map_concurrently(
-        holdings.sparkSession,
-        lambda measured: hot_keys(*measured, fanout=PRODUCT_FANOUT),
-        [
-            (instances, "tenancy_ref"),
-            (accounts, "tenancy_ref"),
-            (holdings, "tenancy_ref"),
-            (holdings, "property_ref"),
-            (addresses, "property_ref"),
-        ],
+    addresses, parties = tables["property_addresses"], tables["parties"]
+    entries = tables["household_persons"].select("household_ref", "person_ref", "hou_refno", "relationship")
+    often_named, many_entries, many_tenants, many_accounts, many_holdings, often_let, many_addresses = multiplying_keys(
+        (instances, "household_ref"),
+        (entries, "household_ref"),
+        (instances, "tenancy_ref"),
+        (accounts, "tenancy_ref"),
+        (holdings, "tenancy_ref"),
+        (holdings, "property_ref"),
+        (addresses, "property_ref"),
     )
 
-    rows = _with_persons(instances, tables)
+    rows = spread_join(instances, entries, "household_ref", hot_left=often_named, hot_right=many_entries)
+    rows = rows.join(parties, "person_ref").select(*dict.fromkeys([*rows.columns, *parties.columns]))
     flagged = with_benefit_flag(accounts, tables)
     rows = spread_join(rows, flagged, "tenancy_ref", hot_left=many_tenants, hot_right=many_accounts)
-    large = {**many_tenants, **many_accounts}
+    large = any_hot(many_tenants, many_accounts)
     rows = spread_join(rows, tenancies, "tenancy_ref", "left", hot_left=large)
     rows = spread_join(rows, holdings, "tenancy_ref", "left", hot_left=large, hot_right=many_holdings)
     if large:
         # Every home of a large tenancy now has many rows, however seldom it was let.
-        often_let = hot_keys(rows, "property_ref", fanout=PRODUCT_FANOUT)
+        often_let = _crowded_homes(instances, accounts, holdings)
     rows = spread_join(rows, addresses, "property_ref", "left", hot_left=often_let, hot_right=many_addresses)
     elements = tables["property_elements"].where(counts_for(attributes, live_after))
-    return attach_attributes(rows, elements, attributes, {**often_let, **many_addresses})
+    return attach_attributes(rows, elements, attributes, any_hot(often_let, many_addresses))
 
 
 def _tenant_rows(tables: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hearthline.operators.skew import HotKeys
 from hearthline.sources.schemas import SCHEMAS
 
 
@@ -26,6 +27,12 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def as_hot_keys(spark, slices):
+    """Hot keys from a dict of their numbers of slices."""
+    table = spark.createDataFrame(list(slices.items()), "key bigint, slices int")
+    return HotKeys(table, len(slices)) if slices else None
+
+
 def run_sql(source_dir, statement):
     """Run DuckDB SQL over a source folder and return the column names and rows."""
     with duckdb.connect() as connection:

@@ -27,9 +27,9 @@ def test_rows_multiply_by_the_versions_of_each_attribute(spark, capsys, rows_per
         ELEMENTS, "property_ref bigint, element_code string, attribute_code string, element_numeric_value double"
     )
     with settings(spark, {"spark.hearthline.rowsPerSlice": str(rows_per_slice)}):
-        attached = attach_attributes(homes, elements, ATTRIBUTES, {})
+        attached = attach_attributes(homes, elements, ATTRIBUTES, None)
     attached.explain()
-    assert capsys.readouterr().out.count("LeftOuter") == joins
+    assert sum("LeftOuter" in line and "_hot_key" not in line for line in capsys.readouterr().out.splitlines()) == joins
     assert attached.columns == ["property_ref", "has_garden", "manager", "beds"]
     without_elements = [(3, 0, None, None), (None, 0, None, None)]
     expected = [*product([1, 1], [0], MANAGERS, [1.0, None]), *[(2, 1, None, 3.0)] * 2, *without_elements]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators import intervals
 from hearthline.operators.streaks import with_streaks
-from tests.support import assert_same_rows
+from tests.support import as_hot_keys, assert_same_rows
 
 DICE = random.Random(5)
 CALENDAR = [date(2015, 12, 10) + timedelta(number) for number in range(60)]
@@ -52,21 +52,21 @@ def test_trimmed_spans_cover_each_day_once(spans):
 
 
 @pytest.mark.parametrize("busy", [{}, {1: 4}])
-def test_days_within_spans(spans, wanted, busy):
-    pairs = intervals.days_within(spans, wanted, "key", "asked", busy)
+def test_days_within_spans(spark, spans, wanted, busy):
+    pairs = intervals.days_within(spans, wanted, "key", "asked", as_hot_keys(spark, busy))
     assert_same_rows(pairs.collect(), [(*span, day) for key, day in WANTED_ONCE for span in covering(key, day)])
 
 
 @pytest.mark.parametrize("busy", [{}, {1: 4}])
-def test_pieces_hold_the_aggregate_of_their_days(spans, busy):
-    pieces = intervals.piecewise(spans, ["key"], {"weight": F.max}, busy)
+def test_pieces_hold_the_aggregate_of_their_days(spark, spans, busy):
+    pieces = intervals.piecewise(spans, ["key"], {"weight": F.max}, as_hot_keys(spark, busy))
     expected = [(key, day, max(span[3] for span in covering(key, day))) for key, day in COVERED]
     assert_same_rows(day_by_day(pieces, "weight"), expected)
 
 
 @pytest.mark.parametrize("busy", [{}, {1: 4, None: 2}])
-def test_extremes_are_those_of_the_covering_spans(spans, wanted, busy):
-    found = intervals.extremes_on(wanted.distinct(), spans, ["key"], "asked", {"weight": F.min}, busy)
+def test_extremes_are_those_of_the_covering_spans(spark, spans, wanted, busy):
+    found = intervals.extremes_on(wanted.distinct(), spans, ["key"], "asked", {"weight": F.min}, as_hot_keys(spark, busy))
     expected = [(*asked, min(span[3] for span in covering(*asked))) for asked in WANTED_ONCE if covering(*asked)]
     assert_same_rows(found.collect(), expected)
 
@@ -74,7 +74,7 @@ def test_extremes_are_those_of_the_covering_spans(spans, wanted, busy):
 def test_blocks_reach_both_ends_of_the_calendar(spark):
     always = intervals.as_spans(spark.sql("SELECT 1 key, 7 weight, date(NULL) AS a, date(NULL) AS b"), "a", "b")
     ends = spark.sql(f"SELECT 1 key, explode(array({intervals.FIRST_DAY}, {intervals.LAST_DAY})) AS asked")
-    found = intervals.extremes_on(ends, always, ["key"], "asked", {"weight": F.max}, {1: 2})
+    found = intervals.extremes_on(ends, always, ["key"], "asked", {"weight": F.max}, as_hot_keys(spark, {1: 2}))
     assert [row.weight for row in found.collect()] == [7, 7]
 
 

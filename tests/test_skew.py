@@ -5,9 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.operators import skew
 from hearthline.operators.keys import exists_flag, is_admitted, latest_per_key
 from hearthline.operators.skew import hot_keys, spread_join
-from tests.support import assert_same_rows, settings
+from hearthline.plans.wide_view import WIDE_VIEW_TABLES, wide_view
+from hearthline.sources.tables import read_tables
+from tests.support import as_hot_keys, assert_same_rows, settings, write_tables
 
 DICE = random.Random(3)
 LEFT = [(DICE.choice([1, 1, 1, 2, 3, 4, None, None]), DICE.randrange(5)) for _ in range(120)]
@@ -30,18 +33,18 @@ def sides(spark):
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_join(sides, how, nulls_match):
-    hot_right = {2: 50, 1: 2, None: 3} if how in ("inner", "left") else None
-    hot_left = {1: 7, 4: 3, None: 5}
+def test_salting_changes_no_join(spark, sides, how, nulls_match):
+    hot_right = as_hot_keys(spark, {2: 50, 1: 2, 5: 1, None: 3}) if how in ("inner", "left") else None
+    hot_left = as_hot_keys(spark, {1: 7, 4: 3, None: 5})
     joined = spread_join(*sides, "key", how, hot_left=hot_left, hot_right=hot_right, nulls_match=nulls_match)
     assert_same_rows(joined.collect(), joined_by_hand(how, nulls_match))
 
 
-def test_joins_that_cannot_be_salted_are_refused(sides):
+def test_joins_that_cannot_be_salted_are_refused(spark, sides):
     with pytest.raises(ValueError, match="full"):
         spread_join(*sides, "key", "full")
     with pytest.raises(ValueError, match="right side"):
-        spread_join(*sides, "key", "left_anti", hot_right={2: 2})
+        spread_join(*sides, "key", "left_anti", hot_right=as_hot_keys(spark, {2: 2}))
 
 
 def test_a_third_of_the_rows_as_copies_are_found_and_spread(spark):
@@ -50,11 +53,38 @@ def test_a_third_of_the_rows_as_copies_are_found_and_spread(spark):
         hot = hot_keys(rows, "key")
         flagged = exists_flag(rows, rows.where("key < 0"), "key", "marked", hot=hot)
         per_task = flagged.groupBy(F.spark_partition_id()).agg(F.sum("marked").alias("copies")).collect()
-    assert list(hot) == [-1]
+    assert [row.key for row in hot.table.collect()] == [-1]
     assert sum(task.copies for task in per_task) == 30_000
     assert max(task.copies for task in per_task) < 12_000
 
 
+@pytest.mark.parametrize("most_broadcast_keys", [10_000, 10])
+def test_every_one_of_many_hot_keys_is_spread(spark, monkeypatch, most_broadcast_keys):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_KEYS", most_broadcast_keys)
+    rows, names = spark.range(300_000).selectExpr("id % 1500 AS key", "id"), spark.range(1_500).selectExpr("id AS key")
+    with settings(spark, {"spark.hearthline.rowsPerSlice": "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spread_join(rows, names, "key", hot_left=hot_keys(rows, "key"))
+        placed = joined.withColumn("task", F.spark_partition_id())
+        per_key = placed.groupBy("key").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks")).collect()
+    assert [row.n for row in per_key] == [200] * 1_500
+    assert min(row.tasks for row in per_key) > 3
+
+
+def test_one_household_entry_named_by_many_tenancies_is_spread(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        tenancy_instances=[{"tenancy_ref": n, "household_ref": 1, "main_tenant_ind": "Y"} for n in range(200)],
+        household_persons=[{"household_ref": 1, "person_ref": n} for n in range(200)],
+        parties=[{"person_ref": n} for n in range(200)],
+        revenue_accounts=[{"account_number": n, "tenancy_ref": n, "account_type": "REN"} for n in range(200)],
+    )
+    with settings(spark, {"spark.hearthline.rowsPerSlice": "2000"}):
+        view = wide_view(read_tables(spark, source, *WIDE_VIEW_TABLES))
+        per_task = [count for _, count in view.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000
+    assert max(per_task) < 12_000
+
+
 def test_exclusion_drops_null_keys_even_if_the_list_is_empty(spark):
     rows = spark.createDataFrame([(1,), (None,), (5,)], "key bigint")
     assert_same_rows(rows.where(is_admitted("key", [5])).collect(), [(1,)])
