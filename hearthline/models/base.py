@@ -1,4 +1,4 @@
-"""What all classifiers have in common. They read ``features``, an array of doubles, and learn the 0/1 ``label``."""
+"""What all classifiers have in common. They read ``features``, a vector or array, and learn the 0/1 ``label``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import math
 from collections.abc import Mapping
 from typing import Protocol
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from hearthline.session import estimated_bytes, map_concurrently, materialise
 
 # Below this size a task costs more to schedule than to run, and a tree learner runs hundreds of stages.
 FEWEST_ROWS_PER_TASK = 8_000
+TASKS_FOR_SMALL_SETS = 8
+MOST_CONCURRENT_FITS = 10
+MOST_CACHED_ROWS = 5_000_000
 # By default Spark gives a task at least this much of a file to read.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -33,17 +38,30 @@ class Learner(Protocol):
         """Fit to rows that come from ``training_set``."""
 
 
-def training_set(rows: DataFrame, *keep: str, concurrent_fits: int = 1) -> DataFrame:
+def feature_vector(rows: DataFrame) -> Column:
+    """The ``features`` of the rows as a vector."""
+    features = F.col("features")
+    return features if rows.schema["features"].dataType == VectorUDT() else array_to_vector(features)
+
+
+def feature_array(rows: DataFrame) -> Column:
+    """The ``features`` of the rows as an array of doubles."""
+    features = F.col("features")
+    return vector_to_array(features) if rows.schema["features"].dataType == VectorUDT() else features
+
+
+def training_set(rows: DataFrame, *keep: str, tasks: int = TASKS_FOR_SMALL_SETS) -> DataFrame:
     """Store ``features``, ``label`` and ``keep`` in even partitions, for learners that read them many times.
 
-    A small set is cut only as finely as it takes for ``concurrent_fits`` fits to keep all cores busy.
+    Tree learners draw their samples partition by partition. So the rows are placed and ordered by a hash of all their
+    columns, keys included, and the same rows give the same model on any cluster. A small set gets up to ``tasks``.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to train on")
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    partitions = max(min(cores, math.ceil(count / FEWEST_ROWS_PER_TASK)), math.ceil(count / DEFAULT_ROWS_PER_SLICE))
-    return materialise(rows.select("features", "label", *keep).repartition(partitions))
+    partitions = max(min(tasks, math.ceil(count / FEWEST_ROWS_PER_TASK)), math.ceil(count / DEFAULT_ROWS_PER_SLICE))
+    placed = rows.withColumn("_lot", F.xxhash64("*")).select("features", "label", *keep, "_lot")
+    return materialise(placed.repartition(partitions, "_lot").sortWithinPartitions("_lot").drop("_lot"))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -57,9 +75,15 @@ def prediction(probability: str = "probability") -> Column:
     return flag(F.col(probability) > 0.5).alias("prediction")
 
 
+def concurrent_fits(training: DataFrame, most: int = MOST_CONCURRENT_FITS) -> int:
+    """Return how many fits to run at once. Each caches its own copy of the rows, and a large one fills the cluster."""
+    return max(1, min(most, MOST_CACHED_ROWS // max(1, training.count())))
+
+
 def fit_all(learners: Mapping[str, Learner], training: DataFrame) -> dict[str, Scorer]:
-    """Fit several learners side by side."""
-    scorers = map_concurrently(training.sparkSession, lambda learner: learner.fit(training), learners.values())
+    """Fit several learners, side by side unless the rows are many."""
+    at_once = concurrent_fits(training) if len(learners) > 1 else 1
+    scorers = map_concurrently(training.sparkSession, lambda learner: learner.fit(training), learners.values(), at_once)
     return dict(zip(learners, scorers))
 
 

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.categories import DECLARED, any_yes_flag, bin_keep
 from hearthline.functions.names import distinct_names, quoted
 from hearthline.operators.columns import as_rows, fill_missing, numeric_columns, text_columns
-from hearthline.operators.encoding import OneHot, Vocabulary, fit_vocabulary, one_hots
+from hearthline.operators.encoding import Vocabulary, category_table, read_vocabulary
 
 ROW_KEYS = ("row_no", "tenancy_ref")
 STATUS = "last_arrears_status"
@@ -94,7 +96,8 @@ class Encoder:
     def fit(cls, prepared: DataFrame, features: Sequence[str]) -> Encoder:
         """Learn the categories of the text columns among ``features``."""
         chosen = prepared.select(*features)
-        return cls(numeric_columns(chosen), fit_vocabulary(chosen, text_columns(chosen)))
+        texts = text_columns(chosen)
+        return cls(numeric_columns(chosen), read_vocabulary(category_table(chosen, texts), texts))
 
     @property
     def names(self) -> list[str]:
@@ -106,28 +109,38 @@ class Encoder:
         """For each encoded column, the feature that it comes from."""
         return [*self.numeric, *(name for name, values in self.vocabulary.items() for _ in values[1:])]
 
-    def _one_hots(self) -> list[OneHot]:
-        return one_hots(self.vocabulary, drop_first=True, missing=False)
-
-    def with_array(self, prepared: DataFrame) -> DataFrame:
-        """Add ``features``, the array of all encoded values, which the learners read."""
-        numbers = F.array(*map(quoted, self.numeric)).cast("array<double>")
-        matches = F.array(*[match for encoding in self._one_hots() for match in encoding.conditions().values()])
-        # With a cast per category instead, Spark would generate one method too long for the JVM to compile.
-        indicators = F.transform(matches, lambda match: match.cast("double"))
-        return prepared.withColumn("features", F.concat(numbers, indicators))
+    def with_vector(self, prepared: DataFrame) -> DataFrame:
+        """Add ``features``, the sparse vector of all encoded values, which the learners read. A null number is NaN."""
+        terms = [f"{name}={value}" for name, values in self.vocabulary.items() for value in values[1:]]
+        rows, inputs = prepared, list(self.numeric)
+        if terms:
+            held = F.array(*[F.concat(F.lit(f"{name}="), quoted(name)) for name in self.vocabulary])
+            indicators = CountVectorizerModel.from_vocabulary(terms, "_terms", "_indicators")
+            rows, inputs = indicators.transform(rows.withColumn("_terms", held)), [*inputs, "_indicators"]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+        return assembler.transform(rows).drop("_terms", "_indicators")
 
     def wide(self, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return ``keep`` and one column per encoded value. Names that differ only in case are numbered."""
-        indicators = [column for encoding in self._one_hots() for column in encoding.indicators().values()]
-        matrix = prepared.select(*keep, *map(quoted, self.numeric), *indicators)
+        encoded = self.with_vector(prepared).withColumn("features", vector_to_array(F.col("features")))
+        indicators = [f"int(features[{position}])" for position in range(len(self.numeric), len(self.names))]
+        matrix = encoded.selectExpr(*keep, *map(quoted, self.numeric), *indicators)
         return matrix.toDF(*distinct_names([*keep, *self.names]))
 
-    def long(self, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Return (``keep``, feature, value) for the encoded values that are not 0."""
-        entries = [{"feature": F.lit(name), "value": F.col(name).cast("double")} for name in self.numeric]
-        entries += [
-            {"feature": F.concat(F.lit(f"{name}_"), name), "value": F.col(name).isin(*values[1:]).cast("double")}
-            for name, values in self.vocabulary.items()
-        ]
-        return prepared.select(*keep, as_rows(entries)).where("value != 0")
+
+def nonzero_entries(prepared: DataFrame, features: Sequence[str], categories: DataFrame, key: str) -> DataFrame:
+    """Return (``key``, feature, value) for the encoded values that are not 0, by a join with a ``category_table``."""
+    texts = text_columns(prepared.select(*features))
+    cells = [
+        {"name": F.lit(name), "category": F.col(name), "value": F.lit(1.0)}
+        if name in texts
+        else {"name": F.lit(name), "category": F.lit(""), "value": F.col(name).cast("double")}
+        for name in features
+    ]
+    firsts = categories.groupBy("name").agg(F.min("category").alias("category"))
+    indicators = categories.join(firsts, ["name", "category"], "left_anti")
+    names = indicators.select("name", "category", F.concat_ws("_", "name", "category").alias("feature"))
+    entries = prepared.select(key, as_rows(cells)).where("value != 0")
+    numbers = entries.where(~F.col("name").isin(texts)).select(key, F.col("name").alias("feature"), "value")
+    encoded = entries.where(F.col("name").isin(texts)).join(names, ["name", "category"])
+    return numbers.union(encoded.select(key, "feature", "value"))

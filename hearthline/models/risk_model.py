@@ -25,7 +25,7 @@ def encoded_split(modelling_rows: DataFrame, features: Sequence[str] = FEATURES)
     """Fit the encoder on all rows of a modelling file, and return it with the ``labelled_split``, encoded."""
     prepared = prepare_features(modelling_rows, features)
     encoder = Encoder.fit(prepared, features)
-    return encoder, encoder.with_array(labelled_split(prepared))
+    return encoder, encoder.with_vector(labelled_split(prepared))
 
 
 def training_side(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ class RiskModel:
 
     def score(self, modelling_rows: DataFrame) -> DataFrame:
         """Return ``prepare_features`` of the rows, which may be a stream, with probability and prediction."""
-        encoded = self.encoder.with_array(prepare_features(modelling_rows, self.features))
+        encoded = self.encoder.with_vector(prepare_features(modelling_rows, self.features))
         return self.trees.score(encoded).drop("features").select("*", prediction())
 
     def importances(self) -> dict[str, float]:

@@ -10,17 +10,18 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.names import quoted
+from hearthline.models.base import feature_vector
 
 SEED = 1234
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_vector", array_to_vector(F.col("features")))
+    return rows.withColumn("_vector", feature_vector(rows))
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,6 @@ from hearthline.functions.names import quoted
 
 Vocabulary = Mapping[str, Sequence[str]]
 
-MOST_CATEGORIES = 2_000
-
 
 @dataclass(frozen=True)
 class OneHot:
@@ -47,18 +45,18 @@ class OneHot:
         return {name: condition.cast("int") for name, condition in self.conditions().items()}
 
 
-def fit_vocabulary(rows: DataFrame, columns: Sequence[str], most: int = MOST_CATEGORIES) -> Vocabulary:
-    """Return the different non-null values of each text column in code point order, from one pass.
+def category_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return (name, category) for the different non-null values of the text columns, however many there are."""
+    cells = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*map(quoted, columns))).cast("map<string, string>")
+    return rows.select(F.explode(cells).alias("name", "category")).dropna().distinct()
 
-    Raises ``ValueError`` beyond ``most`` values in all: free text has to be binned before it is encoded.
-    """
-    if not columns:
-        return {}
-    values = rows.unpivot([], [quoted(name) for name in columns], "name", "category").dropna().distinct()
-    found = values.limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"more than {most} categories in {', '.join(columns)}")
-    return {column: sorted(category for name, category in found if name == column) for column in columns}
+
+def read_vocabulary(categories: DataFrame, columns: Sequence[str]) -> Vocabulary:
+    """Return a ``category_table`` as lists in code point order, for a model that has a parameter per category."""
+    vocabulary: dict[str, list[str]] = {column: [] for column in columns}
+    for name, category in sorted(categories.collect()):
+        vocabulary[name].append(category)
+    return vocabulary
 
 
 def one_hots(vocabulary: Vocabulary, *, drop_first: bool, missing: bool) -> list[OneHot]:

@@ -9,69 +9,95 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.columns import union_by_name
 from hearthline.operators.ordering import top_ranked
 
-ORIGIN_ROWS = 101
-# Scatter this far below the sum of squares that it was taken from is floating-point residue of a constant.
-CONSTANT_TOLERANCE = 1e-12
+# A task holds the moments of this many pairs for a group. More variables take more passes.
+PAIRS_PER_PASS = 1_000_000
 NEGLIGIBLE_CORRELATION = 1e-9
 GAP_RULES = {"pairwise": "values", "zero_filled": "transform(values, value -> coalesce(value, 0D))"}
 
 
-def _origin(vectors: DataFrame) -> np.ndarray:
-    """A typical value of each variable. Sums taken around it stay precise for variables that are far from 0."""
-    first_rows = np.array([row["values"] for row in vectors.head(ORIGIN_ROWS)], dtype=float, ndmin=2)
-    return np.ma.median(np.ma.masked_invalid(first_rows), axis=0).filled(0.0)
+def _moments_per_task(vectors: DataFrame, width: int, strip: slice) -> DataFrame:
+    """Return each task's moments of the pairs i <= j whose i lies in ``strip``.
 
+    Rows with the same gaps are centred on their own means, and such sets are merged by the update of Chan, Golub and
+    LeVeque. A mean is held as its distance from an origin, which is a value that the pair really takes. So no
+    precision is lost far from 0, and a constant has a scatter of exactly 0, in any order of the rows.
+    """
+    figures = ["n", "mean_i", "mean_j", "scatter_ii", "scatter_jj", "scatter_ij", "origin_i", "origin_j"]
+
+    # The helpers are nested so that they travel with the task and executors need not install this package.
+    def merge(total: np.ndarray, rows: np.ndarray) -> None:
+        n, mean_i, mean_j, scatter_ii, scatter_jj, scatter_ij, origin_i, origin_j = total
+        known, first = ~np.isnan(rows[0]), np.nan_to_num(rows[0])
+        distances = np.nan_to_num(rows) - first
+        mean, count = distances.mean(axis=0), len(rows) * np.outer(known[strip], known)
+        centred = distances - mean
+        np.copyto(origin_i, first[strip, None], where=n == 0)
+        np.copyto(origin_j, first, where=n == 0)
+        shift_i = first[strip, None] - origin_i + mean[strip, None] - mean_i
+        shift_j = first - origin_j + mean - mean_j
+        squares, share = (centred * centred).sum(axis=0), count / np.maximum(n + count, 1)
+        scatter_ii += (count > 0) * squares[strip, None] + n * share * shift_i * shift_i
+        scatter_jj += (count > 0) * squares + n * share * shift_j * shift_j
+        scatter_ij += centred[:, strip].T @ centred + n * share * shift_i * shift_j
+        total[:3] += [count, share * shift_i, share * shift_j]
+
+    def as_batches(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        i, j = np.triu_indices(strip.stop - strip.start, strip.start, width)
+        while totals:
+            label, total = totals.popitem()
+            pair = {"group": np.full(len(i), label, np.int32), "i": i + strip.start, "j": j}
+            yield pa.record_batch({**pair, **dict(zip(figures, total[:, i, j]))})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        shape = (len(figures), strip.stop - strip.start, width)
+        for batch in batches:
+            matrix = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+            kinds = np.column_stack([np.packbits(np.isnan(matrix), axis=1), batch["group"].to_numpy()])
+            order = np.lexsort(kinds.T)
+            for alike in np.split(order, np.flatnonzero(np.diff(kinds[order], axis=0).any(axis=1)) + 1):
+                if (label := kinds[alike[0], -1]) not in totals:
+                    if len(totals) * shape[1] * width > 2 * PAIRS_PER_PASS:
+                        yield from as_batches(totals)
+                    totals[label] = np.zeros(shape)
+                merge(totals[label], matrix[alike])
+        yield from as_batches(totals)
+
+    doubles = ", ".join(f"{name} double" for name in figures)
+    return vectors.mapInArrow(add_up, f"group int, i bigint, j bigint, {doubles}")
 
-def pair_moments(rows: DataFrame, values: Column, group: Column) -> DataFrame:
-    """Summarise each pair of positions i <= j in the double array ``values``, over the rows that have both.
+
+def pair_moments(rows: DataFrame, values: Column, width: int, group: Column) -> DataFrame:
+    """Summarise each pair of positions i <= j in ``values``, ``width`` doubles, over the rows that have both.
 
     Returns (group, i, j, n, mean_i, mean_j, scatter_ii, scatter_jj, scatter_ij), where ``group`` is an integer
     and a scatter is a sum of products of deviations from the means. Every task reduces its rows to a few
     matrices, so the shuffle depends on the number of variables and not on the number of rows.
     """
     vectors = rows.select(group.cast("int").alias("group"), values.alias("values"))
-    origin = _origin(vectors)
-    sums = ["n", "sum_i", "sum_j", "sum_ii", "sum_jj", "sum_ij"]
+    height = max(1, PAIRS_PER_PASS // width)
+    strips = [slice(first, min(first + height, width)) for first in range(0, width, height)]
+    per_task = union_by_name(_moments_per_task(vectors, width, strip) for strip in strips)
 
-    # Nested so that it travels with the task and executors need not install this package.
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            groups = batch["group"].to_numpy()
-            matrix = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) - origin
-            for label in np.unique(groups):
-                part = matrix[groups == label]
-                known, filled = (~np.isnan(part)).astype(float), np.nan_to_num(part)
-                products = [known.T @ known, filled.T @ known, (filled**2).T @ known, filled.T @ filled]
-                totals[label] = totals.get(label, 0.0) + np.stack(products)
-        i, j = np.triu_indices(len(origin))
-        for label, (n, plain, squared, crossed) in totals.items():
-            pair = {"group": np.full(len(i), label), "i": i, "j": j, "origin_i": origin[i], "origin_j": origin[j]}
-            figures = [n[i, j], plain[i, j], plain[j, i], squared[i, j], squared[j, i], crossed[i, j]]
-            yield pa.record_batch({**pair, **dict(zip(sums, figures))})
-
-    def scatter(side: str) -> str:
-        centred = f"sum_{side}{side} - try_divide(sum_{side} * sum_{side}, n)"
-        return f"if({centred} > {CONSTANT_TOLERANCE} * sum_{side}{side}, {centred}, 0) AS scatter_{side}{side}"
-
-    doubles = ", ".join(f"{name} double" for name in ("origin_i", "origin_j", *sums))
+    def scatter(a: str, b: str) -> Column:
+        between = f"sum(n * shift_{a} * shift_{b}) - try_divide(sum(n * shift_{a}) * sum(n * shift_{b}), sum(n))"
+        return F.expr(f"sum(scatter_{a}{b}) + {between} AS scatter_{a}{b}")
+
+    # All tasks' means are moved to the origin of the largest task.
+    common = {f"base_{side}": F.expr(f"max_by(origin_{side}, n) OVER (PARTITION BY group, i, j)") for side in "ij"}
     return (
-        vectors.mapInArrow(add_up, f"group int, i bigint, j bigint, {doubles}")
-        .groupBy("group", "i", "j", "origin_i", "origin_j")
-        .agg(*[F.sum(name).alias(name) for name in sums])
-        .selectExpr(
-            "group",
-            "int(i) AS i",
-            "int(j) AS j",
-            "bigint(n) AS n",
-            "origin_i + try_divide(sum_i, n) AS mean_i",
-            "origin_j + try_divide(sum_j, n) AS mean_j",
-            scatter("i"),
-            scatter("j"),
-            "sum_ij - try_divide(sum_i * sum_j, n) AS scatter_ij",
+        per_task.withColumns(common)
+        .withColumns({f"shift_{side}": F.expr(f"origin_{side} - base_{side} + mean_{side}") for side in "ij"})
+        .groupBy("group", "i", "j")
+        .agg(
+            F.expr("bigint(sum(n)) AS n"),
+            *[F.expr(f"max(base_{side}) + try_divide(sum(n * shift_{side}), sum(n)) AS mean_{side}") for side in "ij"],
+            *[scatter(*sides) for sides in ("ii", "jj", "ij")],
         )
+        .withColumns({side: F.col(side).cast("int") for side in "ij"})
     )
 
 
@@ -89,7 +115,7 @@ def correlation_pairs(
     unknown = rows.sparkSession.range(len(variants), numPartitions=1).selectExpr(
         "id AS variant", f"array_repeat(double(NULL), {len(names)}) AS values"
     )
-    moments = pair_moments(vectors.unionByName(unknown), F.col("values"), F.col("variant")).where("i < j")
+    moments = pair_moments(vectors.unionByName(unknown), F.col("values"), len(names), F.col("variant")).where("i < j")
     labels = F.lit(list(names))
     first, second = F.get(labels, "i"), F.get(labels, "j")
     r = F.try_divide("scatter_ij", F.sqrt("scatter_ii") * F.sqrt("scatter_jj"))

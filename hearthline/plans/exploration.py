@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.models.features import FEATURES, ROW_KEYS, Encoder, prepare_features
+from hearthline.models.features import FEATURES, ROW_KEYS, Encoder, nonzero_entries, prepare_features
+from hearthline.models.linear import feature_summaries
 from hearthline.operators.columns import numeric_columns, text_columns, union_by_name
-from hearthline.operators.moments import correlation_pairs, pair_moments, strongest_pairs
+from hearthline.operators.encoding import category_table, read_vocabulary
+from hearthline.operators.moments import correlation_pairs, strongest_pairs
 from hearthline.operators.profiles import describe_categories, describe_numbers
 from hearthline.session import materialise
-from hearthline.sources.files import write_json
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.tables import read_table
 
@@ -63,8 +64,9 @@ def feature_correlations(modelling_rows: DataFrame, features: Sequence[str], var
     """Return the ``correlation_pairs`` of the encoded features and the label."""
     prepared = prepare_features(modelling_rows, features, numeric_gaps="null")
     encoder = Encoder.fit(prepared, features)
-    variables = F.concat("features", F.array(F.col("label").cast("double")))
-    return correlation_pairs(encoder.with_array(prepared), variables, [*encoder.names, "label"], variants)
+    encoded = F.transform(vector_to_array(F.col("features")), lambda value: F.nanvl(value, F.lit(None)))
+    variables = F.concat(encoded, F.array(F.col("label").cast("double")))
+    return correlation_pairs(encoder.with_vector(prepared), variables, [*encoder.names, "label"], variants)
 
 
 def model_feature_table(spark: SparkSession, source_dir: str, *, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -77,15 +79,14 @@ def model_design_matrix(
 ) -> DataFrame:
     """Encode the prepared features as numbers, and return those that are not 0 as (row_no, feature, value).
 
-    Writes ``design_matrix`` with one column per encoded feature, and the ``vocabulary`` for later scoring.
+    Writes ``design_matrix`` with one column per encoded feature, and the table ``vocabulary`` for later scoring.
     """
     prepared = model_feature_table(spark, source_dir, features=features)
-    encoder = Encoder.fit(prepared, features)
-    outputs = Outputs(spark, output_dir, "model_design_matrix")
-    with outputs.versions("vocabulary").publish() as folder:
-        write_json(spark, f"{folder}/encoder.json", asdict(encoder))
+    outputs, chosen = Outputs(spark, output_dir, "model_design_matrix"), prepared.select(*features)
+    categories = outputs.table("vocabulary", category_table(chosen, text_columns(chosen)))
+    encoder = Encoder(numeric_columns(chosen), read_vocabulary(categories, text_columns(chosen)))
     outputs.table("design_matrix", encoder.wide(prepared, [*ROW_KEYS, "label"]))
-    return encoder.long(prepared, ["row_no"])
+    return nonzero_entries(prepared, features, categories, "row_no")
 
 
 def scoring_vocabulary_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,10 +103,11 @@ def feature_moments_by_label(spark: SparkSession, source_dir: str, *, features:
     """Give each encoded feature's mean and variance with and without arrears: all that naive Bayes learns."""
     prepared = model_feature_table(spark, source_dir, features=features)
     encoder = Encoder.fit(prepared, features)
-    labelled = encoder.with_array(prepared.where(F.isnotnull("label")))
-    moments = pair_moments(labelled, F.col("features"), F.col("label")).where("i = j")
-    return moments.withColumn("feature", F.get(F.lit(encoder.names), "i")).selectExpr(
-        "feature", "group AS label", "n AS n_rows", "mean_i AS mean", "scatter_ii / n AS variance"
+    labelled = encoder.with_vector(prepared.where(F.isnotnull("label")))
+    figures = F.arrays_zip(*[vector_to_array(F.col(name)).alias(name) for name in ("mean", "variance")])
+    moments = feature_summaries(labelled, F.col("label")).select("group", "count", F.posexplode(figures))
+    return moments.withColumn("feature", F.get(F.lit(encoder.names), "pos")).selectExpr(
+        "feature", "group AS label", "count AS n_rows", "col.mean", "col.variance * (count - 1) / count AS variance"
     )
 
 

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import __version__
-from hearthline.models.base import on_all_cores
+from hearthline.models.base import MOST_CONCURRENT_FITS, on_all_cores
 from hearthline.models.features import FEATURES, ROW_KEYS, label
-from hearthline.models.risk_model import RiskModel, labelled_split
+from hearthline.models.risk_model import RiskModel, encoded_split, labelled_split
 from hearthline.models.trees import GRADIENT_BOOSTING, WIDE_BOOSTING, Boosting
+from hearthline.models.validation import fold_measures, folded_set, out_of_fold_scores
+from hearthline.operators.columns import union_by_name
 from hearthline.operators.curves import roc_auc, roc_points, threshold_counts
+from hearthline.operators.metrics import error_rates
 from hearthline.operators.ordering import top_ranked
+from hearthline.operators.splits import FOLDS
 from hearthline.plans.modelling_file import read_modelling_file
-from hearthline.session import materialise, shared_folder
+from hearthline.session import map_concurrently, materialise, shared_folder
 from hearthline.sources.files import fingerprint
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.tables import read_table, table_path
@@ -62,7 +66,7 @@ def predict(spark: SparkSession, input_path: str, result_path: str | None, model
     outputs = Outputs(spark, result_path, "prediction")
     rows = read_modelling_file(spark, input_path, outputs, needs_status=False)
     model = RiskModel.load(spark, current_path(spark, model_path))
-    scored = outputs.csv("scores", model.score(on_all_cores(rows)).drop("label"))
+    scored = outputs.export("scores", model.score(on_all_cores(rows)).drop("label"))
     return scored.select(*_keys(rows), "probability", "prediction")
 
 
@@ -129,6 +133,33 @@ def wide_boosting_predict(spark: SparkSession, source_dir: str, *, output_dir: s
     return _predict_on_source(spark, source_dir, output_dir, "wide_boosting")
 
 
+def boosting_train_validation(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    folds: int = FOLDS,
+    parallelism: int = MOST_CONCURRENT_FITS,
+) -> DataFrame:
+    """Check both saved boosted models: their held-out accuracy, beside that of cross-validation within those rows.
+
+    A model that is not saved yet is trained first. Writes each fold's rows and accuracy as the CSV ``fold_accuracy``.
+    """
+    rows = read_table(spark, source_dir, "modelling_table")
+
+    def saved_scores(name: str) -> DataFrame:
+        scored = RiskModel.load(spark, trained_model_folder(spark, source_dir, name)).score(on_all_cores(rows))
+        return labelled_split(scored).where("split = 'test'").withColumn("model", F.lit(name))
+
+    saved = error_rates(union_by_name(map_concurrently(spark, saved_scores, BOOSTED_MODELS, parallelism)), ["model"])
+    held_out = folded_set(encoded_split(rows)[1].where("split = 'test'"), folds)
+    measures = fold_measures(out_of_fold_scores(held_out, BOOSTED_MODELS, parallelism))
+    outputs = Outputs(spark, output_dir, "boosting_train_validation")
+    per_fold = outputs.export("fold_accuracy", measures.select("model", "fold", "n_rows", "accuracy"))
+    validated = per_fold.groupBy("model").agg(F.avg("accuracy").alias("cv_accuracy"))
+    return saved.selectExpr("model", "n_rows AS n_test", "accuracy AS test_accuracy").join(validated, "model")
+
+
 def boosting_feature_importance(spark: SparkSession, source_dir: str, *, model_path: str = "") -> DataFrame:
     """Rank the features by how much the final model relies on them.
 

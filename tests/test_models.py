@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from hearthline.models.base import score_all, training_set
@@ -12,13 +13,13 @@ from hearthline.models.linear import Discriminant, Logistic, NaiveBayes
 from hearthline.models.risk_model import encoded_split
 from hearthline.models.stacking import Stack
 from hearthline.models.trees import Boosting, Forest, first_trees
-from hearthline.models.validation import grid_search
+from hearthline.models.validation import folded_set, grid_search
 from hearthline.operators.splits import train_or_test
-from hearthline.plans import evaluation, studies
+from hearthline.plans import evaluation, exploration, studies
 from hearthline.plans.events_sql import EVENT_HOUSEHOLDS, EVENT_RESIDENTS, TYPED_EVENTS
 from hearthline.plans.exploration_sql import DESIGN_MATRIX
 from hearthline.sources.outputs import Outputs
-from hearthline.sources.tables import read_table
+from hearthline.sources.tables import read_table, table_path
 from tests.support import assert_matches_sql, pairwise_auc, read_export, run_sql
 
 
@@ -173,10 +174,56 @@ def test_a_stack_sees_only_its_bases_probabilities(spark, awkward_source, short_
     np.testing.assert_allclose(scores.probability, expected, atol=1e-4)
 
 
-def test_tree_cross_validation_has_a_line_per_model_and_fold(spark, awkward_source, short_stacks):
-    table = studies.tree_learner_cross_validation(spark, awkward_source, folds=2)
-    models = ["gradient_boosting", "random_forest", "stack", "wide_boosting"]
-    assert sorted(row[:2] for row in table.collect()) == [(model, fold) for model in models for fold in (0, 1)]
+def test_tree_cross_validation_equals_separate_fits(spark, awkward_source, short_stacks):
+    table = studies.tree_learner_cross_validation(spark, awkward_source, folds=2, parallelism=1).toPandas()
+    folded = folded_set(encoded_split(read_table(spark, awkward_source, "modelling_table"))[1], 2)
+    columns = {"gradient_boosting": "p_gradient", "random_forest": "p_forest", "wide_boosting": "p_wide"}
+    for fold in (0, 1):
+        stack = studies.LOGISTIC_STACK.fit(folded.where(f"fold != {fold}"))
+        held, lines = stack.score(folded.where(f"fold = {fold}")).toPandas(), table[table.fold == fold]
+        assert sorted(lines.model) == sorted([*columns, "stack"])
+        for line in lines.itertuples():
+            probability = held[columns.get(line.model, "probability")]
+            expected = (len(held), ((probability > 0.5) == held.label).mean(), pairwise_auc(held.label, probability))
+            assert (line.n_rows, line.accuracy, line.auc) == pytest.approx(expected)
+
+
+def test_evaluation_of_the_stack_agrees_with_its_written_scores(spark, medium_source, short_stacks, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    table = studies.stacked_model_evaluation(spark, medium_source, output_dir=outputs.folder).toPandas()
+    assert list(table) == ["line", "precision", "recall", "f1", "support", "auc"]
+    table, scores = table.set_index("line"), read_export(outputs.current("test_scores"))
+    assert len(scores) == evaluation.train_test_assignment(spark, medium_source).where("split = 'test'").count()
+    right, support = scores.label == scores.prediction, np.bincount(scores.label)
+    precision, recall = (right.groupby(by).mean().to_numpy() for by in (scores.prediction, scores.label))
+    classes = np.column_stack([precision, recall, 2 * precision * recall / (precision + recall)])
+    expected = [*classes, classes.mean(axis=0), support @ classes / len(scores)]
+    np.testing.assert_allclose(table.loc[["0", "1", "macro avg", "weighted avg"], :"f1"], expected)
+    assert table.f1["accuracy"] == pytest.approx(right.mean())
+    np.testing.assert_allclose(table.auc, pairwise_auc(scores.label, scores.probability))
+    assert table.auc.min() > 0.7 and len(read_export(outputs.current("roc_points"))) > 10
+
+
+def test_trees_do_not_depend_on_the_cores_or_on_the_order_of_rows(spark, large_source, monkeypatch):
+    rows = read_table(spark, large_source, "modelling_table")
+    stack, scores = Stack({"p_boosted": Boosting(5, n_trees=4), "p_forest": Forest(5, n_trees=4)}, NaiveBayes()), []
+    for cores, arranged in ((2, rows), (4, rows.repartition(5, "tenure"))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(studies.split_scores(arranged, stack).orderBy("row_no").select(*stack.bases).toPandas())
+    np.testing.assert_allclose(*scores, atol=1e-9)
+
+
+def test_thousands_of_categories_are_all_encoded_and_learned_from(spark, modelling_rows, tmp_path):
+    copies = modelling_rows.limit(1).withColumn("row_no", F.explode(F.expr("sequence(0L, 5199L)")))
+    changed = {"relationship": "format_string('R%04d', least(row_no, 4999))", "tenancy_ref": "row_no"}
+    changed["last_arrears_status"] = "int(row_no >= 4999)"
+    rows = copies.withColumns({name: F.expr(value) for name, value in changed.items()})
+    rows.write.parquet(table_path(str(tmp_path), "modelling_table"))
+    entries = exploration.model_design_matrix(spark, str(tmp_path)).where("feature LIKE 'relationship%'")
+    assert entries.select("feature").distinct().count() == 4_999
+    for learner in (NaiveBayes(), Boosting(1, n_trees=2)):
+        scores = studies.split_scores(read_table(spark, str(tmp_path), "modelling_table"), learner)
+        assert scores.where("label = prediction").count() == 5_200
 
 
 def test_held_out_labels_never_reach_a_model(modelling_rows):

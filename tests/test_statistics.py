@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.operators import moments
 from hearthline.operators.curves import roc_auc, roc_points, sketched_roc, threshold_counts
-from hearthline.operators.encoding import fit_vocabulary, one_hots
+from hearthline.operators.encoding import category_table, one_hots, read_vocabulary
 from hearthline.operators.moments import correlation_pairs
 from hearthline.operators.ordering import running_sums
 from hearthline.operators.profiles import describe_numbers
@@ -107,12 +108,25 @@ def test_there_is_no_sketched_curve_of_one_class(spark, label):
 def test_one_hot_agrees_with_pandas(spark, drop_first, missing):
     table = pd.DataFrame({"g": ["B", "A", None, "A", "C"]})
     rows = spark.createDataFrame(table)
-    (encoding,) = one_hots(fit_vocabulary(rows, ["g"]), drop_first=drop_first, missing=missing)
+    vocabulary = read_vocabulary(category_table(rows, ["g"]), ["g"])
+    (encoding,) = one_hots(vocabulary, drop_first=drop_first, missing=missing)
     found = rows.withColumns(encoding.indicators()).drop("g").toPandas()
     expected = pd.get_dummies(table, drop_first=drop_first, dummy_na=missing, dtype="int32")
     pd.testing.assert_frame_equal(found, expected)
 
 
-def test_free_text_is_not_gathered_as_a_vocabulary(spark):
-    with pytest.raises(ValueError, match="more than 5 categories"):
-        fit_vocabulary(spark.range(100).selectExpr("string(id) AS remark"), ["remark"], most=5)
+@pytest.mark.parametrize(("order", "partitions"), [("id", 1), ("-id", 1), ("hash(id)", 7)])
+def test_correlation_far_from_zero_does_not_depend_on_the_order_of_rows(spark, monkeypatch, order, partitions):
+    monkeypatch.setattr(moments, "PAIRS_PER_PASS", 12)
+    variables = {
+        "flag": "id % 2",
+        "late": "if(id < 150, NULL, 1e7 + id % 2)",
+        "constant": "if(id < 150, NULL, 1e7 + 0.1)",
+        "stepped": "if(id < 150, 0, 1e9 - id % 2)",
+    }
+    rows = spark.range(600).repartition(partitions).sortWithinPartitions(F.expr(order))
+    values = F.array(*[F.expr(f"double({value})") for value in variables.values()])
+    r = {(pair.feature_x, pair.feature_y): pair.r for pair in correlation_pairs(rows, values, list(variables)).collect()}
+    assert len(r) == 6
+    assert (r["flag", "late"], r["late", "stepped"]) == pytest.approx((1, -1), abs=1e-8)
+    assert [value for pair, value in r.items() if "constant" in pair] == [None] * 3
