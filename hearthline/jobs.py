@@ -7,6 +7,7 @@ from hearthline.plans import (
     evaluation,
     events,
     exploration,
+    forecast,
     households,
     ledger,
     ledger_updates,
@@ -14,6 +15,7 @@ from hearthline.plans import (
     occupancy,
     persons,
     properties,
+    publishing,
     studies,
     training,
     wide_view,
@@ -25,6 +27,7 @@ JOBS = {
         wide_view.tenancy_wide_view,
         wide_view.wide_view_row_forecast,
         households.household_stays_view,
+        publishing.analysis_views_publish,
         households.household_rejected_rows,
         households.household_cleaning_funnel,
         persons.person_category_indicators,
@@ -79,12 +82,14 @@ JOBS = {
         training.gradient_boosting_predict,
         training.wide_boosting_train,
         training.wide_boosting_predict,
+        training.boosting_train_validation,
         training.boosting_feature_importance,
         studies.naive_bayes_scores,
         studies.logistic_regression_scores,
         studies.linear_discriminant_scores,
         studies.random_forest_scores,
         studies.stacked_logistic_scores,
+        studies.stacked_model_evaluation,
         studies.stacked_bayes_scores,
         studies.logistic_regression_coefficients,
         studies.linear_discriminant_coefficients,
@@ -93,6 +98,8 @@ JOBS = {
         studies.tree_learner_cross_validation,
         studies.boosting_grid_search,
         studies.long_term_event_classifier,
+        forecast.arrears_history_snapshots,
+        forecast.arrears_forecast_backtest,
         end_to_end.arrears_risk_end_to_end,
     )
 }

@@ -15,9 +15,9 @@ from hearthline.plans import arrears_reports, evaluation, events, exploration, h
 from hearthline.plans.event_files import load_event_files
 from hearthline.plans.ledger_sql import ARREARS_FEATURES
 from hearthline.plans.persons import person_category_indicators
+from hearthline.plans.publishing import analysis_views_publish
 from hearthline.plans.wide_view import tenancy_wide_view, wide_view_row_forecast
 from hearthline.plans.wide_view_sql import WIDE_VIEW
-from hearthline.sources.files import read_json
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.schemas import SchemaError
 from hearthline.sources.tables import read_table
@@ -120,6 +120,51 @@ def test_event_files_are_aligned_by_name(spark, tmp_path, outputs):
     }
 
 
+def test_the_wide_view_has_its_columns_and_each_attribute_its_own_value(spark, tmp_path):
+    codes = "GDN BED HCAT MAN PBC SHA ATB RTYP FLRB FLRT LPT CH ADAP EQUI AREA DG PAR".split()
+    start, end = date(2005, 1, 1), date(2030, 1, 1)
+    fixed = {"property_ref": 4, "start_date": start, "element_end_date": end}
+    elements = [
+        {**fixed, "element_code": code, "attribute_code": {"ATB": "CUR"}.get(code, code), "element_numeric_value": n}
+        for n, code in enumerate(codes)
+    ]
+    source = write_tables(
+        tmp_path,
+        tenancy_instances=[{"tenancy_ref": 1, "household_ref": 2, "main_tenant_ind": "Y"}],
+        household_persons=[{"household_ref": 2, "person_ref": 3}],
+        parties=[{"person_ref": 3}],
+        revenue_accounts=[{"account_number": 5, "tenancy_ref": 1, "account_type": "REN"}],
+        tenancy_holdings=[{"tenancy_ref": 1, "property_ref": 4}],
+        property_elements=elements,
+    )
+    linked = """
+        tenancy_ref household_ref tci_start_date successor_ind tci_end_date termination_reason main_tenant_ind
+        person_ref hou_refno relationship date_of_birth language gender nationality disabled oap marital_status
+        ethnic_origin sexual_orientation at_risk_ind account_number account_start_date had_hb tenure tcy_status
+        tcy_start_date tcy_ended_date tcy_actual_end_date property_ref holding_start_date holding_end_date
+        tcy_account_number_check address_refno postcode"""
+    attributes = """
+        has_garden n_beds housing_category hcat_start_date hcat_end_date managed_by managed_by_start_date
+        managed_by_end_date purpose_built exclusivity exclusivity_start_date exclusivity_end_date atb_pilot
+        atb_pilot_start_date atb_pilot_end_date rent_regime rent_regime_start_date rent_regime_end_date bottom_floor
+        bottom_floor_start_date bottom_floor_end_date top_floor top_floor_start_date top_floor_end_date letting_type
+        central_heating central_heating_start_date central_heating_end_date adapted_prop adapted_prop_start_date
+        adapted_prop_end_date equity equity_start_date equity_end_date area_sqm area_sqm_start_date area_sqm_end_date
+        window_glazing parking parking_start_date parking_end_date"""
+    (row,) = tenancy_wide_view(spark, source).collect()
+    assert list(row.asDict()) == linked.split() + attributes.split()
+    values = [row[name] for name in attributes.split() if not name.endswith("_date")]
+    assert values == [1, 1.0, *codes[2:6], "CUR", *codes[7:13], 13.0, 14.0, "DG", "PAR"]
+    assert [row[name] for name in attributes.split() if name.endswith("_date")] == [start, end] * 12
+
+
+def test_published_names_give_other_sessions_the_latest_rows_only(spark, small_source, awkward_source):
+    analysis_views_publish(spark, small_source)
+    analysis_views_publish(spark, awkward_source)
+    published = spark.newSession().sql("SELECT * FROM analysis_wide_view")
+    assert_same_rows(published.collect(), run_sql(awkward_source, WIDE_VIEW)[1])
+
+
 def test_versions_of_attributes_multiply_the_wide_view(spark, tmp_path):
     view = tenancy_wide_view(spark, block(tmp_path, 1, 1, ["MAN"] * 2 + ["PAR"] * 3))
     assert len(view.columns) == 75
@@ -199,10 +244,10 @@ def test_modelling_csv_from_pandas_keeps_its_own_names_made_safe(spark, small_so
 def test_design_matrix_and_vocabulary_are_stored(spark, awkward_source, outputs):
     entries = exploration.model_design_matrix(spark, awkward_source, output_dir=outputs.folder).toPandas()
     matrix = spark.read.parquet(outputs.current("design_matrix")).toPandas().set_index("row_no")
-    saved = read_json(spark, f"{outputs.current('vocabulary')}/encoder.json")
+    saved = spark.read.parquet(outputs.current("vocabulary")).toPandas()
     values = matrix.drop(columns=["tenancy_ref", "label"])
     assert {"gender_M", "gender_m_2"} < set(matrix)
-    assert values.shape == (260, 10 + sum(len(categories) - 1 for categories in saved["vocabulary"].values()))
+    assert values.shape == (260, 10 + len(saved) - saved.name.nunique())
     assert values.sum(axis=1).sort_index().tolist() == pytest.approx(entries.groupby("row_no").value.sum().tolist())
 
 

@@ -9,6 +9,7 @@ from hearthline.plans import (
     evaluation_sql,
     events_sql,
     exploration_sql,
+    forecast_sql,
     households_sql,
     ledger_sql,
     ledger_updates_sql,
@@ -16,11 +17,14 @@ from hearthline.plans import (
     occupancy_sql,
     persons_sql,
     properties_sql,
+    publishing_sql,
     wide_view_sql,
 )
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
+    "analysis_views_publish": publishing_sql.VIEW_COVERAGE,
+    "arrears_history_snapshots": forecast_sql.HISTORY_SNAPSHOTS,
     "arrears_monthly_trend": arrears_reports_sql.MONTHLY_TREND,
     "arrears_streak_survival": arrears_reports_sql.STREAK_SURVIVAL,
     "arrears_by_postcode_district": arrears_reports_sql.DISTRICT_ARREARS,

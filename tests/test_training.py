@@ -1,5 +1,6 @@
-"""Training, saving and applying a model, and the run from source tables to scores. Few trees suffice here."""
+"""Training, saving and applying a model, and the run from source tables to scores."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -8,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.models.features import FEATURES
-from hearthline.models.risk_model import RiskModel
-from hearthline.models.trees import Boosting
-from hearthline.plans import training
+from hearthline.models.risk_model import RiskModel, encoded_split
+from hearthline.models.trees import Boosting, Forest
+from hearthline.models.validation import folded_set
+from hearthline.plans import studies, training
 from hearthline.plans.end_to_end import arrears_risk_end_to_end
+from hearthline.plans.forecast import arrears_forecast_backtest
+from hearthline.plans.forecast_sql import HISTORY_SNAPSHOTS
 from hearthline.plans.modelling_file_sql import MODELLING_ROWS
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.outputs import Outputs
@@ -137,3 +141,80 @@ def test_whole_run_checks_all_sources_before_any_stage(spark, tmp_path):
     with pytest.raises(SchemaError, match="balance is missing"):
         arrears_risk_end_to_end(spark, source, output_dir=f"{tmp_path}/out")
     assert not Path(tmp_path, "out").exists()
+
+
+def assert_as_good_as_the_best_column(spark, source, scores):
+    percentages = read_table(spark, source, "modelling_table").select("row_no", "percentage_in_arrears").fillna(0)
+    held_out = scores.where("split = 'test'").join(percentages, "row_no").toPandas()
+    baseline = pairwise_auc(held_out.label, held_out.percentage_in_arrears)
+    assert len(held_out) >= 1_000 and pairwise_auc(held_out.label, held_out.probability) >= baseline - 0.01
+
+
+@pytest.mark.parametrize(
+    ("model", "train", "predict", "depth", "leaf_rows"),
+    [
+        ("gradient_boosting", training.gradient_boosting_train, training.gradient_boosting_predict, 3, 1),
+        ("wide_boosting", training.wide_boosting_train, training.wide_boosting_predict, 5, 20),
+    ],
+)
+def test_the_boosted_models_in_service_have_their_settings(spark, medium_source, model, train, predict, depth, leaf_rows):
+    scores = train(spark, medium_source)
+    trees = RiskModel.load(spark, training.trained_model_folder(spark, medium_source, model)).trees.model
+    assert (len(trees.trees), max(tree.depth for tree in trees.trees)) == (100, depth)
+    assert (trees.getStepSize(), trees.getMinInstancesPerNode()) == (0.1, leaf_rows)
+    assert_as_good_as_the_best_column(spark, medium_source, scores)
+    assert_same_scores(*(rows.toPandas().set_index("row_no") for rows in (predict(spark, medium_source), scores)))
+
+
+def test_the_forest_has_its_settings(spark, medium_source, monkeypatch):
+    fitted, fit = [], Forest.fit
+    monkeypatch.setattr(Forest, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[-1])
+    assert_as_good_as_the_best_column(spark, medium_source, studies.random_forest_scores(spark, medium_source))
+    forest = fitted[0].model
+    assert (len(forest.trees), max(tree.depth for tree in forest.trees)) == (100, 10)
+    assert (forest.getImpurity(), forest.getFeatureSubsetStrategy(), forest.getBootstrap()) == ("gini", "sqrt", True)
+
+
+def test_the_closing_check_equals_separate_fits_and_leaves_the_models_alone(spark, small_source, monkeypatch):
+    for name, depth in (("gradient_boosting", 1), ("wide_boosting", 3)):
+        monkeypatch.setitem(training.BOOSTED_MODELS, name, Boosting(depth, n_trees=2))
+    held_out = training.wide_boosting_train(spark, small_source).where("split = 'test'").toPandas()
+    saved = training.trained_model_folder(spark, small_source, "wide_boosting")
+    shallow, wide = sorted(training.boosting_train_validation(spark, small_source, folds=3).collect())
+    assert training.trained_model_folder(spark, small_source, "wide_boosting") == saved
+    folded = folded_set(encoded_split(read_table(spark, small_source, "modelling_table"))[1].where("split = 'test'"), 3)
+    accuracies = []
+    for fold in range(3):
+        model = Boosting(3, n_trees=2).fit(folded.where(f"fold != {fold}"))
+        scores = model.score(folded.where(f"fold = {fold}")).toPandas()
+        accuracies.append(((scores.probability > 0.5) == scores.label).mean())
+    assert (shallow[:2], wide[:2]) == (("gradient_boosting", len(held_out)), ("wide_boosting", len(held_out)))
+    assert wide[2:] == pytest.approx(((held_out.label == held_out.prediction).mean(), np.mean(accuracies)))
+
+
+def test_the_forecast_scores_two_months_and_beats_the_best_column(spark, large_source, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    scores = arrears_forecast_backtest(spark, large_source, output_dir=outputs.folder, learner=Boosting(5, n_trees=8))
+    _, snapshots = run_sql(
+        large_source,
+        f"""SELECT tenancy_ref, month, if(month = '2017-12-01', 'test', 'forecast'), label, percentage_in_arrears
+            FROM ({HISTORY_SNAPSHOTS}) WHERE month IN ('2017-12-01', '2018-03-01') ORDER BY ALL""",
+    )
+    found = scores.orderBy("tenancy_ref", "month").collect()
+    assert [row[:4] for row in found] == [row[:4] for row in snapshots]
+    tested = [(*row[3:], known[4]) for row, known in zip(found, snapshots) if row.label is not None]
+    labels, probabilities, predictions, percentages = np.array(tested).T
+    figures = {"test_accuracy": (labels == predictions).mean(), "test_auc": pairwise_auc(labels, probabilities)}
+    assert outputs.read_report() == pytest.approx({"test_rows": len(tested), **figures})
+    assert figures["test_auc"] > pairwise_auc(labels, percentages)
+    assert len(read_export(outputs.current("forecast"))) == sum(row.split == "forecast" for row in found)
+
+
+def test_periods_after_the_test_month_never_reach_the_forecast_model(spark, small_source, tmp_path):
+    shortened = read_table(spark, small_source, "rent_ledger").where("period < '2017-04-01'")
+    shortened.write.parquet(table_path(str(tmp_path), "rent_ledger"))
+    options = {"forecast_month": date(2017, 6, 15), "learner": FEW_TREES}
+    whole, early = (arrears_forecast_backtest(spark, source, **options) for source in (small_source, str(tmp_path)))
+    assert_same_rows(whole.where("split = 'test'").drop("label").collect(), early.drop("label").collect())
+    with pytest.raises(ValueError, match="both labels"):
+        arrears_forecast_backtest(spark, small_source, forecast_month=date(2015, 6, 1))
