@@ -124,8 +124,9 @@ def test_whole_run_resumes_at_the_stage_that_was_cut_short(spark, small_source,
         arrears_risk_end_to_end(spark, small_source, output_dir=str(tmp_path), learner=FEW_TREES)
     scores = arrears_risk_end_to_end(spark, small_source, output_dir=str(tmp_path), learner=FEW_TREES)
 
-    attempts = {stage.name: len(list(stage.iterdir())) for stage in tmp_path.iterdir()}
-    assert attempts == {"wide_view": 1, "arrears_features": 1, "modelling_file": 1, "model": 2, "scores": 1}
+    attempts = {stage.name: len(list(stage.glob("v*"))) for stage in tmp_path.iterdir()}
+    once = ["wide_view", "arrears_features", "modelling_file", "scores_table", "scores"]
+    assert attempts == {**dict.fromkeys(once, 1), "model": 2}
     _, expected = run_sql(
         small_source, f"SELECT tenancy_ref, count(*), last_arrears_status FROM ({MODELLING_ROWS}) GROUP BY ALL"
     )
