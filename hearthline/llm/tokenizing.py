@@ -20,8 +20,8 @@ from hearthline.llm.frames import whole_text
 # Between operators, the ids of a text are one binary value of little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.int32())
-BLOCK_BYTES = 16 << 20
-REMEMBERED_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+REMEMBERED_BYTES = 16 << 20
 ENCODED_AT_ONCE_BYTES = 64 << 10
 # A space and Latin, Greek or Cyrillic letters, which every version of Unicode takes for one run of letters.
 PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
@@ -75,6 +75,8 @@ def encode_by_word(
         cut = [_cut_into_words(texts) for texts in block]
         known, known_ids = memory.get("words", pa.array([], pa.binary())), memory.get("ids", pa.array([], ID_LISTS))
         coded = pa.chunked_array([known, *(words for words, _ in cut)]).dictionary_encode().combine_chunks()
+        # The allocator would keep the memory of the hash table while the encoders ask for their own.
+        pa.default_memory_pool().release_unused()
         new = coded.dictionary[len(known) :].cast(pa.string())
         plain = np.asarray(pc.match_substring_regex(new, PLAIN_WORD), bool)
         by_kind = pa.concat_arrays([encode_any(new.filter(~plain)), encode_plain(new.filter(plain))])
