@@ -129,7 +129,8 @@ def _resolved(loose: DataFrame, fitting: DataFrame) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("file", "chain").orderBy("stretch"))
     records = fitting.withColumn("chain", F.col("stretch") - place).withColumn("turn", turn).where("turn % 2 = 1")
     others = loose.join(records.select("file", F.explode("numbers").alias("number")), ["file", "number"], "left_anti")
-    alone = others.where(F.col("text").rlike(r"\S")).select(F.when(~F.col("text").rlike(OPEN_LINE), F.col("row")), "text")
+    text = F.col("text")
+    alone = others.where(text.rlike(r"\S")).select(F.when(~text.rlike(OPEN_LINE), F.col("row")), text)
     return records.select("row", "text").union(alone)
 
 

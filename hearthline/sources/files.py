@@ -59,11 +59,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], *settings: object) -> str:
     """Return a digest that changes when the settings do, or when a file under ``paths`` is added or rewritten."""
-    files = []
-    for path in paths:
-        file_system, root = _locate(spark, path)
-        listing = file_system.listFiles(root, True)
-        while listing.hasNext():
-            status = listing.next()
-            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(repr((sorted(files), settings)).encode()).hexdigest()[:16]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    (files,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(repr((files, settings)).encode()).hexdigest()[:16]

@@ -45,7 +45,7 @@ class StoredTable:
         self.spark = spark
         self.versions = Versions(spark, path)
         self.schema = schema
-        self.buckets = self.versions.entry().get("buckets") or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.buckets = self.versions.entry().get("buckets", int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
         self.is_divided = bool(by_month or by_key)
         bucket = F.pmod(F.xxhash64(by_key), F.lit(self.buckets)) if by_key else F.lit(0)
         self.part = (F.date_format(by_month, "yyyy-MM") if by_month else bucket.cast("string")).alias(PART)

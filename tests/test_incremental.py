@@ -177,17 +177,18 @@ def test_a_second_refresh_takes_in_entries_that_turn_up_late(spark, small_source
     entries = pq.read_table(f"{small_source}/rent_ledger.parquet").to_pylist()
     late = [row for row in entries if (row["tenancy_ref"] or 0) % 2 and row["posted_at"].month in (12, 2)]
     withheld = {row["entry_id"] for row in late}
-    on_time = [row for row in entries if row["entry_id"] not in withheld and row["tenancy_ref"] != late[0]["tenancy_ref"]]
+    withheld |= {row["entry_id"] for row in entries if row["tenancy_ref"] == late[0]["tenancy_ref"]}
+    on_time = [row for row in entries if row["entry_id"] not in withheld]
     earlier_source = write_tables(tmp_path / "in", rent_ledger=on_time)
     ledger_updates.arrears_features_refresh(spark, earlier_source, output_dir=f"{tmp_path}/out")
     second = ledger_updates.arrears_features_refresh(
         spark, small_source, output_dir=f"{tmp_path}/out", posted_from=posted_from
     )
     before = {row[0]: row for row in run_sql(earlier_source, ARREARS_FEATURES)[1]}
-    expected = [
-        (*row, "unchanged" if row == old else "updated", old[-1]) if (old := before.get(row[0])) else (*row, "inserted", None)
-        for row in run_sql(small_source, ARREARS_FEATURES)[1]
-    ]
+    expected = []
+    for row in run_sql(small_source, ARREARS_FEATURES)[1]:
+        old = before.get(row[0])
+        expected.append((*row, "unchanged" if row == old else "updated", old[-1]) if old else (*row, "inserted", None))
     assert {row[-2] for row in expected} == {"inserted", "updated", "unchanged"}
     assert_same_rows(second.collect(), expected)
 

@@ -66,7 +66,8 @@ def test_pieces_hold_the_aggregate_of_their_days(spark, spans, busy):
 
 @pytest.mark.parametrize("busy", [{}, {1: 4, None: 2}])
 def test_extremes_are_those_of_the_covering_spans(spark, spans, wanted, busy):
-    found = intervals.extremes_on(wanted.distinct(), spans, ["key"], "asked", {"weight": F.min}, as_hot_keys(spark, busy))
+    hot = as_hot_keys(spark, busy)
+    found = intervals.extremes_on(wanted.distinct(), spans, ["key"], "asked", {"weight": F.min}, hot)
     expected = [(*asked, min(span[3] for span in covering(*asked))) for asked in WANTED_ONCE if covering(*asked)]
     assert_same_rows(found.collect(), expected)
 

@@ -126,7 +126,7 @@ def test_correlation_far_from_zero_does_not_depend_on_the_order_of_rows(spark, m
     }
     rows = spark.range(600).repartition(partitions).sortWithinPartitions(F.expr(order))
     values = F.array(*[F.expr(f"double({value})") for value in variables.values()])
-    r = {(pair.feature_x, pair.feature_y): pair.r for pair in correlation_pairs(rows, values, list(variables)).collect()}
+    r = {(x, y): value for _, x, y, _, value in correlation_pairs(rows, values, list(variables)).collect()}
     assert len(r) == 6
     assert (r["flag", "late"], r["late", "stepped"]) == pytest.approx((1, -1), abs=1e-8)
     assert [value for pair, value in r.items() if "constant" in pair] == [None] * 3

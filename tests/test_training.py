@@ -158,7 +158,7 @@ def assert_as_good_as_the_best_column(spark, source, scores):
         ("wide_boosting", training.wide_boosting_train, training.wide_boosting_predict, 5, 20),
     ],
 )
-def test_the_boosted_models_in_service_have_their_settings(spark, medium_source, model, train, predict, depth, leaf_rows):
+def test_the_boosted_models_have_their_settings(spark, medium_source, model, train, predict, depth, leaf_rows):
     scores = train(spark, medium_source)
     trees = RiskModel.load(spark, training.trained_model_folder(spark, medium_source, model)).trees.model
     assert (len(trees.trees), max(tree.depth for tree in trees.trees)) == (100, depth)
