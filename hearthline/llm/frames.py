@@ -39,6 +39,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def numbers(count: Column) -> Column:
+    """Return the array of 0 to ``count`` - 1, which is empty if ``count`` is not positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` as Parquet into the shared folder and read them back.
 

@@ -7,12 +7,13 @@ hashes, packed into arrays, to be counted. Then:
    too few of them can have no partner. The rest order theirs from rare to common.
 2. Similar sets share a shingle of their short prefixes. Each shingle has a home, the least key of its holders, and a
    set travels to the homes of its prefix. Shingles with the same holders have the same home, so that is few copies.
-3. A crowded home is cut into tiles of bounded size. Each tile is joined by ``set_skipping``, and returns a count of
-   links and one edge per set instead of the pairs.
+3. ``set_tiles`` cuts the homes into tiles of bounded size. Each tile is joined by ``set_skipping``, and returns a
+   count of links and one edge per set instead of the pairs.
 
 A shingle with too many holders for one task is not counted: a sample finds it, and it is taken to be common. Counts
-only order the shingles, so the sample affects the division of the work and never the result. Since every link is
-counted, the work on a group of different but similar texts grows with the square of its size, spread over tiles.
+only order the shingles, so the sample affects the division of the work and never the result. Groups of exact copies
+and of close near copies cost linear work. Texts that are all only just alike are compared tile by tile, so the work
+on such a group grows with its square.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import flat_items, list_array, offsets_of, ranges, run_starts, text_blocks, text_slices
 from hearthline.llm.frames import draw, identity, stored, unused_name, whole_text
-from hearthline.llm.set_skipping import Tile, smallest_partner
+from hearthline.llm.set_skipping import smallest_partner
+from hearthline.llm.set_tiles import set_links
 from hearthline.llm.shingles import set_keys, shingle_sets
 from hearthline.operators.components import connected_components
 from hearthline.operators.skew import hot_keys, spread_join
@@ -40,11 +42,8 @@ SHINGLES_PER_TASK = 2_500_000
 HOT_SHARE = 1 / 8
 HOT_SIGHTINGS = 32
 MOST_HOT_SHINGLES = 1_000_000
-# Every set weighs at least this many shingles, which bounds the number of sets in a tile.
-LEAST_WEIGHT = 200
 POSTINGS = "part int, holder array<bigint>, shingle array<bigint>"
 SHARED_POSTINGS = f"{POSTINGS}, commonness array<tinyint>, home array<bigint>"
-TILE_RESULT = pa.schema({"set_key": pa.int64(), "leader": pa.int64(), "links": pa.int64()})
 
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -159,57 +158,6 @@ def _ordered_sets(sets: DataFrame, shared: DataFrame, parts: int, percent: int)
     return owners.cogroup(replies).applyInArrow(assemble, schema)
 
 
-def _tiles(ordered: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Send each set to its homes, and there to one row of tiles as a probe and to one column as an indexed set.
-
-    The smaller set of a pair is the indexed one, and has the common shingle in a shorter prefix. So a passage that
-    is merely a large part of many sets brings them to one home without making a square of tiles.
-    """
-    equal_overlap = F.ceil(2 * percent * F.col("size") / (100 + percent))
-    indexed = F.array_position("homes", F.col("home")) <= F.size("shingles") - equal_overlap + 1
-    visits = ordered.withColumn("home", F.explode(F.array_distinct("homes"))).withColumn("indexed", indexed)
-
-    def blocks(counted: Column) -> Column:
-        weight = F.least(F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT)), F.lit(tile_shingles))
-        return F.ceil(F.sum(F.when(counted, weight)) / tile_shingles)
-
-    grids = visits.groupBy("home").agg(blocks(F.lit(True)).alias("rows"), blocks(F.col("indexed")).alias("columns"))
-    placed = visits.join(stored(grids.where("rows > 1"), "crowded-homes"), "home", "left")
-    rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
-    row, column = F.pmod("set_key", rows), F.pmod("set_key", columns)
-    across = F.sequence(row * columns, (row + 1) * columns - 1)
-    down = F.sequence(column, (rows - 1) * columns + column, columns)
-    tiled = placed.withColumn("tile", F.explode(F.when(F.col("indexed"), F.array_union(across, down)).otherwise(across)))
-    return tiled.select(
-        "home",
-        "tile",
-        *ordered.columns,
-        F.col("tile").between(row * columns, (row + 1) * columns - 1).alias("probing"),
-        (F.col("indexed") & (F.col("tile") % columns == column)).alias("indexed"),
-    )
-
-
-def _join_tile(table: pa.Table, percent: int) -> pa.Table:
-    """Return each linked set of a tile with the number of documents that it links to, and a set connected to it."""
-    if len(table) < 2:
-        return TILE_RESULT.empty_table()
-    table = table.sort_by([("size", "ascending"), ("set_key", "ascending")])
-    keys, sizes, copies, probing, indexed = (
-        table[name].to_numpy() for name in ("set_key", "size", "copies", "probing", "indexed")
-    )
-    (shingles, offsets), (homes, home_offsets) = flat_items(table["shingles"]), flat_items(table["homes"])
-    owned = np.zeros(len(shingles), bool)
-    owned[ranges(offsets[:-1], np.diff(home_offsets))] = homes == table["home"][0].as_py()
-    links, leaders = np.zeros(len(table), np.int64), keys.copy()
-    for member, partners in Tile(sizes, shingles, offsets, owned, percent).links(probing, indexed):
-        links[member] += copies[partners].sum()
-        links[partners] += copies[member]
-        if (leaders[partners] != leaders[member]).any():
-            joined = np.append(leaders[partners], leaders[member])
-            leaders[np.isin(leaders, joined)] = joined.min()
-    return pa.table([keys, leaders, links], schema=TILE_RESULT).filter(links > 0)
-
-
 def _classes(documents: DataFrame, key: str, text: str, width: int, percent: int, tile_shingles: int) -> DataFrame:
     """Return (document, n_shingles, first, n_links) per row, where ``first`` is the first document of its class."""
     if width < 1 or not 0 < percent <= 100:
@@ -227,9 +175,7 @@ def _classes(documents: DataFrame, key: str, text: str, width: int, percent: int
     hot = _hot_shingles(documents, width, parts, most_holders) if count > most_holders else None
     shared = _shared_postings(_postings(documents, width, parts, hot), parts, hot)
     ordered = stored(_ordered_sets(sets, shared, parts, percent), "ordered-sets")
-    tiles = _tiles(ordered, percent, tile_shingles).repartition(tasks, "home", "tile").groupBy("home", "tile")
-    joined = tiles.applyInArrow(lambda table: _join_tile(table, percent), "set_key bigint, leader bigint, links bigint")
-    joined = stored(joined, "set-links")
+    joined = stored(set_links(ordered, percent, tile_shingles), "set-links")
 
     components = connected_components(joined.where("set_key != leader").selectExpr("set_key AS a", "leader AS b"))
     links = joined.groupBy("set_key").agg(F.sum("links").alias("links"))

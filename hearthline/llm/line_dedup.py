@@ -10,17 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.frames import bind, identity, unused_name
+from hearthline.llm.frames import bind, identity, numbers, unused_name
 
 # The characters that are ignored at both ends of a line.
 PADDING = " \t\r"
 
 
-def _numbers(count: Column) -> Column:
-    """Return 0 to ``count`` - 1, or nothing if ``count`` is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-
-
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(PADDING))
 
@@ -33,7 +28,7 @@ def _window_hashes(text: Column, width: int) -> Column:
         return F.struct(F.xxhash64(*window).alias("high"), F.xxhash64(F.lit(1), *window).alias("low"))
 
     filled = F.array_remove(F.transform(F.split(text, "\n"), _trimmed), "")
-    return bind(filled, lambda lines: F.transform(_numbers(F.size(lines) - width + 1), lambda at: hash_at(lines, at)))
+    return bind(filled, lambda lines: F.transform(numbers(F.size(lines) - width + 1), lambda at: hash_at(lines, at)))
 
 
 def _merged_spans(repeats: Column, filled: Column, width: int) -> Column:
@@ -51,15 +46,15 @@ def _without_repeats(lines: Column, first_windows: Column, width: int) -> Column
     """Return the remaining text and the removed spans, in time linear in the number of lines."""
 
     def spans_among(filled: Column) -> Column:
-        repeats = F.array_except(_numbers(F.size(filled) - width + 1), first_windows)
+        repeats = F.array_except(numbers(F.size(filled) - width + 1), first_windows)
         return bind(repeats, lambda bound: _merged_spans(bound, filled, width))
 
     def cut_out(spans: Column) -> Column:
         covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
-        kept = F.transform(F.array_except(_numbers(F.size(lines)), covered), lambda number: lines[number])
+        kept = F.transform(F.array_except(numbers(F.size(lines)), covered), lambda number: lines[number])
         return F.struct(F.array_join(kept, "\n").alias("text"), spans.alias("spans"))
 
-    filled_lines = F.filter(_numbers(F.size(lines)), lambda number: _trimmed(lines[number]) != "")
+    filled_lines = F.filter(numbers(F.size(lines)), lambda number: _trimmed(lines[number]) != "")
     return bind(bind(filled_lines, spans_among), cut_out)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthline.llm import set_tiles
 from hearthline.llm.batches import offsets_of
 from hearthline.llm.jaccard import drop_near_duplicates, similarity_classes
 from hearthline.llm.queries import near_duplicate_classes
@@ -99,6 +100,16 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, percent,
     assert sorted(found.collect()) == classes_of_all_pairs(texts, width, percent)
 
 
+def test_a_large_group_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
+    sent, tiles = [], set_tiles._tiles
+    monkeypatch.setattr(set_tiles, "_tiles", lambda *arguments: sent.append(tiles(*arguments)) or sent[-1])
+    words = prose(1, 100).split()
+    rows = [(key, " ".join([*words[: key % 100], f"own{key}", *words[key % 100 + 1 :]])) for key in range(20_000)]
+    found = similarity_classes(spark.createDataFrame(rows, DOCUMENTS))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+    assert sent[0].count() == 0
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark, as_if_huge):
     words = [f"w{number}" for number in range(200_004)]
     texts = [" ".join(words[:count]) for count in (200_004, 150_004, 112_503, 8, 7, 6)]
@@ -110,13 +121,14 @@ def test_null_keys_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b"), (4, "A  b"), (4, "A  b"), (9, "a b"), (None, "c"), (None, "c"), (5, None), (6, None)]
     extras = ["1 AS document", "2 AS size", "3 AS first", "4 AS rows", "5 AS stays"]
     documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", *extras)
-    classes = [(None, 1, 4, 3), *[(4, 1, 4, 3)] * 2, (9, 1, 4, 3), *[(None, 1, None, 1)] * 2, (5, 0, 5, 0), (6, 0, 6, 0)]
+    classes = [*((key, 1, 4, 3) for key in (None, 4, 4, 9)), *[(None, 1, None, 1)] * 2, (5, 0, 5, 0), (6, 0, 6, 0)]
     assert_same_rows(similarity_classes(documents).collect(), classes)
     kept = [(4, "A  b"), (None, "c"), (5, None), (6, None)]
     assert_same_rows(drop_near_duplicates(documents).collect(), [(*row, 1, 2, 3, 4, 5) for row in kept])
 
 
 def test_report_matches_sql(spark, medium_source):
-    report, (columns, rows) = near_duplicate_classes(spark, medium_source), run_sql(medium_source, NEAR_DUPLICATE_CLASSES)
+    report = near_duplicate_classes(spark, medium_source)
+    columns, rows = run_sql(medium_source, NEAR_DUPLICATE_CLASSES)
     assert report.columns == columns
     assert_same_rows(report.collect(), rows)
