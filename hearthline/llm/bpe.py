@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from hearthline.llm.batches import binary_array, flat_bytes, flat_items, list_array, offsets_of, run_starts, slices
+from hearthline.llm.batches import binary_array, flat_bytes, flat_items, list_array, run_starts, slices
 from hearthline.llm.frames import whole_text
 from hearthline.llm.tokenizing import encode_by_word, stays_whole
 

@@ -43,7 +43,7 @@ def merge(*sketches: Column | str) -> Column:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """Estimate the share of the shingles of ``part`` that ``whole`` has. Null if ``part`` is empty or either is null."""
+    """Estimate the share of ``part``'s shingles that ``whole`` has. Null if ``part`` is empty or either is null."""
     return F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
 
 

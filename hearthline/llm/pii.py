@@ -97,7 +97,8 @@ def token_graph(text: str, evidence: Sequence[Span]) -> tuple[np.ndarray, Graph]
     known = _labels_under(places, evidence, FREE)
     for mentions in alike.values():
         anchor = next((mention for mention in mentions if known[mention[0]] != FREE), mentions[0])
-        pairs = {*zip(mentions, mentions[1:]), *(tuple(sorted((anchor, other))) for other in mentions if other != anchor)}
+        pairs = set(zip(mentions, mentions[1:]))
+        pairs.update((min(anchor, other), max(anchor, other)) for other in mentions if other != anchor)
         edges.extend((a, b, REPEATED if first == second else SIMILAR) for (a, first), (b, second) in sorted(pairs))
     features = np.array(features, np.int64).reshape(-1, FEATURES_PER_TOKEN)
     return places, Graph(features, known, np.array(edges, np.int64).reshape(-1, 3))

@@ -39,7 +39,7 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(DOUBLED[int(digit)] for digit in digits[-2::-2])) % 10 == 0
 
 
-def _verdict(kind: str, match: str) -> bool | None:
+def _passes_check(kind: str, match: str) -> bool | None:
     """Tell whether a match passes the check of its kind. None is a number of a card's length with a wrong checksum."""
     if kind == "ip":
         parts = [part.lstrip("0") for part in match.split(".")]
@@ -57,7 +57,7 @@ def find_patterns(text: str) -> tuple[list[Span], list[Span]]:
     established, doubtful = [], []
     for number, (kind, pattern, sign) in enumerate(zip(KINDS, PATTERNS, SIGNS)):
         for match in pattern.finditer(text) if sign in text else ():
-            verdict = _verdict(kind, match[0])
-            if verdict is not False:
-                (established if verdict else doubtful).append(Span(match.start(), number, match.end()))
+            passed = _passes_check(kind, match[0])
+            if passed is not False:
+                (established if passed else doubtful).append(Span(match.start(), number, match.end()))
     return sorted(established), doubtful

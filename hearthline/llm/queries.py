@@ -117,9 +117,9 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identify the language of every document with a model that has not seen the held-out third."""
     documents, held_out = corpus_table(spark, source_dir), _in_fold(3, 1)
-    verdict = fit_language_identifier(documents.where(~held_out)).identify("text")
-    identified = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    return identified.selectExpr("doc_id", "held_out", "verdict.language AS lang_pred", "verdict.probability AS score")
+    found = fit_language_identifier(documents.where(~held_out)).identify("text")
+    identified = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return identified.selectExpr("doc_id", "held_out", "found.language AS lang_pred", "found.probability AS score")
 
 
 def token_records(

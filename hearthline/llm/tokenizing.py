@@ -127,8 +127,8 @@ class LibraryEncoder:
 
     def each(self, texts: pa.Array) -> pa.Array:
         """Encode any texts, one by one."""
-        parts = [pa.array(self._ids(part.to_pylist()), ID_LISTS) for part in text_slices([texts], ENCODED_AT_ONCE_BYTES)]
-        return pa.chunked_array(parts, ID_LISTS).combine_chunks()
+        parts = (self._ids(part.to_pylist()) for part in text_slices([texts], ENCODED_AT_ONCE_BYTES))
+        return pa.chunked_array([pa.array(ids, ID_LISTS) for ids in parts], ID_LISTS).combine_chunks()
 
     def together(self, words: pa.Array) -> pa.Array:
         """Encode plain words as running text, which is twice as fast, and part the ids at the borders of words."""
