@@ -111,12 +111,13 @@ class Encoder:
 
     def with_vector(self, prepared: DataFrame) -> DataFrame:
         """Add ``features``, the sparse vector of all encoded values, which the learners read. A null number is NaN."""
-        terms = [f"{name}={value}" for name, values in self.vocabulary.items() for value in values[1:]]
+        terms = [f"{place}={value}" for place, values in enumerate(self.vocabulary.values()) for value in values[1:]]
         rows, inputs = prepared, list(self.numeric)
         if terms:
-            held = F.array(*[F.concat(F.lit(f"{name}="), quoted(name)) for name in self.vocabulary])
+            held = ", ".join(f"'{place}=' || {quoted(name)}" for place, name in enumerate(self.vocabulary))
             indicators = CountVectorizerModel.from_vocabulary(terms, "_terms", "_indicators")
-            rows, inputs = indicators.transform(rows.withColumn("_terms", held)), [*inputs, "_indicators"]
+            rows = indicators.transform(rows.selectExpr("*", f"array({held}) AS _terms"))
+            inputs.append("_indicators")
         assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
         return assembler.transform(rows).drop("_terms", "_indicators")
 

@@ -64,8 +64,11 @@ def train(
 def predict(spark: SparkSession, input_path: str, result_path: str | None, model_path: str) -> DataFrame:
     """Score every row of a modelling file, labelled or not, with a saved model. Writes ``scores`` as CSV."""
     outputs = Outputs(spark, result_path, "prediction")
-    rows = read_modelling_file(spark, input_path, outputs, needs_status=False)
-    model = RiskModel.load(spark, current_path(spark, model_path))
+    loads = [
+        lambda: read_modelling_file(spark, input_path, outputs, needs_status=False),
+        lambda: RiskModel.load(spark, current_path(spark, model_path)),
+    ]
+    rows, model = map_concurrently(spark, lambda load: load(), loads)
     scored = outputs.export("scores", model.score(on_all_cores(rows)).drop("label"))
     return scored.select(*_keys(rows), "probability", "prediction")
 

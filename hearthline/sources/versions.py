@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from hearthline.sources.files import exists, glob, read_json, write_json
 
+# The batch of a version that is written whole, and that nobody asks for by name.
+FULL = "full"
 BATCH_NAME = re.compile(r"[A-Za-z0-9-]+")
 
 
@@ -62,7 +64,7 @@ class Versions:
         return any(self.entry(read_json(self.spark, path)["version"]).get("batch") == batch for path in attempts)
 
     @contextmanager
-    def publish(self, batch: str = "full", notes: Mapping[str, Any] | None = None) -> Iterator[str]:
+    def publish(self, batch: str = FULL, notes: Mapping[str, Any] | None = None) -> Iterator[str]:
         """Give a new folder to write to, and make it the current version if the block succeeds.
 
         ``notes`` go into the log as they stand at the end of the block.
@@ -73,7 +75,8 @@ class Versions:
         name = f"v{number:08d}_{batch}_{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         entry = {"version": number, "batch": batch, "folder": name}
-        write_json(self.spark, f"{self.path}/_batches/{batch}/{name}.json", entry)
+        if batch != FULL:
+            write_json(self.spark, f"{self.path}/_batches/{batch}/{name}.json", entry)
         write_json(self.spark, self._entry_path(number), {**entry, **(notes or {})})
 
 

@@ -11,6 +11,7 @@ from hearthline.plans.events import EVENT_DAY, attach_per_day, household_changes
 from hearthline.plans.occupancy import AGE_MEASURES, EXTRACT_DATE, AgeLimits, stay_spans
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.stored_tables import AppendTable, StoredTable
+from hearthline.sources.versions import FULL
 from hearthline.streaming.runner import for_each_batch
 
 DESCRIBED_SCHEMA = """
@@ -35,7 +36,7 @@ def describe_event_households(
     steps = household_changes(stay_spans(stays, as_of), AgeLimits()).groupBy("tenancy_ref", "day")
     steps = steps.agg(*[F.sum(name).alias(name) for name in AGE_MEASURES])
     changes = StoredTable(outputs.spark, outputs.path("household_changes"), steps.schema, by_key="tenancy_ref")
-    changes.write(steps, "full", replacing=set(map(str, range(changes.buckets))))
+    changes.write(steps, FULL, replacing=set(map(str, range(changes.buckets))))
     events = typed_events(stream).select("source_file", "row_no", *EVENT_DAY, "long_term_indicator")
     described = AppendTable(outputs.spark, outputs.path("event_households"), DESCRIBED_SCHEMA)
 
