@@ -76,6 +76,15 @@ class CompressionClassifier:
         return F.when(size > 0, bind(margin, along_curve)).otherwise(0.0)
 
 
+def without_common_lines(*classes: list[str]) -> list[list[bytes]]:
+    """Encode each class's texts less the lines that all classes have, lest boilerplate enter one dictionary only."""
+    common = set.intersection(*({line for text in texts for line in text.split("\n") if line} for texts in classes))
+    return [
+        ["\n".join(line for line in text.split("\n") if line not in common).encode() for text in texts]
+        for texts in classes
+    ]
+
+
 def _train_dictionary(texts: list[bytes], size: int, level: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, texts, k=1024, d=8, level=level).as_bytes()
@@ -147,7 +156,7 @@ def fit_compression_classifier(
     calibrates, size = draw("text") < CALIBRATION_SHARE, F.octet_length("text")
     training = within_budget(sample.where(~calibrates), size, text_bytes_per_class, draw("text"), ["label"])
     examples = sorted(training.select(draw("text"), "label", "text").collect())
-    bad_texts, good_texts = ([row.text.encode() for row in examples if row.label == n] for n in (0, 1))
-    dictionaries = (_train_dictionary(own, dictionary_bytes, level) for own in (good_texts, bad_texts))
+    classes = without_common_lines(*([row.text for row in examples if row.label == n] for n in (1, 0)))
+    dictionaries = (_train_dictionary(own, dictionary_bytes, level) for own in classes)
     good_share = (counts[1] + 1) / (counts[0] + counts[1] + 2)
     return _calibrated(CompressionClassifier(*dictionaries, level), sample.where(calibrates), good_share)

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from hearthline.llm.quality import fit_compression_classifier, isotonic_curve
+from hearthline.llm.quality import fit_compression_classifier, isotonic_curve, without_common_lines
 from hearthline.llm.queries import quality_scores
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, applied, prose, read_rows, write_corpus
 from tests.support import pairwise_auc
@@ -49,6 +49,11 @@ def test_without_both_classes_the_score_is_the_share_of_good_labels(spark, label
     assert applied(spark, fitted.score, ["any text"]) == [pytest.approx(expected)]
 
 
+def test_lines_of_both_classes_train_neither_dictionary():
+    good, bad = ["fine\n\nall rights reserved", "fine"], ["all rights reserved\n\njunk"]
+    assert without_common_lines(good, bad) == [[b"fine\n", b"fine"], [b"\njunk"]]
+
+
 def test_isotonic_curve_pools_ties_and_reversals():
     curve = isotonic_curve(np.array([0.0, 1, 2, 2, 4]), np.array([0.0, 1, 0, 1, 1]), np.array([1.0, 2, 1, 1, 1]))
     assert curve == ((0, 0), (1, 0.75), (2, 0.75), (4, 1))
