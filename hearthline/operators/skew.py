@@ -121,7 +121,10 @@ def spread_join(
     # A fixed partition count stops adaptive execution from merging small slices that multiply in the join.
     # A join in which nulls match hashes its keys differently, and would only shuffle again.
     if slices and not nulls_match:
-        left = left.repartition(shuffle_partitions(left.sparkSession), *keys, *slices)
+        layout = [shuffle_partitions(left.sparkSession), *keys, *slices]
+        left = left.repartition(*layout)
+        # An inner join may broadcast its left side, and then it is the right side whose tasks do the work.
+        right = right.repartition(*layout) if how == "inner" else right
 
     partners = {name: f"_partner_{name}" for name in (*keys, *slices)}
     matches = [

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.operators import skew
 from hearthline.operators.keys import exists_flag, is_admitted, latest_per_key
 from hearthline.operators.skew import hot_keys, spread_join
-from hearthline.plans.wide_view import WIDE_VIEW_TABLES, wide_view
-from hearthline.sources.tables import read_tables
+from hearthline.plans import modelling_file, wide_view
 from tests.support import as_hot_keys, assert_same_rows, settings, write_tables
 
 DICE = random.Random(3)
@@ -70,17 +69,29 @@ def test_every_one_of_many_hot_keys_is_spread(spark, monkeypatch, most_broadcast
     assert min(row.tasks for row in per_key) > 3
 
 
-def test_one_household_entry_named_by_many_tenancies_is_spread(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [(wide_view, wide_view.tenancy_wide_view), (modelling_file, modelling_file.modelling_table_build)],
+)
+def test_one_household_entry_named_by_many_tenancies_is_spread(spark, tmp_path, monkeypatch, module, job):
+    joins = {}
+
+    def recorded(left, right, on, *how, **hot):
+        joins[on] = spread_join(left, right, on, *how, **hot)
+        return joins[on]
+
+    # Later shuffles may merge so few bytes again, so the join that multiplies the rows is measured by itself.
+    monkeypatch.setattr(module, "spread_join", recorded)
     source = write_tables(
         tmp_path,
         tenancy_instances=[{"tenancy_ref": n, "household_ref": 1, "main_tenant_ind": "Y"} for n in range(200)],
         household_persons=[{"household_ref": 1, "person_ref": n} for n in range(200)],
-        parties=[{"person_ref": n} for n in range(200)],
+        parties=[{"person_ref": n, "language": str(n)} for n in range(200)],
         revenue_accounts=[{"account_number": n, "tenancy_ref": n, "account_type": "REN"} for n in range(200)],
     )
     with settings(spark, {"spark.hearthline.rowsPerSlice": "2000"}):
-        view = wide_view(read_tables(spark, source, *WIDE_VIEW_TABLES))
-        per_task = [count for _, count in view.groupBy(F.spark_partition_id()).count().collect()]
+        job(spark, source)
+    per_task = [count for _, count in joins["household_ref"].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 40_000
     assert max(per_task) < 12_000
 
