@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.llm.fingerprints import LARGEST_HASH, as_text, containment, merge, resemblance, sketch
+from hearthline.llm.fingerprints import LARGEST_HASH, SIGN_BIT, as_text, containment, merge, resemblance, sketch
 from tests.llm.corpus import ODD_TEXTS, applied, prose
 
 
@@ -29,7 +29,8 @@ def test_a_sketch_keeps_every_hash_below_the_threshold(spark):
     texts = [*ODD_TEXTS, prose(1, 150_000), prose(1, 150_000)]
     everything, kept = (applied(spark, lambda text: sketch(text, scale=scale), texts) for scale in (1, 8))
     assert list(map(len, everything)) == [len(shingles(text)) for text in texts]
-    assert kept == [[value for value in hashes if value <= LARGEST_HASH // 8] for hashes in everything]
+    below = [[value for value in hashes if value <= LARGEST_HASH // 8] for hashes in everything]
+    assert kept == [low or [least | SIGN_BIT for least in hashes[:1]] for low, hashes in zip(below, everything)]
     assert kept[-1] == kept[-2] == sorted(kept[-1])
     assert len(kept[-1]) == pytest.approx(150_000 / 8, rel=0.03)
 
@@ -55,3 +56,25 @@ def test_empty_and_null_sketches(spark):
     found = rows.select(containment("a", "b"), resemblance("a", "b")).collect()
     assert found == [(None, 1), (None, 0), (0, 0), (None, None)]
     assert applied(spark, sketch, []) == []
+
+
+def test_short_texts_are_told_apart_and_measured_without_bias(spark):
+    def numbered(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    starts = range(0, 200_000, 100)
+    unrelated = measures(spark, [(numbered(start, 6), numbered(start + 50, 6)) for start in starts], 8)
+    assert {likeness for _, likeness in unrelated} == {0}
+    # Each text has three shingles, of which it shares two with its partner.
+    halves = measures(spark, [(numbered(start, 7), numbered(start + 1, 7)) for start in starts], 8)
+    assert sum(likeness for _, likeness in halves) / len(halves) == pytest.approx(0.5, abs=0.04)
+    within = measures(spark, [(numbered(start, 6), numbered(start, 90)) for start in starts], 8)
+    assert {share for share, _ in within} == {None, 1}
+
+
+def test_stand_ins_merge_without_loss(spark):
+    texts = [prose(seed, 12).split() for seed in range(200)]
+    parts = [(" ".join(words[:8]), " ".join(words[4:]), " ".join(words)) for words in texts]
+    found = spark.createDataFrame(parts, ["a", "b", "c"]).select(merge(sketch("a"), sketch("b")), sketch("c")).collect()
+    assert all(merged == whole for merged, whole in found)
+    assert {whole[0] < 0 for _, whole in found} == {True, False}
