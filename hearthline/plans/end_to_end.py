@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +50,9 @@ def arrears_risk_end_to_end(
     outputs = Outputs(spark, output_dir, "arrears_risk_end_to_end")
     sources = [table_path(source_dir, name) for name in SOURCE_TABLES]
     run = fingerprint(spark, sources, list(features), learner, __version__)
-
-    def stage(name: str, write: Callable[[str], None]) -> str:
-        versions = outputs.versions(name)
-        if versions.entry().get("batch") != run:
-            with versions.publish(run) as folder:
-                write(folder)
-        return versions.latest()
-
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return spark.read.parquet(stage(name, lambda folder: build().write.parquet(folder)))
-
-    view = stored("wide_view", lambda: wide_view(tables))
-    history = stored("arrears_features", lambda: arrears_features(ledger_history(tables["rent_ledger"])))
-    rows = stored("modelling_file", lambda: modelling_rows_of_view(view, history))
-    model_folder = stage("model", lambda folder: RiskModel.fit(rows, learner, features).save(spark, folder))
+    ledger = tables["rent_ledger"]
+    view = outputs.table_once("wide_view", run, lambda: wide_view(tables))
+    history = outputs.table_once("arrears_features", run, lambda: arrears_features(ledger_history(ledger)))
+    rows = outputs.table_once("modelling_file", run, lambda: modelling_rows_of_view(view, history))
+    model_folder = outputs.once("model", run, lambda folder: RiskModel.fit(rows, learner, features).save(spark, folder))
     return outputs.export("scores", tenancy_risk(RiskModel.load(spark, model_folder).score(rows)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,21 @@ class Outputs:
             rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def once(self, name: str, run: str, write: Callable[[str], None]) -> str:
+        """Return the folder of the named output, which ``write`` fills unless its current version is that of ``run``.
+
+        With a ``fingerprint`` of its input as ``run``, a job that was stopped resumes at its first unfinished output.
+        """
+        versions = self.versions(name)
+        if versions.entry().get("batch") != run:
+            with versions.publish(run) as folder:
+                write(folder)
+        return self.current(name)
+
+    def table_once(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Publish what ``build`` returns as Parquet, ``once`` for each run, and read it back."""
+        return self.spark.read.parquet(self.once(name, run, lambda folder: build().write.parquet(folder)))
+
     def csv(self, name: str, rows: DataFrame) -> None:
         """Publish rows as CSV with a header."""
         with self.versions(name).publish() as folder:
