@@ -2,19 +2,35 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns that they were given, with ``n_chars`` brought up to date where they change a text.
+
+``run`` tells where every piece of every document goes, and ``export`` writes the tokens themselves for training::
+
+    spark-submit corpus_pipeline.py SOURCE OUT
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline import __version__
 from hearthline.llm.frames import stored, unused_name
 from hearthline.llm.jaccard import drop_near_duplicates
 from hearthline.llm.line_dedup import remove_repeated_lines
+from hearthline.llm.packing import pack, packed_sequences
 from hearthline.llm.pii import fit_personal_data_tagger
 from hearthline.llm.quality import fit_compression_classifier
-from hearthline.llm.queries import LEAST_QUALITY, corpus_table, piece_placements
+from hearthline.llm.queries import LEAST_QUALITY, SEQUENCE_TOKENS, corpus_table, piece_placements, tokenized_pieces
+from hearthline.llm.records import read_index, write_records
+from hearthline.session import build_session
+from hearthline.sources.files import fingerprint
+from hearthline.sources.outputs import Outputs
+from hearthline.sources.tables import table_path
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -65,3 +81,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, Any]:
+    """Write the training data of a corpus, and return the report: the documents left after each stage, and the tokens.
+
+    Publishes the documents of each cleaning stage under its name, the packed ``sequences`` with the documents that
+    they hold, and those sequences as binary ``records``. Run again with the same ``output_dir``, it resumes at the
+    first output that was not finished for the present source files. An empty corpus gives empty outputs.
+    """
+    outputs = Outputs(spark, output_dir, "corpus_pipeline")
+    sources = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    digest = fingerprint(spark, sources, LEAST_QUALITY, SEQUENCE_TOKENS, __version__)
+    docs = corpus_table(spark, sf_dir)
+    left = {"source": docs.count()}
+    for name, stage in STAGES[:-1]:
+        docs = outputs.table_once(name, digest, partial(stage, spark, docs, sf_dir))
+        left[name] = docs.count()
+
+    def packed() -> DataFrame:
+        return packed_sequences(pack(tokenized_pieces(docs), SEQUENCE_TOKENS))
+
+    sequences = outputs.table_once("sequences", digest, packed)
+    records = outputs.once("records", digest, partial(write_records, sequences, key="sequence_id"))
+    count, tokens = read_index(spark, records).agg(F.count("*"), F.sum("n_tokens")).first()
+    outputs.report(documents=left, sequences=count, tokens=tokens or 0, records=records)
+    return outputs.read_report()
+
+
+def main() -> None:
+    """Export the corpus that the command line names, and print the report."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that all executors share; give it again to resume")
+    args = parser.parse_args()
+    print(json.dumps(export(build_session(), args.source, args.output), indent=2))
+
+
+if __name__ == "__main__":
+    main()

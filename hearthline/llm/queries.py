@@ -85,10 +85,15 @@ def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     return index.search(queries, NEIGHBOURS, reach).withColumn("trial_recall", F.lit(recall))
 
 
-def piece_placements(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, each ended by id 0, and give the place of every piece with a checksum of its ids."""
+def tokenized_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize documents, end each by id 0, and cut those that are longer than a sequence."""
     tokens = token_bytes(documents.sparkSession, "text", tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
-    pieces = cut_into_pieces(documents.select("doc_id", tokens.alias("tokens")), SEQUENCE_TOKENS)
+    return cut_into_pieces(documents.select("doc_id", tokens.alias("tokens")), SEQUENCE_TOKENS)
+
+
+def piece_placements(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents, and give the place of every piece with a checksum of its ids."""
+    pieces = tokenized_pieces(documents, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
 
 

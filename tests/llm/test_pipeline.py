@@ -1,10 +1,14 @@
 """The pipeline's stages on planted cases, and every corpus report on empty and odd tables."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from hearthline.llm import queries
 from hearthline.llm.frames import stored
+from hearthline.llm.records import read_records
+from hearthline.llm.tokenizing import TOKEN_TYPE
+from hearthline.sources.outputs import Outputs
 from tests.llm.corpus import ODD_TEXTS, library_ids, prose, write_corpus
 
 PER_DOCUMENT = [
@@ -79,3 +83,37 @@ def test_each_stage_catches_its_planted_cases_and_spares_the_rest(spark, tmp_pat
     lengths = [len(ids) + 1 for ids in library_ids(queries.BYTE_VOCABULARY, redacted.values())]
     packed = corpus_pipeline.run(spark, source).groupBy("doc_id").sum("length")
     assert dict(packed.collect()) == dict(zip(redacted, lengths))
+
+
+def test_a_stopped_export_resumes_and_its_records_hold_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    cleaned = {key: paragraphs(key, 3) for key in range(12)} | {20: paragraphs(20, 60), 21: "write to [EMAIL] soon"}
+    # The address is made up for the test.
+    texts = cleaned | {21: "write to kim.7@mail.example.com soon", 30: cleaned[1], 31: None}
+    source = write_corpus(tmp_path / "in", documents=[{"doc_id": key, "text": text} for key, text in texts.items()])
+    outputs = Outputs(spark, f"{tmp_path}/out")
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "write_records", stop)
+        corpus_pipeline.export(spark, source, outputs.folder)
+    report = corpus_pipeline.export(spark, source, outputs.folder)
+    assert [outputs.versions(name).count() for name in ("quality", "personal_data", "sequences", "records")] == [1] * 4
+    assert list(report["documents"].values()) == [16, 15, 14, 14, 14]
+
+    records = {row.doc_id: row.tokens for row in read_records(spark, report["records"]).collect()}
+    found = []
+    for row in spark.read.parquet(outputs.current("sequences")).collect():
+        pieces = np.split(np.frombuffer(records[row.sequence_id], TOKEN_TYPE), row.offsets[1:])
+        found += zip(row.doc_ids, map(list, pieces))
+    expected, size = [], queries.SEQUENCE_TOKENS
+    for key, ids in zip(cleaned, library_ids(queries.BYTE_VOCABULARY, cleaned.values())):
+        expected += [(key, [*ids, 0][max(0, end - size) : end]) for end in range(len(ids) + 1, 0, -size)]
+    assert sorted(found) == sorted(expected)
+    assert (report["sequences"], report["tokens"]) == (len(records), sum(len(ids) for _, ids in expected))
+
+
+def test_an_empty_corpus_is_exported_as_empty_outputs(spark, tmp_path):
+    report = corpus_pipeline.export(spark, write_corpus(tmp_path / "in"), f"{tmp_path}/out")
+    assert (report["sequences"], report["tokens"], set(report["documents"].values())) == (0, 0, {0})
