@@ -60,9 +60,10 @@ def hot_keys(rows: DataFrame, key: str, *, fanout: int = 1, weight: str | None =
         fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / capacity)
         sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("size"))
     slices = F.least(F.ceil(F.col("size") / capacity), F.lit(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
-    table = sizes.where(F.col("size") > capacity).select(F.col(key).alias("key"), slices.cast("int").alias("slices"))
+    large = sizes.where(F.col("size") > capacity)
+    table = materialise(large.select(F.col(key).alias("key"), slices.cast("int").alias("slices")))
     count = table.count()
-    return HotKeys(materialise(table), count) if count else None
+    return HotKeys(table, count) if count else None
 
 
 def any_hot(*found: HotKeys | None) -> HotKeys | None:

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthline.operators.skew import HotKeys
@@ -33,6 +34,13 @@ def as_hot_keys(spark, slices):
     return HotKeys(table, len(slices)) if slices else None
 
 
+def with_read_counter(rows):
+    """Return the rows, and an accumulator that counts each of them every time that it is computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    noted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    return rows.where(noted()), reads
+
+
 def run_sql(source_dir, statement):
     """Run DuckDB SQL over a source folder and return the column names and rows."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ from hearthline.operators import skew
 from hearthline.operators.keys import exists_flag, is_admitted, latest_per_key
 from hearthline.operators.skew import hot_keys, spread_join
 from hearthline.plans import modelling_file, wide_view
-from tests.support import as_hot_keys, assert_same_rows, settings, write_tables
+from tests.support import as_hot_keys, assert_same_rows, settings, with_read_counter, write_tables
 
 DICE = random.Random(3)
 LEFT = [(DICE.choice([1, 1, 1, 2, 3, 4, None, None]), DICE.randrange(5)) for _ in range(120)]
@@ -106,3 +106,9 @@ def test_latest_row_is_kept_whole(spark):
     values = [("x", 1, 1), (None, 1, 2), ("z", 2, 1), ("z", 2, 1)]
     rows = spark.createDataFrame(values, "value string, key int, time int")
     assert_same_rows(latest_per_key(rows, ["key"], ["time"]).collect(), [(None, 1, 2), ("z", 2, 1)])
+
+
+def test_finding_hot_keys_takes_one_pass(spark):
+    rows, reads = with_read_counter(spark.range(300).selectExpr("id % 3 AS key", "10000 AS weight"))
+    assert hot_keys(rows, "key", weight="weight").table.count() == 3
+    assert reads.value == 300
