@@ -82,7 +82,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train a boosted model on a modelling file (CSV or Parquet), or score the file with a saved model."""
     features = [name for name in FEATURES if name not in args.without]
-    return run_model(spark, args.input, args.output, args.model_path, args.mode, model=args.model, features=features)
+    options = {"model": args.model, "features": features, "most_rows": args.most_rows}
+    return run_model(spark, args.input, args.output, args.model_path, args.mode, **options)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -153,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     model = command("model", _model, "input", "output", "model_path", "mode", mode=["train", "prediction"])
     model.add_argument("--model", choices=BOOSTED_MODELS, default="wide_boosting")
     model.add_argument("--without", nargs="+", choices=FEATURES, default=[], metavar="FEATURE", help="drop features")
+    model.add_argument("--most-rows", type=int, metavar="N", help="fit the trees on a sample of N rows, not on all")
     command("evaluate", _evaluate, "scores", "output")
     extract = command("extract", _extract, "connection_file", "table", "output")
     extract.add_argument("--connections", type=int, default=8)

@@ -64,6 +64,16 @@ def training_set(rows: DataFrame, *keep: str, tasks: int = TASKS_FOR_SMALL_SETS)
     return materialise(placed.repartition(partitions, "_lot").sortWithinPartitions("_lot").drop("_lot"))
 
 
+def at_most(rows: DataFrame, size: int) -> DataFrame:
+    """Return all rows or, if there are more, ``size`` of them chosen by hash: the same ones in any partitioning."""
+    count = rows.count()
+    if count <= size:
+        return rows
+    # A generous draw first, so that little more than the sample is sorted.
+    drawn = rows.withColumn("_lot", F.xxhash64("*")).where(F.pmod(F.xxhash64("_lot"), F.lit(count)) < 2 * size + 100)
+    return materialise(drawn.orderBy("_lot").limit(size).drop("_lot"))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small for Spark to split, because scoring a row costs far more than reading it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.models.base import prediction, training_set
+from hearthline.models.base import at_most, prediction, training_set
 from hearthline.models.features import FEATURES, Encoder, prepare_features
 from hearthline.models.trees import Boosting, TreeScorer
 from hearthline.operators.splits import train_or_test
@@ -28,9 +28,10 @@ def encoded_split(modelling_rows: DataFrame, features: Sequence[str] = FEATURES)
     return encoder, encoder.with_vector(labelled_split(prepared))
 
 
-def training_side(rows: DataFrame) -> DataFrame:
-    """Return the ``training_set`` of encoded rows that have a ``split``."""
-    return training_set(rows.where(F.col("split") == "train"))
+def training_side(rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Return the ``training_set`` of encoded rows that have a ``split``: of all, or of a sample of ``most_rows``."""
+    side = rows.where(F.col("split") == "train")
+    return training_set(side if most_rows is None else at_most(side, most_rows))
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,16 @@ class RiskModel:
     @classmethod
     def fit(cls, modelling_rows: DataFrame, learner: Boosting, features: Sequence[str] = FEATURES) -> RiskModel:
         """Fit on the labelled rows of the training tenancies."""
-        encoder, rows = encoded_split(modelling_rows, features)
-        return cls(features, encoder, learner.fit(training_side(rows)))
+        return cls.fit_prepared(prepare_features(modelling_rows, features), learner, features)
+
+    @classmethod
+    def fit_prepared(
+        cls, prepared: DataFrame, learner: Boosting, features: Sequence[str], most_rows: int | None = None
+    ) -> RiskModel:
+        """Fit on the result of ``prepare_features``. The vocabulary covers all rows, whatever ``most_rows`` is."""
+        encoder = Encoder.fit(prepared, features)
+        training = training_side(encoder.with_vector(labelled_split(prepared)), most_rows)
+        return cls(features, encoder, learner.fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
@@ -63,8 +72,11 @@ class RiskModel:
 
     def score(self, modelling_rows: DataFrame) -> DataFrame:
         """Return ``prepare_features`` of the rows, which may be a stream, with probability and prediction."""
-        encoded = self.encoder.with_vector(prepare_features(modelling_rows, self.features))
-        return self.trees.score(encoded).drop("features").select("*", prediction())
+        return self.score_prepared(prepare_features(modelling_rows, self.features))
+
+    def score_prepared(self, prepared: DataFrame) -> DataFrame:
+        """Add probability and prediction to the result of ``prepare_features``."""
+        return self.trees.score(self.encoder.with_vector(prepared)).drop("features").select("*", prediction())
 
     def importances(self) -> dict[str, float]:
         """Return each feature's share of the gain of all splits, a text feature having that of its indicators."""

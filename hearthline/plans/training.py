@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthline import __version__
 from hearthline.models.base import MOST_CONCURRENT_FITS, on_all_cores
-from hearthline.models.features import FEATURES, ROW_KEYS, label
+from hearthline.models.features import FEATURES, ROW_KEYS, label, prepare_features
 from hearthline.models.risk_model import RiskModel, encoded_split, labelled_split
 from hearthline.models.trees import GRADIENT_BOOSTING, WIDE_BOOSTING, Boosting
 from hearthline.models.validation import fold_measures, folded_set, out_of_fold_scores
@@ -40,19 +40,24 @@ def train(
     model_path: str,
     learner: Boosting,
     features: Sequence[str] = FEATURES,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Fit a model on the training tenancies of a modelling file, publish it, and score all labelled rows.
 
     Writes the ``test_scores`` and their ``roc_points`` as CSV, sets aside the ``unlabelled_rows``, and
-    reports their number and the test AUC.
+    reports their number and the test AUC. The ``prepared_features`` are stored once, and serve fitting and scoring.
+
+    Boosting passes over its rows once per tree level. ``most_rows`` bounds them by a sample, for files on which that
+    is too dear; by default the trees learn from all. Every row is scored either way.
     """
     outputs = Outputs(spark, result_path, "train")
     rows = read_modelling_file(spark, input_path, outputs)
-    model = RiskModel.fit(rows, learner, features)
+    prepared = outputs.table("prepared_features", prepare_features(on_all_cores(rows), features))
+    model = RiskModel.fit_prepared(prepared, learner, features, most_rows)
     with Versions(spark, model_path).publish() as folder:
         model.save(spark, folder)
 
-    scored = materialise(labelled_split(model.score(on_all_cores(rows))))
+    scored = materialise(labelled_split(model.score_prepared(prepared)))
     held_out = scored.where(F.col("split") == "test").drop("split")
     counts = materialise(threshold_counts(held_out, "probability"))
     outputs.csvs(test_scores=held_out, roc_points=roc_points(counts))
@@ -82,10 +87,11 @@ def run_model(
     *,
     model: str = "wide_boosting",
     features: Sequence[str] = FEATURES,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Train a boosted model on a modelling file, or score the file with a saved one."""
     if mode == "train":
-        return train(spark, input_path, result_path, model_path, BOOSTED_MODELS[model], features)
+        return train(spark, input_path, result_path, model_path, BOOSTED_MODELS[model], features, most_rows)
     if mode == "prediction":
         return predict(spark, input_path, result_path, model_path)
     raise ValueError(f"the mode must be 'train' or 'prediction', not {mode!r}")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.models.base import at_most
 from hearthline.models.features import FEATURES
 from hearthline.models.risk_model import RiskModel, encoded_split
 from hearthline.models.trees import Boosting, Forest
@@ -66,6 +67,22 @@ def test_saved_model_scores_unlabelled_csv_with_fewer_categories_alike(spark, me
     assert len(read_export(Outputs(spark, f"{tmp_path}/out").current("scores"))) == len(again)
 
 
+def test_a_bounded_fit_learns_from_the_sample_and_scores_every_row(spark, medium_source, trained, tmp_path):
+    path, model_path = table_path(medium_source, "modelling_table"), f"{tmp_path}/model"
+    scores = training.train(spark, path, str(tmp_path), model_path, FEW_TREES, most_rows=300)
+    assert sorted(row.row_no for row in scores.collect()) == sorted(trained[1].index)
+    model = RiskModel.load(spark, Versions(spark, model_path).latest())
+    assert model.trees.model.trees[0]._java_obj.rootNode().impurityStats().rawCount() == 300
+    assert model.encoder == RiskModel.load(spark, trained[0].current("model")).encoder
+
+
+def test_a_bounded_sample_is_the_same_in_any_partitioning(spark):
+    first, second = (sorted(at_most(spark.range(0, 5_000, 1, parts), 200).collect()) for parts in (1, 7))
+    assert first == second and len(first) == 200
+    assert np.mean(first) == pytest.approx(2_500, abs=300)
+    assert at_most(spark.range(50), 200).count() == 50
+
+
 def test_an_unseen_category_sets_no_indicator(spark, medium_source, trained):
     model = RiskModel.load(spark, trained[0].current("model"))
     rows = read_table(spark, medium_source, "modelling_table")
