@@ -34,7 +34,7 @@ from hearthline.plans.occupancy import (
     stay_spans,
 )
 from hearthline.plans.persons import PERSON_INDICATORS, encode_persons
-from hearthline.session import materialise
+from hearthline.session import map_concurrently, materialise
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.tables import Tables, read_tables
 
@@ -106,7 +106,7 @@ def with_household(
     encodings: Sequence[OneHot] = PERSON_INDICATORS,
 ) -> DataFrame:
     """Add to ``typed_events`` the household on their day: counts by age, ages, and counts per personal category."""
-    spans = materialise(stay_spans(stays, as_of))
+    events, spans = map_concurrently(events.sparkSession, materialise, [events, stay_spans(stays, as_of)])
     counts = household_counts(events, household_changes(spans, limits, encodings))
     leading = [*EVENT_DAY, "num_children", "num_adults", "num_oaps", "avg_adult_age", "main_ten_age"]
     households = counts.join(_main_tenant_ages(events, spans), EVENT_DAY, "left")

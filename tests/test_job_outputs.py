@@ -20,8 +20,8 @@ from hearthline.plans.wide_view import tenancy_wide_view, wide_view_row_forecast
 from hearthline.plans.wide_view_sql import WIDE_VIEW
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.schemas import SchemaError
-from hearthline.sources.tables import read_table
-from tests.support import assert_same_rows, pairwise_auc, read_export, run_sql, write_tables
+from hearthline.sources.tables import read_table, read_tables
+from tests.support import assert_same_rows, pairwise_auc, read_export, run_sql, with_read_counter, write_tables
 
 EVENT_DAY = date(2013, 6, 1)
 
@@ -91,6 +91,13 @@ def test_age_limits_and_open_stays(spark, tmp_path, outputs):
     assert len(read_export(outputs.current("events_without_residents"))) == 1
 
 
+def test_households_are_attached_in_one_pass_over_the_events(spark, small_source):
+    lines = read_table(spark, small_source, "arrears_events")
+    counted, reads = with_read_counter(events.typed_events(lines))
+    stays = households.clean_stays(read_tables(spark, small_source, *households.HOUSEHOLD_TABLES))
+    assert len(events.with_household(counted, stays).collect()) == lines.count() == reads.value
+
+
 def test_person_encodings_can_be_chosen(spark, small_source):
     encodings = [OneHot("language", "speaks", ["SPANISH"], other="else")]
     indicators = person_category_indicators(spark, small_source, encodings=encodings).toPandas().set_index("person_ref")
