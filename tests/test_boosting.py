@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from hearthline.models import boosting_passes
 from hearthline.models.base import score_all, training_set
 from hearthline.models.trees import Boosting, TreeScorer, fit_boosted
-from hearthline.models.validation import grid_search
+from hearthline.models.validation import fold_measures, grid_search, out_of_fold_scores
 from tests.support import assert_same_rows, settings
 
 SMALL_SLICES = {"spark.hearthline.rowsPerSlice": "8000"}
@@ -58,3 +58,11 @@ def test_a_grid_search_grows_all_settings_and_folds_together(spark, folded, fits
     with settings(spark, SMALL_SLICES):
         assert_same_rows(grid_search(folded, grid).collect(), separate)
     assert fits_per_round == [4, 4]
+
+
+def test_cross_validation_grows_both_models_and_all_folds_together(spark, folded, fits_per_round):
+    learners = {"shallow": Boosting(1, n_trees=2), "wide": Boosting(3, n_trees=2, min_leaf_rows=20)}
+    separate = fold_measures(out_of_fold_scores(folded, learners)).collect()
+    with settings(spark, SMALL_SLICES):
+        assert_same_rows(fold_measures(out_of_fold_scores(folded, learners)).collect(), separate)
+    assert fits_per_round == [4, 4]
