@@ -6,7 +6,9 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from hearthline.models import boosting_passes
 from hearthline.models.base import score_all, training_set
-from hearthline.models.trees import Boosting, TreeScorer, fit_boosted
+from hearthline.models.linear import NaiveBayes
+from hearthline.models.stacking import Stack
+from hearthline.models.trees import Boosting, Forest, TreeScorer, fit_boosted
 from hearthline.models.validation import fold_measures, grid_search, out_of_fold_scores
 from tests.support import assert_same_rows, settings
 
@@ -66,3 +68,11 @@ def test_cross_validation_grows_both_models_and_all_folds_together(spark, folded
     with settings(spark, SMALL_SLICES):
         assert_same_rows(fold_measures(out_of_fold_scores(folded, learners)).collect(), separate)
     assert fits_per_round == [4, 4]
+
+
+def test_the_boosted_bases_of_a_stack_are_grown_for_all_folds_together(spark, folded, fits_per_round):
+    learners = {"stack": Stack({"p_boosted": Boosting(2, n_trees=2), "p_forest": Forest(2, n_trees=2)}, NaiveBayes())}
+    separate = fold_measures(out_of_fold_scores(folded, learners)).collect()
+    with settings(spark, SMALL_SLICES):
+        assert_same_rows(fold_measures(out_of_fold_scores(folded, learners)).collect(), separate)
+    assert fits_per_round == [2, 2]
