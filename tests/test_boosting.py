@@ -1,11 +1,13 @@
 """Boosting in shared passes over binned rows, against Spark ML's own learner."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from hearthline.models import boosting_passes
 from hearthline.models.base import score_all, training_set
+from hearthline.models.binned_rows import ROOT, blocks, split_sums
 from hearthline.models.linear import NaiveBayes
 from hearthline.models.stacking import Stack
 from hearthline.models.trees import Boosting, Forest, TreeScorer, fit_boosted
@@ -76,3 +78,12 @@ def test_the_boosted_bases_of_a_stack_are_grown_for_all_folds_together(spark, fo
     with settings(spark, SMALL_SLICES):
         assert_same_rows(fold_measures(out_of_fold_scores(folded, learners)).collect(), separate)
     assert fits_per_round == [2, 2]
+
+
+def test_rows_in_the_same_bins_are_held_once_and_all_counted():
+    values = np.arange(1_000.0)
+    batch = pa.record_batch({"features": values[:, None].tolist(), "label": 1 * (values >= 900), "fold": [0] * 1_000})
+    (block,) = blocks([batch[:300], batch[300:]], [np.array([499.5])], fits=1)
+    assert sorted(block.copies) == [100, 400, 500]
+    sums = split_sums(block, {0: np.zeros(3)}, {0: (1, {}, [ROOT])}, widths=[1], unit=2**-20)
+    assert sums.tolist() == [[[1_000, 500], [-1_600, -1_000]]]
