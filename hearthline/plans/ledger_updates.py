@@ -50,13 +50,17 @@ class ClosingBalances:
         """Return the closing balances of ``usable_entries`` that the table does not hold."""
         return closing_balances(entries).join(self.read(), entries.columns, "left_anti")
 
+    def held_for(self, tenancies: DataFrame) -> DataFrame:
+        """Return the entries that all batches have stored for some tenancies. Only their buckets are read."""
+        stored = self.table.read(self.table.parts_of(tenancies))
+        return spread_join(stored, tenancies, "tenancy_ref", "left_semi", hot_left=hot_keys(stored, "tenancy_ref"))
+
     def history_with(self, entries: DataFrame) -> DataFrame:
         """Return the ``monthly_history`` of the tenancies that ``usable_entries`` touch, as if those were merged.
 
         Only their buckets are read, and other tenancies are left out before anything is summed.
         """
-        touched, stored = entries.select("tenancy_ref").distinct(), self.table.read(self.table.parts_of(entries))
-        theirs = spread_join(stored, touched, "tenancy_ref", "left_semi", hot_left=hot_keys(stored, "tenancy_ref"))
+        theirs = self.held_for(entries.select("tenancy_ref").distinct())
         return monthly_history(closing_balances(theirs.unionByName(entries)))
 
 

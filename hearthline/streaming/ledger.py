@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from hearthline.functions.categories import flag
 from hearthline.operators.columns import union_by_name
 from hearthline.operators.keys import latest_per_key
-from hearthline.plans.ledger import LONG_TERM_MONTHS, recency, usable_entries, weekly_entries
+from hearthline.plans.ledger import (
+    LONG_TERM_MONTHS,
+    closing_balances,
+    monthly_history,
+    recency,
+    usable_entries,
+    weekly_entries,
+)
 from hearthline.plans.ledger_updates import ClosingBalances
-from hearthline.session import map_concurrently
+from hearthline.session import map_concurrently, materialise
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.stored_tables import AppendTable, StoredTable
 from hearthline.streaming.runner import for_each_batch
@@ -137,11 +144,14 @@ def track_long_term_alerts(
     alerts = StoredTable(outputs.spark, outputs.path("alerts"), ALERTS_SCHEMA, by_key="tenancy_ref")
 
     def apply(entries: DataFrame, batch: str) -> None:
-        if not alerts.has_batch(batch):
-            buckets = alerts.parts_of(entries)
-            untouched = alerts.read(buckets).join(entries.select("tenancy_ref").distinct(), "tenancy_ref", "left_anti")
-            alerts.write(untouched.unionByName(long_term_alerts(closing.history_with(entries))), batch, buckets)
+        # The balances go first, so that the entries are reduced once and the alerts read only what is left of them.
         closing.merge(entries, batch)
+        if not alerts.has_batch(batch):
+            touched = materialise(entries.select("tenancy_ref").distinct())
+            buckets = alerts.parts_of(touched)
+            untouched = alerts.read(buckets).join(touched, "tenancy_ref", "left_anti")
+            history = monthly_history(closing_balances(closing.held_for(touched)))
+            alerts.write(untouched.unionByName(long_term_alerts(history)), batch, buckets)
 
     for_each_batch(usable_entries(stream), outputs, apply, interval)
     return alerts.read()

@@ -98,6 +98,20 @@ def test_long_term_alerts(interrupted, ledger):
     assert_same_rows(interrupted(streams.track_long_term_alerts, "rent_ledger", "alerts").collect(), at_once)
 
 
+def test_alerts_reduce_each_entry_once_and_survive_a_stop_in_the_balances(interrupted, ledger, monkeypatch):
+    sources, write = set(), stored_tables.StoredTable.write
+
+    def note_and_write(table, rows, *arguments):
+        sources.update(file.split("/out/")[-1].split("/")[0] for file in rows.inputFiles())
+        assert "closing_balances" in sources
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(stored_tables.StoredTable, "write", note_and_write)
+    alerts = interrupted(streams.track_long_term_alerts, "rent_ledger", "closing_balances")
+    assert_same_rows(alerts.collect(), streams.long_term_alerts(ledger_history(ledger)).collect())
+    assert sources <= {"closing_balances", "alerts"}
+
+
 def test_event_households(spark, awkward_source, interrupted):
     stays = read_stays(spark, awkward_source)
     described = interrupted(describe_event_households, "arrears_events", "event_households", stays)
