@@ -30,6 +30,8 @@ if TYPE_CHECKING:
 BINS = 32
 ROWS_FOR_EDGES = 10_000
 MOST_MARGINS_PER_TASK = 50_000_000
+# With this many partitions per task, the tasks are about even without a shuffle.
+FEWEST_PARTITIONS_MERGED = 4
 # The sums of more tasks than this are added up on the executors first.
 MOST_SUMS_TO_DRIVER = 64
 # After this many trees the margins are worked out from the binned rows again, which keeps their lineage short.
@@ -109,9 +111,9 @@ def _edges_of(values: np.ndarray, expected: float) -> np.ndarray:
     return np.array(edges)
 
 
-def _bin_edges(rows: DataFrame, seed: int) -> list[np.ndarray]:
-    """Return each feature's bin edges, from the sample that Spark ML draws for them with this seed."""
-    spark, count = rows.sparkSession, rows.count()
+def bin_edges(rows: DataFrame, count: int, seed: int) -> list[np.ndarray]:
+    """Return each feature's bin edges, from the sample of the ``count`` rows that Spark ML draws with this seed."""
+    spark = rows.sparkSession
     if count == 0:
         raise ValueError("there are no labelled rows to train on")
     share, features = min(1.0, ROWS_FOR_EDGES / count), rows.select("features")._jdf
@@ -123,16 +125,18 @@ def _bin_edges(rows: DataFrame, seed: int) -> list[np.ndarray]:
     return [_edges_of(column, share * count) for column in values.T]
 
 
-def _binned(training: DataFrame, edges: Sequence[np.ndarray], fits: int) -> RDD:
+def _binned(training: DataFrame, count: int, edges: Sequence[np.ndarray], fits: int) -> RDD:
     """Return the rows as cached blocks. Passes are short, so there is one task per core unless it gets too large."""
-    margins, cores = training.count() * fits, training.sparkSession.sparkContext.defaultParallelism
+    margins, cores = count * fits, training.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(margins / MOST_MARGINS_PER_TASK / cores)
     tasks = min(waves * cores, math.ceil(margins / rows_per_slice(training)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks(batches, edges, fits))
 
-    rows = training.repartition(tasks).select(feature_array(training).alias("features"), "label", "fold")
+    merges_evenly = training.rdd.getNumPartitions() >= FEWEST_PARTITIONS_MERGED * tasks
+    dealt = training.coalesce(tasks) if merges_evenly else training.repartition(tasks)
+    rows = dealt.select(feature_array(training).alias("features"), "label", "fold")
     packed = rows.mapInArrow(pack, "block binary").rdd
     return packed.map(lambda row: (pickle.loads(row.block), {})).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
@@ -153,16 +157,21 @@ def _grow_trees(state: RDD, fits: Mapping[int, _Fit], widths: Sequence[int], uni
             fit.grow_level(answers)
 
 
-def boost(training: DataFrame, models: Sequence[tuple[Boosting, int]], seed: int) -> tuple[int, list[list[Tree]]]:
+def boost(
+    training: DataFrame, fold_sizes: Mapping[int, int], models: Sequence[tuple[Boosting, int]], seed: int
+) -> tuple[int, list[list[Tree]]]:
     """Return the number of features, and the trees of each pair of a setting and the ``fold`` that it must not see."""
-    folds = sorted({fold for _, fold in models})
-    parts = [training.where(F.col("fold") != fold) for fold in folds]
-    own = dict(zip(folds, map_concurrently(training.sparkSession, lambda part: _bin_edges(part, seed), parts)))
+    count, folds = sum(fold_sizes.values()), sorted({fold for _, fold in models})
+
+    def edges_without(fold: int) -> list[np.ndarray]:
+        return bin_edges(training.where(F.col("fold") != fold), count - fold_sizes.get(fold, 0), seed)
+
+    own = dict(zip(folds, map_concurrently(training.sparkSession, edges_without, folds)))
     edges = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*own.values())]
     fits = [_Fit(setting, fold, edges, own[fold]) for setting, fold in models]
     # A residual is at most 4, so this is the finest unit in which a double holds every sum of them exactly.
-    unit = 2.0 ** ((4 * training.count()).bit_length() - 53)
-    state = binned = _binned(training, edges, len(fits))
+    unit = 2.0 ** ((4 * count).bit_length() - 53)
+    state = binned = _binned(training, count, edges, len(fits))
     try:
         for done in range(max(fit.setting.n_trees for fit in fits)):
             unfinished = {number: fit for number, fit in enumerate(fits) if done < fit.setting.n_trees}

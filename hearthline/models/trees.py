@@ -94,9 +94,10 @@ def fit_boosted(
         setting, fold = model
         return _fit(GBTClassifier(**setting.params), training.where(F.col("fold") != fold))
 
-    if not models or training.count() * len(models) <= rows_per_slice(training):
+    fold_sizes = dict(training.groupBy("fold").count().collect()) if models else {}
+    if sum(fold_sizes.values()) * len(models) <= rows_per_slice(training):
         return dict(zip(models, map_concurrently(spark, fit_alone, models, parallelism)))
-    width, ensembles = boost(training, models, SEED)
+    width, ensembles = boost(training, fold_sizes, models, SEED)
     grown = [(trees, width, setting.params | WORKING_COLUMNS) for (setting, _), trees in zip(models, ensembles)]
     loaded = map_concurrently(spark, lambda parts: as_spark_model(spark, *parts), grown, parallelism)
     return dict(zip(models, map(TreeScorer, loaded)))

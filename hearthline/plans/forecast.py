@@ -13,7 +13,7 @@ from hearthline.models.features import Encoder
 from hearthline.models.trees import WIDE_BOOSTING
 from hearthline.operators.curves import roc_auc, threshold_counts
 from hearthline.plans.ledger import LONG_TERM_MONTHS, ledger_history, tenancy_type
-from hearthline.session import materialise
+from hearthline.session import materialise_columns
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.tables import read_table
 
@@ -86,7 +86,8 @@ def arrears_forecast_backtest(
 
     Writes the ``forecast`` as CSV, and reports the accuracy and AUC on the labelled rows of the test month.
     """
-    snapshots = materialise(arrears_history_snapshots(spark, source_dir, horizon_months=horizon_months))
+    history = arrears_history_snapshots(spark, source_dir, horizon_months=horizon_months)
+    snapshots = materialise_columns(history, "history_snapshots")
     outputs = Outputs(spark, output_dir, "arrears_forecast_backtest")
     scores = outputs.table("scores", backtest(snapshots, forecast_month, horizon_months, learner))
     outputs.csv("forecast", scores.where("split = 'forecast'"))

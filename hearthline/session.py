@@ -72,6 +72,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet, for many rows of which later steps read only some columns."""
+    folder = new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 10
 ) -> list[Result]:

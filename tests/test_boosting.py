@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 
 from hearthline.models import boosting_passes
@@ -80,6 +81,19 @@ def test_the_boosted_bases_of_a_stack_are_grown_for_all_folds_together(spark, fo
     assert fits_per_round == [2, 2]
 
 
+def test_many_partitions_are_binned_without_a_shuffle_or_a_recount(spark, folded, monkeypatch):
+    learner, frame, calls = Boosting(3, n_trees=2), type(folded), []
+    training = folded.repartition(8).checkpoint()
+    separate = learner.fit(training)
+    with monkeypatch.context() as patch, settings(spark, SMALL_SLICES):
+        patch.setattr(SparkContext, "defaultParallelism", 2)
+        for method in (frame.count, frame.repartition):
+            patch.setattr(frame, method.__name__, lambda *given, call=method: calls.append(call) or call(*given))
+        shared = learner.fit(training)
+    assert calls == []
+    assert_same_model(shared, separate, folded)
+
+
 def test_rows_in_the_same_bins_are_held_once_and_all_counted():
     values = np.arange(1_000.0)
     batch = pa.record_batch({"features": values[:, None].tolist(), "label": 1 * (values >= 900), "fold": [0] * 1_000})
