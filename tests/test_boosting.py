@@ -13,6 +13,9 @@ from hearthline.models.linear import NaiveBayes
 from hearthline.models.stacking import Stack
 from hearthline.models.trees import Boosting, Forest, TreeScorer, fit_boosted
 from hearthline.models.validation import fold_measures, grid_search, out_of_fold_scores
+from hearthline.plans import studies
+from hearthline.sources.outputs import Outputs
+from hearthline.sources.tables import read_table
 from tests.support import assert_same_rows, settings
 
 SMALL_SLICES = {"spark.hearthline.rowsPerSlice": "8000"}
@@ -81,6 +84,15 @@ def test_the_boosted_bases_of_a_stack_are_grown_for_all_folds_together(spark, fo
     assert fits_per_round == [2, 2]
 
 
+def test_a_comparison_grows_its_boosted_models_together(spark, small_source, fits_per_round, tmp_path):
+    rows, outputs = read_table(spark, small_source, "modelling_table"), Outputs(spark, str(tmp_path))
+    learners = {"wide": Boosting(2, n_trees=2), "naive_bayes": NaiveBayes(), "shallow": Boosting(1, n_trees=2)}
+    with settings(spark, {"spark.hearthline.rowsPerSlice": "200"}):
+        table = studies.compare_models(rows, outputs, learners).collect()
+    assert fits_per_round == [2, 2]
+    assert sorted(line.model for line in table) == ["shallow", "wide"]
+
+
 def test_many_partitions_are_binned_without_a_shuffle_or_a_recount(spark, folded, monkeypatch):
     learner, frame, calls = Boosting(3, n_trees=2), type(folded), []
     training = folded.repartition(8).checkpoint()
