@@ -93,6 +93,15 @@ def test_a_comparison_grows_its_boosted_models_together(spark, small_source, fit
     assert sorted(line.model for line in table) == ["shallow", "wide"]
 
 
+def test_a_stack_grows_its_boosted_bases_together(spark, folded, fits_per_round):
+    bases = {"p_wide": Boosting(3, n_trees=2), "p_bayes": NaiveBayes(), "p_shallow": Boosting(1, n_trees=2)}
+    with settings(spark, SMALL_SLICES):
+        shared = Stack(bases, NaiveBayes()).fit(folded).bases
+    assert fits_per_round == [2, 2] and list(shared) == list(bases)
+    for name in ("p_wide", "p_shallow"):
+        assert_same_model(shared[name], bases[name].fit(folded), folded)
+
+
 def test_many_partitions_are_binned_without_a_shuffle_or_a_recount(spark, folded, monkeypatch):
     learner, frame, calls = Boosting(3, n_trees=2), type(folded), []
     training = folded.repartition(8).checkpoint()
