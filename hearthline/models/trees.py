@@ -25,6 +25,8 @@ from hearthline.session import map_concurrently
 
 SEED = 1234
 NO_FOLD = -1
+# The two ways of growing a forest draw different samples, so no session setting may choose between them.
+MOST_ROWS_FOR_PLAIN_FOREST = 200_000
 # These names cannot clash with those of the rows to be scored.
 WORKING_COLUMNS = {
     "featuresCol": "_vector",
@@ -123,8 +125,8 @@ class Forest:
     n_trees: int = 100
 
     def fit(self, training: DataFrame) -> TreeScorer | ForestScorer:
-        """Fit all trees together, level by level: by Spark ML up to one task's worth of rows, else on binned rows."""
-        if self.max_depth > 0 and (count := training.count()) > rows_per_slice(training):
+        """Fit all trees together, level by level: by Spark ML if the rows are few, else on binned rows."""
+        if self.max_depth > 0 and (count := training.count()) > MOST_ROWS_FOR_PLAIN_FOREST:
             return grow_forest(training, count, self.n_trees, self.max_depth, SEED)
         classifier = RandomForestClassifier(
             maxDepth=self.max_depth, numTrees=self.n_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED

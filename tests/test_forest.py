@@ -13,8 +13,6 @@ from hearthline.models.forest_passes import ForestScorer
 from hearthline.models.trees import SEED, Forest
 from tests.support import settings
 
-SMALL_SLICES = {"spark.hearthline.rowsPerSlice": "5"}
-
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -50,11 +48,11 @@ def test_each_tree_has_its_own_bootstrap_sample_and_a_root_of_the_features():
     assert {len(offer) for offer in offers} == {7} and set().union(*offers) == set(range(45))
 
 
-def test_many_rows_are_grown_in_passes_and_predicted_as_well(spark, rows):
+def test_many_rows_are_grown_in_passes_and_predicted_as_well(rows, monkeypatch):
     training = training_set(rows.where("id < 18000"))
     scorers = {"expected": Forest().fit(training)}
-    with settings(spark, SMALL_SLICES):
-        scorers["found"] = forest = Forest().fit(training)
+    monkeypatch.setattr(trees, "MOST_ROWS_FOR_PLAIN_FOREST", 5)
+    scorers["found"] = forest = Forest().fit(training)
     assert isinstance(forest, ForestScorer) and [len(tree.levels) for tree in forest.trees] == [10] * 100
     scores = score_all(scorers, rows.where("id >= 18000")).toPandas()
     assert (scores.found - scores.expected).abs().mean() < 0.02
@@ -63,16 +61,17 @@ def test_many_rows_are_grown_in_passes_and_predicted_as_well(spark, rows):
 
 
 def test_passes_do_not_depend_on_the_cores_or_on_the_order_of_rows(spark, rows, monkeypatch):
+    monkeypatch.setattr(trees, "MOST_ROWS_FOR_PLAIN_FOREST", 5)
     scorers = {}
     for cores, arranged in ((2, rows), (5, rows.repartition(7))):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        with settings(spark, SMALL_SLICES | {"spark.sql.execution.arrow.maxRecordsPerBatch": str(500 * cores)}):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(500 * cores)}):
             scorers[f"on_{cores}"] = Forest(4, n_trees=5).fit(training_set(arranged))
     assert score_all(scorers, rows).where("on_2 = on_5").count() == 24_000
 
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_passes_over_a_single_label_always_predict_it(spark, label):
+def test_passes_over_a_single_label_always_predict_it(spark, label, monkeypatch):
     alike = spark.range(6).selectExpr("array(double(id), 1D) AS features", f"{label} AS label")
-    with settings(spark, SMALL_SLICES):
-        assert set(Forest(n_trees=20).fit(training_set(alike)).score(alike).toPandas().probability) == {label}
+    monkeypatch.setattr(trees, "MOST_ROWS_FOR_PLAIN_FOREST", 5)
+    assert set(Forest(n_trees=20).fit(training_set(alike)).score(alike).toPandas().probability) == {label}
