@@ -174,6 +174,21 @@ def test_a_stack_sees_only_its_bases_probabilities(spark, awkward_source, short_
     np.testing.assert_allclose(scores.probability, expected, atol=1e-4)
 
 
+def test_a_stack_asks_its_bases_about_each_row_once(spark, modelling_rows):
+    asked = spark.sparkContext.accumulator(0)
+    opinion = F.udf(lambda features: asked.add(1) or 0.5, "double")
+
+    class Counted:
+        def fit(self, training):
+            return self
+
+        def score(self, rows, output):
+            return rows.withColumn(output, opinion("features"))
+
+    scores = studies.split_scores(modelling_rows, Stack({"p_counted": Counted()}, NaiveBayes())).collect()
+    assert asked.value == len(scores) > 0
+
+
 def test_tree_cross_validation_equals_separate_fits(spark, awkward_source, short_stacks):
     table = studies.tree_learner_cross_validation(spark, awkward_source, folds=2, parallelism=1).toPandas()
     folded = folded_set(encoded_split(read_table(spark, awkward_source, "modelling_table"))[1], 2)
