@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import sys
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from types import SimpleNamespace as Block
@@ -15,7 +17,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2**24
-CODES_PER_BUNDLE = 2048
+# Every pass copies each block to Python and sweeps it many times, which is quickest within the processor's cache.
+BLOCK_ROWS = 40_000
+CODES_PER_BUNDLE = 256
+MOST_OBJECTS_SWEPT = 20_000
 ROOT = 1
 
 # By node, its feature and the last bin that goes left. The children of node n are 2n and 2n + 1.
@@ -24,6 +29,16 @@ Splits = Mapping[int, tuple[int, int]]
 Step = tuple[Splits, Mapping[int, float]]
 
 
+def settle_worker() -> None:
+    """Exempt the modules that this worker has loaded from garbage collection.
+
+    PySpark collects garbage after every task, and a sweep over pandas and Arrow takes longer than a task of a pass.
+    """
+    if len(gc.get_objects()) > MOST_OBJECTS_SWEPT:
+        gc.collect()
+        gc.freeze()
+
+
 def _bundles(bins: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
     """Give neighbouring features one code per combination that occurs, so that one count serves them all."""
     first, codes = 0, np.zeros(bins.shape[1], np.intp)
@@ -36,33 +51,39 @@ def _bundles(bins: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
     yield range(first, len(bins)), codes
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.promote_types(np.min_scalar_type(numbers.min()), np.min_scalar_type(numbers.max())))
+
+
 def _block(bins: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Block:
     """Pack binned rows. Those that no tree can tell apart are kept once, with their number."""
     tables, columns = [], []
+    bins = _narrow(bins)
     for features, codes in _bundles(bins):
         examples = np.zeros(codes.max() + 1, np.intp)
         examples[codes] = np.arange(len(codes))
-        tables.append({feature: bins[feature, examples] for feature in features})
-        columns.append(codes.astype(np.uint16))
-    keys = np.array([*columns, labels, folds])
+        tables.append((features, bins[features.start : features.stop].take(examples, axis=1)))
+        columns.append(_narrow(codes))
+    folds = _narrow(folds)
+    keys = np.array([*columns, labels.astype(np.uint8), folds])
     order = np.lexsort(keys)
     starts = np.flatnonzero(np.r_[True, np.diff(keys[:, order]).any(axis=0)])
-    kept, copies = order[starts], np.diff(starts, append=len(order)).astype(np.int32)
+    kept, copies = order[starts], _narrow(np.diff(starts, append=len(order)))
     signs = 2 * labels[kept].astype(np.int8) - 1
     return Block(tables=tables, codes=[codes[kept] for codes in columns], signs=signs, folds=folds[kept], copies=copies)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray], fits: int) -> Iterator[Block]:
     """Turn batches of features, label and fold into blocks that stay small with a margin per row and fit."""
-    parts, size = [], 0
+    parts, size, most = [], 0, min(BLOCK_ROWS, BLOCK_BYTES // (len(edges) + 8 * fits))
     for batch in batches:
         values = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(edges))
         if not np.isfinite(values).all() or not np.isin(batch["label"], (0, 1)).all():
             raise ValueError("features must be finite numbers, and labels 0 or 1")
         bins = np.array([np.searchsorted(own, column) for own, column in zip(edges, values.T)], np.uint16)
         parts.append((bins, np.array(batch["label"]), np.array(batch["fold"])))
-        size += len(batch) * (len(edges) + 8 * fits)
-        if size >= BLOCK_BYTES:
+        size += len(batch)
+        if size >= most:
             yield _block(*map(np.hstack, zip(*parts)))
             parts, size = [], 0
     if size:
@@ -70,8 +91,17 @@ def blocks(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray], fits:
 
 
 def _bin_reader(block: Block) -> Callable[[int], np.ndarray]:
-    places = {feature: (table[feature], codes) for table, codes in zip(block.tables, block.codes) for feature in table}
-    return cache(lambda feature: np.take(*places[feature]))
+    firsts = [features.start for features, _ in block.tables]
+
+    def bins_of(feature: int) -> np.ndarray:
+        bundle = bisect_right(firsts, feature) - 1
+        table, codes = block.tables[bundle][1][feature - firsts[bundle]], block.codes[bundle]
+        if table.itemsize > 1 or codes.itemsize > 1:
+            return table.take(codes)
+        # Bytes are looked up as they are, whereas ``take`` first widens every code to 64 bits.
+        return np.frombuffer(bytearray(codes).translate(table.tobytes().ljust(256)), np.uint8)
+
+    return cache(bins_of)
 
 
 def _members(splits: Splits, bins_of: Callable[[int], np.ndarray], at_root: np.ndarray) -> dict[int, np.ndarray]:
@@ -103,19 +133,21 @@ def split_sums(
     ``wanted`` holds, by fit, the fold that it leaves out, its splits so far and the nodes. Residuals are rounded to
     multiples of ``unit``, so that their sums are exact in any order. The result has the shape (nodes, 2, 1 + edges).
     """
-    bins_of, sizes = _bin_reader(block), [int(codes.max()) + 1 for codes in block.codes]
-    histograms = [[] for _ in sizes]
+    bins_of, histograms = _bin_reader(block), [[] for _ in block.tables]
     for fit, (fold, splits, nodes) in wanted.items():
         members = _members(splits, bins_of, block.folds != fold)
         for node in nodes:
-            rows = np.flatnonzero(members[node])
-            signs, copies = block.signs.take(rows), block.copies.take(rows).astype(float)
-            residuals = copies * np.rint(4 / unit * signs / (1 + np.exp(2 * signs * margins[fit].take(rows)))) * unit
-            for histogram, codes, size in zip(histograms, block.codes, sizes):
-                own = codes.take(rows).astype(np.intp)
+            rows = slice(None) if members[node].all() else np.flatnonzero(members[node])
+            signs, copies = block.signs[rows].astype(float), block.copies[rows].astype(float)
+            residuals = copies * np.rint(4 / unit * signs / (1 + np.exp(2 * signs * margins[fit][rows]))) * unit
+            for histogram, codes, (_, table) in zip(histograms, block.codes, block.tables):
+                own, size = codes[rows].astype(np.intp), table.shape[1]
                 histogram += [np.bincount(own, copies, size), np.bincount(own, residuals, size)]
-    sums = [np.sum(histograms[0], axis=1, keepdims=True)]
-    for histogram, table in zip(histograms, block.tables):
-        goes_left = np.vstack([bins <= np.arange(widths[feature])[:, None] for feature, bins in table.items()])
+    sums, starts = [np.sum(histograms[0], axis=1, keepdims=True)], np.cumsum([0, *widths])
+    owners = np.repeat(np.arange(len(widths)), widths)
+    last_bins = (np.arange(len(owners)) - starts[owners]).astype(np.uint16)
+    for histogram, (features, table) in zip(histograms, block.tables):
+        own = slice(starts[features.start], starts[features.stop])
+        goes_left = table[owners[own] - features.start] <= last_bins[own, None]
         sums.append(np.array(histogram, float) @ goes_left.astype(float).T)
-    return np.hstack(sums).reshape(-1, 2, 1 + sum(widths))
+    return np.hstack(sums).reshape(-1, 2, 1 + len(owners))

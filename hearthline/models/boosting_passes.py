@@ -15,12 +15,12 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.models.base import feature_array
-from hearthline.models.binned_rows import ROOT, Step, advanced, blocks, split_sums
+from hearthline.models.binned_rows import ROOT, Step, advanced, blocks, settle_worker, split_sums
 from hearthline.operators.skew import rows_per_slice
 from hearthline.session import map_concurrently
 
@@ -36,6 +36,7 @@ FEWEST_PARTITIONS_MERGED = 4
 MOST_SUMS_TO_DRIVER = 64
 # After this many trees the margins are worked out from the binned rows again, which keeps their lineage short.
 TREES_PER_LINEAGE = 20
+WANTED_PROPERTY = "hearthline.wantedNodes"
 
 
 @dataclass
@@ -146,13 +147,23 @@ def _after(state: RDD, steps: Mapping[int, Sequence[Step]]) -> RDD:
 
 
 def _grow_trees(state: RDD, fits: Mapping[int, _Fit], widths: Sequence[int], unit: float) -> None:
-    """Add a tree to every fit, in one pass per level."""
+    """Add a tree to every fit, in one pass per level.
+
+    Setting up an RDD takes about as long as a pass, so all levels run the same one and name their nodes per job.
+    """
+
+    def sums_of_task(parts: Iterator[tuple]) -> list[np.ndarray]:
+        settle_worker()
+        asked = pickle.loads(bytes.fromhex(TaskContext.get().getLocalProperty(WANTED_PROPERTY)))
+        return [sum(split_sums(*part, asked, widths, unit) for part in parts)]
+
+    sums, has_many_tasks = state.mapPartitions(sums_of_task), state.getNumPartitions() > MOST_SUMS_TO_DRIVER
     for fit in fits.values():
         fit.begin_tree()
     while fits := {number: fit for number, fit in fits.items() if fit.waiting}:
         wanted = {number: (fit.fold, fit.trees[-1].splits, list(fit.waiting)) for number, fit in fits.items()}
-        sums = state.map(lambda part, wanted=wanted: split_sums(*part, wanted, widths, unit))
-        answers = iter(sums.treeReduce(add) if state.getNumPartitions() > MOST_SUMS_TO_DRIVER else sums.reduce(add))
+        state.context.setLocalProperty(WANTED_PROPERTY, pickle.dumps(wanted).hex())
+        answers = iter(sums.treeReduce(add) if has_many_tasks else sum(sums.collect()))
         for fit in fits.values():
             fit.grow_level(answers)
 
@@ -182,6 +193,7 @@ def boost(
             if earlier is not binned:
                 earlier.unpersist()
     finally:
+        state.context.setLocalProperty(WANTED_PROPERTY, None)
         state.unpersist()
         binned.unpersist()
     return len(edges), [fit.trees for fit in fits]

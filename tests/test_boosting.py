@@ -1,14 +1,16 @@
 """Boosting in shared passes over binned rows, against Spark ML's own learner."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 
 from hearthline.models import boosting_passes
 from hearthline.models.base import score_all, training_set
-from hearthline.models.binned_rows import ROOT, blocks, split_sums
+from hearthline.models.binned_rows import ROOT, blocks, settle_worker, split_sums
 from hearthline.models.linear import NaiveBayes
 from hearthline.models.stacking import Stack
 from hearthline.models.trees import Boosting, Forest, TreeScorer, fit_boosted
@@ -122,3 +124,35 @@ def test_rows_in_the_same_bins_are_held_once_and_all_counted():
     assert sorted(block.copies) == [100, 400, 500]
     sums = split_sums(block, {0: np.zeros(3)}, {0: (1, {}, [ROOT])}, widths=[1], unit=2**-20)
     assert sums.tolist() == [[[1_000, 500], [-1_600, -1_000]]]
+
+
+def test_the_levels_of_a_tree_run_the_same_rdd(spark, folded, monkeypatch):
+    passes, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda sums: passes.append(sums.id()) or collect(sums))
+    with settings(spark, SMALL_SLICES):
+        direct = Boosting(3, n_trees=2).fit(folded)
+        assert (len(passes), len(set(passes))) == (6, 2)
+        monkeypatch.setattr(boosting_passes, "MOST_SUMS_TO_DRIVER", 1)
+        assert_same_model(Boosting(3, n_trees=2).fit(folded), direct, folded)
+    assert spark.sparkContext.getLocalProperty(boosting_passes.WANTED_PROPERTY) is None
+
+
+@pytest.mark.parametrize("bins", [32, 300])
+def test_many_rows_make_several_blocks_whose_sums_add_up(bins):
+    values = np.random.default_rng(0).integers([2, bins], size=(100_000, 2)).astype(float)
+    table = pa.table({"features": values.tolist(), "label": np.ones(100_000, int), "fold": np.zeros(100_000, int)})
+    own = list(blocks(table.to_batches(10_000), [np.array([0.5]), np.arange(bins - 1) + 0.5], fits=1))
+    wanted, widths = {0: (-1, {ROOT: (1, bins - 10)}, [2 * ROOT])}, [1, bins - 1]
+    (sums,) = sum(split_sums(block, {0: np.zeros(len(block.signs))}, wanted, widths, 2**-20) for block in own)
+    flags, numbers = values[values[:, 1] <= bins - 10].T
+    counts = [len(flags), (flags == 0).sum(), *((numbers <= last).sum() for last in range(bins - 1))]
+    assert len(own) == 3 and sums.tolist() == [counts, [2 * count for count in counts]]
+
+
+def test_a_settled_worker_sweeps_only_new_objects():
+    loaded = [[] for _ in range(30_000)]
+    try:
+        settle_worker()
+        assert len(gc.get_objects()) < len(loaded) / 10
+    finally:
+        gc.unfreeze()
