@@ -76,7 +76,7 @@ class RiskModel:
 
     def score_prepared(self, prepared: DataFrame) -> DataFrame:
         """Add probability and prediction to the result of ``prepare_features``."""
-        return self.trees.score(self.encoder.with_vector(prepared)).drop("features").select("*", prediction())
+        return self.trees.score(self.encoder.for_scoring(prepared)).drop("features").select("*", prediction())
 
     def importances(self) -> dict[str, float]:
         """Return each feature's share of the gain of all splits, a text feature having that of its indicators."""

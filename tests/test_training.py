@@ -236,3 +236,11 @@ def test_periods_after_the_test_month_never_reach_the_forecast_model(spark, smal
     assert_same_rows(whole.where("split = 'test'").drop("label").collect(), early.drop("label").collect())
     with pytest.raises(ValueError, match="both labels"):
         arrears_forecast_backtest(spark, small_source, forecast_month=date(2015, 6, 1))
+
+
+def test_a_stream_is_scored_without_sparse_vectors(spark, medium_source, trained, tmp_path, monkeypatch):
+    outputs, scores = trained
+    read_table(spark, medium_source, "modelling_table").write.parquet(f"{tmp_path}/in")
+    monkeypatch.delattr("hearthline.models.features.Encoder.with_vector")
+    streamed = score_stream(read_stream(spark, f"{tmp_path}/in", "modelling_table"), outputs.path("model"))
+    assert_same_scores(streamed.toPandas().set_index("row_no"), scores)
