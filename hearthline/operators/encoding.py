@@ -47,8 +47,9 @@ class OneHot:
 
 def category_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return (name, category) for the different non-null values of the text columns, however many there are."""
-    cells = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*map(quoted, columns))).cast("map<string, string>")
-    return rows.select(F.explode(cells).alias("name", "category")).dropna().distinct()
+    texts = [F.col(quoted(name)).cast("string").alias(name) for name in columns]
+    cells = rows.select(texts or [F.lit(None).cast("string").alias("none")]).unpivot([], None, "name", "category")
+    return cells.dropna().distinct()
 
 
 def read_vocabulary(categories: DataFrame, columns: Sequence[str]) -> Vocabulary:

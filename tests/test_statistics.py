@@ -130,3 +130,12 @@ def test_correlation_far_from_zero_does_not_depend_on_the_order_of_rows(spark, m
     assert len(r) == 6
     assert (r["flag", "late"], r["late", "stepped"]) == pytest.approx((1, -1), abs=1e-8)
     assert [value for pair, value in r.items() if "constant" in pair] == [None] * 3
+
+
+def test_categories_are_listed_without_building_a_map_per_row(spark, capsys):
+    rows = spark.sql("SELECT * FROM VALUES ('a', ''), ('a', NULL), ('A', 'a') AS codes(name, `post.code`)")
+    categories = category_table(rows, rows.columns)
+    categories.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert sorted(categories.collect()) == [("name", "A"), ("name", "a"), ("post.code", ""), ("post.code", "a")]
+    assert category_table(rows, []).collect() == []
