@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,7 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,6 +41,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within the block, give a task at most ``size`` bytes of files. It still gets as many tiny files as before."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    split = as_bytes(spark.conf.get(SPLIT_SETTINGS[0]))
+    before = {name: spark.conf.get(name, None) for name in SPLIT_SETTINGS} if split > size else {}
+    try:
+        for name in before:
+            spark.conf.set(name, as_bytes(spark.conf.get(name)) * size // split)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's estimate of the size of ``rows``, which costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

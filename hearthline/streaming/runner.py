@@ -12,10 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthline.session import splits_of_at_most
 from hearthline.sources.files import glob
 from hearthline.sources.outputs import Outputs
 from hearthline.sources.schemas import SCHEMAS
 
+# Finding the latest entries sorts all rows of a task, which take many times their Parquet size in memory.
+MOST_BYTES_PER_TASK = 16 * 2**20
+
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files with rows of the named table are delivered."""
@@ -26,7 +30,9 @@ def read_stream(spark: SparkSession, landing_dir: str, table: str, files_per_bat
 def run_to_end(writer: DataStreamWriter, outputs: Outputs, interval: str | None) -> None:
     """Work off what has arrived and stop; or, given an ``interval`` such as "10 minutes", go on until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer.option("checkpointLocation", outputs.path("checkpoint")).trigger(**trigger).start().awaitTermination()
+    # A larger batch gets more tasks and not larger ones. The source asks the session anew for every batch.
+    with splits_of_at_most(outputs.spark, MOST_BYTES_PER_TASK):
+        writer.option("checkpointLocation", outputs.path("checkpoint")).trigger(**trigger).start().awaitTermination()
 
 
 def for_each_batch(

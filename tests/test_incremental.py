@@ -231,3 +231,24 @@ def test_appended_folders_are_compacted_and_listings_stay_short(spark, tmp_path,
     assert sorted(row.id for row in table.read().collect()) == list(range(13))
     assert (len(table.read().inputFiles()), len(table.superseded())) == (3, 10)
     assert table.has_batch("batch-0") and max(map(len, listed)) == 1
+
+
+def test_a_large_batch_gets_more_tasks_and_the_session_keeps_its_settings(spark, tmp_path, monkeypatch):
+    entries = [
+        {"entry_id": number, "account_number": number % 7, "period": date(2017, 1, 1), "balance": Decimal(number)}
+        for number in range(20_000)
+    ]
+    (tmp_path / "in").mkdir()
+    pq.write_table(arrow_table("rent_ledger", entries), file := tmp_path / "in/0.parquet", row_group_size=500)
+    sizes, latest = [], streams.latest_entries
+
+    def measured(rows):
+        sizes.extend(count for _, count in rows.selectExpr("spark_partition_id() p").groupBy("p").count().collect())
+        return latest(rows)
+
+    monkeypatch.setattr(streams, "latest_entries", measured)
+    monkeypatch.setattr("hearthline.streaming.runner.MOST_BYTES_PER_TASK", file.stat().st_size // 10)
+    before = spark.conf.getAll
+    balances = streams.track_latest_balances(read_stream(spark, f"{tmp_path}/in", "rent_ledger"))
+    assert sorted(row.entry_id for row in balances.collect()) == list(range(19_993, 20_000))
+    assert max(sizes) <= 3_000 and spark.conf.getAll == before
