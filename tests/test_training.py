@@ -244,3 +244,13 @@ def test_a_stream_is_scored_without_sparse_vectors(spark, medium_source, trained
     monkeypatch.delattr("hearthline.models.features.Encoder.with_vector")
     streamed = score_stream(read_stream(spark, f"{tmp_path}/in", "modelling_table"), outputs.path("model"))
     assert_same_scores(streamed.toPandas().set_index("row_no"), scores)
+
+
+def test_prediction_gives_the_scores_of_sparse_vectors_without_them(spark, awkward_source, trained, monkeypatch):
+    folder, path = trained[0].current("model"), table_path(awkward_source, "modelling_table")
+    model = RiskModel.load(spark, folder)
+    prepared = model.score(spark.read.parquet(path)).drop("probability", "prediction")
+    expected = model.trees.score(model.encoder.with_vector(prepared)).select("row_no", "probability").collect()
+    monkeypatch.delattr("hearthline.models.features.Encoder.with_vector")
+    found = training.predict(spark, path, None, folder).select("row_no", "probability").collect()
+    assert sorted(found) == sorted(expected)
