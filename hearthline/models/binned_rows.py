@@ -23,8 +23,8 @@ CODES_PER_BUNDLE = 256
 MOST_OBJECTS_SWEPT = 20_000
 ROOT = 1
 
-# By node, its feature and the last bin that goes left. The children of node n are 2n and 2n + 1.
-Splits = Mapping[int, tuple[int, int]]
+# By node, its feature and the last bin or value that goes left. The children of node n are 2n and 2n + 1.
+Splits = Mapping[int, tuple[int, float]]
 # The splits of a tree, and what each of its leaves adds to the margin.
 Step = tuple[Splits, Mapping[int, float]]
 
@@ -112,17 +112,20 @@ def _members(splits: Splits, bins_of: Callable[[int], np.ndarray], at_root: np.n
     return members
 
 
+def add_trees(margins: np.ndarray, trees: Iterable[Step], values_of: Callable[[int], np.ndarray]) -> np.ndarray:
+    """Return the margins of rows after further trees. ``values_of`` gives the rows' bins or values of a feature."""
+    for splits, leaves in trees:
+        members = _members(splits, values_of, np.ones(len(margins), bool))
+        places = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
+        reached = sum(members[leaf].view(np.uint8) * place for place, leaf in zip(places, leaves))
+        margins = margins + np.take(list(leaves.values()), reached)
+    return margins
+
+
 def advanced(block: Block, margins: Mapping[int, np.ndarray], steps: Mapping[int, Sequence[Step]]) -> dict:
     """Return the rows' margins for each fit in ``steps`` after its further trees. Margins start at 0."""
-    bins_of, size, moved = _bin_reader(block), len(block.signs), {}
-    for fit, trees in steps.items():
-        moved[fit] = margins.get(fit, np.zeros(size))
-        for splits, leaves in trees:
-            members = _members(splits, bins_of, np.ones(size, bool))
-            places = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
-            reached = sum(members[leaf].view(np.uint8) * place for place, leaf in zip(places, leaves))
-            moved[fit] = moved[fit] + np.take(list(leaves.values()), reached)
-    return moved
+    bins_of, size = _bin_reader(block), len(block.signs)
+    return {fit: add_trees(margins.get(fit, np.zeros(size)), trees, bins_of) for fit, trees in steps.items()}
 
 
 def split_sums(

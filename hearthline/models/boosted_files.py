@@ -1,4 +1,4 @@
-"""Handing boosted trees to Spark ML, through its model format, so that it scores, saves and explains them."""
+"""Handing boosted trees to Spark ML, which scores, saves and explains them, and back, through its model format."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.models.binned_rows import ROOT, Step
 from hearthline.models.boosting_passes import Tree
 from hearthline.session import new_run_folder
 
@@ -52,3 +53,24 @@ def as_spark_model(
     for name, rows, schema in (("treesMetadata", weights, WEIGHTS_SCHEMA), ("data", nodes, NODES_SCHEMA)):
         spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema).write.parquet(f"{folder}/{name}")
     return GBTClassificationModel.load(folder)
+
+
+def read_steps(spark: SparkSession, folder: str, weights: Sequence[float]) -> list[Step]:
+    """Return the splits, by threshold, and the weighted leaves of each tree of a model that Spark ML has saved."""
+    saved = spark.read.schema(NODES_SCHEMA).parquet(f"{folder}/data")
+    nodes = {(tree, node.id): node for tree, node in saved.collect()}
+    if any(node.split.numCategories > 0 for node in nodes.values()):
+        raise ValueError(f"the trees in {folder} split by sets of categories, not by thresholds")
+    steps = []
+    for tree, weight in enumerate(weights):
+        splits, leaves, waiting = {}, {}, {ROOT: 0}
+        while waiting:
+            number, place = waiting.popitem()
+            node = nodes[tree, place]
+            if node.leftChild < 0:
+                leaves[number] = weight * node.prediction
+            else:
+                splits[number] = (node.split.featureIndex, node.split.leftCategoriesOrThreshold[0])
+                waiting |= {2 * number: node.leftChild, 2 * number + 1: node.rightChild}
+        steps.append((splits, leaves))
+    return steps

@@ -53,6 +53,8 @@ BINS = {
 }
 # With more encoded values than this, writing out a row's zeros costs more than searching a sparse vector.
 MOST_DENSE_VALUES = 256
+# Up to this many indicators, comparing a row with every category costs less than looking its texts up.
+MOST_COMPARED_CATEGORIES = 64
 
 
 def label() -> Column:
@@ -111,17 +113,28 @@ class Encoder:
         """For each encoded column, the feature that it comes from."""
         return [*self.numeric, *(name for name, values in self.vocabulary.items() for _ in values[1:])]
 
+    def value_at(self, position: int) -> Column:
+        """One value of the vector that ``with_vector`` adds, without the others. An indicator is a boolean."""
+        name = quoted(self.origins[position])
+        if position < len(self.numeric):
+            return F.expr(f"coalesce(double({name}), double('NaN'))")
+        categories = [value for values in self.vocabulary.values() for value in values[1:]]
+        return F.col(name).eqNullSafe(categories[position - len(self.numeric)])
+
     def with_vector(self, prepared: DataFrame) -> DataFrame:
         """Add ``features``, the sparse vector of all encoded values, which the learners read. A null number is NaN."""
         terms = [f"{place}={value}" for place, values in enumerate(self.vocabulary.values()) for value in values[1:]]
-        rows, inputs = prepared, list(self.numeric)
-        if terms:
+        if len(terms) <= MOST_COMPARED_CATEGORIES:
+            added = [f"_indicators_{number}" for number in range(len(terms))]
+            flags = {name: self.value_at(place).cast("double") for place, name in enumerate(added, len(self.numeric))}
+            rows = prepared.withColumns(flags)
+        else:
+            added = ["_indicators"]
             held = ", ".join(f"'{place}=' || {quoted(name)}" for place, name in enumerate(self.vocabulary))
             indicators = CountVectorizerModel.from_vocabulary(terms, "_terms", "_indicators")
-            rows = indicators.transform(rows.selectExpr("*", f"array({held}) AS _terms"))
-            inputs.append("_indicators")
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-        return assembler.transform(rows).drop("_terms", "_indicators")
+            rows = indicators.transform(prepared.selectExpr("*", f"array({held}) AS _terms"))
+        assembler = VectorAssembler(inputCols=[*self.numeric, *added], outputCol="features", handleInvalid="keep")
+        return assembler.transform(rows).drop("_terms", *added)
 
     def for_scoring(self, prepared: DataFrame) -> DataFrame:
         """Add the ``features`` of ``with_vector``, but as an array unless there are very many.
@@ -134,7 +147,7 @@ class Encoder:
         def indicators(name: str, categories: Sequence[str]) -> Column:
             return F.transform(F.lit(list(categories)), lambda own: own.eqNullSafe(F.col(quoted(name))).cast("double"))
 
-        numbers = F.array(*[F.expr(f"coalesce(double({quoted(name)}), double('NaN'))") for name in self.numeric])
+        numbers = F.array(*map(self.value_at, range(len(self.numeric))))
         texts = [indicators(name, values[1:]) for name, values in self.vocabulary.items() if values[1:]]
         return prepared.withColumn("features", F.concat(numbers, *texts))
 

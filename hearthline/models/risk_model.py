@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.models.base import at_most, prediction, training_set
+from hearthline.models.boosted_scoring import BoostedScorer
 from hearthline.models.features import FEATURES, Encoder, prepare_features
-from hearthline.models.trees import Boosting, TreeScorer
+from hearthline.models.trees import Boosting
 from hearthline.operators.splits import train_or_test
 from hearthline.sources.files import glob, read_json, write_json
 
@@ -40,7 +40,7 @@ class RiskModel:
 
     features: Sequence[str]
     encoder: Encoder
-    trees: TreeScorer
+    trees: BoostedScorer
 
     @classmethod
     def fit(cls, modelling_rows: DataFrame, learner: Boosting, features: Sequence[str] = FEATURES) -> RiskModel:
@@ -54,7 +54,7 @@ class RiskModel:
         """Fit on the result of ``prepare_features``. The vocabulary covers all rows, whatever ``most_rows`` is."""
         encoder = Encoder.fit(prepared, features)
         training = training_side(encoder.with_vector(labelled_split(prepared)), most_rows)
-        return cls(features, encoder, learner.fit(training))
+        return cls(features, encoder, BoostedScorer.of(prepared.sparkSession, learner.fit(training).model))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
@@ -62,8 +62,7 @@ class RiskModel:
         if not glob(spark, f"{folder}/inputs.json"):
             raise FileNotFoundError(f"no model is saved in {folder}")
         inputs = read_json(spark, f"{folder}/inputs.json")
-        trees = GBTClassificationModel.load(f"{folder}/trees")
-        return cls(inputs["features"], Encoder(**inputs["encoder"]), TreeScorer(trees))
+        return cls(inputs["features"], Encoder(**inputs["encoder"]), BoostedScorer.load(spark, f"{folder}/trees"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees in Spark ML's format, and the features and vocabulary as JSON, to a new folder."""
@@ -76,7 +75,8 @@ class RiskModel:
 
     def score_prepared(self, prepared: DataFrame) -> DataFrame:
         """Add probability and prediction to the result of ``prepare_features``."""
-        return self.trees.score(self.encoder.for_scoring(prepared)).drop("features").select("*", prediction())
+        probability = self.trees.probability(self.encoder.value_at)
+        return prepared.withColumn("probability", probability).select("*", prediction())
 
     def importances(self) -> dict[str, float]:
         """Return each feature's share of the gain of all splits, a text feature having that of its indicators."""

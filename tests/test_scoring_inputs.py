@@ -25,6 +25,17 @@ def test_arrays_hold_the_values_of_the_vectors(prepared, encoder):
     np.testing.assert_array_equal([row.features for row in encoder.for_scoring(prepared).collect()], expected)
 
 
+@pytest.mark.parametrize("encoder", [Encoder(["beds"], VOCABULARY), Encoder([], VOCABULARY)])
+def test_few_categories_give_the_same_vectors_without_a_lookup_of_terms(prepared, encoder, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("hearthline.models.features.CountVectorizerModel", None)
+        compared = encoder.with_vector(prepared)
+    monkeypatch.setattr("hearthline.models.features.MOST_COMPARED_CATEGORIES", 0)
+    looked_up = encoder.with_vector(prepared)
+    assert compared.schema == looked_up.schema
+    assert compared.select(F.xxhash64("*")).collect() == looked_up.select(F.xxhash64("*")).collect()
+
+
 def test_very_many_categories_stay_sparse(prepared):
     encoder = Encoder(["beds"], {"code": [f"C{number}" for number in range(MOST_DENSE_VALUES + 1)]})
     assert dict(encoder.for_scoring(prepared).dtypes)["features"] == "vector"
