arrears_features_refresh: reduce the opening entries only once

Symptom: A first refresh scanned the ledger seven times and reduced the opening entries to month-end balances three times.
Evidence: On 7.8 million ledger rows it read 62.5 million rows in 56 stages, shuffled 881 MB and took 85 CPU s; four scans only looked up buckets and tenancies in tables that were still empty.
Fix: A first batch stores its balances and takes its features from them, and the same run then compares only the remaining entries. Later and resumed runs still compare the whole ledger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 845 s, shuffle 9.25 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 7041 -> 3720 s, shuffle 57.87 -> 36.62 GB, spill 4.54 -> 0.00 GB, read 33.28 -> 17.31 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1630 -> 1112 s, shuffle 12.56 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 2.81 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 673 -> 706 MB.

@@ -43,8 +43,9 @@ class ClosingBalances:
             self.table.write(entries, batch, closing_balances)
 
     def read(self) -> DataFrame:
-        """Return all closing balances."""
-        return closing_balances(self.table.read())
+        """Return all closing balances. Those of a single batch were reduced when they were written."""
+        stored = self.table.read()
+        return stored if self.table.versions.count() == 1 else closing_balances(stored)
 
     def unmerged(self, entries: DataFrame) -> DataFrame:
         """Return the closing balances of ``usable_entries`` that the table does not hold."""
@@ -87,10 +88,15 @@ def refresh_features(outputs: Outputs, entries: DataFrame, batch: str) -> DataFr
     """
     features = StoredTable(outputs.spark, outputs.path("arrears_features"), FEATURES_SCHEMA, by_key="tenancy_ref")
     closing = ClosingBalances(outputs)
-    # The features go first, so whatever the closing balances hold is in the features too, wherever a run stops.
     if not features.has_batch(batch):
-        stored, fresh = features.read(features.parts_of(entries)), arrears_features(closing.history_with(entries))
-        features.write(upsert_features(stored, fresh).withColumn("batch", F.lit(batch)), batch)
+        if features.versions.latest() is None and set(closing.table.versions.batches()) <= {batch}:
+            # The balances of a first batch are the whole history, so its entries are reduced once for both tables.
+            closing.merge(entries, batch)
+            stored, history = features.read(), monthly_history(closing.read())
+        else:
+            # The features go first, so whatever the closing balances hold is in the features too, wherever a run stops.
+            stored, history = features.read(features.parts_of(entries)), closing.history_with(entries)
+        features.write(upsert_features(stored, arrears_features(history)).withColumn("batch", F.lit(batch)), batch)
     closing.merge(entries, batch)
     rewritten = F.col("batch") == batch
     changes = {
@@ -141,6 +147,10 @@ def arrears_features_refresh(
     ledger = read_table(spark, source_dir, "rent_ledger")
     outputs = Outputs(spark, output_dir, "arrears_features_refresh")
     if outputs.versions("arrears_features").latest() is None:
+        is_resumed = outputs.versions("closing_balances").has_batch("opening")
         refresh_features(outputs, usable_entries(ledger.where(F.col("posted_at") < _moment(posted_from))), "opening")
+        # What this run has just merged cannot be lacking. A run that was stopped may have merged another extract.
+        if not is_resumed:
+            ledger = ledger.where(F.isnull("posted_at") | (F.col("posted_at") >= _moment(posted_from)))
     lacking = materialise(ClosingBalances(outputs).unmerged(usable_entries(ledger)))
     return refresh_features(outputs, lacking, fingerprint(spark, [table_path(source_dir, "rent_ledger")], posted_from))

@@ -21,7 +21,15 @@ from hearthline.sources.tables import read_table
 from hearthline.streaming import ledger as streams
 from hearthline.streaming.events import describe_event_households
 from hearthline.streaming.runner import read_stream
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, settings, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    settings,
+    with_read_counter,
+    write_tables,
+)
 
 
 @contextmanager
@@ -186,6 +194,56 @@ def test_a_refresh_stopped_between_its_two_tables_loses_nothing(spark, awkward_s
     assert_matches_sql(refreshed, awkward_source, REFRESHED_FEATURES)
 
 
+def test_a_first_refresh_reduces_each_entry_once(spark, awkward_source, ledger, monkeypatch):
+    counters = []
+
+    def counted_entries(rows):
+        entries, reads = with_read_counter(usable_entries(rows))
+        counters.append(reads)
+        return entries
+
+    monkeypatch.setattr(ledger_updates, "usable_entries", counted_entries)
+    refreshed = ledger_updates.arrears_features_refresh(spark, awkward_source)
+    assert_matches_sql(refreshed, awkward_source, REFRESHED_FEATURES)
+    # The counter hides Parquet's statistics, so looking up the range of the ids costs a second read here.
+    assert sum(reads.value for reads in counters) == 2 * usable_entries(ledger).count()
+
+
+def test_a_refresh_takes_in_entries_with_gaps_and_copies(spark, tmp_path):
+    columns = ("entry_id", "tenancy_ref", "account_number", "account_kind", "period", "balance", "posted_at")
+    early, late, owed, paid = datetime(2017, 6, 1), datetime(2018, 1, 1), Decimal(10), Decimal(0)
+    entries = [
+        (1, 1, 1, "monthly", date(2017, 5, 1), owed, early),
+        (2, 1, 1, "monthly", date(2017, 5, 1), paid, None),
+        (3, 2, None, None, date(2017, 5, 29), owed, early),
+        (4, 2, None, "weekly", date(2017, 5, 1), paid, late),
+        (5, 3, 3, "weekly", date(2017, 5, 29), owed, early),
+        (6, 3, 3, "weekly", date(2017, 5, 1), paid, late),
+        (7, 4, 4, "monthly", None, owed, late),
+        (8, None, 5, "monthly", date(2017, 5, 1), owed, early),
+        (9, 5, 5, "monthly", date(2017, 5, 1), None, late),
+    ]
+    source = write_tables(tmp_path, rent_ledger=[dict(zip(columns, entry)) for entry in entries * 2])
+    expected = [
+        (1, "monthly", 1, 0.0, 0, 0, 0, 0, "updated", 1),
+        (2, "weekly", 1, 100.0, 1, 0, 1, 1, "updated", 1),
+        (3, "weekly", 1, 100.0, 1, 0, 1, 1, "unchanged", 1),
+        (4, "monthly", 1, 0.0, 0, 0, None, 0, "inserted", None),
+    ]
+    assert_same_rows(ledger_updates.arrears_features_refresh(spark, source).collect(), expected)
+
+
+def test_a_refresh_stopped_before_its_first_features_resumes_on_a_fuller_extract(
+    spark, awkward_source, tmp_path, monkeypatch
+):
+    entries = pq.read_table(f"{awkward_source}/rent_ledger.parquet").to_pylist()
+    earlier_source = write_tables(tmp_path / "in", rent_ledger=entries[::2])
+    with stopping_at(monkeypatch, "arrears_features", 1):
+        ledger_updates.arrears_features_refresh(spark, earlier_source, output_dir=f"{tmp_path}/out")
+    refreshed = ledger_updates.arrears_features_refresh(spark, awkward_source, output_dir=f"{tmp_path}/out")
+    assert_matches_sql(refreshed.drop("change_kind", "previous_status"), awkward_source, ARREARS_FEATURES)
+
+
 @pytest.mark.parametrize("posted_from", [datetime(2018, 1, 1), datetime(2018, 3, 1)])
 def test_a_second_refresh_takes_in_entries_that_turn_up_late(spark, small_source, tmp_path, posted_from):
     entries = pq.read_table(f"{small_source}/rent_ledger.parquet").to_pylist()
