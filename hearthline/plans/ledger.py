@@ -24,6 +24,7 @@ RENT_ACCOUNT = "REN"
 ARREARS_LIMIT = Decimal(0)
 # Entry ids below this leave five bits of a 64-bit number free, enough for a day of the month.
 PACKABLE_IDS = 2**58
+IS_UNPACKABLE = f"entry_id < 0 OR entry_id >= {PACKABLE_IDS}"
 
 
 def recency(entries: DataFrame, start: str) -> str:
@@ -32,13 +33,13 @@ def recency(entries: DataFrame, start: str) -> str:
     Ordering by one number lets Spark aggregate by hashing instead of sorting, so both are packed into one
     if the ids allow it. Parquet answers that question from its statistics.
     """
-    if entries.where(f"entry_id < 0 OR entry_id >= {PACKABLE_IDS}").count():
+    if entries.where(IS_UNPACKABLE).count():
         return "struct(period, entry_id)"
     return f"datediff(period, {start}) * {PACKABLE_IDS} + entry_id"
 
 
-def _standing_entry(entries: DataFrame, start: str) -> list[Column]:
-    order = recency(entries, start)
+def _standing_entry(entries: DataFrame, start: str, order: str | None = None) -> list[Column]:
+    order = order or recency(entries, start)
     return [F.expr(f"max_by({name}, {order}) AS {name}") for name in ("period", "entry_id", "balance")]
 
 
@@ -55,13 +56,21 @@ def usable_entries(ledger: DataFrame) -> DataFrame:
     )
 
 
-def closing_balances(entries: DataFrame) -> DataFrame:
-    """Reduce ``usable_entries`` to the one that closes each account's month.
+def touched_tenancies(entries: DataFrame) -> DataFrame:
+    """Return each tenancy of ``usable_entries`` once, with an ``entry_id`` that cannot be packed if it has one.
+
+    ``recency`` can ask this table instead of a stream's batch, which has no statistics and would be read in full.
+    """
+    return entries.groupBy("tenancy_ref").agg(F.expr(f"max(entry_id) FILTER (WHERE {IS_UNPACKABLE}) AS entry_id"))
+
+
+def closing_balances(entries: DataFrame, order: str | None = None) -> DataFrame:
+    """Reduce ``usable_entries`` to the one that closes each account's month. ``order`` is their ``recency``, if known.
 
     The result has the same columns, so earlier closing balances and new entries can be reduced together.
     """
     account_months = entries.groupBy("account_number", "tenancy_ref", "month")
-    closing = account_months.agg(*_standing_entry(entries, "month"), F.bool_or("is_weekly").alias("is_weekly"))
+    closing = account_months.agg(*_standing_entry(entries, "month", order), F.bool_or("is_weekly").alias("is_weekly"))
     return closing.select(*entries.columns)
 
 

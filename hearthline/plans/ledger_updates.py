@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.skew import hot_keys, spread_join
-from hearthline.plans.ledger import arrears_features, closing_balances, monthly_history, usable_entries
+from hearthline.plans.ledger import arrears_features, closing_balances, monthly_history, recency, usable_entries
 from hearthline.session import materialise
 from hearthline.sources.files import fingerprint
 from hearthline.sources.outputs import Outputs
@@ -37,10 +37,17 @@ class ClosingBalances:
     def __init__(self, outputs: Outputs) -> None:
         self.table = AppendTable(outputs.spark, outputs.path("closing_balances"), CLOSING_SCHEMA, by_key="tenancy_ref")
 
-    def merge(self, entries: DataFrame, batch: str) -> None:
-        """Merge ``usable_entries`` unless their batch is in already."""
+    def order_with(self, arriving: DataFrame, buckets: set[str]) -> str:
+        """Return the ``recency`` that suits both the entry ids of ``arriving`` and those stored in their buckets.
+
+        The stored files are asked directly, as a salted join would hide their statistics.
+        """
+        return recency(self.table.read(buckets).select("entry_id").union(arriving.select("entry_id")), "month")
+
+    def merge(self, entries: DataFrame, batch: str, order: str | None = None) -> None:
+        """Merge ``usable_entries`` unless their batch is in already. ``order`` is that of ``order_with``, if known."""
         if not self.table.has_batch(batch):
-            self.table.write(entries, batch, closing_balances)
+            self.table.write(entries, batch, lambda rows: closing_balances(rows, order))
 
     def read(self) -> DataFrame:
         """Return all closing balances. Those of a single batch were reduced when they were written."""
@@ -51,9 +58,9 @@ class ClosingBalances:
         """Return the closing balances of ``usable_entries`` that the table does not hold."""
         return closing_balances(entries).join(self.read(), entries.columns, "left_anti")
 
-    def held_for(self, tenancies: DataFrame) -> DataFrame:
-        """Return the entries that all batches have stored for some tenancies. Only their buckets are read."""
-        stored = self.table.read(self.table.parts_of(tenancies))
+    def held_for(self, tenancies: DataFrame, buckets: set[str] | None = None) -> DataFrame:
+        """Return the entries that all batches have stored for some tenancies. Only their ``buckets`` are read."""
+        stored = self.table.read(self.table.parts_of(tenancies) if buckets is None else buckets)
         return spread_join(stored, tenancies, "tenancy_ref", "left_semi", hot_left=hot_keys(stored, "tenancy_ref"))
 
     def history_with(self, entries: DataFrame) -> DataFrame:
@@ -61,8 +68,9 @@ class ClosingBalances:
 
         Only their buckets are read, and other tenancies are left out before anything is summed.
         """
-        theirs = self.held_for(entries.select("tenancy_ref").distinct())
-        return monthly_history(closing_balances(theirs.unionByName(entries)))
+        buckets = self.table.parts_of(entries)
+        theirs = self.held_for(entries.select("tenancy_ref").distinct(), buckets)
+        return monthly_history(closing_balances(theirs.unionByName(entries), self.order_with(entries, buckets)))
 
 
 def upsert_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from hearthline.plans.ledger import (
     closing_balances,
     monthly_history,
     recency,
+    touched_tenancies,
     usable_entries,
     weekly_entries,
 )
@@ -144,13 +145,15 @@ def track_long_term_alerts(
     alerts = StoredTable(outputs.spark, outputs.path("alerts"), ALERTS_SCHEMA, by_key="tenancy_ref")
 
     def apply(entries: DataFrame, batch: str) -> None:
-        # The balances go first, so that the entries are reduced once and the alerts read only what is left of them.
-        closing.merge(entries, batch)
         if not alerts.has_batch(batch):
-            touched = materialise(entries.select("tenancy_ref").distinct())
+            touched = materialise(touched_tenancies(entries))
             buckets = alerts.parts_of(touched)
+            closing_buckets = buckets if closing.table.buckets == alerts.buckets else closing.table.parts_of(touched)
+            order = closing.order_with(touched, closing_buckets)
+            # The balances go first, so that the entries are reduced once and the alerts read only what is left of them.
+            closing.merge(entries, batch, order)
             untouched = alerts.read(buckets).join(touched, "tenancy_ref", "left_anti")
-            history = monthly_history(closing_balances(closing.held_for(touched)))
+            history = monthly_history(closing_balances(closing.held_for(touched, closing_buckets), order))
             alerts.write(untouched.unionByName(long_term_alerts(history)), batch, buckets)
 
     for_each_batch(usable_entries(stream), outputs, apply, interval)

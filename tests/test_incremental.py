@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hearthline.plans import ledger_updates
 from hearthline.plans.events_sql import EVENT_HOUSEHOLDS
 from hearthline.plans.households import read_stays
-from hearthline.plans.ledger import ledger_history, usable_entries
+from hearthline.plans.ledger import ledger_history, recency, usable_entries
 from hearthline.plans.ledger_sql import ARREARS_FEATURES, CLOSING_BALANCES, WEEKLY_BALANCES
 from hearthline.plans.ledger_updates_sql import REFRESHED_FEATURES
 from hearthline.sources import stored_tables, versions
@@ -72,6 +72,18 @@ def ledger(spark, awkward_source):
     return read_table(spark, awkward_source, "rent_ledger")
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add a file of ledger entries to a landing folder, and return the stream of that folder."""
+    (landing := tmp_path / "in").mkdir()
+
+    def add(entries):
+        pq.write_table(arrow_table("rent_ledger", entries), landing / f"{len(list(landing.iterdir()))}.parquet")
+        return read_stream(spark, str(landing), "rent_ledger")
+
+    return add
+
+
 def test_ingest_stores_each_entry_once(spark, interrupted, ledger, tmp_path):
     stored = interrupted(streams.ingest_ledger, "rent_ledger", "entries")
     entries = set(ledger.drop("note").collect())
@@ -120,6 +132,37 @@ def test_alerts_reduce_each_entry_once_and_survive_a_stop_in_the_balances(interr
     assert sources <= {"closing_balances", "alerts"}
 
 
+def test_alerts_read_a_batch_twice_and_look_up_its_order_once(deliver, ledger, as_if_huge, monkeypatch):
+    plans = []
+
+    def noted_recency(entries, start):
+        plans.append(entries._jdf.queryExecution().analyzed().toString())
+        return recency(entries, start)
+
+    at_once = streams.long_term_alerts(ledger_history(ledger)).collect()
+    for module in ("ledger", "ledger_updates"):
+        monkeypatch.setattr(f"hearthline.plans.{module}.recency", noted_recency, raising=False)
+    stream, reads = with_read_counter(deliver(row.asDict() for row in ledger.collect()))
+    assert_same_rows(streams.track_long_term_alerts(stream).collect(), at_once)
+    assert reads.value == 2 * ledger.count()
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
+@pytest.mark.parametrize("entry_id", [-(2**63), 2**63 - 1])
+def test_alerts_cope_with_extreme_ids_gaps_copies_and_empty_batches(deliver, tmp_path, monkeypatch, entry_id):
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_GENERATION", 2)
+
+    def alerts_after(*entries):
+        stream = deliver(dict(zip(("entry_id", "tenancy_ref", "period", "balance"), entry)) for entry in entries * 2)
+        return [tuple(row) for row in streams.track_long_term_alerts(stream, output_dir=f"{tmp_path}/out").collect()]
+
+    streak = (1, date(2016, 1, 1), date(2016, 6, 1))
+    owing = [(month, 1, date(2016, month, 1), Decimal(10)) for month in range(1, 7)]
+    assert alerts_after(*owing, (entry_id, 1, date(2016, 6, 10), Decimal(20))) == [(*streak, 20)]
+    assert alerts_after((7, 1, date(2016, 6, 20), Decimal(30)), (8, 1, None, Decimal(40))) == [(*streak, 30)]
+    assert alerts_after((9, None, date(2016, 6, 30), Decimal(0)), (10, 1, date(2016, 6, 30), None)) == [(*streak, 30)]
+
+
 def test_event_households(spark, awkward_source, interrupted):
     stays = read_stays(spark, awkward_source)
     described = interrupted(describe_event_households, "arrears_events", "event_households", stays)
