@@ -27,11 +27,24 @@ TOTALS_SCHEMA = "week_start date, n_accounts bigint, n_in_arrears bigint, total_
 ALERTS_SCHEMA = "tenancy_ref bigint, streak_start date, alert_month date, alert_balance decimal(22,2)"
 
 
-def _append_unseen(table: AppendTable, entries: DataFrame, batch: str) -> None:
-    """Append each entry once. Its copies have its posting time, so only the batch's months are searched for them."""
+def _rejects_and_months(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return, from one pass over a batch, its distinct rows with a ``reason`` and the posting months of the others.
+
+    The others are blanked but for their month, so they collapse to one row per month before anything is shuffled.
+    """
+    is_rejected = F.isnotnull("reason")
+    month = F.date_trunc("month", "posted_at").cast(rows.schema["posted_at"].dataType)
+    kept = {name: F.when(is_rejected, F.col(name)) for name in rows.columns}
+    found = materialise(rows.withColumns({**kept, "posted_at": kept["posted_at"].otherwise(month)}).distinct())
+    return found.where(is_rejected), found.where(~is_rejected).select("posted_at")
+
+
+def _append_unseen(table: AppendTable, entries: DataFrame, months: DataFrame, batch: str) -> None:
+    """Append the distinct ``entries`` that are new. Copies share a posting time, so only their ``months`` are read."""
     if not table.has_batch(batch):
-        seen = table.read(table.parts_of(entries))
-        table.write(entries.distinct().join(seen, "entry_id", "left_anti"), batch)
+        if table.versions.latest():
+            entries = entries.join(table.read(table.parts_of(months)), "entry_id", "left_anti")
+        table.write(entries, batch)
 
 
 def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
@@ -50,8 +63,10 @@ def ingest_ledger(stream: DataFrame, *, output_dir: str | None = None, interval:
     quarantine = AppendTable(outputs.spark, outputs.path("quarantine"), checked.schema, by_month="posted_at")
 
     def apply(rows: DataFrame, batch: str) -> None:
-        parts = {entries: rows.where(F.isnull("reason")).drop("reason"), quarantine: rows.where(F.isnotnull("reason"))}
-        map_concurrently(outputs.spark, lambda table: _append_unseen(table, parts[table], batch), parts)
+        rejected, months = _rejects_and_months(rows)
+        accepted = rows.where(F.isnull("reason")).drop("reason").distinct()
+        parts = {entries: (accepted, months), quarantine: (rejected, rejected)}
+        map_concurrently(outputs.spark, lambda table: _append_unseen(table, *parts[table], batch), parts)
 
     for_each_batch(checked, outputs, apply, interval)
     return entries.read()

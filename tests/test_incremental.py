@@ -96,6 +96,28 @@ def test_ingest_stores_each_entry_once(spark, interrupted, ledger, tmp_path):
     assert_same_rows(quarantine.read().collect(), reasons)
 
 
+def test_ingest_reads_a_batch_twice(deliver, ledger, tmp_path):
+    entries = [row.asDict() for row in ledger.collect()]
+    for delivery in (entries[::2], entries):
+        stream, reads = with_read_counter(deliver(delivery))
+        streams.ingest_ledger(stream, output_dir=f"{tmp_path}/out")
+        assert reads.value == 2 * len(delivery)
+
+
+def test_ingest_copes_with_gaps_repeated_ids_and_empty_batches(spark, deliver, tmp_path):
+    may, june, owed = datetime(2017, 5, 31, 23, 59, 59), datetime(2017, 6, 1), Decimal(10)
+    accepted = [(1, 1, owed, may), (1, 2, owed, may), (2, 1, owed, None), (None, 1, owed, june)]
+    rejected = [(3, None, owed, may), (4, 1, None, june), (5, None, None, None)]
+    later = [(1, 3, owed, may), rejected[0], (4, 1, owed, june)]
+    columns = ("entry_id", "tenancy_ref", "balance", "posted_at")
+    for delivery in ((accepted + rejected) * 2, [], later):
+        stream = deliver(dict(zip(columns, entry)) for entry in delivery)
+        stored = streams.ingest_ledger(stream, output_dir=f"{tmp_path}/out").select(*columns)
+    assert_same_rows(stored.collect(), [*accepted, later[-1]])
+    quarantine = AppendTable(spark, f"{tmp_path}/out/quarantine", stored.schema, "posted_at")
+    assert_same_rows(quarantine.read().collect(), rejected)
+
+
 def test_latest_balances(interrupted, ledger):
     entries = sorted(ledger.where("balance IS NOT NULL").collect(), key=lambda row: (row.period, row.entry_id))
     latest = {row.account_number: row for row in entries}.values()
